@@ -3,4 +3,7 @@
 These functions take and return Spark SQL text, for `selectExpr`, `where` and `F.expr`. Many are
 applied to all 99 fields of a record, and text reaches the JVM in one call per column, where a
 tree of `Column` objects takes several calls per node.
+
+Those meant for whole records also avoid `nullif` and `BETWEEN`. Spark evaluates their argument in
+a projection of its own, which copies every wide row once more.
 """

@@ -61,8 +61,8 @@ def unless_missing(text: str, marks: Iterable[str] = MISSING_MARKS) -> str:
 
 def number(text: str) -> str:
     """The finite double that `text` spells in decimal or exponent form, else null."""
-    cast = f"IF({text} RLIKE {_NUMBER_FORM}, try_cast({text} AS DOUBLE), NULL)"
-    return f"nullif(nullif({cast}, double('Infinity')), double('-Infinity'))"
+    cast = f"try_cast({text} AS DOUBLE)"
+    return f"IF({text} RLIKE {_NUMBER_FORM} AND abs({cast}) < double('Infinity'), {cast}, NULL)"
 
 
 def whole_number(text: str) -> str:

@@ -39,6 +39,12 @@ def names_where(conditions: Mapping[str, str], separator: str) -> str:
     return f"concat_ws({', '.join([literal(separator), *names])})"
 
 
+def failed_names(conditions: Mapping[str, str], separator: str) -> str:
+    """`names_where`, but null if no condition holds."""
+    any_holds = " OR ".join([*(f"({test})" for test in conditions.values()), "false"])
+    return f"IF({any_holds}, {names_where(conditions, separator)}, NULL)"
+
+
 def struct(**fields: str) -> str:
     """A struct of named expressions."""
     return f"named_struct({', '.join(f'{literal(n)}, {value}' for n, value in fields.items())})"

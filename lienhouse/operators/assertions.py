@@ -11,4 +11,6 @@ def ensure(rows: DataFrame, condition: str, message: str) -> DataFrame:
     The condition is SQL and may use window functions. It costs no further pass over the data.
     """
     checked = rows.selectExpr("*", f"{condition} AS _holds")
-    return checked.where(f"assert_true(_holds, {literal(message)}) IS NULL").drop("_holds")
+    # A column would be pruned and a filter merged with the caller's own; `explode` is neither.
+    assertion = f"explode(array(assert_true(_holds, {literal(message)}))) AS _asserted"
+    return checked.selectExpr("*", assertion).drop("_holds", "_asserted")

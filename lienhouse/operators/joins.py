@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lienhouse.functions.sql import one_of
+
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+MAX_FILTER_VALUES = 10_000
 ROWS_PER_SALT = 1_000_000
 # Keys beyond the most frequent ones each hold under 1/10,000 of the rows, and join unsalted.
 MAX_SALTED_KEYS = 10_000
@@ -67,6 +70,18 @@ def lookup_join(
     return joined.drop("_salt")
 
 
+def keep_listed(rows: DataFrame, listed: DataFrame, salt_by: str) -> DataFrame:
+    """The `rows` whose integer id is in the single column of `listed`.
+
+    A short list becomes a filter, which the scan uses to skip whole row groups.
+    """
+    (key,) = listed.columns
+    few = [row[key] for row in listed.limit(MAX_FILTER_VALUES + 1).collect()]
+    if len(few) > MAX_FILTER_VALUES:
+        return lookup_join(rows, listed, [key], salt_by=[salt_by], how="left_semi")
+    return rows.where(one_of(key, few) if few else "false")
+
+
 def _salted(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:

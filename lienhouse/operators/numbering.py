@@ -15,7 +15,7 @@ from lienhouse.session import checkpoint
 _PART = "CAST(shiftright(_position, 33) AS INT)"
 _PLACE_IN_PART = f"(_position & {2**33 - 1}L)"
 
-_BYTES_PER_BLOCK = 48
+_BYTES_PER_BLOCK = 80
 
 
 def number_rows(
@@ -56,13 +56,14 @@ def number_by_id(rows: DataFrame, ids: DataFrame, name: str) -> DataFrame:
 
     start = _part_start({total.part: total.ids for total in totals}, 0)
     running = f"sum(_ids) OVER (PARTITION BY {_PART} ORDER BY _block ROWS UNBOUNDED PRECEDING)"
-    blocks = parts.selectExpr("_block", "_mask", f"{start} + {running} - _ids AS _below")
+    # As a single column, a block keeps the joined row within what Spark compiles as one stage.
+    blocks = parts.selectExpr(f"array(_block, _mask, {start} + {running} - _ids) AS _block")
     is_small = fits_broadcast(_BYTES_PER_BLOCK * sum(total.blocks for total in totals))
+    blocks = blocks.hint("broadcast" if is_small else "shuffle_hash")
     return (
-        rows.withColumn("_block", block)
-        .join(blocks.hint("broadcast" if is_small else "shuffle_hash"), "_block", "left")
-        .withColumn(name, F.expr(f"_below + bit_count(shiftleft(_mask, 63 - {bit}))"))
-        .drop("_block", "_mask", "_below")
+        rows.join(blocks, block == F.expr("_block[0]"), "left")
+        .withColumn(name, F.expr(f"_block[2] + bit_count(shiftleft(_block[1], 63 - {bit}))"))
+        .drop("_block")
     )
 
 

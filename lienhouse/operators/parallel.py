@@ -13,16 +13,20 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 8
 
 
+def idle_cores(scan: DataFrame) -> int:
+    """The number of cores if a scan has too few splits to occupy half of them, else 0."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return cores if 2 * scan.select().rdd.getNumPartitions() < cores else 0
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a scan out by `keys` if it has too few splits to occupy half of the cores.
+    """Deal a scan that leaves cores idle out by `keys`.
 
     This pays ahead of heavy per-row work on a small file. Larger inputs have splits enough and
     are returned as they are, without a shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.select().rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores, *keys)
+    cores = idle_cores(scan)
+    return scan.repartition(cores, *keys) if cores else scan
 
 
 def map_concurrently(

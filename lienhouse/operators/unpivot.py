@@ -1,17 +1,29 @@
 """Statistics on many text columns at once, as one aggregation over their cells."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lienhouse.functions.sql import array, literals, quoted
-from lienhouse.operators.parallel import spread
+from lienhouse.operators.parallel import idle_cores
+
+_FIELDS_PER_SCAN = 25
 
 
 def cells_of(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per cell: `field_no`, the field's place in `fields` from 0, and `value`."""
-    return rows.selectExpr(f"posexplode({array(map(quoted, fields))}) AS (field_no, value)")
+    """One row per cell: `field_no`, the field's place in `fields` from 0, and `value`.
+
+    A scan that leaves cores idle is split by columns, so that each is still read only once.
+    """
+    width = _FIELDS_PER_SCAN if len(fields) > _FIELDS_PER_SCAN and idle_cores(rows) else len(fields)
+
+    def cells_from(first: int) -> DataFrame:
+        cells = rows.selectExpr(f"posexplode({array(map(quoted, fields[first : first + width]))})")
+        return cells.selectExpr(f"{first} + pos AS field_no", "col AS value")
+
+    return reduce(DataFrame.union, map(cells_from, range(0, len(fields), width)))
 
 
 def value_counts(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -20,7 +32,7 @@ def value_counts(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     Most fields hold few values, so whatever is tested on this is tested once per value and not
     once per cell.
     """
-    cells = cells_of(spread(rows), fields)
+    cells = cells_of(rows, fields)
     return cells.groupBy("field_no", "value").agg(F.expr("count(*) AS cells"))
 
 

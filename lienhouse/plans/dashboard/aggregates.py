@@ -24,6 +24,9 @@ from lienhouse.sources.releases import Release
 
 YEAR_STATE_PURPOSE = ("application_year", "state_code", "loan_purpose")
 
+# What the tables read from the dimensions of a star.
+STAR_COLUMNS = ("lei", *PLACE, "loan_purpose", "action_taken")
+
 # The columns that identify a row of each table.
 GRAINS = {
     "executive_metrics": CUBE_KEYS,
@@ -85,7 +88,7 @@ def refresh_from_warehouse(spark: SparkSession, warehouse: str, output: str) ->
 
 def refresh_from_star(star: Star, output: str, source: str = "") -> Aggregates:
     """Refresh the tables from the facts of a star."""
-    records = star.records(["lei", *PLACE, "loan_purpose", "action_taken"])
+    records = star.records(STAR_COLUMNS)
     return refresh_aggregates(records, star.dimensions[LENDER].rows, output, source=source)
 
 

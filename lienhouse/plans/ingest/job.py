@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lienhouse.domain import STATES, YEARS
 from lienhouse.errors import InputRefused
-from lienhouse.operators.joins import lookup_join
+from lienhouse.operators.joins import keep_listed
 from lienhouse.operators.parallel import spread
 from lienhouse.plans.ingest.agreement import file_agreement, file_agreement_with_samples
 from lienhouse.plans.ingest.discovery import IS_RECOGNISED, discover_files, parse_file_names
@@ -134,11 +134,6 @@ def rejected_rows(release: Release) -> DataFrame:
     return release.read("rows").where("verdict = 'rejected'").drop("verdict")
 
 
-def with_verdict(judged: DataFrame) -> DataFrame:
-    """Add the column by which judged rows are filed as `clean` or `rejected`."""
-    return judged.selectExpr("*", "IF(rejection_reason IS NULL, 'clean', 'rejected') AS verdict")
-
-
 def _audit(named_files: DataFrame, run_id: str, status: str) -> DataFrame:
     return named_files.selectExpr(
         "file_id", "folder", "file_name", "file_year", f"{run_id} AS run_id", f"{status} AS status"
@@ -151,14 +146,8 @@ def _loaded(audit: DataFrame) -> DataFrame:
 
 def _write_rows(release: Release, delivery: Delivery, audit: DataFrame) -> DataFrame:
     """Write the rows of the loaded files and their counts, which are a few rows per file."""
-    rows = lookup_join(
-        spread(delivery.rows, "row_id"),
-        _loaded(audit).select("file_id"),
-        ["file_id"],
-        salt_by=["row_id"],
-        how="left_semi",
-    )
-    judged = with_verdict(judge_rows(rows, fields_of(rows.columns)))
+    rows = keep_listed(spread(delivery.rows, "row_id"), _loaded(audit).select("file_id"), "row_id")
+    judged = judge_rows(rows, fields_of(rows.columns))
     written = release.write("rows", judged, partition_by=["verdict"])
     return release.write("counts", count_rows(written, _loaded(audit)))
 

@@ -32,7 +32,8 @@ def single_file_ingest_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def extract_row_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typed key fields of every raw row, and why it is rejected if it is."""
     fields = ["activity_year", "lei", "action_taken", "loan_amount", "income"]
-    return judge_rows(read_table(spark, sf_dir, "extract_rows").select("row_id", *fields), fields)
+    rows = read_table(spark, sf_dir, "extract_rows").select("row_id", *fields)
+    return judge_rows(rows, fields).drop("verdict")
 
 
 def extract_file_discovery(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Typing raw rows, and the four rules that decide whether a row is kept."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from lienhouse.domain import OUTCOMES
 from lienhouse.functions.cells import read_as, strip, unless_missing
-from lienhouse.functions.sql import aliased, names_where, quoted
+from lienhouse.functions.sql import aliased, failed_names, one_of, quoted
 from lienhouse.schema import NUMERIC_FIELDS
 
 # What a lender identifier may not be once it is stripped.
@@ -14,7 +15,7 @@ _NO_LEI = ("", "NA", "N/A", "nan", "<NA>")
 
 
 class Rule(NamedTuple):
-    """A typed field, and the SQL condition under which it gets its row rejected."""
+    """A field, and the SQL condition on its typed value `{}` under which the row is rejected."""
 
     field: str
     fails: str
@@ -22,23 +23,34 @@ class Rule(NamedTuple):
 
 # In the order in which `rejection_reason` lists them. A missing amount is allowed.
 RULES = {
-    "missing_activity_year": Rule("activity_year", "activity_year IS NULL"),
-    "missing_lei": Rule("lei", "lei IS NULL"),
-    "invalid_action_taken": Rule("action_taken", "(action_taken BETWEEN 1 AND 8) IS NOT TRUE"),
-    "invalid_loan_amount": Rule("loan_amount", "loan_amount <= 0"),
+    "missing_activity_year": Rule("activity_year", "{} IS NULL"),
+    "missing_lei": Rule("lei", "{} IS NULL"),
+    "invalid_action_taken": Rule("action_taken", f"({one_of('{}', OUTCOMES)}) IS NOT TRUE"),
+    "invalid_loan_amount": Rule("loan_amount", "{} <= 0"),
 }
 
 
-def judge_rows(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Type the raw `fields` of `rows` and add `rejection_reason`, which is null for valid rows.
+def judge_rows(
+    rows: DataFrame, fields: Sequence[str], further_rules: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Type the raw `fields` of `rows`, and add their `rejection_reason` and `verdict`.
 
     Missing marks and unreadable numbers become null. A rule whose field is absent passes.
+    `further_rules` are named SQL conditions on the raw row that also get it rejected.
     """
     typed = {name: _typed(name) if name in fields else quoted(name) for name in rows.columns}
-    failures = {name: rule.fails for name, rule in RULES.items() if rule.field in fields}
-    return rows.selectExpr(*aliased(typed)).selectExpr(
-        "*", f"nullif({names_where(failures, ';')}, '') AS rejection_reason"
-    )
+    failures = {
+        name: rule.fails.format(typed[rule.field])
+        for name, rule in RULES.items()
+        if rule.field in fields
+    }
+    reason = failed_names({**failures, **(further_rules or {})}, ";")
+    return rows.selectExpr(*aliased({**typed, **verdict_columns(reason)}))
+
+
+def verdict_columns(reason: str) -> dict[str, str]:
+    """The SQL `reason`, null for a valid row, and the `verdict` under which the row is filed."""
+    return {"rejection_reason": reason, "verdict": f"IF({reason} IS NULL, 'clean', 'rejected')"}
 
 
 def _typed(field: str) -> str:

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lienhouse.functions.cells import number, strip, whole_number
+from lienhouse.functions.cells import number, strip, unless_missing, whole_number
 from lienhouse.functions.sql import literals, quoted
 from lienhouse.operators.unpivot import per_field, value_counts
 from lienhouse.schema import DENIAL_REASON_FIELDS, fields_of
@@ -54,14 +54,14 @@ def column_type(field: str) -> str:
 
 
 def typed_value(field: str) -> str:
-    """SQL for a raw field in its type. In text fields only `NA` is null; empty cells are ``''``."""
+    """SQL for a raw field in its type. In text fields only `NA` is null; empty cells stay text."""
     cell = quoted(field)
     match column_type(field):
         case "integer":
             return whole_number(cell)
         case "numeric":
             return number(cell)
-    return f"nullif(coalesce({strip(cell)}, ''), 'NA')"
+    return unless_missing(f"coalesce({strip(cell)}, '')", ["NA"])
 
 
 def typing_losses(rows: DataFrame) -> DataFrame:

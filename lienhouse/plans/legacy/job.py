@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lienhouse.functions.sql import aliased
 from lienhouse.operators.parallel import spread
-from lienhouse.plans.ingest.job import with_verdict
+from lienhouse.plans.ingest.rules import verdict_columns
 from lienhouse.plans.legacy.columns import legacy_column_name, typed_value
 from lienhouse.plans.legacy.decode import describe_codes, read_code_lists
 from lienhouse.plans.legacy.rules import RULE_NAMES, rejection_reason, rule_statistics
@@ -33,9 +33,9 @@ def ingest_legacy_rows(rows: DataFrame, code_lookups: DataFrame, output: str) ->
     judged = spread(rows, "row_id").selectExpr(
         *LINEAGE_COLUMNS,
         *aliased({field: typed_value(field) for field in fields}),
-        f"{rejection_reason(fields)} AS rejection_reason",
+        *aliased(verdict_columns(rejection_reason(fields))),
     )
-    described = describe_codes(with_verdict(judged), code_lookups, "row_id")
+    described = describe_codes(judged, code_lookups, "row_id")
     release = Release.draft(rows.sparkSession, output)
     written = release.write("rows", described, partition_by=["verdict"])
     release.write_text(SUMMARY, _summary(written))

@@ -1,38 +1,47 @@
 """The nineteen strict rules, and the counts of their failures."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lienhouse.domain import YEARS
 from lienhouse.functions.cells import number
-from lienhouse.functions.sql import array, literal, literals, names_where, struct
+from lienhouse.functions.sql import array, failed_names, literal, one_of, struct
 from lienhouse.plans.legacy.columns import typed_value
 
 REQUIRED_FIELDS = ("activity_year", "lei", "census_tract", "loan_amount", "action_taken")
 
+
+def _matches(form: str) -> Callable[[str], str]:
+    return lambda value: rf"{value} RLIKE r'\A{form}\z'"
+
+
+def _within(low: int, high: int) -> Callable[[str], str]:
+    return lambda value: f"{value} >= {low} AND {value} <= {high}"
+
+
 # What the typed value of each field must satisfy unless it is null, in rule order. The bounds are
 # narrower than today's code lists: the purposes 31, 32, 4 and 5 fail.
 VALID_VALUES = {
-    "activity_year": f"IN ({literals(YEARS)})",
-    "lei": r"RLIKE r'\A[A-Z0-9]{20}\z'",
-    "state_code": r"RLIKE r'\A[A-Za-z]{2}\z'",
-    "county_code": r"RLIKE r'\A[0-9]{5}\z'",
-    "census_tract": r"RLIKE r'\A[0-9]{11}\z'",
-    "loan_amount": "> 0",
-    "income": ">= 0",
-    "applicant_age": "BETWEEN 0 AND 110",
-    "co_applicant_age": "BETWEEN 0 AND 110",
-    "loan_to_value_ratio": "BETWEEN 0 AND 500",
-    "debt_to_income_ratio": "BETWEEN 0 AND 1000",
-    "interest_rate": "BETWEEN 0 AND 30",
-    "rate_spread": "BETWEEN -10 AND 30",
-    "hoepa_status": "BETWEEN 1 AND 3",
-    "action_taken": "BETWEEN 1 AND 8",
-    "loan_type": "BETWEEN 1 AND 4",
-    "loan_purpose": "BETWEEN 1 AND 3",
-    "lien_status": "BETWEEN 1 AND 3",
+    "activity_year": lambda value: one_of(value, YEARS),
+    "lei": _matches("[A-Z0-9]{20}"),
+    "state_code": _matches("[A-Za-z]{2}"),
+    "county_code": _matches("[0-9]{5}"),
+    "census_tract": _matches("[0-9]{11}"),
+    "loan_amount": lambda value: f"{value} > 0",
+    "income": lambda value: f"{value} >= 0",
+    "applicant_age": _within(0, 110),
+    "co_applicant_age": _within(0, 110),
+    "loan_to_value_ratio": _within(0, 500),
+    "debt_to_income_ratio": _within(0, 1000),
+    "interest_rate": _within(0, 30),
+    "rate_spread": _within(-10, 30),
+    "hoepa_status": _within(1, 3),
+    "action_taken": _within(1, 8),
+    "loan_type": _within(1, 4),
+    "loan_purpose": _within(1, 3),
+    "lien_status": _within(1, 3),
 }
 RULE_NAMES = ("required_not_null", *VALID_VALUES)
 
@@ -51,8 +60,8 @@ def rejection_reason(columns: Collection[str]) -> str:
             continue
         # The name rules leave the rate spread as text, but its rule is about the number.
         value = number(field) if field == "rate_spread" else typed_value(field)
-        failures[field] = f"NOT ({value} {valid})"
-    return f"nullif({names_where(failures, _SEPARATOR)}, '')"
+        failures[field] = f"NOT ({valid(value)})"
+    return failed_names(failures, _SEPARATOR)
 
 
 def rule_statistics(judged: DataFrame) -> DataFrame:

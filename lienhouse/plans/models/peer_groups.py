@@ -37,7 +37,7 @@ def peer_groups(records: DataFrame) -> DataFrame:
         .where(f"application_volume >= {MIN_APPLICATIONS}")
         .sortWithinPartitions("lei")
     )
-    if lenders.isEmpty():
+    if len(lenders.select(*SHARES).distinct().take(2)) < 2:
         return lenders.withColumn("peer_group", F.lit(0))
     points = lenders.withColumn("features", array_to_vector(F.array(*SHARES)))
 

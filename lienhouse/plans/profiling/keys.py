@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lienhouse.functions.records import content_digest
 from lienhouse.functions.sql import array, literal, quoted, struct
-from lienhouse.operators.parallel import spread
 from lienhouse.schema import NUMERIC_FIELDS, RECORD_FIELDS, fields_of
 
 COMPOSITE_KEY = ("activity_year", "lei", "census_tract", "loan_amount", "action_taken")
@@ -26,8 +25,7 @@ def key_uniqueness(rows: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFr
         for columns in keys.values()
     )
     groups = (
-        spread(rows)
-        .selectExpr(f"posexplode({digests}) AS (key_no, digest)")
+        rows.selectExpr(f"posexplode({digests}) AS (key_no, digest)")
         .groupBy("key_no", "digest")
         .agg(F.expr("count(*) AS holders"))
     )
@@ -53,8 +51,7 @@ def identical_records(records: DataFrame) -> DataFrame:
     # Adding zero gives -0.0 the spelling of 0.0, which it equals.
     texts = (f"string({f} + 0)" if f in NUMERIC_FIELDS else f for f in RECORD_FIELDS)
     return (
-        spread(records, "record_id")
-        .groupBy(F.expr(content_digest(texts)), "activity_year", "lei")
+        records.groupBy(F.expr(content_digest(texts)), "activity_year", "lei")
         .agg(
             F.expr("min(record_id) AS first_record_id"),
             F.expr("max(record_id) AS last_record_id"),

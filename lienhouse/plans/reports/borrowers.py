@@ -43,7 +43,7 @@ def outcomes_by_race(records: DataFrame) -> DataFrame:
     """Volume and decision rates under each of the nine race labels that occurs."""
     answers = presum(records, labels.RACE_FIELDS, _SEGMENT_MEASURES)
     groups = summarize(answers, {"race_label": labels.race_label()}, _SEGMENT_MEASURES)
-    is_allowed = f"total_records = 0 OR {one_of('race_label', labels.RACE_LABELS)}"
+    is_allowed = one_of("race_label", labels.RACE_LABELS)
     return ensure(groups, is_allowed, "Records fall under a race label that the report lacks")
 
 

@@ -18,6 +18,7 @@ from lienhouse.schema import (
     PRODUCT_FIELDS,
     PROFILE_FIELDS,
     REQUIRED_PRODUCT_FIELDS,
+    STAGED_FIELDS,
     TRACT_ATTRIBUTES,
 )
 from lienhouse.sources.releases import Release
@@ -49,7 +50,9 @@ def load_warehouse(
     records = conform(records)
     reason = names_where({f"missing_{field}": f"{field} IS NULL" for field in KEY_FIELDS}, ";")
     tables = {
-        QUARANTINE: records.where(f"NOT ({CAN_BE_KEYED})").selectExpr("*", f"{reason} AS reason"),
+        QUARANTINE: records.where(f"NOT ({CAN_BE_KEYED})").selectExpr(
+            "record_id", *STAGED_FIELDS, f"{reason} AS reason"
+        ),
         STAGING: staged_rows(records.where(CAN_BE_KEYED), loaded_at),
     }
     release = Release.draft(spark, warehouse)

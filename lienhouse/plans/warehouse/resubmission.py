@@ -4,20 +4,20 @@ A release holds only the slices that its run wrote; the table is the newest vers
 states of two capitals can be resubmitted, so all other spellings and null share one folder.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lienhouse.functions.sql import names_where
-from lienhouse.operators.joins import lookup_join
+from lienhouse.operators.joins import keep_listed, lookup_join
 from lienhouse.operators.numbering import number_by_id
 from lienhouse.operators.parallel import spread
 from lienhouse.plans.ingest.agreement import state_agrees, year_agrees
 from lienhouse.plans.ingest.discovery import parse_file_names
+from lienhouse.plans.ingest.job import recognised_extracts
 from lienhouse.plans.ingest.rules import judge_rows
 from lienhouse.schema import RECORD_FIELDS
 from lienhouse.session import checkpoint
 from lienhouse.sources import files
-from lienhouse.sources.extracts import Delivery
+from lienhouse.sources.extracts import Delivery, read_extracts
 from lienhouse.sources.releases import Release
 
 RECORDS = "records"
@@ -49,6 +49,12 @@ def stored_records(release: Release) -> DataFrame:
     return spark.read.schema(release.schema(RECORDS)).parquet(*newest.values()).drop(*_SLICE)
 
 
+def merge_folder(spark: SparkSession, raw_folder: str, target: str) -> DataFrame:
+    """`merge_resubmission` for the recognised CSV extracts of a folder."""
+    entries = recognised_extracts(spark, raw_folder)
+    return merge_resubmission(read_extracts(spark, entries, fields=RECORD_FIELDS), target)
+
+
 def merge_resubmission(delivery: Delivery, target: str) -> DataFrame:
     """Replace each slice for which the per-state files of a delivery have acceptable rows.
 
@@ -81,7 +87,7 @@ def merge_resubmission(delivery: Delivery, target: str) -> DataFrame:
 def _judged_rows(delivery: Delivery) -> DataFrame:
     per_state = parse_file_names(delivery.files).where("file_kind = 'state'")
     rows = lookup_join(
-        delivery.rows,
+        keep_listed(delivery.rows, per_state.select("file_id"), "row_id"),
         per_state.select("file_id", "file_year", "file_state", "arrived_at"),
         ["file_id"],
         salt_by=["row_id"],
@@ -91,11 +97,7 @@ def _judged_rows(delivery: Delivery) -> DataFrame:
         "year_contradicts_file": f"NOT ({year_agrees('activity_year')})",
         "state_contradicts_file": f"NOT {state_agrees('state_code')}",
     }
-    rows = rows.selectExpr("*", f"nullif({names_where(contradictions, ';')}, '') AS contradiction")
-    return judge_rows(rows, RECORD_FIELDS).selectExpr(
-        "* EXCEPT (rejection_reason, contradiction)",
-        "nullif(concat_ws(';', rejection_reason, contradiction), '') AS rejection_reason",
-    )
+    return judge_rows(rows, RECORD_FIELDS, contradictions).drop("verdict")
 
 
 def _write_slices(release: Release, records: DataFrame) -> DataFrame:

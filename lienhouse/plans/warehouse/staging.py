@@ -12,6 +12,7 @@ from lienhouse.operators.numbering import number_by_id, number_rows
 from lienhouse.operators.parallel import spread
 from lienhouse.plans.ingest.job import clean_rows
 from lienhouse.schema import STAGED_FIELDS
+from lienhouse.sources import files
 from lienhouse.sources.extracts import normal_column_name, require_columns
 from lienhouse.sources.releases import Release
 
@@ -25,14 +26,15 @@ def read_clean_records(spark: SparkSession, path: str) -> DataFrame:
     """
     if ingested := Release.latest(spark, path):
         return clean_rows(ingested)
-    records = spark.read.parquet(path)
+    records = spark.read.parquet(files.describe(spark, path).path)
     if "record_id" in map(normal_column_name, records.columns):
-        return records
+        return conform(records)
     placed = records.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
     file_numbers = number_rows(placed.select("_file").distinct(), ["_file"], "_file_no")
-    return lookup_join(placed, file_numbers, ["_file"], salt_by=["_row"]).selectExpr(
+    numbered = lookup_join(placed, file_numbers, ["_file"], salt_by=["_row"]).selectExpr(
         "shiftleft(_file_no, 36) + _row AS record_id", "* EXCEPT (_file, _row, _file_no)"
     )
+    return conform(numbered)
 
 
 def conform(records: DataFrame) -> DataFrame:

@@ -15,14 +15,17 @@ FACT = "fact_loan_application"
 
 
 class MeasuredTable:
-    """A stored dimension with the size of each column, which decides how facts are joined to it."""
+    """A stored dimension that knows its size, which decides how facts are joined to it."""
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, first_needed: Sequence[str] = ()):
         self.rows = rows
-        self._bytes = column_bytes(rows)
+        self._bytes: dict[str, int] = {}
+        self.size_of(first_needed)
 
     def size_of(self, columns: Sequence[str]) -> int:
-        """The size in memory of some of the columns."""
+        """The size in memory of some of the columns. Each is measured once."""
+        if unmeasured := [column for column in columns if column not in self._bytes]:
+            self._bytes.update(column_bytes(self.rows.selectExpr(*unmeasured)))
         return sum(self._bytes[column] for column in columns)
 
 
@@ -36,9 +39,11 @@ class Star:
     @classmethod
     def read(cls, release: Release) -> "Star":
         """The star as a release of the warehouse has it."""
-        tables = map_concurrently(
-            release.spark, lambda dimension: MeasuredTable(release.read(dimension.table)), DIMENSIONS
-        )
+
+        def stored(dimension: Dimension) -> MeasuredTable:
+            return MeasuredTable(release.read(dimension.table), [dimension.key])
+
+        tables = map_concurrently(release.spark, stored, DIMENSIONS)
         return cls(release.read(FACT), dict(zip(DIMENSIONS, tables, strict=True)))
 
     @classmethod
@@ -52,7 +57,7 @@ class Star:
 
         def merged(dimension: Dimension) -> MeasuredTable:
             rows = write_dimension(release, dimension, staging, initial.get(dimension))
-            return MeasuredTable(rows)
+            return MeasuredTable(rows, [*dimension.identity, dimension.key])
 
         tables = map_concurrently(release.spark, merged, DIMENSIONS)
         dimensions = dict(zip(DIMENSIONS, tables, strict=True))

@@ -1,11 +1,13 @@
 """The six analytical views over the star."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lienhouse.plans.analysis import overview
 from lienhouse.plans.warehouse.dimensions import GEOGRAPHY, PLACE
-from lienhouse.plans.warehouse.star import Star
+from lienhouse.plans.warehouse.staging import STAGING
+from lienhouse.plans.warehouse.star import FACT, Star
 from lienhouse.schema import TRACT_ATTRIBUTES
+from lienhouse.sources.releases import Release
 
 
 def analytical_views(star: Star) -> dict[str, DataFrame]:
@@ -30,3 +32,12 @@ def register_views(views: dict[str, DataFrame]) -> None:
     """Make the views available to `spark.sql` in their session."""
     for name, view in views.items():
         view.createOrReplaceTempView(name)
+
+
+def register_warehouse(spark: SparkSession, warehouse: str) -> None:
+    """Make the tables and views of the published warehouse available to `spark.sql`."""
+    release = Release.open(spark, warehouse)
+    star = Star.read(release)
+    dimensions = {dimension.table: table.rows for dimension, table in star.dimensions.items()}
+    tables = {STAGING: release.read(STAGING), FACT: star.fact, **dimensions}
+    register_views({**tables, **analytical_views(star)})

@@ -6,7 +6,6 @@ Clean and rejected rows are the two partitions of one file sink, whose log commi
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lienhouse.plans.ingest.job import with_verdict
 from lienhouse.plans.ingest.rules import judge_rows
 from lienhouse.schema import RECORD_FIELDS
 from lienhouse.sources.tables import TYPED_RECORD
@@ -19,8 +18,7 @@ _JUDGED_ROWS = (
 
 def follow_extracts(rows: DataFrame, output: str, poll: str | None = None) -> StreamingQuery:
     """Type and judge a stream of raw rows, and append each once to the clean or rejected table."""
-    judged = with_verdict(judge_rows(rows, RECORD_FIELDS))
-    writer = judged.writeStream.format("parquet").partitionBy("verdict")
+    writer = judge_rows(rows, RECORD_FIELDS).writeStream.format("parquet").partitionBy("verdict")
     return start(writer.option("path", f"{output}/rows"), output, poll)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lienhouse.operators.parallel import idle_cores
 from lienhouse.session import scratch_folder
 from lienhouse.sources.releases import Release
 from lienhouse.sources.tables import read_table, table_path
@@ -13,7 +14,10 @@ from lienhouse.streaming.running import arriving
 def stream_extract_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the raw rows into clean and rejected tables; their rows by file and reason."""
     output = scratch_folder(spark, "stream-ingest")
-    ingest.follow_extracts(_stream(spark, sf_dir, "extract_rows"), output).awaitTermination()
+    rows = _stream(spark, sf_dir, "extract_rows")
+    if cores := idle_cores(read_table(spark, sf_dir, "extract_rows")):
+        rows = rows.repartition(cores, "row_id")
+    ingest.follow_extracts(rows, output).awaitTermination()
     groups = ingest.judged_rows(spark, output).groupBy("file_id", "rejection_reason")
     return groups.agg(
         F.expr("count(*) AS row_count"),

@@ -43,6 +43,7 @@ def tables(request) -> str:
 def as_if_large(spark, monkeypatch):
     """Send small data down the paths that large data takes: salted joins, many partitions."""
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(joins, "MAX_FILTER_VALUES", 1)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 7)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
