@@ -87,7 +87,13 @@ def _assignment(text: str) -> tuple[str, str]:
 
 
 def _assignments(purpose: str) -> dict:
-    return {"type": _assignment, "nargs": "+", "default": [], "metavar": "NAME=VALUE", "help": purpose}
+    return {
+        "type": _assignment,
+        "nargs": "+",
+        "default": [],
+        "metavar": "NAME=VALUE",
+        "help": purpose,
+    }
 
 
 _MULTILINE = {"action": "store_true", "help": "allow line breaks in cells; files are not split"}
@@ -266,7 +272,11 @@ def _visual(spark: SparkSession, options: Namespace) -> None:
 
 
 @_command(
-    "report", "warehouse", "output", pages={"nargs": "+", "choices": PAGES, "default": PAGES}, slice=_SLICE
+    "report",
+    "warehouse",
+    "output",
+    pages={"nargs": "+", "choices": PAGES, "default": PAGES},
+    slice=_SLICE,
 )
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Publish the data of the standard report's pages."""

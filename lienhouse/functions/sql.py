@@ -55,6 +55,21 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def unpivoted(values: Mapping[str, str], name_column: str, value_column: str) -> str:
+    """A `selectExpr` argument that repeats each row once per named value."""
+    pairs = ", ".join(f"{literal(name)}, {value}" for name, value in values.items())
+    return f"stack({len(values)}, {pairs}) AS ({name_column}, {value_column})"
+
+
 def aliased(expressions: Mapping[str, str]) -> list[str]:
     """The arguments of a `selectExpr` that computes the given columns."""
     return [f"{expression} AS {quoted(name)}" for name, expression in expressions.items()]
+
+
+def unfused(value: str) -> str:
+    """`value` itself, in a form that keeps its projection out of whole-stage code generation.
+
+    Fused, a projection of dozens of expressions becomes one method too large for the JVM to
+    compile, and runs interpreted. On its own it is split into small methods that are compiled.
+    """
+    return f"transform(array({value}), same -> same)[0]"

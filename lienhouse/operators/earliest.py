@@ -14,19 +14,22 @@ def earliest_values(
     columns: Sequence[str],
     order: str = "record_id",
     sums: Mapping[str, str] | None = None,
+    keys_follow_columns: bool = False,
 ) -> DataFrame:
     """One row per group: the `columns` of its row with the lowest `order`, and the `sums`.
 
     `keys` and `sums` map result columns to SQL. The lowest `order` is kept as `first_record_id`;
     rows where it is null supply no values. Picking whole rows takes a sort, so rows that agree in
-    all `columns` are first merged by hashing, which leaves few to sort.
+    all `columns` are first merged by hashing, which leaves few to sort. Keys that follow from the
+    `columns` alone are computed only for those few.
     """
     sums = sums or {}
-    variants = rows.groupBy(*map(F.expr, [*aliased(keys), *columns])).agg(
+    early_keys, late_keys = ([], aliased(keys)) if keys_follow_columns else (aliased(keys), keys)
+    variants = rows.groupBy(*map(F.expr, [*early_keys, *columns])).agg(
         F.expr(f"min({order}) AS _first"),
         *(F.expr(f"sum({addend}) AS {name}") for name, addend in sums.items()),
     )
-    groups = variants.groupBy(*keys).agg(
+    groups = variants.groupBy(*map(F.expr, late_keys)).agg(
         F.expr(f"min_by(struct({', '.join(columns)}), _first) AS _values"),
         F.expr("min(_first) AS first_record_id"),
         *(F.expr(f"sum({name}) AS {name}") for name in sums),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lienhouse.functions.sql import one_of
+from lienhouse.session import checkpoint
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 MAX_FILTER_VALUES = 10_000
@@ -23,6 +24,12 @@ def join_on(
     return left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
+def with_single_row(rows: DataFrame, single: DataFrame) -> DataFrame:
+    """Add the columns of a one-row table to all `rows`, through one scalar subquery."""
+    attached = rows.withColumn("_single", single.selectExpr("array(struct(*))").scalar())
+    return attached.selectExpr("* EXCEPT (_single)", "inline(_single)")
+
+
 def column_bytes(table: DataFrame) -> dict[str, int]:
     """The size of each column in memory, counted from the rows; file sizes understate it."""
     sizes = []
@@ -85,13 +92,13 @@ def keep_listed(rows: DataFrame, listed: DataFrame, salt_by: str) -> DataFrame:
 def _salted(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    frequent = F.broadcast(
+    frequent = checkpoint(
         rows.groupBy(*keys)
         .agg(F.expr(f"ceil(count(*) / {ROWS_PER_SALT}) AS _salts"))
         .where("_salts > 1")
-        .orderBy(F.desc("_salts"), *keys)
+        .orderBy(F.desc("_salts"))
         .limit(MAX_SALTED_KEYS)
-    )
+    ).hint("broadcast")
     salts = F.coalesce("_salts", F.lit(1))
     rows = join_on(rows, frequent, keys, "left").withColumn(
         "_salt", F.pmod(F.xxhash64(*salt_by), salts)

@@ -5,14 +5,14 @@ from records and from any finer aggregate that holds the sums: rates are always
 numerators and denominators, never averaged. Income is in thousands of dollars throughout.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lienhouse.domain import OUTCOMES
 from lienhouse.functions.sql import aliased
-from lienhouse.operators.median import medians_and_sums
+from lienhouse.operators.median import with_medians
 
 # The records that each count covers. Purchased loans (6) are records but not applications.
 COUNTS = {
@@ -40,11 +40,8 @@ RATIOS = {
     "average_loan_amount": ("total_loan_amount", "loan_amount_count"),
     "average_income": ("total_income", "income_count"),
 }
-# The field whose median is taken, and the count of its values.
-MEDIANS = {
-    "median_loan_amount": ("loan_amount", "loan_amount_count"),
-    "median_income": ("income", "income_count"),
-}
+# The field whose exact median is taken.
+MEDIANS = {"median_loan_amount": "loan_amount", "median_income": "income"}
 MEASURES = (*COUNTS, *AMOUNTS, *RATIOS, *MEDIANS)
 
 IS_APPLICATION = COUNTS["application_volume"]
@@ -61,33 +58,38 @@ Keys = Sequence[str] | Mapping[str, str]
 
 
 def summarize(rows: DataFrame, by: Keys, measures: Sequence[str]) -> DataFrame:
-    """The `measures` for each group; `rows` are records, or sums of them at a finer grain."""
-    keys = _key_expressions(by)
-    columns = set(rows.columns)
-    sums = addends(measures, columns)
-    medians = {
-        name: (field, _addend(count, columns))
-        for name, (field, count) in MEDIANS.items()
-        if name in measures
-    }
-    if medians:
-        if isinstance(by, Mapping):
-            rows = rows.withColumns({name: F.expr(value) for name, value in keys.items()})
-        totals = medians_and_sums(rows, list(keys), medians, sums)
-    else:
-        totals = rows.groupBy(*map(F.expr, aliased(keys))).agg(
-            *(F.expr(f"sum({addend}) AS {part}") for part, addend in sums.items())
-        )
+    """The `measures` for each group of `rows`: records or, without medians, any finer sums."""
+    keys = list(by)
+    totals = presum(rows, by, measures)
+    if medians := _medians_among(measures):
+        totals = with_medians(totals, _value_counts(rows, by, medians), keys, medians)
     return totals.selectExpr(*keys, *from_sums(*measures))
 
 
-def presum(rows: DataFrame, by: Keys, measures: Sequence[str]) -> DataFrame:
-    """Shrink `rows` to the sums from which `measures` can be summarized by any coarser key.
+def roll_up(
+    rows: DataFrame,
+    grain: Keys,
+    expand: Callable[[DataFrame], DataFrame],
+    by: Sequence[str],
+    measures: Sequence[str],
+) -> DataFrame:
+    """`summarize` for groups that overlap, such as the cells of a cube.
 
-    Roll-ups start with this, so that it is sums and not records that they repeat per level.
+    `expand` repeats a row for each group that covers it. It is given sums at the `grain`, so
+    records are never repeated.
     """
-    fields = {MEDIANS[name][0]: MEDIANS[name][0] for name in measures if name in MEDIANS}
-    return summarize(rows, {**_key_expressions(by), **fields}, _sums_behind(measures))
+    totals = presum(expand(presum(rows, grain, measures)), by, measures)
+    if medians := _medians_among(measures):
+        totals = with_medians(totals, expand(_value_counts(rows, grain, medians)), by, medians)
+    return totals.selectExpr(*by, *from_sums(*measures))
+
+
+def presum(rows: DataFrame, by: Keys, measures: Sequence[str]) -> DataFrame:
+    """Each group's sums, from which `measures` other than medians follow for any coarser key."""
+    sums = addends(measures, rows.columns) or addends(["total_records"], rows.columns)
+    return rows.groupBy(*map(F.expr, aliased(_key_expressions(by)))).agg(
+        *(F.expr(f"sum({addend}) AS {part}") for part, addend in sums.items())
+    )
 
 
 def addends(measures: Sequence[str], columns: Collection[str] = ()) -> dict[str, str]:
@@ -112,10 +114,16 @@ def _key_expressions(by: Keys) -> Mapping[str, str]:
 
 
 def _sums_behind(measures: Sequence[str]) -> list[str]:
-    parts = []
-    for name in measures:
-        parts += [MEDIANS[name][1]] if name in MEDIANS else RATIOS.get(name, [name])
-    return list(dict.fromkeys(parts))
+    return [part for name in measures if name not in MEDIANS for part in RATIOS.get(name, [name])]
+
+
+def _medians_among(measures: Sequence[str]) -> dict[str, tuple[str, str]]:
+    return {name: (MEDIANS[name], "total_records") for name in measures if name in MEDIANS}
+
+
+def _value_counts(rows: DataFrame, by: Keys, medians: Collection[str]) -> DataFrame:
+    fields = _key_expressions([MEDIANS[name] for name in medians])
+    return presum(rows, {**_key_expressions(by), **fields}, ["total_records"])
 
 
 def _addend(part: str, columns: Collection[str]) -> str:

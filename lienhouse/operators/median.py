@@ -1,8 +1,8 @@
 """Exact medians that never gather the values of a group in one task.
 
-Spark's `percentile` keeps all distinct values of a group in one buffer. Here a first pass counts
-each group's values in narrow buckets and finds the one or two buckets in the middle; a second
-pass ranks only the distinct values inside those. Both passes aggregate before they shuffle.
+Spark's `percentile` keeps all distinct values of a group in one buffer. Here the counts of the
+values are added up in narrow buckets. A window over those finds each group's one or two middle
+buckets, and only the values inside them are shuffled and ranked.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,66 +13,59 @@ from pyspark.sql import functions as F
 from lienhouse.functions.sql import aliased, array, struct
 from lienhouse.operators.joins import join_on
 
-# Rises with the value. A bucket spans 0.025 % of it, so 1 to a billion takes 85,000 buckets.
-_BUCKET = "signum(_value) * rint(log1p(abs(_value)) * 4096) AS _bucket"
+# Rises with the value. A bucket spans 0.1 % of it, so 1 to a billion takes 21,000 buckets.
+_BUCKET = "floor(signum(_value) * log1p(abs(_value)) * 1024)"
+_SIEVE_SLOTS = 2**20
 _LOWER_RANK = "(_size + 1) DIV 2"
 _UPPER_RANK = "_size DIV 2 + 1"
 
 
-def medians_and_sums(
-    rows: DataFrame,
-    keys: Sequence[str],
-    medians: Mapping[str, tuple[str, str]],
-    sums: Mapping[str, str],
+def with_medians(
+    groups: DataFrame, rows: DataFrame, keys: Sequence[str], medians: Mapping[str, tuple[str, str]]
 ) -> DataFrame:
-    """One row per group of `keys` with exact medians and, from the same passes, plain sums.
+    """Add exact medians of `rows` to `groups`, which has one row for each group of `keys`.
 
-    `medians` maps each result column to the SQL of a value and of how often the row holds it
-    (0 for a null value); `sums` maps result columns to the SQL to add up. The median of an even
-    count is the mean of the middle two, and that of no values is null.
+    `medians` maps each new column to the SQL of a value and of how often the row holds it. `rows`
+    are read twice, so they should be counts by value rather than records. Nulls are ignored. The
+    median of an even count is the mean of the middle two, and that of no values is null.
     """
     series = array(
         struct(_series=str(index), _value=f"double({value})", _weight=weight)
         for index, (value, weight) in enumerate(medians.values())
     )
-    values = rows.selectExpr(*keys, *aliased(sums), f"inline({series})")
     group = [*keys, "_series"]
+    values = rows.selectExpr(*keys, f"inline({series})").where("_value IS NOT NULL")
+    values = values.selectExpr("*", f"{_BUCKET} AS _bucket")
+    buckets = _middle_buckets(values, group)
+    # However many groups there are, their hashed buckets make a sieve of bounded size.
+    slot = f"pmod(hash({', '.join(group)}, _bucket), {_SIEVE_SLOTS})"
+    sieve = F.broadcast(buckets.selectExpr(f"{slot} AS _slot").distinct())
+    sifted = values.join(sieve, F.expr(f"{slot} = _slot"), "left_semi")
+    middle = join_on(sifted, buckets, [*group, "_bucket"])
 
-    distinct_values = values.groupBy(*group, "_value").agg(F.expr("sum(_weight) AS _weight"))
-    candidates = join_on(
-        distinct_values.selectExpr("*", _BUCKET),
-        _middle_buckets(values, group, list(sums)),
-        [*group, "_bucket"],
-    )
+    # The groups ride along as rows of no series, so one shuffle both ranks and joins.
+    together = middle.unionByName(groups, allowMissingColumns=True)
     if keys:
-        candidates = candidates.repartition(*keys)
+        together = together.repartition(*keys)
     so_far = f"OVER (PARTITION BY {', '.join(group)} ORDER BY _value ROWS UNBOUNDED PRECEDING)"
-    ranked = candidates.selectExpr("*", f"min(_below) {so_far} + sum(_weight) {so_far} AS _rank")
+    ranked = together.selectExpr("*", f"min(_below) {so_far} + sum(_weight) {so_far} AS _rank")
 
-    results = {name: f"max({name})" for name in sums}
+    results = {column: f"max({column})" for column in groups.columns if column not in keys}
     for index, name in enumerate(medians):
         results[name] = f"({_value_at(index, _LOWER_RANK)} + {_value_at(index, _UPPER_RANK)}) / 2"
     return ranked.groupBy(*keys).agg(*map(F.expr, aliased(results)))
 
 
-def _middle_buckets(values: DataFrame, group: list[str], sums: list[str]) -> DataFrame:
-    """The buckets that hold a group's middle ranks, each with the group's size and sums.
-
-    A group without values keeps its null bucket, so that it stays in the result.
-    """
-    buckets = values.groupBy(*group, F.expr(_BUCKET)).agg(
-        *(F.expr(f"sum({name}) AS {name}") for name in ["_weight", *sums])
-    )
+def _middle_buckets(values: DataFrame, group: list[str]) -> DataFrame:
+    """The buckets that hold a group's middle ranks, with the weight below each and in all."""
     in_order = f"PARTITION BY {', '.join(group)} ORDER BY _bucket ROWS BETWEEN UNBOUNDED PRECEDING"
-    so_far, whole = f"({in_order} AND CURRENT ROW)", f"({in_order} AND UNBOUNDED FOLLOWING)"
     return (
-        buckets.selectExpr(
-            *group,
-            "_bucket",
-            "_weight",
-            f"sum(_weight) OVER {so_far} - _weight AS _below",
-            f"sum(_weight) OVER {whole} AS _size",
-            *(f"sum({name}) OVER {whole} AS {name}" for name in sums),
+        values.groupBy(*group, "_bucket")
+        .agg(F.expr("sum(_weight) AS _weight"))
+        .selectExpr(
+            "*",
+            f"sum(_weight) OVER ({in_order} AND CURRENT ROW) - _weight AS _below",
+            f"sum(_weight) OVER ({in_order} AND UNBOUNDED FOLLOWING) AS _size",
         )
         .where(f"_below + _weight >= {_LOWER_RANK} AND _below < {_UPPER_RANK}")
         .drop("_weight")

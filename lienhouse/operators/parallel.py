@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -36,3 +36,8 @@ def map_concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
+    """Run different independent Spark jobs side by side, and return their results in order."""
+    return map_concurrently(spark, lambda job: job(), jobs)

@@ -13,9 +13,9 @@ from pathlib import Path
 SNIPPETS = {
     "strip": r"regexp_replace($arg, '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g')",
     "code": "upper(@strip($arg))",
-    "is_missing": """coalesce($arg IN ('', 'NA', 'N/A', 'n/a', 'Exempt', 'nan', 'NaN', '-nan', '-NaN',
-        '<NA>', 'NULL', 'null', 'None', '#N/A', '#NA', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN',
-        '-1.#QNAN'), true)""",
+    "is_missing": """coalesce($arg IN ('', 'NA', 'N/A', 'n/a', 'Exempt', 'nan', 'NaN', '-nan',
+        '-NaN', '<NA>', 'NULL', 'null', 'None', '#N/A', '#NA', '#N/A N/A', '1.#IND', '-1.#IND',
+        '1.#QNAN', '-1.#QNAN'), true)""",
     "number": r"""(CASE
         WHEN regexp_full_match($arg, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
             AND isfinite(try_cast(trim($arg) AS DOUBLE))
@@ -25,7 +25,8 @@ SNIPPETS = {
     "county": "coalesce(county_code, census_tract[1:5], 'UNKNOWN')",
     "states": "('CA', 'FL', 'IL', 'NY', 'TX')",
     "state_name": """(CASE $arg WHEN 'CA' THEN 'California' WHEN 'FL' THEN 'Florida'
-        WHEN 'IL' THEN 'Illinois' WHEN 'NY' THEN 'New York' WHEN 'TX' THEN 'Texas' ELSE $arg END)""",
+        WHEN 'IL' THEN 'Illinois' WHEN 'NY' THEN 'New York' WHEN 'TX' THEN 'Texas'
+        ELSE $arg END)""",
     "utc_day": "make_timestamp(epoch_us($arg))::DATE",
     "action": "count(*) FILTER (action_taken = $arg)",
     "volume": "count(*) FILTER (action_taken <> 6)",

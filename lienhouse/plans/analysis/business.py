@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lienhouse.functions.cells import number
 from lienhouse.functions.records import COUNTY
+from lienhouse.functions.sql import unpivoted
 from lienhouse.operators.measures import summarize
 from lienhouse.operators.ranking import top_per_group
 from lienhouse.operators.scopes import YEAR, with_scopes
@@ -37,7 +38,7 @@ def headline_figures(records: DataFrame) -> DataFrame:
 def busiest_counties_and_lenders(records: DataFrame, limit: int = 20) -> DataFrame:
     """The counties, whatever their state, and the lenders with the most records."""
     counts = (
-        records.selectExpr(f"stack(2, 'county', {COUNTY}, 'lender', lei) AS (list_name, code)")
+        records.selectExpr(unpivoted({"county": COUNTY, "lender": "lei"}, "list_name", "code"))
         .groupBy("list_name", "code")
         .agg(F.expr("count(*) AS application_count"))
     )
@@ -47,10 +48,9 @@ def busiest_counties_and_lenders(records: DataFrame, limit: int = 20) -> DataFra
 
 def code_mix(records: DataFrame, *fields: str) -> DataFrame:
     """For each of some coded fields, the records per code and their percentage of all."""
-    pairs = ", ".join(f"'{field}', {field}" for field in fields)
     of_all = "100 * application_count / sum(application_count) OVER (PARTITION BY field_name)"
     return (
-        records.selectExpr(f"stack({len(fields)}, {pairs}) AS (field_name, code)")
+        records.selectExpr(unpivoted({field: field for field in fields}, "field_name", "code"))
         .groupBy("field_name", "code")
         .agg(F.expr("count(*) AS application_count"))
         .selectExpr("*", f"{of_all} AS percentage")

@@ -13,7 +13,7 @@ from lienhouse.operators.measures import (
     DECISION_COUNTS,
     OUTCOME_COUNTS,
     VOLUME_COUNTS,
-    presum,
+    roll_up,
     summarize,
 )
 from lienhouse.operators.parallel import map_concurrently
@@ -59,8 +59,7 @@ def executive_metrics(rows: DataFrame) -> DataFrame:
 
     A median cannot be put together from those of finer cells, so each cell stores its own.
     """
-    finest = presum(rows, YEAR_STATE_PURPOSE, _CUBE_MEASURES)
-    return summarize(with_cube_cells(finest), CUBE_KEYS, _CUBE_MEASURES)
+    return roll_up(rows, YEAR_STATE_PURPOSE, with_cube_cells, CUBE_KEYS, _CUBE_MEASURES)
 
 
 def county_volume(cells: DataFrame) -> DataFrame:
@@ -80,6 +79,21 @@ def geography_metrics(cells: DataFrame) -> DataFrame:
     return summarize(cells, GRAINS["geography_metrics"], DECISION_COUNTS)
 
 
+def aggregates_of(
+    records: DataFrame, lenders: DataFrame, refreshed_at: datetime | None = None
+) -> Aggregates:
+    """The four tables as queries over the records, stamped with the given time or the present."""
+    rows = reportable(records)
+    tables = [
+        executive_metrics(rows),
+        county_volume(rows),
+        lender_volume(rows, lenders),
+        geography_metrics(rows),
+    ]
+    stamp = F.lit(refreshed_at or datetime.now(UTC))
+    return Aggregates(*(table.withColumn("refreshed_at", stamp) for table in tables))
+
+
 def refresh_from_warehouse(spark: SparkSession, warehouse: str, output: str) -> Aggregates:
     """Refresh the tables from the published warehouse, which has passed its checks."""
     release = Release.open(spark, warehouse)
@@ -100,18 +114,11 @@ def refresh_aggregates(
     source: str = "",
 ) -> Aggregates:
     """Rebuild the four tables side by side, check each one's grain, and publish them together."""
-    rows = reportable(records)
-    tables = Aggregates(
-        executive_metrics(rows),
-        county_volume(rows),
-        lender_volume(rows, lenders),
-        geography_metrics(rows),
-    )._asdict()
-    stamp = F.lit(refreshed_at or datetime.now(UTC))
+    tables = aggregates_of(records, lenders, refreshed_at)._asdict()
     release = Release.draft(records.sparkSession, output)
 
     def write(name: str) -> DataFrame:
-        written = release.write(name, tables[name].withColumn("refreshed_at", stamp))
+        written = release.write(name, tables[name])
         require_unique_grain(name, written, GRAINS[name])
         return written
 

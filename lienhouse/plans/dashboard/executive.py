@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lienhouse.domain import OUTCOMES, UNKNOWN
-from lienhouse.functions.sql import array, literal, one_of, struct
+from lienhouse.functions.sql import array, literal, one_of, struct, unpivoted
 from lienhouse.operators.measures import (
     DECISION_COUNTS,
     DECISION_RATES,
@@ -55,10 +55,8 @@ def breakdowns(cells: DataFrame) -> DataFrame:
     Records without the splitting value have no row, but count in the scope's volume.
     """
     measures = [*DECISION_COUNTS, *DECISION_RATES]
-    splits = """stack(3,
-        'year', string(application_year), 'purpose', loan_purpose, 'state', state_code
-    ) AS (breakdown, code)"""
-    parts = _per_scope(cells, [], measures).selectExpr("*", splits)
+    codes = {"year": "string(application_year)", "purpose": "loan_purpose", "state": "state_code"}
+    parts = _per_scope(cells, [], measures).selectExpr("*", unpivoted(codes, "breakdown", "code"))
     within = f"PARTITION BY {', '.join(SCOPE)}, breakdown"
     order = "IF(breakdown = 'year', try_cast(code AS BIGINT), -application_volume), code"
     share = f"try_divide(application_volume, sum(application_volume) OVER ({within}))"

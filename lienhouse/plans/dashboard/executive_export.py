@@ -74,7 +74,8 @@ def executive_responses(aggregates: Aggregates, lenders: DataFrame) -> DataFrame
         "context": struct(**context, refreshedAt="refreshed_at"),
         **{name: f"coalesce({name}, array())" for name in lists},
         "definitions": array(
-            struct(name=literal(name), definition=literal(text)) for name, text in DEFINITIONS.items()
+            struct(name=literal(name), definition=literal(text))
+            for name, text in DEFINITIONS.items()
         ),
     }
     return scopes.join(panels, list(SCOPE), "left").selectExpr(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lienhouse.domain import STATE_FIPS, STATE_NAMES, STATES
 from lienhouse.functions.labels import official_county_name, plain_lender_label
-from lienhouse.functions.sql import aliased, decode, one_of
+from lienhouse.functions.sql import aliased, decode, one_of, struct
 from lienhouse.operators.joins import join_on, lookup_join, measure_bytes
 from lienhouse.operators.measures import (
     DECISION_COUNTS,
@@ -21,6 +21,7 @@ from lienhouse.plans.warehouse.counties import county_names
 from lienhouse.session import checkpoint
 
 AREA_MEASURES = (*DECISION_COUNTS, *DECISION_RATES)
+AREA_PARTS = ("level", "code", "name")
 
 _SCOPE = tuple(GEOGRAPHIC_SCOPE)
 _GRAIN = GRAINS["geography_metrics"]
@@ -84,16 +85,19 @@ def with_scope_labels(scoped: DataFrame, counties: DataFrame, lenders: DataFrame
     )
     named = lookup_join(named, labels, ["scope_lei"], salt_by=scoped.columns)
 
-    county = ("'county'", "scope_county", official_county_name("scope_county", "listed_name"))
-    state = ("'state'", "scope_state", decode("scope_state", STATE_NAMES, "scope_state"))
-    nation = ("'national'", "'US'", "'United States'")
-    areas = {"scope": (county, state, nation), "parent": (state, nation, ("NULL",) * 3)}
-    described = {
-        f"{role}_{part}": f"nvl2(scope_county, {for_county}, nvl2(scope_state, {for_state}, {rest}))"
-        for role, levels in areas.items()
-        for part, for_county, for_state, rest in zip(("level", "code", "name"), *levels, strict=True)
+    county_name = official_county_name("scope_county", "listed_name")
+    state_name = decode("scope_state", STATE_NAMES, "scope_state")
+    county = struct(level="'county'", code="scope_county", name=county_name)
+    state = struct(level="'state'", code="scope_state", name=state_name)
+    nation = struct(level="'national'", code="'US'", name="'United States'")
+    areas = {
+        "scope": f"nvl2(scope_county, {county}, nvl2(scope_state, {state}, {nation}))",
+        "parent": f"nvl2(scope_county, {state}, nvl2(scope_state, {nation}, NULL))",
     }
-    return named.selectExpr(*scoped.columns, *aliased(described), "lender_label")
+    parts = (f"{role}.{part} AS {role}_{part}" for role in areas for part in AREA_PARTS)
+    return named.selectExpr("*", *aliased(areas)).selectExpr(
+        *scoped.columns, *parts, "lender_label"
+    )
 
 
 def state_comparison(cells: DataFrame) -> DataFrame:
@@ -146,7 +150,8 @@ def _roll_ups(cells: DataFrame, wanted: DataFrame, wanted_bytes: int) -> DataFra
     """The counts of those subsets of the grain that are `wanted`; a null key is rolled up."""
     finest = presum(cells, _GRAIN, DECISION_COUNTS)
     own_and_any = {
-        key: f"explode(IF({key} IS NULL, array(NULL), array(string({key}), NULL)))" for key in _GRAIN
+        key: f"explode(IF({key} IS NULL, array(NULL), array(string({key}), NULL)))"
+        for key in _GRAIN
     }
     requested = lookup_join(
         finest.selectExpr(

@@ -7,7 +7,7 @@ from lienhouse.domain import ALL_YEARS
 from lienhouse.functions.sql import array, decode, literal, struct
 from lienhouse.functions.wording import compact, percent
 from lienhouse.operators.joins import join_on
-from lienhouse.operators.parallel import map_concurrently
+from lienhouse.operators.parallel import run_together
 from lienhouse.plans.dashboard import documents, geography, markets
 from lienhouse.plans.dashboard.documents import json_fields
 from lienhouse.plans.dashboard.geography import AREA_MEASURES
@@ -42,13 +42,14 @@ def geography_responses(
         .groupBy(*_MARKET, "scope_county", "metric")
         .agg(F.expr("count(*) AS request_count"))
     )
-    halves = [
-        lambda: _peers(scopes, metrics, counties),
-        lambda: geography.with_scope_labels(
-            geography.with_scope_metrics(scopes, metrics), counties, lenders
-        ),
-    ]
-    peers, answers = map_concurrently(scopes.sparkSession, lambda half: checkpoint(half()), halves)
+
+    def answered() -> DataFrame:
+        measured = geography.with_scope_metrics(scopes, metrics)
+        return checkpoint(geography.with_scope_labels(measured, counties, lenders))
+
+    answers, peers = run_together(
+        scopes.sparkSession, answered, lambda: checkpoint(_peers(scopes, metrics, counties))
+    )
 
     row = struct(
         **json_fields(AREA_MEASURES),
@@ -59,7 +60,9 @@ def geography_responses(
         mapped="mapped",
     )
     in_order = struct(volume="-application_volume", code="code", item=row)
-    tables = peers.groupBy(*_MARKET).agg(F.expr(f"sort_array(collect_list({in_order})).item AS rows"))
+    tables = peers.groupBy(*_MARKET).agg(
+        F.expr(f"sort_array(collect_list({in_order})).item AS rows")
+    )
     standings = markets.peer_standings(peers, _MARKET).withColumnsRenamed(
         {"code": "scope_county", "volume_rank": "application_volume_rank"}
     )
@@ -98,6 +101,7 @@ def _response() -> dict[str, str]:
     def area(role: str) -> str:
         return struct(level=f"{role}_level", code=f"{role}_code", name=f"{role}_name")
 
+    lender = struct(lei="scope_lei", label="lender_label")
     parent_metrics = struct(**json_fields(AREA_MEASURES, "parent_{}"))
     observations = f"nvl2(scope_county, {_county_observations()}, {_market_observations()})"
     return {
@@ -118,7 +122,7 @@ def _response() -> dict[str, str]:
         "options": struct(
             years=documents.YEAR_OPTIONS,
             states=documents.STATE_OPTIONS,
-            selectedLender=f"nvl2(lender_label, {struct(lei='scope_lei', label='lender_label')}, NULL)",
+            selectedLender=f"nvl2(lender_label, {lender}, NULL)",
         ),
         "refreshedAt": "refreshed_at",
     }
@@ -167,13 +171,21 @@ def _market_observations() -> str:
                 "metric-leader",
                 f"{leader} IS NOT NULL",
                 ("%s has the highest %s", f"({leader}).name", metric_name),
-                ("%s, on %s credit decisions.", leading_value, compact(f"({leader}).credit_decisions")),
+                (
+                    "%s, on %s credit decisions.",
+                    leading_value,
+                    compact(f"({leader}).credit_decisions"),
+                ),
             ),
             _observation(
                 "volume-concentration",
                 "market_volume > 0",
                 ("The three largest areas hold %s", percent("top_three_share")),
-                ("That is %s of %s applications.", compact("top_three_volume"), compact("market_volume")),
+                (
+                    "That is %s of %s applications.",
+                    compact("top_three_volume"),
+                    compact("market_volume"),
+                ),
             ),
             _observation(
                 "decision-spread",

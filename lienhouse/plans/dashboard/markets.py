@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lienhouse.domain import STATES
-from lienhouse.functions.sql import one_of
+from lienhouse.functions.sql import one_of, unpivoted
 from lienhouse.operators.measures import presum, summarize
 from lienhouse.operators.scopes import YEAR, with_scopes
-from lienhouse.plans.dashboard.geography import AREA_MEASURES
+from lienhouse.plans.dashboard.geography import AREA_MEASURES, state_comparison
 from lienhouse.plans.dashboard.requests import MAP_METRICS
 
 STATE_MARKET = ("scope_year", "state_code")
+NATIONAL_MARKET = ("scope_year", "scope_lei")
 COLOR_STEPS = 5
 SPREAD_PEERS = 10
 
@@ -26,25 +27,29 @@ _TIES = "application_volume DESC, code"
 
 def county_peers(cells: DataFrame) -> DataFrame:
     """The counties of each `STATE_MARKET`: a covered state in a year choice, all lenders."""
-    covered = cells.where(one_of("state_code", STATES))
-    keys = {"application_year": "application_year", "state_code": "state_code", "code": "county_code"}
-    scoped = with_scopes(presum(covered, keys, AREA_MEASURES), YEAR).repartition(*STATE_MARKET)
+    covered = cells.where(one_of("state_code", STATES)).withColumnRenamed("county_code", "code")
+    by_year = presum(covered, ["application_year", "state_code", "code"], AREA_MEASURES)
+    # One shuffle by market serves this aggregation and all windows that follow it.
+    scoped = with_scopes(by_year, YEAR).repartition(*STATE_MARKET)
     return summarize(scoped, [*STATE_MARKET, "code"], AREA_MEASURES).where("application_volume > 0")
 
 
+def state_peers(cells: DataFrame) -> DataFrame:
+    """The covered states of each `NATIONAL_MARKET`: the nation in a year and lender choice."""
+    return state_comparison(cells).withColumnRenamed("state_code", "code")
+
+
 def map_ranking(peers: DataFrame, market: Sequence[str]) -> DataFrame:
     """Each peer's place in the ranked table, and its colour from 0 to 4, for every map metric.
 
     Colours follow the share of peers with a smaller value, so equal values look alike.
     """
-    pairs = ", ".join(f"'{metric}', double({name})" for metric, name in MAP_METRICS.items())
+    values = {metric: f"double({name})" for metric, name in MAP_METRICS.items()}
     within = f"PARTITION BY {', '.join(market)}, metric"
     smaller = f"(rank() OVER ({within} ORDER BY metric_value NULLS LAST) - 1)"
     others = f"greatest(1, count(metric_value) OVER ({within}) - 1)"
     color = f"least({COLOR_STEPS - 1}, int({COLOR_STEPS} * {smaller} DIV {others}))"
-    return peers.selectExpr(
-        "*", f"stack({len(MAP_METRICS)}, {pairs}) AS (metric, metric_value)"
-    ).selectExpr(
+    return peers.selectExpr("*", unpivoted(values, "metric", "metric_value")).selectExpr(
         *market,
         "metric",
         "code",
@@ -112,3 +117,17 @@ def market_overview(peers: DataFrame, market: Sequence[str]) -> DataFrame:
             "100 * (high_denial.denial_rate - low_denial.denial_rate) AS denial_spread_points",
         )
     )
+
+
+def overview_by_code(peers: DataFrame, market: Sequence[str], area: str) -> DataFrame:
+    """`market_overview` as a flat table that names peers, which are each an `area`, by code."""
+    return market_overview(peers, market).selectExpr(
+        *market,
+        "application_volume_leader.code AS volume_leader",
+        "origination_rate_leader.code AS origination_rate_leader",
+        "denial_rate_leader.code AS denial_rate_leader",
+        "top_three_share",
+        f"high_denial.code AS high_denial_{area}",
+        f"low_denial.code AS low_denial_{area}",
+        "denial_spread_points",
+    )

@@ -10,7 +10,7 @@ from lienhouse.operators.scopes import reportable
 from lienhouse.plans.dashboard import aggregates, executive, geography, markets
 from lienhouse.plans.dashboard.executive_export import export_executive
 from lienhouse.plans.dashboard.geography_export import export_geography
-from lienhouse.plans.dashboard.markets import STATE_MARKET
+from lienhouse.plans.dashboard.markets import NATIONAL_MARKET, STATE_MARKET
 from lienhouse.plans.dashboard.reconciliation import reconcile
 from lienhouse.plans.dashboard.requests import (
     GEOGRAPHIC_SCOPE,
@@ -19,14 +19,17 @@ from lienhouse.plans.dashboard.requests import (
 )
 from lienhouse.plans.dashboard.search import search_lenders
 from lienhouse.plans.warehouse.counties import county_rows
-from lienhouse.session import scratch_folder
+from lienhouse.session import checkpoint, scratch_folder
 from lienhouse.sources.releases import Release
 from lienhouse.sources.tables import read_records, read_table
 
 
 def web_aggregates_refresh_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refresh the four dashboard tables; the size, volumes and refresh time of each as written."""
-    return aggregates.describe_aggregates(_refreshed(spark, sf_dir))
+    refreshed = aggregates.refresh_aggregates(
+        read_records(spark, sf_dir), _lenders(spark, sf_dir), scratch_folder(spark, "aggregates")
+    )
+    return aggregates.describe_aggregates(refreshed)
 
 
 def executive_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -82,9 +85,12 @@ def executive_top_counties(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def executive_response_export(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Refresh the tables and write the executive response of every filter choice as JSON."""
-    output = scratch_folder(spark, "executive-responses")
-    return export_executive(_refreshed(spark, sf_dir), _lenders(spark, sf_dir), output)
+    """Write the complete executive response of every filter choice as JSON."""
+    lenders = _lenders(spark, sf_dir)
+    tables = aggregates.aggregates_of(read_records(spark, sf_dir), lenders)
+    # Several panels read the cube; the other tables are read once.
+    tables = tables._replace(executive_metrics=checkpoint(tables.executive_metrics))
+    return export_executive(tables, lenders, scratch_folder(spark, "executive-responses"))
 
 
 def request_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -143,16 +149,19 @@ def county_selected_observations(spark: SparkSession, sf_dir: str) -> DataFrame:
 def market_overview_observations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every state's leading counties, top-three share and denial-rate spread."""
     peers = markets.county_peers(_rows(spark, sf_dir))
-    return markets.market_overview(peers, STATE_MARKET).selectExpr(
-        *STATE_MARKET,
-        "application_volume_leader.code AS volume_leader",
-        "origination_rate_leader.code AS origination_rate_leader",
-        "denial_rate_leader.code AS denial_rate_leader",
-        "top_three_share",
-        "high_denial.code AS high_denial_county",
-        "low_denial.code AS low_denial_county",
-        "denial_spread_points",
-    )
+    return markets.overview_by_code(peers, STATE_MARKET, "county")
+
+
+def state_map_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The states' ranks and colours by each map metric, for every year and lender choice."""
+    ranking = markets.map_ranking(markets.state_peers(_rows(spark, sf_dir)), NATIONAL_MARKET)
+    return ranking.withColumnRenamed("code", "state_code")
+
+
+def national_overview_observations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Leading states, top-three share and denial-rate spread of every year and lender choice."""
+    peers = markets.state_peers(_rows(spark, sf_dir))
+    return markets.overview_by_code(peers, NATIONAL_MARKET, "state")
 
 
 def geography_response_export(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -182,11 +191,8 @@ def _counties(spark: SparkSession, tables: str) -> DataFrame:
     return county_rows(read_table(spark, tables, "county_gazetteer"))
 
 
-def _refreshed(spark: SparkSession, tables: str) -> aggregates.Aggregates:
-    output = scratch_folder(spark, "aggregates")
-    return aggregates.refresh_aggregates(read_records(spark, tables), _lenders(spark, tables), output)
-
-
 def _stored_geography_metrics(spark: SparkSession, tables: str) -> DataFrame:
-    table = geography_metrics_table(spark, tables).withColumn("refreshed_at", F.lit(datetime.now(UTC)))
-    return Release.draft(spark, scratch_folder(spark, "aggregates")).write("geography_metrics", table)
+    stamp = F.lit(datetime.now(UTC))
+    metrics = geography_metrics_table(spark, tables).withColumn("refreshed_at", stamp)
+    release = Release.draft(spark, scratch_folder(spark, "aggregates"))
+    return release.write("geography_metrics", metrics)

@@ -69,7 +69,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
 
 def geographic_requests(requests: DataFrame) -> DataFrame:
-    """The filters of each geographic request as text, stripped and upper-cased but not validated."""
+    """Each geographic request's filters as text, stripped and upper-cased but not validated."""
     filters = {
         name: f"nullif({normal_code(parameter)}, '{ALL}')"
         for name, parameter in GEOGRAPHIC_SCOPE.items()

@@ -22,8 +22,9 @@ MAX_TEXT_LENGTH = 80
 RESULTS_PER_SEARCH = 20
 
 _GRAM_LENGTHS = (0, 1, 3, 6)
-# Lenders are dealt into shards, so that a common n-gram is joined by many tasks.
-_SHARDS = 256
+# Lenders are dealt into shards, so that a common n-gram is joined by many tasks. A pattern goes
+# only to the shards that hold its n-gram, which are noted as the bits of one number.
+_SHARDS = 64
 _BEST_FIRST = f"match_class, {BY_VOLUME}"
 _RESULT = ("lei", "lender_label", "match_class", "application_volume")
 
@@ -93,28 +94,32 @@ def _best_pattern_matches(patterns: DataFrame, candidates: DataFrame) -> DataFra
     )
     pieces = patterns.selectExpr("pattern", "explode(split(pattern, '[%_]')) AS source")
     wanted = _grams(pieces).select("pattern", "gram")
-    holders = index.groupBy("gram").agg(F.expr("count(*) AS holders"))
+    holders = index.groupBy("gram").agg(
+        F.expr("count(*) AS holders"), F.expr("bit_or(shiftleft(1L, shard)) AS shards")
+    )
     anchors = (
         wanted.join(holders, "gram", "left")
         .groupBy("pattern")
-        .agg(F.expr("min((coalesce(holders, 0L) AS holders, gram)) AS rarest"))
-        .where("rarest.holders > 0")
+        .agg(F.expr("min((coalesce(holders, 0L) AS holders, gram, shards)) AS rarest"))
         .selectExpr(
             "pattern",
             f"{_regex('pattern')} AS regex",
-            "rarest.gram",
+            "rarest.*",
             f"explode(sequence(0, {_SHARDS - 1})) AS shard",
         )
+        .where("bit_get(shards, shard) = 1")
     )
 
     def occurs_in(text: str) -> str:
         return f"nvl2(regex, {text} RLIKE concat('(?s)^(?>.*?', regex), contains({text}, pattern))"
 
-    starts = "nvl2(regex, folded_name RLIKE ('(?s)^(?>' || regex), startswith(folded_name, pattern))"
+    def starts(text: str) -> str:
+        return f"nvl2(regex, {text} RLIKE concat('(?s)^(?>', regex), startswith({text}, pattern))"
+
     matches = (
         index.join(anchors, ["gram", "shard"])
         .where(f"{occurs_in('folded_lei')} OR {occurs_in('folded_name')}")
-        .selectExpr("*", f"IF({starts}, 2, 3) AS match_class")
+        .selectExpr("*", f"IF({starts('folded_name')}, 2, 3) AS match_class")
         .select("pattern", *_RESULT)
     )
     return top_per_group(matches, ["pattern"], _BEST_FIRST, RESULTS_PER_SEARCH, "place")

@@ -1,4 +1,4 @@
-(SELECT scope_year, state_code, @county AS county, @counts, @rates
+(SELECT scope_year, state_code AS market, @county AS code, @counts, @rates
 FROM @records_by_year_choice
 WHERE state_code IN @states
 GROUP BY 1, 2, 3

@@ -1,15 +1 @@
-WITH readings AS MATERIALIZED (
-    SELECT *, unnest(['applicationVolume', 'originationRate', 'denialRate']) AS metric,
-        unnest([application_volume, origination_rate, denial_rate]) AS metric_value
-    FROM @county_peers)
-SELECT scope_year, state_code, metric, county AS county_code, metric_value,
-    (row_number() OVER (PARTITION BY scope_year, state_code, metric
-        ORDER BY metric_value DESC NULLS LAST, application_volume DESC, county))::INT AS table_rank,
-    CASE WHEN metric_value IS NOT NULL THEN (
-        SELECT least(4, 5 * count(*) FILTER (is_smaller) // greatest(1, count(is_smaller) - 1))::INT
-        FROM (
-            SELECT peer.metric_value < own.metric_value AS is_smaller
-            FROM readings peer
-            WHERE peer.scope_year = own.scope_year AND peer.state_code = own.state_code
-                AND peer.metric = own.metric)) END AS color_bucket
-FROM readings own
+SELECT * RENAME (market AS state_code, code AS county_code) FROM @map_ranking(county)

@@ -1,22 +1 @@
-WITH ranked AS MATERIALIZED (
-    SELECT *, @rank_in_market(application_volume) AS by_volume,
-        @rank_in_market(origination_rate) AS by_origination,
-        @rank_in_market(denial_rate) AS by_denial, @rank_in_market(credit_decisions) AS by_decisions
-    FROM @county_peers),
-leaders AS (
-    SELECT scope_year, state_code, min(county) FILTER (by_volume = 1) AS volume_leader,
-        min(county) FILTER (by_origination = 1) AS origination_rate_leader,
-        min(county) FILTER (by_denial = 1) AS denial_rate_leader,
-        sum(application_volume) FILTER (by_volume <= 3) / sum(application_volume) AS top_three_share
-    FROM ranked
-    GROUP BY 1, 2),
-spreads AS (
-    SELECT scope_year, state_code,
-        first(county ORDER BY denial_rate DESC, by_decisions) AS high_denial_county,
-        first(county ORDER BY denial_rate, by_decisions) AS low_denial_county,
-        100 * (max(denial_rate) - min(denial_rate)) AS denial_spread_points
-    FROM ranked
-    WHERE by_decisions <= 10 AND credit_decisions > 0
-    GROUP BY 1, 2
-    HAVING count(*) >= 2)
-SELECT * FROM leaders LEFT JOIN spreads USING (scope_year, state_code)
+SELECT * RENAME (market AS state_code) FROM @market_overview(county)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lienhouse.domain import STATES
 from lienhouse.functions.cells import normal_code, number
-from lienhouse.functions.sql import names_where, one_of
+from lienhouse.functions.sql import names_where, one_of, unpivoted
 from lienhouse.operators.ranking import top_per_group
 from lienhouse.plans.ingest.discovery import IS_RECOGNISED, parse_file_names
 from lienhouse.sources.extracts import Delivery
@@ -59,10 +59,9 @@ def file_agreement_with_samples(delivery: Delivery) -> DataFrame:
 
 def _claimed_values(delivery: Delivery) -> DataFrame:
     """The distinct years and states of each file, judged; one null value for an empty file."""
+    claimed = unpivoted({"year": "activity_year", "state": "state_code"}, "field", "value")
     values = (
-        delivery.rows.selectExpr(
-            "file_id", "stack(2, 'year', activity_year, 'state', state_code) AS (field, value)"
-        )
+        delivery.rows.selectExpr("file_id", claimed)
         .groupBy("file_id", "field", "value")
         .agg(F.expr("count(*) AS row_count"))
     )

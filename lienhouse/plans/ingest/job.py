@@ -156,12 +156,11 @@ def _refusal(delivery: Delivery, audit: DataFrame) -> str:
     refused = audit.where("status NOT IN ('ignored', 'held_back')")
     reasons = []
     for file in refused.join(file_agreement_with_samples(delivery), "file_id").collect():
-        details = [f"{file.file_name} is {file.status}"]
-        if file.bad_year_rows:
-            details.append(f"{file.bad_year_rows} rows of another year [{file.bad_year_samples}]")
-        if file.bad_state_rows:
-            details.append(f"{file.bad_state_rows} rows of another state [{file.bad_state_samples}]")
-        if file.missing_states:
-            details.append(f"no rows of {file.missing_states}")
-        reasons.append(", ".join(details))
+        findings = {
+            f"{file.file_name} is {file.status}": True,
+            f"{file.bad_year_rows} rows of year [{file.bad_year_samples}]": file.bad_year_rows,
+            f"{file.bad_state_rows} rows of state [{file.bad_state_samples}]": file.bad_state_rows,
+            f"no rows of {file.missing_states}": file.missing_states,
+        }
+        reasons.append(", ".join(finding for finding, applies in findings.items() if applies))
     return "; ".join(sorted(reasons)) or _NAME_REFUSALS["empty"]

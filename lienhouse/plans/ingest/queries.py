@@ -49,3 +49,9 @@ def extract_header_check(spark: SparkSession, sf_dir: str) -> DataFrame:
 def extract_file_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each extract's rows have the year and states of its name, with samples if not."""
     return agreement.file_agreement_with_samples(landed_delivery(spark, sf_dir))
+
+
+def extract_delivery_status(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A dry run of the folder ingest: whether each file would be loaded, and why not."""
+    audit = job.audit_folders(landed_delivery(spark, sf_dir))
+    return audit.select("file_id", "folder", "file_name", "status")

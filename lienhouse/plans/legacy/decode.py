@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lienhouse.errors import InputRefused
 from lienhouse.functions.cells import strip
-from lienhouse.functions.sql import literal, one_of, quoted
+from lienhouse.functions.sql import aliased, literal, one_of, quoted, unfused
 from lienhouse.operators.joins import lookup_join
 from lienhouse.schema import fields_of, slots
 from lienhouse.session import checkpoint
@@ -92,30 +92,26 @@ def describe_codes(records: DataFrame, code_lookups: DataFrame, id_column: str)
         .agg(F.expr(f"min_by({strip('description')}, entry_id) AS description"))
     )
     few_entries = entries.limit(MAX_INLINE_ENTRIES + 1).collect()
-    if len(few_entries) > MAX_INLINE_ENTRIES or any("," in entry.code for entry in few_entries):
+    if len(few_entries) > MAX_INLINE_ENTRIES:
         return _describe_by_joins(records, checkpoint(entries), lists, id_column)
-    return _describe_inline(records, few_entries, lists)
+    return _describe_inline(records, few_entries, lists, id_column)
 
 
-def _describe_inline(records: DataFrame, entries: list[Row], lists: Mapping[str, str]) -> DataFrame:
-    """Find each code's place in its comma-joined list; that is twice as fast as a map literal."""
+def _describe_inline(
+    records: DataFrame, entries: list[Row], lists: Mapping[str, str], id_column: str
+) -> DataFrame:
     meanings = defaultdict(dict)
-    for entry in sorted(entries, key=lambda entry: (len(entry.code), entry.code)):
+    for entry in entries:
         meanings[entry.lookup_name][entry.code] = entry.description
     _report_absent(lists, meanings)
-    codes, texts = {}, {}
-    for name in set(lists.values()):
-        codes[name] = F.lit(",".join(meanings[name]))
-        # Place 0 means "not listed".
-        texts[name] = F.from_json(F.lit(json.dumps([None, *meanings[name].values()])), "array<string>")
-    return records.withColumns(
-        {
-            f"{field}_description": F.get(
-                texts[name], F.find_in_set(F.expr(f"string({field})"), codes[name])
-            )
-            for field, name in lists.items()
-        }
-    )
+
+    def description(field: str) -> str:
+        as_json = literal(json.dumps(meanings[lists[field]]))
+        code_list = f"from_json({as_json}, 'map<string, string>')"
+        return f"try_element_at({code_list}, string({field})) AS {field}_description"
+
+    kept = {name: unfused(name) if name == id_column else quoted(name) for name in records.columns}
+    return records.selectExpr(*aliased(kept), *map(description, lists))
 
 
 def _describe_by_joins(

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lienhouse.functions.sql import aliased
 from lienhouse.operators.parallel import spread
 from lienhouse.plans.ingest.rules import verdict_columns
+from lienhouse.plans.legacy import rules
 from lienhouse.plans.legacy.columns import legacy_column_name, typed_value
 from lienhouse.plans.legacy.decode import describe_codes, read_code_lists
-from lienhouse.plans.legacy.rules import RULE_NAMES, rejection_reason, rule_statistics
 from lienhouse.schema import LINEAGE_COLUMNS, fields_of
 from lienhouse.sources.extracts import read_extract
 from lienhouse.sources.releases import Release
@@ -33,7 +33,7 @@ def ingest_legacy_rows(rows: DataFrame, code_lookups: DataFrame, output: str) ->
     judged = spread(rows, "row_id").selectExpr(
         *LINEAGE_COLUMNS,
         *aliased({field: typed_value(field) for field in fields}),
-        *aliased(verdict_columns(rejection_reason(fields))),
+        *aliased(verdict_columns(rules.rejection_reason(fields))),
     )
     described = describe_codes(judged, code_lookups, "row_id")
     release = Release.draft(rows.sparkSession, output)
@@ -44,12 +44,13 @@ def ingest_legacy_rows(rows: DataFrame, code_lookups: DataFrame, output: str) ->
 
 
 def _summary(written: DataFrame) -> str:
-    statistics = {row.rule_name: row for row in rule_statistics(written).collect()}
+    counted = rules.rule_statistics(written, rules.recorded_failures())
+    statistics = {row.rule_name: row for row in counted.collect()}
     total, rejected = statistics["any"].total_rows, statistics["any"].failed_rows
     lines = [
         f"Total rows read: {total}",
         f"Valid rows: {total - rejected}",
         f"Rejected rows: {rejected}",
-        *(f"Failed {name}: {statistics[name].failed_rows}" for name in RULE_NAMES),
+        *(f"Failed {name}: {statistics[name].failed_rows}" for name in rules.RULE_NAMES),
     ]
     return "\n".join(lines) + "\n"

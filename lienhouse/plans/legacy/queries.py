@@ -27,8 +27,7 @@ def legacy_column_typing(spark: SparkSession, sf_dir: str) -> DataFrame:
 def legacy_rule_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many raw rows fail each of the nineteen strict rules, and any of them."""
     rows = spread(read_table(spark, sf_dir, "extract_rows"), "row_id")
-    reason = rules.rejection_reason(rows.columns)
-    return rules.rule_statistics(rows.selectExpr(f"{reason} AS rejection_reason"))
+    return rules.rule_statistics(rows, rules.failures(rows.columns))
 
 
 def code_lookup_decode(spark: SparkSession, sf_dir: str) -> DataFrame:

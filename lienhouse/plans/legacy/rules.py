@@ -1,13 +1,12 @@
 """The nineteen strict rules, and the counts of their failures."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lienhouse.domain import YEARS
 from lienhouse.functions.cells import number
-from lienhouse.functions.sql import array, failed_names, literal, one_of, struct
+from lienhouse.functions.sql import aliased, array, failed_names, literal, one_of, struct, unfused
 from lienhouse.plans.legacy.columns import typed_value
 
 REQUIRED_FIELDS = ("activity_year", "lei", "census_tract", "loan_amount", "action_taken")
@@ -50,33 +49,42 @@ _MUST_BE_PRESENT = ("loan_purpose", "lien_status")
 _SEPARATOR = "; "
 
 
-def rejection_reason(columns: Collection[str]) -> str:
-    """SQL on raw rows with these columns: the names of the failed rules, null if there are none."""
+def failures(columns: Collection[str]) -> dict[str, str]:
+    """For each rule, the SQL condition under which a raw row with these columns fails it."""
     is_null = (f"{typed_value(f)} IS NULL" if f in columns else "true" for f in REQUIRED_FIELDS)
-    failures = {"required_not_null": " OR ".join(is_null)}
+    conditions = {"required_not_null": " OR ".join(is_null)}
     for field, valid in VALID_VALUES.items():
         if field not in columns:
-            failures[field] = "true" if field in _MUST_BE_PRESENT else "false"
+            conditions[field] = "true" if field in _MUST_BE_PRESENT else "false"
             continue
         # The name rules leave the rate spread as text, but its rule is about the number.
         value = number(field) if field == "rate_spread" else typed_value(field)
-        failures[field] = f"NOT ({valid(value)})"
-    return failed_names(failures, _SEPARATOR)
+        conditions[field] = f"NOT ({valid(value)})"
+    return conditions
+
+
+def rejection_reason(columns: Collection[str]) -> str:
+    """SQL on raw rows with these columns: the names of the failed rules, null if there are none."""
+    return failed_names(failures(columns), _SEPARATOR)
 
 
-def rule_statistics(judged: DataFrame) -> DataFrame:
-    """How many rows with a `rejection_reason` column fail each rule, and `any` rule."""
+def recorded_failures() -> dict[str, str]:
+    """`failures` for rows that already carry their `rejection_reason`."""
     reasons = f"split(rejection_reason, '{_SEPARATOR}')"
-    failed = {name: f"array_contains({reasons}, '{name}')" for name in RULE_NAMES}
-    failed["any"] = "rejection_reason IS NOT NULL"
+    return {name: f"array_contains({reasons}, '{name}')" for name in RULE_NAMES}
+
+
+def rule_statistics(rows: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
+    """How many rows meet the failure condition of each rule, and that of `any` rule."""
+    flags = {**conditions, "lei": unfused(conditions["lei"])}
+    tests = {**{name: name for name in flags}, "any": " OR ".join(flags)}
     counts = array(
-        struct(rule_name=literal(name), failed_rows=f"coalesce(sum(IF({test}, tally, 0L)), 0L)")
-        for name, test in failed.items()
+        struct(rule_name=literal(name), failed_rows=f"count_if({test})")
+        for name, test in tests.items()
     )
     return (
-        judged.groupBy("rejection_reason")
-        .agg(F.expr("count(*) AS tally"))
-        .selectExpr(f"{counts} AS counts", "coalesce(sum(tally), 0L) AS total_rows")
+        rows.selectExpr(*aliased(flags))
+        .selectExpr(f"{counts} AS counts", "count(*) AS total_rows")
         .selectExpr("inline(counts)", "total_rows")
         .selectExpr("*", "try_divide(failed_rows, total_rows) AS failure_rate")
     )

@@ -30,13 +30,10 @@ def institution_records(responses: DataFrame) -> DataFrame:
         texts = (f"nullif(try_cast(item['{key}'] AS STRING), '')" for key in keys)
         return f"coalesce({', '.join(texts)})"
 
-    stated_year = f"IF({first_text('period')} IS NULL, item['year'], item['period'])"
-    year_text = first_text("period", "year")
-    year = rf"""CASE
-        WHEN {year_text} IS NULL THEN requested_year
-        WHEN schema_of_variant({stated_year}) = 'BIGINT' THEN try_cast({year_text} AS INT)
-        WHEN schema_of_variant({stated_year}) = 'STRING' AND {year_text} RLIKE r'\A[0-9]+\z'
-            THEN try_cast({year_text} AS INT)
+    year = r"""CASE
+        WHEN year IS NULL THEN requested_year
+        WHEN year_type = 'BIGINT' OR (year_type = 'STRING' AND year RLIKE r'\A[0-9]+\z')
+            THEN try_cast(year AS INT)
     END"""
     return (
         responses.selectExpr("*", _PARSED)
@@ -46,6 +43,12 @@ def institution_records(responses: DataFrame) -> DataFrame:
             f"posexplode(try_cast({_ITEMS} AS ARRAY<MAP<STRING, VARIANT>>)) AS (place, item)",
         )
         .where("item IS NOT NULL")
+        .selectExpr(
+            "*",
+            f"{first_text('period')} AS period",
+            f"coalesce(period, {first_text('year')}) AS year",
+            "schema_of_variant(item[IF(period IS NULL, 'year', 'period')]) AS year_type",
+        )
         .selectExpr(
             "response_id",
             "place + 1 AS item_no",

@@ -43,10 +43,17 @@ def filer_records_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
     responses = read_table(spark, sf_dir, "filer_responses")
     problems = filers.unusable_responses(responses).groupBy("problem")
     for problem, count, example in problems.agg(F.count("*"), F.min("response_id")).collect():
-        logger.warning("%d responses are skipped (%s), such as response %s", count, problem, example)
+        logger.warning(
+            "%d responses are skipped (%s), such as response %s", count, problem, example
+        )
     return filers.institution_records(responses)
 
 
+def unusable_filer_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The saved responses that yield no institutions list and must be fetched again, with why."""
+    return filers.unusable_responses(read_table(spark, sf_dir, "filer_responses"))
+
+
 def lender_match_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well the saved responses cover the warehouse's lenders."""
     records = filers.institution_records(read_table(spark, sf_dir, "filer_responses"))

@@ -7,8 +7,7 @@ after the decision and would give it away; race, sex, ethnicity and age are left
 import logging
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row
@@ -18,7 +17,6 @@ from lienhouse.errors import InputRefused
 from lienhouse.functions.cells import number
 from lienhouse.functions.sql import aliased
 from lienhouse.operators.measures import COUNTS, IS_CREDIT_DECISION
-from lienhouse.operators.parallel import spread
 from lienhouse.sources.releases import Release
 
 logger = logging.getLogger(__name__)
@@ -48,9 +46,11 @@ FEATURES = {
     "state_code": "state_code",
     "lei": "lei",
 }
-_HASHED_FEATURES = 2**14
+_HASH_SLOTS = 2**14
 # The weight of the ridge penalty in decisions: a category needs some dozens to move far from 0.
 _PRIOR_WEIGHT = 10.0
+# Held-out quality levels off after about a dozen passes over the data.
+_MAX_PASSES = 20
 _SCORE_STEPS = 10_000
 
 
@@ -69,7 +69,7 @@ def train_and_score(records: DataFrame, year: int, output: str) -> Scoring:
     decisions = records.where(IS_CREDIT_DECISION)
     release = Release.draft(records.sparkSession, output)
     train(decisions.where(f"activity_year < {year}")).save(release.path(MODEL))
-    model = PipelineModel.load(release.path(MODEL))
+    model = LogisticRegressionModel.load(release.path(MODEL))
     scores = release.write("scores", score(model, decisions.where(f"activity_year = {year}")))
     (quality,) = release.write("quality", score_quality(scores)).collect()
     release.publish()
@@ -77,23 +77,20 @@ def train_and_score(records: DataFrame, year: int, output: str) -> Scoring:
     return Scoring(scores, quality)
 
 
-def train(decisions: DataFrame) -> PipelineModel:
+def train(decisions: DataFrame) -> LogisticRegressionModel:
     """A ridge logistic regression of approval on the hashed features."""
     count = decisions.count()
     if not count:
         raise InputRefused("There are no earlier credit decisions to learn from")
-    hasher = FeatureHasher(inputCols=[*FEATURES], outputCol="features", numFeatures=_HASHED_FEATURES)
     regression = LogisticRegression(
-        regParam=_PRIOR_WEIGHT / count, standardization=False, maxIter=50, tol=1e-4
+        regParam=_PRIOR_WEIGHT / count, standardization=False, maxIter=_MAX_PASSES
     )
-    examples = _examples(decisions).withColumn("label", F.expr("double(approved)"))
-    return Pipeline(stages=[hasher, regression]).fit(examples)
+    return regression.fit(_examples(decisions).withColumn("label", F.expr("double(approved)")))
 
 
-def score(model: PipelineModel, decisions: DataFrame) -> DataFrame:
+def score(model: LogisticRegressionModel, decisions: DataFrame) -> DataFrame:
     """Each decision's outcome next to the model's `approval_probability`."""
-    # A model that saw denials alone gives one probability only, that of denial.
-    probability = 1 - vector_to_array(F.col("probability"))[0]
+    probability = vector_to_array(F.col("probability"))[1]
     scored = model.transform(_examples(decisions))
     return scored.select("record_id", "approved", probability.alias("approval_probability"))
 
@@ -120,6 +117,8 @@ def score_quality(scores: DataFrame) -> DataFrame:
 
 def _examples(decisions: DataFrame) -> DataFrame:
     categories = {name: f"coalesce(string({value}), 'missing')" for name, value in FEATURES.items()}
-    return spread(decisions, "record_id").selectExpr(
+    examples = decisions.selectExpr(
         "record_id", f"NOT ({COUNTS['denials']}) AS approved", *aliased(categories)
     )
+    hasher = FeatureHasher(inputCols=[*FEATURES], outputCol="features", numFeatures=_HASH_SLOTS)
+    return hasher.transform(examples)

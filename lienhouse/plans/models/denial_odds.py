@@ -35,7 +35,9 @@ def denial_odds(records: DataFrame) -> DataFrame:
     A ridge penalty of half the squared coefficients keeps rare and absent terms near 1.
     """
     terms = {name: f"({test}) IS TRUE" for name, test in TERMS.items()}
-    combinations = summarize(records.where(IS_CREDIT_DECISION), terms, ["credit_decisions", "denials"])
+    combinations = summarize(
+        records.where(IS_CREDIT_DECISION), terms, ["credit_decisions", "denials"]
+    )
     table = np.array(sorted(combinations.collect()), dtype=np.int64).reshape(-1, len(TERMS) + 2)
     design = np.column_stack([np.ones(len(table), np.int64), table[:, :-2]])
     decisions, denials = table[:, -2], table[:, -1]
@@ -49,7 +51,7 @@ def denial_odds(records: DataFrame) -> DataFrame:
 
 
 def fit_grouped_logit(design: np.ndarray, trials: np.ndarray, events: np.ndarray) -> np.ndarray:
-    """Ridge logistic coefficients from counts. The first column, the intercept, is not penalised."""
+    """Ridge logistic coefficients from counts. The intercept, column 0, is not penalised."""
     penalty = np.diag([0.0] + [1.0] * (design.shape[1] - 1))
     coefficients = np.zeros(design.shape[1])
     for _ in range(_MAX_STEPS):

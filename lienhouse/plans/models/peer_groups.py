@@ -1,6 +1,6 @@
 """Peer groups of lenders by product mix and denials, so that scorecards compare like with like."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,9 +41,10 @@ def peer_groups(records: DataFrame) -> DataFrame:
         return lenders.withColumn("peer_group", F.lit(0))
     points = lenders.withColumn("features", array_to_vector(F.array(*SHARES)))
 
-    def fit(seed: int):
-        until_stable = {"maxIter": 300, "tol": 0.0}
-        return KMeans(k=PEER_GROUPS, seed=seed, predictionCol="peer_group", **until_stable).fit(points)
+    def fit(seed: int) -> KMeansModel:
+        # Without a tolerance, it runs until no lender changes its group.
+        means = KMeans(k=PEER_GROUPS, seed=seed, maxIter=300, tol=0.0, predictionCol="peer_group")
+        return means.fit(points)
 
     models = map_concurrently(records.sparkSession, fit, _SEEDS)
     tightest = min(models, key=lambda model: model.summary.trainingCost)

@@ -7,6 +7,7 @@ from lienhouse.functions import labels
 from lienhouse.functions.sql import one_of
 from lienhouse.operators.assertions import ensure
 from lienhouse.operators.measures import IS_APPLICATION, VOLUME_AND_RATES, presum, summarize
+from lienhouse.plans.reports.top_lenders import SEGMENTS
 
 _SEGMENT_MEASURES = ("total_records", *VOLUME_AND_RATES)
 
@@ -21,12 +22,10 @@ def outcomes_by_income(records: DataFrame) -> DataFrame:
 def income_mix(records: DataFrame) -> DataFrame:
     """The income bands' shares of each state, and the purposes' shares of each income band."""
     whole = "segment_kind, IF(segment_kind = 'state', segment_code, string(band_order))"
+    share = f"application_volume / sum(application_volume) OVER (PARTITION BY {whole})"
     return (
         records.where(IS_APPLICATION)
-        .selectExpr(
-            "stack(2, 'state', state_code, 'purpose', loan_purpose) AS (segment_kind, segment_code)",
-            f"{labels.income_band_order('income')} AS band_order",
-        )
+        .selectExpr(SEGMENTS, f"{labels.income_band_order('income')} AS band_order")
         .groupBy("segment_kind", "segment_code", "band_order")
         .agg(F.expr("count(*) AS application_volume"))
         .selectExpr(
@@ -34,7 +33,7 @@ def income_mix(records: DataFrame) -> DataFrame:
             "segment_code",
             f"{labels.income_band('band_order')} AS income_band",
             "application_volume",
-            f"application_volume / sum(application_volume) OVER (PARTITION BY {whole}) AS volume_share",
+            f"{share} AS volume_share",
         )
     )
 

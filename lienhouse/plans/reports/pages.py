@@ -26,7 +26,13 @@ PAGES = {
     },
     "decisions": {
         "cards": Visual(
-            ["originations", "approved_not_accepted", "denials", "credit_decisions", *DECISION_RATES]
+            [
+                "originations",
+                "approved_not_accepted",
+                "denials",
+                "credit_decisions",
+                *DECISION_RATES,
+            ]
         ),
         "outcomes": Visual(["total_records"], ["short_action_label"]),
         "counties": Visual(DENIAL_MEASURES, ["county_label"]),
@@ -44,7 +50,9 @@ PAGES = {
         "cards": Visual(SCORECARD_MEASURES),
         "scorecard": Visual(SCORECARD_MEASURES, ["state_name"]),
         "years": Visual(_VOLUME, ["state_name", "application_year"]),
-        "purpose_mix": Visual(_VOLUME, ["state_name", "purpose_label"], share_within=["state_name"]),
+        "purpose_mix": Visual(
+            _VOLUME, ["state_name", "purpose_label"], share_within=["state_name"]
+        ),
     },
     "lenders": {
         "scorecard": Visual(LENDER_MEASURES, _LENDER, SCORECARD_LENDERS),
@@ -56,7 +64,9 @@ PAGES = {
         "cards": Visual(SCORECARD_MEASURES),
         "income_bands": Visual(LENDER_MEASURES, ["band_order", "income_band"]),
         "income_mix": Visual(_VOLUME, ["state_name", "income_band"], share_within=["state_name"]),
-        "purpose_mix": Visual(_VOLUME, ["income_band", "purpose_label"], share_within=["income_band"]),
+        "purpose_mix": Visual(
+            _VOLUME, ["income_band", "purpose_label"], share_within=["income_band"]
+        ),
         "races": Visual(VOLUME_AND_RATES, ["race_label"]),
         "sexes": Visual(VOLUME_AND_RATES, ["sex_label"]),
     },

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lienhouse.domain import YEARS
 from lienhouse.functions.labels import county_label, purpose_label, state_name
 from lienhouse.functions.sql import one_of
+from lienhouse.operators.joins import with_single_row
 from lienhouse.operators.measures import (
     DECISION_RATES,
     IS_APPLICATION,
@@ -13,6 +14,7 @@ from lienhouse.operators.measures import (
     VOLUME_AND_RATES,
     VOLUME_COUNTS,
     presum,
+    roll_up,
     summarize,
 )
 from lienhouse.operators.scopes import STATE, YEAR, with_scopes
@@ -41,14 +43,16 @@ def kpi_cards(rows: DataFrame) -> DataFrame:
         rows.selectExpr("stack(2, true, lei, false, county_code) AS (is_lender, code)")
         .distinct()
         .selectExpr(
-            "(count_if(is_lender) AS distinct_lenders, count_if(NOT is_lender) AS distinct_counties)"
+            "count_if(is_lender) AS distinct_lenders",
+            "count_if(NOT is_lender) AS distinct_counties",
         )
     )
-    years = presum(rows, ["application_year"], CARD_MEASURES).selectExpr(
-        "*", "explode(array(application_year, NULL)) AS activity_year"
-    )
-    cards = summarize(years, ["activity_year"], CARD_MEASURES)
-    return cards.withColumn("members", members.scalar()).selectExpr("* EXCEPT (members)", "members.*")
+
+    def own_and_all_years(years: DataFrame) -> DataFrame:
+        return years.selectExpr("*", "explode(array(application_year, NULL)) AS activity_year")
+
+    cards = roll_up(rows, ["application_year"], own_and_all_years, ["activity_year"], CARD_MEASURES)
+    return with_single_row(cards, members)
 
 
 def by_state(rows: DataFrame) -> DataFrame:
@@ -79,7 +83,9 @@ def by_purpose(rows: DataFrame) -> DataFrame:
     )
     scope_volume = "sum(application_volume) OVER (PARTITION BY scope_year, scope_state)"
     purposes = summarize(scoped, ["scope_year", "scope_state", "purpose_label"], DENIAL_MEASURES)
-    return purposes.selectExpr("*", f"try_divide(application_volume, {scope_volume}) AS volume_share")
+    return purposes.selectExpr(
+        "*", f"try_divide(application_volume, {scope_volume}) AS volume_share"
+    )
 
 
 def denials_by_county(rows: DataFrame) -> DataFrame:

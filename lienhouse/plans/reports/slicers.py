@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lienhouse.functions.sql import unpivoted
 from lienhouse.operators.numbering import number_rows
 
 # Each filter, and the column whose values it offers.
@@ -17,9 +18,9 @@ SLICERS = {
 
 def slicer_options(rows: DataFrame) -> DataFrame:
     """Each filter's values among `reportable` records, numbered from 1 in ascending order."""
-    pairs = ", ".join(f"'{slicer}', string({column})" for slicer, column in SLICERS.items())
+    values = {slicer: f"string({column})" for slicer, column in SLICERS.items()}
     options = (
-        rows.selectExpr(f"stack({len(SLICERS)}, {pairs}) AS (slicer, option_value)")
+        rows.selectExpr(unpivoted(values, "slicer", "option_value"))
         .where("option_value IS NOT NULL")
         .distinct()
     )

@@ -2,13 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from lienhouse.functions.sql import unpivoted
 from lienhouse.operators.assertions import ensure
-from lienhouse.operators.measures import (
-    IS_APPLICATION,
-    VOLUME_AND_RATES,
-    presum,
-    summarize,
-)
+from lienhouse.operators.measures import IS_APPLICATION, VOLUME_AND_RATES, presum, summarize
 from lienhouse.operators.ranking import top_per_group
 from lienhouse.operators.scopes import YEAR, with_scopes
 from lienhouse.plans.lenders.directory import BY_VOLUME, with_lender_label
@@ -17,6 +13,11 @@ LENDER_MEASURES = (*VOLUME_AND_RATES, "average_originated_amount")
 SCORECARD_LENDERS = 15
 MIX_LENDERS = 10
 
+# The two ways in which the report's mix charts split applications.
+SEGMENTS = unpivoted(
+    {"state": "state_code", "purpose": "loan_purpose"}, "segment_kind", "segment_code"
+)
+
 
 def scorecard(cells: DataFrame, lenders: DataFrame) -> DataFrame:
     """The fifteen largest lenders and, under rank 0, the total over exactly that set."""
@@ -47,17 +48,19 @@ def segment_mix(rows: DataFrame) -> DataFrame:
     """The applications of the ten largest lenders split by state and by purpose."""
     volume = ["application_volume"]
     keys = ["application_year", "lei", "state_code", "loan_purpose"]
-    scoped = with_scopes(presum(rows.where(f"{IS_APPLICATION} AND lei IS NOT NULL"), keys, volume), YEAR)
+    # The join below drops null lenders anyway; saying so here lets both its sides share a scan.
+    applications = rows.where(f"{IS_APPLICATION} AND lei IS NOT NULL")
+    scoped = with_scopes(presum(applications, keys, volume), YEAR)
     largest = _largest(summarize(scoped, ["scope_year", "lei"], volume), MIX_LENDERS)
-    splits = "stack(2, 'state', state_code, 'purpose', loan_purpose) AS (segment_kind, segment_code)"
     # Ten lenders for each of the year choices.
     leaders = largest.withColumnRenamed("application_volume", "lender_volume").hint("broadcast")
     segments = summarize(
-        scoped.join(leaders, ["scope_year", "lei"]).selectExpr("*", splits),
+        scoped.join(leaders, ["scope_year", "lei"]).selectExpr("*", SEGMENTS),
         ["scope_year", "lei", "segment_kind", "segment_code", "volume_rank", "lender_volume"],
         volume,
-    ).withColumnRenamed("application_volume", "segment_volume")
-    return check_segments(segments).selectExpr("*", "segment_volume / lender_volume AS segment_share")
+    )
+    checked = check_segments(segments.withColumnRenamed("application_volume", "segment_volume"))
+    return checked.selectExpr("*", "segment_volume / lender_volume AS segment_share")
 
 
 def check_segments(segments: DataFrame) -> DataFrame:

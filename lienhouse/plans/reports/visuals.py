@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from lienhouse.errors import InputRefused
 from lienhouse.functions import labels
 from lienhouse.functions.records import utc_date
-from lienhouse.operators.joins import join_on
+from lienhouse.operators.joins import join_on, with_single_row
 from lienhouse.operators.measures import MEASURES, summarize
-from lienhouse.plans.lenders.directory import with_lender_label
+from lienhouse.plans.lenders.directory import BY_VOLUME, with_lender_label
 from lienhouse.plans.reports.trends import CHANGES, yearly_changes
 from lienhouse.plans.warehouse.dimensions import GEOGRAPHY, LENDER
 from lienhouse.plans.warehouse.star import MeasuredTable, Star
@@ -44,11 +44,17 @@ CALCULATED_FIELDS = {
     "income_band": Field(labels.income_band(labels.income_band_order("income")), ("income",)),
     "race_label": Field(labels.race_label(), labels.RACE_FIELDS),
     "sex_label": Field(labels.sex_label("applicant_sex"), ("applicant_sex",)),
-    "load_date": Field(utc_date("load_timestamp"), ("load_timestamp",)),
+    **{
+        f"load_{part}": Field(f"{part}({utc_date('load_timestamp')})", ("load_timestamp",))
+        for part in ("date", "year", "quarter", "month", "day")
+    },
 }
 
 # Measures that count the values of a dimension's column. Only that dimension's fields narrow them.
-MEMBER_COUNTS = {"distinct_lenders": (LENDER, "lei"), "distinct_counties": (GEOGRAPHY, "county_code")}
+MEMBER_COUNTS = {
+    "distinct_lenders": (LENDER, "lei"),
+    "distinct_counties": (GEOGRAPHY, "county_code"),
+}
 
 _YEAR = "application_year"
 
@@ -160,8 +166,7 @@ def _sliced(rows: DataFrame, fields: Sequence[str], slicers: Slicers) -> DataFra
 def _leaders(rows: DataFrame, limit: int) -> DataFrame:
     volumes = summarize(rows, ["lei"], ["application_volume"]).where("application_volume > 0")
     largest = volumes.orderBy(F.desc("application_volume"), "lei").limit(limit)
-    in_order = largest.selectExpr("sort_array(collect_list((-application_volume, lei))).lei AS leis")
-    return in_order.selectExpr("posexplode(leis)").selectExpr("col AS lei", "pos + 1 AS lender_rank")
+    return largest.selectExpr("lei", f"row_number() OVER (ORDER BY {BY_VOLUME}) AS lender_rank")
 
 
 def _latest_changes(all_years: DataFrame, by: Sequence[str], year_slicer: Slicers) -> DataFrame:
@@ -173,7 +178,4 @@ def _latest_changes(all_years: DataFrame, by: Sequence[str], year_slicer: Slicer
 
 def _attach(cells: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the columns of `values`, which has one row per `keys`: without keys, a single row."""
-    if keys:
-        return join_on(cells, values, keys, "left")
-    single = values.selectExpr("struct(*)").scalar()
-    return cells.withColumn("_values", single).selectExpr("* EXCEPT (_values)", "_values.*")
+    return join_on(cells, values, keys, "left") if keys else with_single_row(cells, values)

@@ -10,7 +10,7 @@ from lienhouse.domain import OUTCOMES
 from lienhouse.errors import CheckFailed
 from lienhouse.functions.sql import one_of
 from lienhouse.operators.joins import lookup_join
-from lienhouse.operators.parallel import map_concurrently
+from lienhouse.operators.parallel import run_together
 from lienhouse.plans.warehouse.dimensions import DIMENSIONS
 from lienhouse.plans.warehouse.staging import STAGING
 from lienhouse.plans.warehouse.star import Star
@@ -36,8 +36,11 @@ def validate_warehouse(spark: SparkSession, warehouse: str) -> list[Check]:
 
 def run_checks(staging: DataFrame, star: Star) -> list[Check]:
     """All checks, from one pass over the facts' keys and one that meets facts with their source."""
-    passes = [_key_counts(star), _mapping_counts(staging, star.fact)]
-    (keys,), (rows,) = map_concurrently(staging.sparkSession, lambda df: df.collect(), passes)
+    (keys,), (rows,) = run_together(
+        staging.sparkSession,
+        lambda: _key_counts(star).collect(),
+        lambda: _mapping_counts(staging, star.fact).collect(),
+    )
 
     def equal(name: str, actual: int, expected: int = 0) -> tuple:
         return name, actual, expected, actual == expected

@@ -12,7 +12,6 @@ from lienhouse.functions.sql import aliased
 from lienhouse.operators.earliest import earliest_values
 from lienhouse.operators.joins import join_on
 from lienhouse.operators.numbering import number_rows
-from lienhouse.operators.parallel import spread
 from lienhouse.schema import (
     PRODUCT_FIELDS,
     PROFILE_FIELDS,
@@ -60,10 +59,12 @@ def _products(records: DataFrame) -> DataFrame:
 
 
 def _profiles(records: DataFrame) -> DataFrame:
-    if "profile_hash" not in records.columns:
-        records = spread(records, "record_id").withColumn("profile_hash", F.expr(profile_hash()))
     return earliest_values(
-        records, {"profile_hash": "profile_hash"}, PROFILE_FIELDS, sums={"first_load_records": "1"}
+        records,
+        {"profile_hash": profile_hash()},
+        PROFILE_FIELDS,
+        sums={"first_load_records": "1"},
+        keys_follow_columns=True,
     )
 
 

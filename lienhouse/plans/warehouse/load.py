@@ -7,20 +7,13 @@ from pyspark.sql import DataFrame
 
 from lienhouse.functions.records import profile_hash
 from lienhouse.functions.sql import names_where
-from lienhouse.operators.parallel import map_concurrently, spread
+from lienhouse.operators.parallel import run_together
 from lienhouse.plans.warehouse.checks import require_pass, run_checks
-from lienhouse.plans.warehouse.dimensions import PLACE, Dimension
+from lienhouse.plans.warehouse.dimensions import Dimension
 from lienhouse.plans.warehouse.staging import STAGING, conform, staged_rows
 from lienhouse.plans.warehouse.star import Star
 from lienhouse.plans.warehouse.views import analytical_views, register_views
-from lienhouse.schema import (
-    NUMERIC_FIELDS,
-    PRODUCT_FIELDS,
-    PROFILE_FIELDS,
-    REQUIRED_PRODUCT_FIELDS,
-    STAGED_FIELDS,
-    TRACT_ATTRIBUTES,
-)
+from lienhouse.schema import REQUIRED_PRODUCT_FIELDS, STAGED_FIELDS
 from lienhouse.sources.releases import Release
 
 QUARANTINE = "quarantine"
@@ -29,9 +22,6 @@ QUARANTINE = "quarantine"
 KEY_FIELDS = ("lei", "state_code", *REQUIRED_PRODUCT_FIELDS, "action_taken")
 CAN_BE_KEYED = " AND ".join(f"{field} IS NOT NULL" for field in KEY_FIELDS)
 
-# The fields of a record that reach the fact table or a dimension.
-STAR_FIELDS = (*NUMERIC_FIELDS, "lei", *PLACE, *TRACT_ATTRIBUTES, *PRODUCT_FIELDS, *PROFILE_FIELDS)
-
 
 def load_warehouse(
     records: DataFrame,
@@ -49,17 +39,20 @@ def load_warehouse(
     spark = records.sparkSession
     records = conform(records)
     reason = names_where({f"missing_{field}": f"{field} IS NULL" for field in KEY_FIELDS}, ";")
-    tables = {
-        QUARANTINE: records.where(f"NOT ({CAN_BE_KEYED})").selectExpr(
-            "record_id", *STAGED_FIELDS, f"{reason} AS reason"
-        ),
-        STAGING: staged_rows(records.where(CAN_BE_KEYED), loaded_at),
-    }
+    set_aside = records.where(f"NOT ({CAN_BE_KEYED})").selectExpr(
+        "record_id", *STAGED_FIELDS, f"{reason} AS reason"
+    )
+    staged = staged_rows(records.where(CAN_BE_KEYED), loaded_at)
+
     release = Release.draft(spark, warehouse)
-    _, staging = map_concurrently(spark, lambda name: release.write(name, tables[name]), tables)
+    _, staging = run_together(
+        spark, lambda: release.write(QUARANTINE, set_aside), lambda: release.write(STAGING, staged)
+    )
     star = Star.write(release, staging, initial or {})
-    views = analytical_views(star)
-    require_pass(run_checks(staging, star))
+    views, checks = run_together(
+        spark, lambda: analytical_views(star), lambda: run_checks(staging, star)
+    )
+    require_pass(checks)
     release.publish(source)
     register_views(views)
     return star
@@ -72,12 +65,10 @@ def build_star(
 
     Facts carry their `record_id` as source row and the time of their delivery as load time.
     """
-    keyed = spread(records.where(CAN_BE_KEYED), "record_id").selectExpr(
+    keyed = records.where(CAN_BE_KEYED).selectExpr(
+        "*",
         "record_id AS stg_row_id",
-        "record_id",
         "received_at AS load_timestamp",
-        *STAR_FIELDS,
         f"{profile_hash()} AS profile_hash",
     )
-    release = Release.draft(records.sparkSession, folder)
-    return Star.write(release, release.write("keyed_records", keyed), initial or {})
+    return Star.write(Release.draft(records.sparkSession, folder), keyed, initial or {})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lienhouse.operators.joins import keep_listed, lookup_join
 from lienhouse.operators.numbering import number_by_id
-from lienhouse.operators.parallel import spread
+from lienhouse.operators.parallel import idle_cores
 from lienhouse.plans.ingest.agreement import state_agrees, year_agrees
 from lienhouse.plans.ingest.discovery import parse_file_names
 from lienhouse.plans.ingest.job import recognised_extracts
@@ -32,7 +32,10 @@ _SLICE = {
 def store_records(records: DataFrame, target: str) -> Release:
     """Publish `records` as the first, or the new, version of every slice in which they fall."""
     release = Release.draft(records.sparkSession, target)
-    _write_slices(release, spread(records, "activity_year", "state_code"))
+    if cores := idle_cores(records):
+        # Slices differ in size, so there are more tasks than cores; each slice gets one file.
+        records = records.repartition(4 * cores, *map(F.expr, _SLICE.values()))
+    _write_slices(release, records)
     release.publish()
     return release
 
@@ -107,7 +110,8 @@ def _write_slices(release: Release, records: DataFrame) -> DataFrame:
 
 def _slice_summary(before: DataFrame, written: DataFrame) -> DataFrame:
     columns = ["activity_year", "state_code", "loan_amount"]
-    rows = before.selectExpr(*columns, "false AS is_new").union(written.selectExpr(*columns, "true"))
+    old_rows = before.selectExpr(*columns, "false AS is_new")
+    rows = old_rows.union(written.selectExpr(*columns, "true"))
 
     def afterwards(aggregate: str) -> str:
         return f"IF(bool_or(is_new), {aggregate} FILTER (WHERE is_new), {aggregate})"

@@ -20,7 +20,7 @@ _CARRIED = ("record_id", "activity_year", "action_taken", "loan_amount", "income
 def follow_facts(
     records: DataFrame, output: str, lenders: DataFrame | None = None, poll: str | None = None
 ) -> StreamingQuery:
-    """Append a fact per arriving record. `lenders` is the dimension that a new output starts with."""
+    """Append a fact per arriving record. A new output starts with the dimension `lenders`."""
     # Columns are picked here because a batch hides the scan from later pruning.
     writer = records.select("lei", *_CARRIED).writeStream.foreachBatch(
         lambda batch, batch_id: append_batch(batch, batch_id, output, lenders)

@@ -24,7 +24,9 @@ DAILY_LOADS = "daily_loads"
 STATE_PARTITIONS = 4
 
 
-def follow_county_metrics(records: DataFrame, output: str, poll: str | None = None) -> StreamingQuery:
+def follow_county_metrics(
+    records: DataFrame, output: str, poll: str | None = None
+) -> StreamingQuery:
     """Keep the outcome counts and rates of each year, state and county current."""
     keys = ["activity_year", "state_code", "county_code"]
     counties = (
@@ -66,7 +68,8 @@ def upsert(changed: DataFrame, keys: Sequence[str], output: str, table: str) ->
     """
     release = Release.draft(changed.sparkSession, output)
     if release.earlier:
-        versions = changed.selectExpr("*", "0 AS age").union(release.read(table).selectExpr("*", "1"))
+        stored = release.read(table).selectExpr("*", "1 AS age")
+        versions = stored.union(changed.selectExpr("*", "0 AS age"))
         changed = top_per_group(versions, keys, "age", 1, "place").drop("age", "place")
     release.write(table, changed)
     release.publish()

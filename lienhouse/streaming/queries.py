@@ -46,7 +46,8 @@ def stream_fact_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the records into facts; every lender that has any, with its key, old or new."""
     output = scratch_folder(spark, "stream-facts")
     known = read_table(spark, sf_dir, "lenders")
-    facts.follow_facts(_stream(spark, sf_dir, "loan_applications"), output, known).awaitTermination()
+    records = _stream(spark, sf_dir, "loan_applications")
+    facts.follow_facts(records, output, known).awaitTermination()
     stored_facts, lenders = facts.read_facts(spark, output)
     return (
         stored_facts.groupBy("lei_key")

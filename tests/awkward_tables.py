@@ -35,7 +35,8 @@ NAMES = [
     *('The "Elm", Inc.', "%", "_", "Line\nBreak Lending", "a" * 300),
 ]
 SEARCHES = [
-    *(None, "", " ", "%", "%%", "_", "__%_", "_" * 25, "oak", " OAK BANK ", "oak%trust", "o_k", "k"),
+    *(None, "", " ", "%", "%%", "_", "__%_", "_" * 25),
+    *("oak", " OAK BANK ", "oak%trust", "o_k", "k"),
     *("crédito", "CREDITO", "100%", "a.b", "a_b (c) [d] \\e", "\\", "(%]", "line_break", "zzz"),
     *(LEIS[1], LEIS[3].lower(), "0001", "test%9", "a" * 80, "a" * 81, "a%a%a%b", "an", "9%oak"),
 ]
@@ -55,7 +56,12 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
             for key, lei in enumerate([*LEIS[:24], *ODD_LEIS[:5], "TESTWITHOUTANYRECORD"])
         ],
         geographies=[
-            {"geography_key": 4, "state_code": "TX", "county_code": "48001", "census_tract": "UNKNOWN"},
+            {
+                "geography_key": 4,
+                "state_code": "TX",
+                "county_code": "48001",
+                "census_tract": "UNKNOWN",
+            },
             {
                 "geography_key": 90,
                 "state_code": "TX",
@@ -173,7 +179,9 @@ def _extracts(chance: random.Random) -> tuple[list[dict], list[dict]]:
 
 
 def _responses(chance: random.Random) -> list[dict]:
-    years = [None, "", 2025, 2025, "2024", 2023, 2022, 2025.0, "2025.0", " 2025", -1, "-1", True, 2**40]
+    years = [
+        None, "", 2025, 2025, "2024", 2023, 2022, 2025.0, "2025.0", " 2025", -1, "-1", True, 2**40
+    ]
     pools = {
         **dict.fromkeys(["lei", "LEI", "institutionId"], [*LEIS, *ODD_LEIS, None, f"{LEIS[4]}\t"]),
         **dict.fromkeys(["name", "institutionName"], NAMES[:7] + [f"Bank {n}" for n in range(90)]),

@@ -16,6 +16,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # Tests are many short jobs, for which the JVM's optimising compiler does not pay.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # Far from UTC, so that a result that depends on the session's time zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

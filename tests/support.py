@@ -77,7 +77,9 @@ def write_csv(path: Path, rows: list[dict], fields=RECORD_FIELDS, header=None) -
     """An extract file with the given fields, under another `header` if one is given."""
     path.parent.mkdir(parents=True, exist_ok=True)
     with path.open("w", newline="", encoding="utf-8") as file:
-        csv.writer(file).writerows([header or fields, *([row.get(f) for f in fields] for row in rows)])
+        csv.writer(file).writerows(
+            [header or fields, *([row.get(f) for f in fields] for row in rows)]
+        )
     return str(path)
 
 
@@ -103,7 +105,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows, in any row order; doubles may differ in their last digits."""
 
     def columns(table):
-        return [(f.name, "timestamp" if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
+        return [
+            (f.name, "timestamp" if pa.types.is_timestamp(f.type) else f.type) for f in table.schema
+        ]
 
     def rows(table):
         return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)

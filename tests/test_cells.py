@@ -18,7 +18,8 @@ def evaluate(spark, function, inputs, sql_type="string") -> dict:
 
 
 def test_field_groups_have_their_sizes():
-    assert [len(set(group)) for group in (RECORD_FIELDS, STAGED_FIELDS, PROFILE_FIELDS)] == [99, 98, 33]
+    groups = (RECORD_FIELDS, STAGED_FIELDS, PROFILE_FIELDS)
+    assert [len(set(group)) for group in groups] == [99, 98, 33]
 
 
 def test_white_space_is_unicodes():
@@ -28,7 +29,9 @@ def test_white_space_is_unicodes():
 
 def test_numbers(spark):
     numbers = {"+85000": 85000, " 03 ": 3, ".5": 0.5, "5.": 5, "2.55E5": 255000, "-1e-2": -0.01}
-    others = [None, "", ".", "1d", "1f", "0x1p3", "1,200", "80%", "inf", "NaN", "1e999", "1\n", "\t1"]
+    others = [
+        None, "", ".", "1d", "1f", "0x1p3", "1,200", "80%", "inf", "NaN", "1e999", "1\n", "\t1"
+    ]
     expected = {**numbers, **dict.fromkeys(others)}
     assert evaluate(spark, cells.number, expected) == expected
 

@@ -57,7 +57,8 @@ def test_a_restarted_refresh_takes_up_where_it_stopped(spark, tmp_path, monkeypa
 
     write_csv(raw / "hmda_2024_CA.csv", [raw_row(state_code="CA")])
     refreshed = job.refresh_all(spark, raw, tmp_path)
-    assert tuples(refreshed.geography_metrics, "state_code", "total_records") == [("CA", 1), ("TX", 3)]
+    counts = tuples(refreshed.geography_metrics, "state_code", "total_records")
+    assert counts == [("CA", 1), ("TX", 3)]
 
 
 def test_the_stages_one_by_one(root, tmp_path, run):
@@ -82,12 +83,19 @@ def test_reconciling_with_expected_figures(root, run):
 
 def test_answers_and_exports(root, awkward_tables, tmp_path, run):
     published, counties = (root / "warehouse", root / "aggregates"), tmp_path / "counties"
-    assert run("counties", write_gazetteer(tmp_path / "list.txt"), counties) == "Published 543 counties\n"
+    gazetteer = write_gazetteer(tmp_path / "list.txt")
+    assert run("counties", gazetteer, counties) == "Published 543 counties\n"
     found = json.loads(run("answer", *published, "--endpoint", "lenders", "--search", "test"))
     assert [lender["lei"] for lender in found] == [LEI]
-    assert "Invalid parameters: state" in run("answer", *published, "--filter", "state=WA", status=1)
+    assert "Invalid parameters: state" in run(
+        "answer", *published, "--filter", "state=WA", status=1
+    )
     assert run("export-executive", *published, tmp_path / "json") == "Published 168 documents\n"
-    lines = [line for part in tmp_path.glob("json/*/*.jsonl/part*") for line in part.open(encoding="utf-8")]
+    lines = [
+        line
+        for part in tmp_path.glob("json/*/*.jsonl/part*")
+        for line in part.open(encoding="utf-8")
+    ]
     assert sum(json.loads(line)["hasData"] for line in lines) == 8
     requests = table_path(awkward_tables, "dashboard_requests")
     assert "documents" in run("export-geography", *published, counties, requests, tmp_path / "json")
@@ -96,7 +104,9 @@ def test_answers_and_exports(root, awkward_tables, tmp_path, run):
 def test_asking_the_warehouse(root, tmp_path, run):
     visual = ("--measures", "denials", "--by", "state_name", "--slice", "application_year=2024")
     assert "|Texas     |1      |" in run("visual", root / "warehouse", *visual)
-    assert "|3" in run("sql", root / "warehouse", "SELECT application_count FROM vw_lender_performance")
+    assert "|3" in run(
+        "sql", root / "warehouse", "SELECT application_count FROM vw_lender_performance"
+    )
     assert "lenders_scorecard" in run("report", root / "warehouse", tmp_path, "--pages", "lenders")
 
 
@@ -104,5 +114,6 @@ def test_a_named_query_and_a_stream(spark, awkward_tables, tmp_path, run):
     run("query", "denial_reason_slots", awkward_tables, "--output", tmp_path / "slots")
     assert pq.read_table(tmp_path / "slots").num_rows == 4
     assert "state_scorecard" in run("query", "nonsense", awkward_tables, status=1)
-    run("follow", table_path(awkward_tables, "loan_applications"), tmp_path / "out", "--job", "facts")
+    arrivals = table_path(awkward_tables, "loan_applications")
+    run("follow", arrivals, tmp_path / "out", "--job", "facts")
     assert Release.latest(spark, tmp_path / "out") is not None

@@ -34,7 +34,9 @@ def test_a_sound_file_is_published_with_its_checksum(spark, tmp_path):
     assert build_from_file(spark, source, tmp_path / "out").problems == []
     release = Release.open(spark, tmp_path / "out")
     counties = tuples(release.read(COUNTY_REFERENCE))
-    assert (len(counties), counties[0]) == (543, ("06000", "CA", "D'Éon County", 30.5, -99.25, 2025))
+    assert (len(counties), counties[0]) == (
+        543, ("06000", "CA", "D'Éon County", 30.5, -99.25, 2025)
+    )
     checksum = hashlib.sha256(Path(source).read_bytes()).hexdigest()
     assert tuples(release.read(COUNTY_SOURCE), "sha256") == [(checksum,)]
 

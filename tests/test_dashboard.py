@@ -26,7 +26,9 @@ def expected_rows(query, tables) -> list[dict]:
 
 @pytest.fixture(scope="module")
 def records(spark):
-    cases = [(county, 3 if n < denied else 1) for county, size, denied in TEXAS for n in range(size)]
+    cases = [
+        (county, 3 if n < denied else 1) for county, size, denied in TEXAS for n in range(size)
+    ]
     rows = [record(n, county_code=c, action_taken=action) for n, (c, action) in enumerate(cases)]
     return frame(spark, "loan_applications", rows)
 
@@ -65,7 +67,10 @@ def test_a_refresh_with_a_broken_grain_leaves_the_old_tables(spark, records, das
 @pytest.mark.parametrize(
     ("fault", "mismatches"),
     [
-        (lambda stored: stored.replace("48005", "48007"), [("county", "48005"), ("county", "48007")]),
+        (
+            lambda stored: stored.replace("48005", "48007"),
+            [("county", "48005"), ("county", "48007")],
+        ),
         (
             lambda stored: stored.replace(240, 241, "denials"),
             [("all", None), ("county", "48005"), ("lender", None), ("state", None)],
@@ -109,21 +114,34 @@ def test_executive_documents_hold_all_panels(spark, tables):
         names += ["average_originated_amount", "median_income"]
         shown = [card["value"] for card in response["kpis"].values()]
         assert shown == pytest.approx([cards[name] for name in names])
-        codes = {kind: [p["code"] for p in parts[scope] if p["breakdown"] == kind] for kind in ("year", "purpose", "state")}
+        codes = {
+            kind: [p["code"] for p in parts[scope] if p["breakdown"] == kind]
+            for kind in ("year", "purpose", "state")
+        }
         assert [str(item["year"]) for item in response["trend"]] == codes["year"]
         assert [item["code"] for item in response["loanPurposes"]] == codes["purpose"]
         assert [item["code"] for item in response["states"]] == codes["state"]
-        assert [i["value"] for i in response["outcomes"]] == [o["record_count"] for o in outcomes[scope]]
-        assert [i["label"] for i in response["topLenders"]] == [t["lender_label"] for t in lenders[scope]]
-        assert [i["label"] for i in response["topCounties"]] == [t["county_label"] for t in counties[scope]]
+        assert [i["value"] for i in response["outcomes"]] == [
+            o["record_count"] for o in outcomes[scope]
+        ]
+        assert [i["label"] for i in response["topLenders"]] == [
+            t["lender_label"] for t in lenders[scope]
+        ]
+        assert [i["label"] for i in response["topCounties"]] == [
+            t["county_label"] for t in counties[scope]
+        ]
 
 
 def test_geography_documents_answer_all_valid_requests(spark, tables):
     filters = ("scope_year", "scope_state", "scope_county", "scope_lei", "metric")
     valid = [row for row in expected_rows(queries.request_validation, tables) if row["metric"]]
     request_of = {tuple(row[name] for name in filters): row["request_id"] for row in valid}
-    metrics = {row["request_id"]: row for row in expected_rows(queries.geography_scope_metrics, tables)}
-    labels = {row["request_id"]: row for row in expected_rows(queries.geography_scope_labels, tables)}
+    metrics = {
+        row["request_id"]: row for row in expected_rows(queries.geography_scope_metrics, tables)
+    }
+    labels = {
+        row["request_id"]: row for row in expected_rows(queries.geography_scope_labels, tables)
+    }
     peers = defaultdict(list)
     for row in expected_rows(queries.geography_state_comparison, tables):
         market = row["scope_year"] or None, None, row["scope_lei"]
@@ -165,7 +183,11 @@ def test_what_is_said_of_a_state(dashboard):
             "Unmapped county (48005) has the highest denial rate",
             "40.0%, on 600 credit decisions.",
         ),
-        ("volume-concentration", "The three largest areas hold 100.0%", "That is 3K of 3K applications."),
+        (
+            "volume-concentration",
+            "The three largest areas hold 100.0%",
+            "That is 3K of 3K applications.",
+        ),
         (
             "decision-spread",
             "Denial rates lie 20.0 points apart",
@@ -177,7 +199,11 @@ def test_what_is_said_of_a_state(dashboard):
 
 def test_what_is_said_of_a_county(dashboard):
     assert sentences(dashboard.geography(year="2024", state="TX", county="48001", lender=LEI)) == [
-        ("selected-rank", "Ash County ranks #1", "Its application volume is 1.5K; 3 counties are compared."),
+        (
+            "selected-rank",
+            "Ash County ranks #1",
+            "Its application volume is 1.5K; 3 counties are compared.",
+        ),
         ("selected-share", "50.0% of the volume in Texas", "Ash County has 1.5K applications."),
         (
             "selected-denial-gap",
@@ -191,7 +217,8 @@ def test_single_requests(dashboard):
     denial_rate = dashboard.executive(year="2024", state=" tx", purpose="all")["kpis"]["denialRate"]
     assert denial_rate == {"value": 0.27, "numerator": 810, "denominator": 3000}
     empty = dashboard.executive(state="CA")
-    assert (empty["hasData"], empty["trend"], empty["kpis"]["denialRate"]["value"]) == (False, [], None)
+    assert (empty["hasData"], empty["trend"]) == (False, [])
+    assert empty["kpis"]["denialRate"]["value"] is None
     assert dashboard.search("o_k") == [{"lei": LEI, "label": "Oak Bank", "applicationVolume": 3000}]
     with pytest.raises(InputRefused, match="year,county"):
         dashboard.geography(year="2022", county="48001")

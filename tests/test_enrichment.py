@@ -72,7 +72,9 @@ def test_the_cache_alone_gives_the_update_and_twice_is_once(spark, tmp_path, war
 
 def test_years_are_tried_in_the_given_order(spark, tmp_path, warehouse, responses):
     enrich_lenders(spark, warehouse, tmp_path / "cache", responses, apply=True, years=[2024, 2025])
-    assert stored_names(spark, warehouse)[:3] == [("AAA", "Oak Old"), ("BBB", None), ("CCC", "Ash Old")]
+    assert stored_names(spark, warehouse)[:3] == [
+        ("AAA", "Oak Old"), ("BBB", None), ("CCC", "Ash Old")
+    ]
 
 
 def test_blanks_in_a_hand_kept_cache_are_null(spark, tmp_path):

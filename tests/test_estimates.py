@@ -25,7 +25,9 @@ def test_medians_lie_within_one_percent_of_the_middle(spark, tables):
         for bits, values in (zip(*key) for key in keys):
             cells[(sum(bits), *values)].append(row)
     estimates = queries.approx_median_cube(spark, tables).collect()
-    assert {row[:4]: row.total_records for row in estimates} == {k: len(v) for k, v in cells.items()}
+    assert {row[:4]: row.total_records for row in estimates} == {
+        k: len(v) for k, v in cells.items()
+    }
     for estimate, field in product(estimates, ["income", "loan_amount"]):
         values = sorted(row[field] for row in cells[estimate[:4]] if row[field] is not None)
         median, size = estimate[f"median_{field}"], len(values)
@@ -53,18 +55,23 @@ def test_reach_of_every_area(spark, tables):
         for area in [("county", state, county), ("state", state, None), ("national", None, None)]:
             areas[area].append(row)
     estimates = queries.approx_market_reach(spark, tables).collect()
-    assert {row[:3]: row.application_volume for row in estimates} == {k: len(v) for k, v in areas.items()}
+    assert {row[:3]: row.application_volume for row in estimates} == {
+        k: len(v) for k, v in areas.items()
+    }
     for estimate in estimates:
         rows = areas[estimate[:3]]
         assert is_close(estimate.lender_estimate, len({row["lei"] for row in rows}))
-        assert is_close(estimate.tract_estimate, len({row["census_tract"] for row in rows} - {None}))
+        assert is_close(
+            estimate.tract_estimate, len({row["census_tract"] for row in rows} - {None})
+        )
 
 
 def assert_heavy_lenders(records, reported) -> None:
     applications = dicts(records.where("action_taken <> 6").select("state_code", "lei"))
     volumes = Counter(tuple(row.values()) for row in applications if row["state_code"] in STATES)
     states = Counter(row["state_code"] for row in applications)
-    assert {key for key, n in volumes.items() if n >= 0.01 * states[key[0]]} <= {r[:2] for r in reported}
+    heavy = {key for key, volume in volumes.items() if volume >= 0.01 * states[key[0]]}
+    assert heavy <= {row[:2] for row in reported}
     for state, lei, state_volume, estimate in reported:
         assert state_volume == states[state]
         assert volumes[state, lei] >= 0.005 * state_volume >= abs(estimate - volumes[state, lei])
@@ -88,7 +95,9 @@ def test_estimates_hold_when_the_values_overflow_their_sketches(spark, tmp_path)
         "double(id * id) AS loan_amount",
     )
     assert_heavy_lenders(rows, sketches.heavy_lenders(rows).collect())
-    assert all(98_000 < cell.median_income < 102_000 for cell in sketches.median_cube(rows).collect())
+    assert all(
+        98_000 < cell.median_income < 102_000 for cell in sketches.median_cube(rows).collect()
+    )
     for area in reach.market_reach(reach.publish_summaries(rows, tmp_path)).collect():
         assert is_close(area.lender_estimate, 140_030)
         assert is_close(area.tract_estimate, 50_000)

@@ -11,7 +11,7 @@ from lienhouse.plans.ingest.job import clean_rows, ingest_file, ingest_folder, r
 from lienhouse.schema import RECORD_FIELDS
 from lienhouse.sources.extracts import landed_delivery
 from lienhouse.sources.releases import Release
-from tests.support import LEI, raw_row, tuples, write_csv
+from tests.support import LEI, assert_same_table, raw_row, table_rows, tuples, write_csv
 
 EXPECTED_REPORT = """\
 HMDA ETL Validation Report
@@ -78,7 +78,10 @@ def test_a_folder_is_split_typed_and_reported(spark, tmp_path):
         ({}, "No extract is named"),
         ({"hmda_2024_TX.csv": [], "hmda_2024_multi_state.csv": []}, "both by state"),
         ({"hmda_2025_TX.csv": [raw_row()]}, r"hmda_2025_TX.csv is mislabelled.*year \[2024\]"),
-        ({"hmda_2024_CA.csv": [raw_row()], "hmda_2024_TX.csv": [raw_row()]}, r"CA.csv.*state \[TX\]$"),
+        (
+            {"hmda_2024_CA.csv": [raw_row()], "hmda_2024_TX.csv": [raw_row()]},
+            r"CA.csv.*state \[TX\]$",
+        ),
         ({"hmda_2024_multi_state.csv": all_states("2024")[2:]}, r"no rows of CA\|FL"),
     ],
 )
@@ -139,7 +142,9 @@ def test_a_single_file_may_have_any_name_and_few_columns(spark, tmp_path):
     path = write_csv(tmp_path / "export [final] (2).csv", rows, ["activity_year", "lei", "note"])
     release = ingest_file(spark, path, tmp_path / "out", multiline=True)
     assert tuples(clean_rows(release), "activity_year", "note") == [(2024, "two\nlines")]
-    assert tuples(rejected_rows(release), "rejection_reason") == [("missing_activity_year;missing_lei",)]
+    assert tuples(rejected_rows(release), "rejection_reason") == [
+        ("missing_activity_year;missing_lei",)
+    ]
     report = Path(release.path(job.REPORT)).read_text()
     assert "  export [final] (2).csv: total=2, valid=1, rejected=1\n" in report
     assert report.endswith("Counts by year:\n\nCounts by state:\n")
@@ -160,6 +165,25 @@ def test_a_file_without_rows_is_loaded(spark, tmp_path):
     assert "Total rows processed: 0\n" in Path(release.path(job.REPORT)).read_text()
 
 
+def test_the_sample_delivery_gives_the_same_from_csv_as_from_its_tables(
+    spark, sample_tables, tmp_path
+):
+    rows = sorted(table_rows(sample_tables, "extract_rows"), key=lambda row: row["row_id"])
+    for file in table_rows(sample_tables, "extract_files"):
+        if file["folder"] == "main":
+            own = [row for row in rows if row["file_id"] == file["file_id"]]
+            write_csv(
+                tmp_path / "raw" / file["file_name"], own, header=file["header_line"].split(",")
+            )
+    landed = landed_delivery(spark, sample_tables, "main")
+    releases = [
+        ingest_folder(spark, tmp_path / "raw", tmp_path / "from csv"),
+        job.ingest_run(landed, job.audit_folders(landed), tmp_path / "from tables"),
+    ]
+    assert_same_table(*(r.read("rows").drop("row_id", "file_id").toArrow() for r in releases))
+    assert len({Path(release.path(job.REPORT)).read_text() for release in releases}) == 1
+
+
 def test_of_many_runs_only_the_accepted_are_written(spark, awkward_tables, tmp_path):
     delivery = landed_delivery(spark, awkward_tables)
     release = job.ingest_runs(delivery, job.audit_folders(delivery), tmp_path)

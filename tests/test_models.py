@@ -3,7 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 
 from lienhouse.errors import InputRefused
 from lienhouse.plans.models import approval, queries
@@ -30,13 +30,17 @@ def test_denial_odds_minimise_the_penalised_loss_over_all_decisions(spark, table
 
 
 def test_each_term_starts_at_its_bound(spark):
-    inside = {"income": 49.9, "loan_to_value_ratio": "95.1", "tract_to_msa_income_percentage": "120"}
+    inside = {
+        "income": 49.9, "loan_to_value_ratio": "95.1", "tract_to_msa_income_percentage": "120"
+    }
     inside |= {"tract_minority_population_percent": "5e1", "debt_to_income_ratio": ">60%"}
     outside = {"income": 50, "loan_to_value_ratio": "95", "tract_to_msa_income_percentage": "200%"}
     rows = [record(1, action_taken=3, **inside), record(2, **outside), record(3, action_taken=4)]
     counted = denial_odds(frame(spark, "loan_applications", rows)).where("decision_count > 0")
     present = ["affluent_tract", "high_dti", "high_ltv", "low_income", "minority_tract"]
-    assert dict(tuples(counted, "term", "decision_count")) == {"intercept": 2, **dict.fromkeys(present, 1)}
+    assert dict(tuples(counted, "term", "decision_count")) == {
+        "intercept": 2, **dict.fromkeys(present, 1)
+    }
 
 
 def test_the_fit_survives_perfect_separation_in_billions_of_decisions():
@@ -68,7 +72,7 @@ def test_approval_is_predicted_on_the_held_out_year(spark, sample_tables, tmp_pa
     permitted = ["income", "loan_amount", "loan_to_value_ratio", "debt_to_income_ratio", "lei"]
     permitted += ["property_value", "loan_type", "loan_purpose", "lien_status", "state_code"]
     permitted += ["occupancy_type", "construction_method"]
-    saved = PipelineModel.load(Release.open(spark, tmp_path).path(approval.MODEL))
+    saved = LogisticRegressionModel.load(Release.open(spark, tmp_path).path(approval.MODEL))
     blind = approval.score(saved, held_out.selectExpr("record_id", "3 AS action_taken", *permitted))
     assert tuples(blind.drop("approved")) == tuples(scoring.scores.drop("approved"))
 
@@ -79,6 +83,13 @@ def test_odd_values_are_scored_too(spark, awkward_tables):
     assert scores.approval_probability.between(0, 1).all()
 
 
+@pytest.mark.parametrize(("action", "probability"), [(1, 1.0), (3, 0.0)])
+def test_a_history_of_one_outcome_predicts_it(spark, tmp_path, action, probability):
+    rows = [record(1, action_taken=action), record(2, activity_year=2025)]
+    scoring = approval.train_and_score(frame(spark, "loan_applications", rows), 2025, tmp_path)
+    assert tuples(scoring.scores) == [(2, True, probability)]
+
+
 def test_a_model_needs_earlier_decisions(spark, tmp_path):
     with pytest.raises(InputRefused, match="no earlier"):
         approval.train_and_score(frame(spark, "loan_applications", [record(1)]), 2024, tmp_path)

@@ -12,8 +12,8 @@ from lienhouse.errors import InputRefused
 from lienhouse.operators.assertions import ensure
 from lienhouse.operators.components import component_roots
 from lienhouse.operators.joins import lookup_join
-from lienhouse.operators.measures import MEASURES, presum, summarize
-from lienhouse.operators.median import medians_and_sums
+from lienhouse.operators.measures import MEASURES, roll_up, summarize
+from lienhouse.operators.median import with_medians
 from lienhouse.operators.numbering import number_by_id, number_rows
 from lienhouse.sources.tables import read_records, small_table
 from tests.support import assert_same_table, tuples
@@ -43,7 +43,8 @@ def test_weighted_medians_are_exact(spark):
                 rows.append((name, size, value, weight))
                 values[name, size] += [value] * weight
     table = small_table(spark, rows, "name string, size int, value double, weight bigint")
-    result = medians_and_sums(table, ["name", "size"], {"m": ("value", "weight")}, {"n": "1"})
+    groups = table.groupBy("name", "size").agg(F.count("*").alias("n"))
+    result = with_medians(groups, table, ["name", "size"], {"m": ("value", "weight")})
     assert {(row.name, row.size): (row.n, row.m) for row in result.collect()} == {
         key: (key[1], statistics.median(group) if group else None) for key, group in values.items()
     }
@@ -57,8 +58,8 @@ def test_measures_of_no_records(spark, awkward_tables):
 
 def test_measures_are_the_same_from_records_and_from_finer_sums(spark, awkward_tables):
     records = read_records(spark, awkward_tables)
-    finer = presum(records, ["state_code", "lei"], MEASURES)
-    assert_same_table(*(summarize(rows, ["state_code"], MEASURES).toArrow() for rows in (records, finer)))
+    rolled_up = roll_up(records, ["state_code", "lei"], lambda sums: sums, ["state_code"], MEASURES)
+    assert_same_table(rolled_up.toArrow(), summarize(records, ["state_code"], MEASURES).toArrow())
 
 
 def test_rows_are_numbered_in_order(spark):

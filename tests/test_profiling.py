@@ -29,12 +29,14 @@ def test_the_profile_reports_shape_rankings_keys_and_values(spark, tmp_path, ext
     assert "4 rows, 3 columns" in report
     assert "| a.b | 2 | 50.00 |\n| interest_rate | 2 | 50.00 |" in report
     assert tuples(release.read("candidate_keys")) == [("all_fields", 4, 3, 1, 2, False)]
-    assert tuples(release.read("frequent_values"), "field_value", "row_count") == [("1", 3), ("1.0", 1)]
+    frequent = tuples(release.read("frequent_values"), "field_value", "row_count")
+    assert frequent == [("1", 3), ("1.0", 1)]
 
 
 def test_the_dictionary_is_markdown_in_column_order(spark, tmp_path, extract):
     document_file(spark, extract, tmp_path / "out")
-    assert Path(Release.open(spark, tmp_path / "out").path(DICTIONARY)).read_text().splitlines()[2:] == [
+    written = Path(Release.open(spark, tmp_path / "out").path(DICTIONARY))
+    assert written.read_text().splitlines()[2:] == [
         "| loan_type | integer | integer (coded) | Field: loan_type |",
         "| interest_rate | string | numeric | Field: interest_rate |",
         "| a.b | numeric | string | Field: a.b |",
@@ -43,7 +45,8 @@ def test_the_dictionary_is_markdown_in_column_order(spark, tmp_path, extract):
 
 def test_records_that_only_look_alike_when_joined_are_not_identical(spark):
     pairs = [("a", "b"), ("a", "b"), ("ab", ""), ("ab", None), (None, "ab"), ("ab", "null")]
-    pairs += [(f"a{mark}", "b") for mark in ',|\x00\x1f"'] + [("a", f"{mark}b") for mark in ',|\x00\x1f"']
+    for mark in ',|\x00\x1f"':
+        pairs += [(f"a{mark}", "b"), ("a", f"{mark}b")]
     pairs += [("ab", "\x00"), ("ab", "\x1e")]
     rows = [record(n, aus_1=first, aus_2=second) for n, (first, second) in enumerate(pairs)]
     found = identical_records(frame(spark, "loan_applications", rows))

@@ -29,7 +29,8 @@ def test_tables_that_a_release_lacks_come_from_earlier_ones(spark, tmp_path):
     publish(spark, tmp_path, "second", replaced=3)
     latest = Release.open(spark, tmp_path)
     assert [latest.read(table).count() for table in ("kept", "replaced")] == [1, 3]
-    assert [latest.source_of(table) for table in ("kept", "replaced", "none")] == ["first", "second", ""]
+    sources = [latest.source_of(table) for table in ("kept", "replaced", "none")]
+    assert sources == ["first", "second", ""]
 
 
 def test_a_reader_keeps_its_release_while_a_new_one_is_published(spark, tmp_path):

@@ -17,7 +17,9 @@ from tests.support import assert_same_table, tuples
 @pytest.fixture(scope="module")
 def records(spark, awkward_tables):
     # Padding that only some records of a profile have is lost in the dimension.
-    unpadded = " AND ".join(f"coalesce(applicant_race_{n}, '') NOT RLIKE '[^ 0-9]'" for n in range(1, 6))
+    unpadded = " AND ".join(
+        f"coalesce(applicant_race_{n}, '') NOT RLIKE '[^ 0-9]'" for n in range(1, 6)
+    )
     return read_records(spark, awkward_tables).where(CAN_BE_KEYED).where(unpadded)
 
 
@@ -67,13 +69,17 @@ def test_a_change_looks_past_the_year_slicer(report, records):
     in_2024 = report.evaluate(visual, {"application_year": [2024]})
     assert_agree(in_2024, changes.where("application_year = 2024"))
     assert ("2024 vs 2023",) in tuples(in_2024, "comparison_label")
-    assert_agree(report.evaluate(Visual([*trends.CHANGES], ["application_year", "state_code"])), changes)
+    assert_agree(
+        report.evaluate(Visual([*trends.CHANGES], ["application_year", "state_code"])), changes
+    )
 
 
 def test_member_counts_follow_only_their_own_dimension(report, records, star):
     visual = Visual(["distinct_lenders", "distinct_counties"], ["state_code"])
     shown = report.evaluate(visual, {"state_code": ["CA", "TX"], "application_year": [2025]})
-    counties = tuples(reportable(records).select("state_code", "county_code").distinct(), "state_code")
+    counties = tuples(
+        reportable(records).select("state_code", "county_code").distinct(), "state_code"
+    )
     all_lenders = star.dimensions[LENDER].rows.count()
     assert tuples(shown) == [(s, all_lenders, counties.count((s,))) for s in ("CA", "TX")]
 

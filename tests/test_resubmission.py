@@ -20,7 +20,9 @@ def test_only_resubmitted_slices_are_rewritten_however_often(spark, tmp_path, mo
     write_csv(raw / "hmda_2024_CA.csv", [raw_row(activity_year="2023", state_code="CA")])
 
     def table() -> list[tuple]:
-        return tuples(stored_records(Release.open(spark, target)), "record_id", "state_code", "income")
+        return tuples(
+            stored_records(Release.open(spark, target)), "record_id", "state_code", "income"
+        )
 
     before = table()
     with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):

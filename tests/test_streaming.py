@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the batches, the order of arrival and the restarts."""
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -69,7 +70,12 @@ def test_raw_rows_are_appended_exactly_once(spark, awkward_tables, tmp_path):
 @pytest.mark.parametrize(
     ("follow", "table", "query", "after_publishing"),
     [
-        (metrics.follow_county_metrics, metrics.COUNTY_METRICS, queries.stream_geography_metrics, True),
+        (
+            metrics.follow_county_metrics,
+            metrics.COUNTY_METRICS,
+            queries.stream_geography_metrics,
+            True,
+        ),
         (metrics.follow_daily_loads, metrics.DAILY_LOADS, queries.stream_daily_load_monitor, False),
     ],
 )
@@ -90,9 +96,8 @@ def test_facts_are_appended_once_under_lasting_keys(
 ):
     arrivals = Arrivals(spark, awkward_tables, "loan_applications", tmp_path / "in")
     output, known = str(tmp_path / "out"), read_table(spark, awkward_tables, "lenders")
-    run_with_a_crash(
-        lambda stream: facts.follow_facts(stream, output, known), arrivals, monkeypatch, after_publishing
-    )
+    follow = partial(facts.follow_facts, output=output, lenders=known)
+    run_with_a_crash(follow, arrivals, monkeypatch, after_publishing)
     stored, lenders = facts.read_facts(spark, output)
     expected = tuples(read_records(spark, awkward_tables), "record_id", "lei")
     assert tuples(stored.join(lenders, "lei_key", "left"), "record_id", "lei") == expected

@@ -49,11 +49,16 @@ def warehouse(spark, awkward_tables, tmp_path_factory) -> str:
 
 def test_staging_numbers_and_hashes_every_record(spark, tables):
     records = sorted(table_rows(tables, "loan_applications"), key=lambda row: row["record_id"])
-    staged = sorted(dicts(queries.staging_load_job(spark, tables)), key=lambda row: row["stg_row_id"])
+    staged = sorted(
+        dicts(queries.staging_load_job(spark, tables)), key=lambda row: row["stg_row_id"]
+    )
     assert len({row.pop("load_timestamp") for row in staged} - {None}) == 1
     assert staged == [
         {
-            **{name: row[name] for name in ("record_id", "activity_year", "lei", "loan_amount", "income")},
+            **{
+                name: row[name]
+                for name in ("record_id", "activity_year", "lei", "loan_amount", "income")
+            },
             "stg_row_id": number,
             "profile_hash": hashlib.sha256(profile_of(row).encode()).hexdigest(),
         }
@@ -66,11 +71,15 @@ def test_foreign_parquet_is_staged_in_file_and_row_order(spark, tmp_path):
     for name, incomes in {"b": [3, 4], "a": [1, 2]}.items():
         table = arrow_table("loan_applications", [record(0, income=n) for n in incomes])
         table = table.drop_columns("record_id")
-        table = table.rename_columns([f" {c.upper().replace('_', '-')}" for c in table.column_names])
+        table = table.rename_columns(
+            [f" {c.upper().replace('_', '-')}" for c in table.column_names]
+        )
         pq.write_table(table, tmp_path / "clean" / f"{name}.parquet")
     staged = load_staging(read_clean_records(spark, tmp_path / "clean"), tmp_path / "out", NOON)
     assert tuples(staged, "stg_row_id", "income") == [(1, 1), (2, 2), (3, 3), (4, 4)]
-    assert set(staged.columns) == {*STAGED_FIELDS, "record_id", "stg_row_id", "load_timestamp", "profile_hash"}
+    assert set(staged.columns) == {
+        *STAGED_FIELDS, "record_id", "stg_row_id", "load_timestamp", "profile_hash"
+    }
     assert {row["load_timestamp"] for row in dicts(staged)} == {NOON}
 
 
@@ -99,7 +108,9 @@ def assert_facts_follow_records(spark, tables):
     lenders = {row["lei"]: row for row in table_rows(tables, "lenders")}
     pairs = {dimension.key: set() for dimension in DIMENSIONS}
     pairs["lei_key"] = {(lei, row["lei_key"]) for lei, row in lenders.items()}
-    pairs["geography_key"] = {(place_of(g), g["geography_key"]) for g in table_rows(tables, "geographies")}
+    pairs["geography_key"] = {
+        (place_of(g), g["geography_key"]) for g in table_rows(tables, "geographies")
+    }
 
     facts = dicts(queries.warehouse_load_job(spark, tables))
 
@@ -108,10 +119,14 @@ def assert_facts_follow_records(spark, tables):
         source = records[fact["record_id"]]
         for column in ("loan_amount", "income", "lei", "loan_purpose", "action_taken"):
             assert fact[column] == source[column]
-        assert (fact["application_year"], place_of(fact)) == (source["activity_year"], place_of(source))
+        assert (fact["application_year"], place_of(fact)) == (
+            source["activity_year"], place_of(source)
+        )
         assert fact["lender_name"] == lenders.get(source["lei"], {}).get("lender_name")
         product = tuple(source[field] for field in PRODUCT_FIELDS)
-        members = (source["lei"], place_of(source), product, profile_of(source), source["action_taken"])
+        members = (
+            source["lei"], place_of(source), product, profile_of(source), source["action_taken"]
+        )
         for dimension, member in zip(DIMENSIONS, members, strict=True):
             pairs[dimension.key].add((member, fact[dimension.key]))
     for found in pairs.values():
@@ -141,7 +156,8 @@ def test_reloading_keeps_members_and_a_failed_load_changes_nothing(spark, tmp_pa
     ]
 
     star = load_warehouse(second, tmp_path)
-    assert tuples(star.records(["lei"]), "record_id", "lei", "lei_key") == [(1, "M", 1), (3, "A", 2)]
+    facts = tuples(star.records(["lei"]), "record_id", "lei", "lei_key")
+    assert facts == [(1, "M", 1), (3, "A", 2)]
     assert [table.rows.count() for table in star.dimensions.values()] == [2, 1, 1, 1, 1]
 
 
@@ -164,16 +180,17 @@ def test_the_views_show_what_the_keyed_records_say(spark, awkward_tables, wareho
     }
     for view, rows in expected.items():
         assert_same_table(spark.table(view).toArrow(), rows.toArrow())
-    through_profiles = spark.table(FACT).join(spark.table("dim_applicant_profile"), "applicant_profile_key")
-    assert_same_table(
-        spark.table("vw_borrower_analysis").toArrow(), overview.borrower_incomes(through_profiles).toArrow()
-    )
+    profiled = spark.table(FACT).join(spark.table("dim_applicant_profile"), "applicant_profile_key")
+    borrowers = overview.borrower_incomes(profiled)
+    assert_same_table(spark.table("vw_borrower_analysis").toArrow(), borrowers.toArrow())
 
 
 def test_a_sound_warehouse_passes_all_checks_and_is_left_alone(spark, warehouse):
     before = Release.open(spark, warehouse)
     checks = validate_warehouse(spark, warehouse)
-    assert [(check.check_no, check.status) for check in checks] == [(n, "PASS") for n in range(1, 14)]
+    assert [(check.check_no, check.status) for check in checks] == [
+        (n, "PASS") for n in range(1, 14)
+    ]
     assert Release.open(spark, warehouse) == before
 
 
