@@ -21,7 +21,7 @@ from lienhouse.session import checkpoint
 MAX_TEXT_LENGTH = 80
 RESULTS_PER_SEARCH = 20
 
-_GRAM_LENGTHS = (0, 1, 3, 6)
+_GRAM_LENGTHS = (0, 1, 2, 3, 6)
 # Lenders are dealt into shards, so that a common n-gram is joined by many tasks. A pattern goes
 # only to the shards that hold its n-gram, which are noted as the bits of one number.
 _SHARDS = 64
@@ -81,7 +81,9 @@ def _pattern(text: str) -> str:
 
 def _equal_texts(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     spellings = "stack(2, folded_lei, 0, folded_name, 1) AS (text, match_class)"
-    return candidates.selectExpr("*", spellings).join(texts, "text").select("text", *_RESULT)
+    spelled = candidates.selectExpr("*", spellings).select("text", *_RESULT)
+    best = top_per_group(spelled, ["text"], _BEST_FIRST, RESULTS_PER_SEARCH, "place")
+    return best.join(texts, "text", "left_semi").drop("place")
 
 
 def _best_pattern_matches(patterns: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -92,22 +94,8 @@ def _best_pattern_matches(patterns: DataFrame, candidates: DataFrame) -> DataFra
             f"pmod(hash(lei), {_SHARDS}) AS shard",
         )
     )
-    pieces = patterns.selectExpr("pattern", "explode(split(pattern, '[%_]')) AS source")
-    wanted = _grams(pieces).select("pattern", "gram")
-    holders = index.groupBy("gram").agg(
-        F.expr("count(*) AS holders"), F.expr("bit_or(shiftleft(1L, shard)) AS shards")
-    )
-    anchors = (
-        wanted.join(holders, "gram", "left")
-        .groupBy("pattern")
-        .agg(F.expr("min((coalesce(holders, 0L) AS holders, gram, shards)) AS rarest"))
-        .selectExpr(
-            "pattern",
-            f"{_regex('pattern')} AS regex",
-            "rarest.*",
-            f"explode(sequence(0, {_SHARDS - 1})) AS shard",
-        )
-        .where("bit_get(shards, shard) = 1")
+    anchors = _rarest_grams(patterns, index).selectExpr(
+        "*", f"{_regex('pattern')} AS regex", f"explode(sequence(0, {_SHARDS - 1})) AS shard"
     )
 
     def occurs_in(text: str) -> str:
@@ -117,7 +105,7 @@ def _best_pattern_matches(patterns: DataFrame, candidates: DataFrame) -> DataFra
         return f"nvl2(regex, {text} RLIKE concat('(?s)^(?>', regex), startswith({text}, pattern))"
 
     matches = (
-        index.join(anchors, ["gram", "shard"])
+        index.join(anchors.where("bit_get(shards, shard) = 1"), ["gram", "shard"])
         .where(f"{occurs_in('folded_lei')} OR {occurs_in('folded_name')}")
         .selectExpr("*", f"IF({starts('folded_name')}, 2, 3) AS match_class")
         .select("pattern", *_RESULT)
@@ -125,6 +113,23 @@ def _best_pattern_matches(patterns: DataFrame, candidates: DataFrame) -> DataFra
     return top_per_group(matches, ["pattern"], _BEST_FIRST, RESULTS_PER_SEARCH, "place")
 
 
+def _rarest_grams(patterns: DataFrame, index: DataFrame) -> DataFrame:
+    """Each pattern's `gram` that the fewest lenders hold, and their `shards`; null if none do."""
+    pieces = patterns.selectExpr("pattern", "explode(split(pattern, '[%_]')) AS source")
+    wanted = _grams(pieces)
+    holders = (
+        index.groupBy("gram")
+        .agg(F.expr("count(*) AS holders"), F.expr("bit_or(shiftleft(1L, shard)) AS shards"))
+        .join(wanted.select("gram").distinct(), "gram")
+    )
+    return (
+        lookup_join(wanted, checkpoint(holders), ["gram"], salt_by=["pattern"])
+        .groupBy("pattern")
+        .agg(F.expr("min((coalesce(holders, 0L) AS holders, gram, shards)) AS rarest"))
+        .select("pattern", "rarest.gram", "rarest.shards")
+    )
+
+
 def _grams(rows: DataFrame) -> DataFrame:
     """Each row once for every different `gram` of its `source`."""
     return (

@@ -33,8 +33,8 @@ def store_records(records: DataFrame, target: str) -> Release:
     """Publish `records` as the first, or the new, version of every slice in which they fall."""
     release = Release.draft(records.sparkSession, target)
     if cores := idle_cores(records):
-        # Slices differ in size, so there are more tasks than cores; each slice gets one file.
-        records = records.repartition(4 * cores, *map(F.expr, _SLICE.values()))
+        # Unlike a repartitioning by slice, this splits a slice that is too large for one task.
+        records = records.hint("rebalance", 4 * cores, "activity_year", "state_code")
     _write_slices(release, records)
     release.publish()
     return release
@@ -49,7 +49,7 @@ def stored_records(release: Release) -> DataFrame:
             if year.startswith("slice_year="):
                 for state in files.list_names(spark, f"{table}/{year}"):
                     newest[year, state] = f"{table}/{year}/{state}"
-    return spark.read.schema(release.schema(RECORDS)).parquet(*newest.values()).drop(*_SLICE)
+    return release.read(RECORDS, newest.values()).drop(*_SLICE)
 
 
 def merge_folder(spark: SparkSession, raw_folder: str, target: str) -> DataFrame:

@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 
 from lienhouse.errors import InputRefused
 from lienhouse.functions.records import profile_hash
+from lienhouse.functions.sql import aliased, quoted
 from lienhouse.operators.joins import lookup_join
 from lienhouse.operators.numbering import number_by_id, number_rows
 from lienhouse.operators.parallel import spread
 from lienhouse.plans.ingest.job import clean_rows
-from lienhouse.schema import STAGED_FIELDS
+from lienhouse.schema import NUMERIC_FIELDS, STAGED_FIELDS
 from lienhouse.sources import files
 from lienhouse.sources.extracts import normal_column_name, require_columns
 from lienhouse.sources.releases import Release
 
 STAGING = "staging"
 
+_STAGED_TYPES = {"record_id": "bigint", **dict.fromkeys(STAGED_FIELDS, "string"), **NUMERIC_FIELDS}
+
 
 def read_clean_records(spark: SparkSession, path: str) -> DataFrame:
     """The clean rows in the output folder of an ingest, or in any Parquet file or folder.
@@ -38,10 +41,17 @@ def read_clean_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def conform(records: DataFrame) -> DataFrame:
-    """`records` under normal column names; refused if columns are then repeated or missing."""
+    """`records` in the names and types of staging; refused if columns are repeated or missing."""
     names = [normal_column_name(column) for column in records.columns]
-    require_columns("The clean input", names, ["record_id", *STAGED_FIELDS])
-    return records if names == records.columns else records.toDF(*names)
+    require_columns("The clean input", names, _STAGED_TYPES)
+    columns = [
+        (name, _STAGED_TYPES.get(name, own_type))
+        for name, (_, own_type) in zip(names, records.dtypes, strict=True)
+    ]
+    if columns == records.dtypes:
+        return records
+    casts = {name: f"CAST({quoted(name)} AS {sql_type})" for name, sql_type in columns}
+    return records.toDF(*names).selectExpr(*aliased(casts))
 
 
 def staged_rows(records: DataFrame, loaded_at: datetime | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

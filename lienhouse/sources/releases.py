@@ -12,8 +12,9 @@ Nothing is ever overwritten or removed; how long old releases are kept is up to
 """
 
 import json
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructType
 from lienhouse.errors import CheckFailed, InputRefused
 from lienhouse.sources import files
 
+_NAME = re.compile("[0-9]+-[0-9a-f]{8}")
 _MARKERS = "_published"
 _SCHEMA_FILE = "_schema.json"
 _SOURCE_FILE = "_source.txt"
@@ -77,20 +79,17 @@ class Release:
         path = self.path(table)
         rows.write.parquet(path, partitionBy=list(partition_by))
         files.write_text(self.spark, f"{path}/{_SCHEMA_FILE}", rows.schema.json())
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return self._read(rows.schema, [path])
 
     def write_text(self, item: str, text: str) -> None:
         """Write a small text file, such as a report."""
         files.write_text(self.spark, self.path(item), text)
 
-    def schema(self, table: str) -> StructType:
-        """The schema with which `table` was last written."""
-        text = files.read_first_line(self.spark, f"{self._locate(table)}/{_SCHEMA_FILE}")
-        return StructType.fromJson(json.loads(text))
-
-    def read(self, table: str) -> DataFrame:
-        """The newest version of `table`."""
-        return self.spark.read.schema(self.schema(table)).parquet(self._locate(table))
+    def read(self, table: str, paths: Iterable[str] | None = None) -> DataFrame:
+        """The newest version of `table` or, in its schema, the parts of it at other `paths`."""
+        newest = self._locate(table)
+        schema = json.loads(files.read_first_line(self.spark, f"{newest}/{_SCHEMA_FILE}"))
+        return self._read(StructType.fromJson(schema), [newest] if paths is None else paths)
 
     def publish(self, source: str = "") -> None:
         """Make the release visible, unless it builds on one that is no longer the latest.
@@ -111,6 +110,9 @@ class Release:
         note = path.removesuffix(table) + _SOURCE_FILE
         return files.read_first_line(self.spark, note) if files.exists(self.spark, note) else ""
 
+    def _read(self, schema: StructType, paths: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(files.escape_glob, paths))
+
     def _locate(self, table: str) -> str:
         path = self.find(table)
         if path is None:
@@ -119,5 +121,5 @@ class Release:
 
 
 def _published(spark: SparkSession, folder: str) -> tuple[str, ...]:
-    names = files.list_names(spark, f"{folder}/{_MARKERS}")
+    names = filter(_NAME.fullmatch, files.list_names(spark, f"{folder}/{_MARKERS}"))
     return tuple(sorted(names, key=lambda name: (len(name), name), reverse=True))

@@ -43,5 +43,4 @@ def append_batch(batch: DataFrame, batch_id: int, output: str, lenders: DataFram
 def read_facts(spark: SparkSession, output: str) -> tuple[DataFrame, DataFrame]:
     """The facts of all published batches, and the lender dimension that goes with them."""
     release = Release.open(spark, output)
-    facts = spark.read.schema(release.schema(FACTS)).parquet(*release.history(FACTS))
-    return facts, release.read(LENDER.table)
+    return release.read(FACTS, release.history(FACTS)), release.read(LENDER.table)

@@ -6,6 +6,7 @@ all the same: it has a row per county and year, or per state and day, and none p
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ DAILY_LOADS = "daily_loads"
 # Tasks aggregate before they shuffle, so a few state stores serve any number of records.
 STATE_PARTITIONS = 4
 
+_SETTING_LOCK = Lock()
+
 
 def follow_county_metrics(
     records: DataFrame, output: str, poll: str | None = None
@@ -89,9 +92,10 @@ def _maintain(
 def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
     """A stream takes its number of state stores from this setting when it is first started."""
     setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    with _SETTING_LOCK:
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, before)

@@ -1,5 +1,8 @@
 """Every query with a fixed result returns what its plain SQL statement does."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from lienhouse.catalog import all_queries
@@ -34,11 +37,29 @@ def assert_matches_sql(spark, name: str, tables: str) -> None:
     assert_same_table(query(spark, tables).toArrow(), expected)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark) -> dict[tuple[str, str], Future]:
+    """The selected cases, run a few at a time: one alone leaves most cores idle."""
+    selected = (item for item in request.session.items if item.function is test_query_matches_sql)
+    cases = [
+        (item.callspec.params["name"], request.getfixturevalue(item.callspec.params["tables"]))
+        for item in selected
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(assert_matches_sql, spark, *case) for case in cases}
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_sql(spark, name, tables):
-    assert_matches_sql(spark, name, tables)
+def test_query_matches_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_plan_for_large_data_matches_sql(spark, name, awkward_tables, as_if_large):
     assert_matches_sql(spark, name, awkward_tables)
+
+
+@pytest.mark.parametrize("values", [[1.0], [1.0, 2.001], [1.0, None], [1, 2], [1.0, 2.0, 2.0]])
+def test_the_comparison_notices_differences(values):
+    with pytest.raises(AssertionError):
+        assert_same_table(pa.table({"value": values}), pa.table({"value": [2.0, 1.0]}))

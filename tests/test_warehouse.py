@@ -83,6 +83,13 @@ def test_foreign_parquet_is_staged_in_file_and_row_order(spark, tmp_path):
     assert {row["load_timestamp"] for row in dicts(staged)} == {NOON}
 
 
+def test_columns_of_other_types_are_cast(spark, tmp_path):
+    retyped = frame(spark, "loan_applications", [record(1)]).selectExpr(
+        "* EXCEPT (income, loan_type)", "string(income) AS income", "int(loan_type) AS loan_type"
+    )
+    assert tuples(load_staging(retyped, tmp_path / "out [1]"), "income", "loan_type") == [(80, "1")]
+
+
 def test_unfit_input_leaves_the_old_staging_table(spark, tmp_path):
     records = frame(spark, "loan_applications", [record(1)])
     load_staging(records, tmp_path)
