@@ -173,10 +173,11 @@ def _aggregates(spark: SparkSession, options: Namespace) -> None:
     _deliver(aggregates.describe_aggregates(refreshed))
 
 
-@_command("refresh", "raw", "root")
+@_command("refresh", "raw", "root", multiline=_MULTILINE)
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Run ingest, load and aggregates, skipping the stages that are up to date."""
-    _deliver(aggregates.describe_aggregates(refresh_all(spark, options.raw, options.root)))
+    refreshed = refresh_all(spark, options.raw, options.root, multiline=options.multiline)
+    _deliver(aggregates.describe_aggregates(refreshed))
 
 
 @_command(

@@ -37,6 +37,7 @@ _NAME_REFUSALS = {
 }
 
 
+@extracts.refusing_ragged_lines()
 def ingest_folder(
     spark: SparkSession, raw_folder: str, output: str, multiline: bool = False, source: str = ""
 ) -> Release:
@@ -47,6 +48,7 @@ def ingest_folder(
     return ingest_run(delivery, audit_folders(delivery), output, source)
 
 
+@extracts.refusing_ragged_lines()
 def ingest_file(spark: SparkSession, path: str, output: str, multiline: bool = False) -> Release:
     """Ingest one CSV file with whatever columns it has. A recognised name is held to its claims."""
     delivery = extracts.read_extract(spark, path, multiline=multiline)

@@ -13,12 +13,13 @@ from lienhouse.plans.legacy import rules
 from lienhouse.plans.legacy.columns import legacy_column_name, typed_value
 from lienhouse.plans.legacy.decode import describe_codes, read_code_lists
 from lienhouse.schema import LINEAGE_COLUMNS, fields_of
-from lienhouse.sources.extracts import read_extract
+from lienhouse.sources.extracts import read_extract, refusing_ragged_lines
 from lienhouse.sources.releases import Release
 
 SUMMARY = "summary.txt"
 
 
+@refusing_ragged_lines()
 def ingest_legacy_file(
     spark: SparkSession, path: str, code_list_folder: str, output: str, multiline: bool = False
 ) -> Release:

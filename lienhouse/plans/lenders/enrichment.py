@@ -11,8 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from lienhouse.functions.cells import normal_code, normal_name, read_as
+from lienhouse.operators.parallel import run_together
 from lienhouse.plans.lenders import names
-from lienhouse.plans.lenders.filers import institution_records, unusable_responses
+from lienhouse.plans.lenders.filers import institution_records, log_unusable, unusable_responses
 from lienhouse.plans.warehouse.dimensions import LENDER
 from lienhouse.session import checkpoint
 from lienhouse.sources.extracts import read_text_columns
@@ -52,12 +53,10 @@ def enrich_lenders(
     lenders = release.read(LENDER.table)
     if responses is None:
         cached = read_cache(spark, cache)
-        choices = cached.selectExpr("*", "0L AS duplicate_rows")
+        (summary,) = names.match_summary(cached.selectExpr("*", "0L AS duplicate_rows")).collect()
     else:
-        choices = checkpoint(names.choose_names(lenders, institution_records(responses), years))
-        _write_cache(choices, unusable_responses(responses), cache)
+        summary = _refresh_cache(lenders, responses, years, cache)
         cached = read_cache(spark, cache)
-    (summary,) = names.match_summary(choices).collect()
     logger.info("Lender names: %s", summary.asDict())
 
     updated = names.apply_names(lenders, cached)
@@ -80,14 +79,26 @@ def read_cache(spark: SparkSession, cache: str) -> DataFrame:
     )
 
 
-def _write_cache(choices: DataFrame, unusable: DataFrame, cache: str) -> None:
-    release = Release.draft(choices.sparkSession, cache)
-    release.write(UNUSABLE, unusable)
-    choices.selectExpr("*", f"'{SOURCE}' AS source").select(*CACHE_COLUMNS).write.csv(
-        release.path(NAME_CACHE),
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+def _refresh_cache(
+    lenders: DataFrame, responses: DataFrame, years: Sequence[int], cache: str
+) -> Row:
+    """Publish the chosen names and the unusable responses; returns the match summary."""
+    release = Release.draft(lenders.sparkSession, cache)
+
+    def write_choices() -> Row:
+        choices = checkpoint(names.choose_names(lenders, institution_records(responses), years))
+        choices.selectExpr("*", f"'{SOURCE}' AS source").select(*CACHE_COLUMNS).write.csv(
+            release.path(NAME_CACHE),
+            header=True,
+            escape='"',
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )
+        return names.match_summary(choices).collect()[0]
+
+    def report_unusable() -> None:
+        log_unusable(release.write(UNUSABLE, unusable_responses(responses)))
+
+    summary, _ = run_together(release.spark, write_choices, report_unusable)
     release.publish()
+    return summary

@@ -1,9 +1,14 @@
 """Saved JSON answers of the service that lists reporting institutions, as institution records."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lienhouse.functions.cells import normal_code, normal_name
 
+logger = logging.getLogger(__name__)
+
 # Spark stops reading JSON at the end of the first value. A body is wholly valid only if the
 # checksum that is put behind it is read as the second value of the enclosing list.
 _PARSED = "try_parse_json(concat('[', body, ',', crc32(body), ']')) AS _parsed"
@@ -70,3 +75,10 @@ def unusable_responses(responses: DataFrame) -> DataFrame:
     return responses.selectExpr("*", _PARSED).selectExpr(
         "response_id", "requested_year", f"explode(array_compact(array({problem}))) AS problem"
     )
+
+
+def log_unusable(unusable: DataFrame) -> None:
+    """Warn of `unusable_responses`, once for each of the three problems."""
+    problems = unusable.groupBy("problem").agg(F.count("*"), F.min("response_id"))
+    for problem, count, example in sorted(problems.collect()):
+        logger.warning("Responses skipped (%s): %d, such as %s", problem, count, example)

@@ -1,7 +1,5 @@
 """The lender jobs, run on a folder of input tables."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +11,6 @@ from lienhouse.session import scratch_folder
 from lienhouse.sources.releases import Release
 from lienhouse.sources.tables import read_records, read_table
 
-logger = logging.getLogger(__name__)
-
 
 def lender_enrichment_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply official names to a copy of the lender dimension; each member's choice and name."""
@@ -41,11 +37,7 @@ def lender_enrichment_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def filer_records_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The institution records of the saved responses; responses without a list are logged."""
     responses = read_table(spark, sf_dir, "filer_responses")
-    problems = filers.unusable_responses(responses).groupBy("problem")
-    for problem, count, example in problems.agg(F.count("*"), F.min("response_id")).collect():
-        logger.warning(
-            "%d responses are skipped (%s), such as response %s", count, problem, example
-        )
+    filers.log_unusable(filers.unusable_responses(responses))
     return filers.institution_records(responses)
 
 

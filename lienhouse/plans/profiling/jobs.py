@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lienhouse.plans.profiling import columns, keys
-from lienhouse.sources.extracts import read_extract
+from lienhouse.sources.extracts import read_extract, refusing_ragged_lines
 from lienhouse.sources.releases import Release
 
 PROFILE_REPORT = "data_profile.md"
@@ -13,6 +13,7 @@ DICTIONARY = "data_dictionary.md"
 RANKED_FIELDS_SHOWN = 20
 
 
+@refusing_ragged_lines()
 def profile_file(spark: SparkSession, path: str, output: str) -> DataFrame:
     """Profile a CSV extract, test its candidate keys and count the values of its coded fields."""
     rows = read_extract(spark, path).rows
@@ -50,6 +51,7 @@ def publish_profile(rows: DataFrame, output: str, **further_tables: DataFrame) -
     return profile
 
 
+@refusing_ragged_lines()
 def document_file(spark: SparkSession, path: str, output: str) -> DataFrame:
     """Publish the data dictionary of a CSV extract."""
     return publish_dictionary(read_extract(spark, path).rows, output)

@@ -28,7 +28,11 @@ InitialMembers = Mapping[Dimension, DataFrame] | None
 
 
 def refresh_all(
-    spark: SparkSession, raw_folder: str, root: str, initial: InitialMembers = None
+    spark: SparkSession,
+    raw_folder: str,
+    root: str,
+    initial: InitialMembers = None,
+    multiline: bool = False,
 ) -> Aggregates:
     """Bring everything under `root` up to date with the CSV extracts in `raw_folder`.
 
@@ -38,7 +42,7 @@ def refresh_all(
     listing = repr([tuple(entry) for entry in files.list_files(spark, raw_folder)])
     delivery = hashlib.sha256(listing.encode()).hexdigest()
     if not _is_current(spark, output, "rows", delivery):
-        ingest_folder(spark, raw_folder, output, source=delivery)
+        ingest_folder(spark, raw_folder, output, multiline, source=delivery)
     return refresh_from_ingest(Release.open(spark, output), root, initial)
 
 

@@ -1,5 +1,6 @@
 """The warehouse load: quarantine, staging, dimensions, fact, views, checks, publication."""
 
+import logging
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -16,6 +17,8 @@ from lienhouse.plans.warehouse.views import analytical_views, register_views
 from lienhouse.schema import REQUIRED_PRODUCT_FIELDS, STAGED_FIELDS
 from lienhouse.sources.releases import Release
 
+logger = logging.getLogger(__name__)
+
 QUARANTINE = "quarantine"
 
 # Without these fields a record has no member in some dimension, and so cannot become a fact.
@@ -38,15 +41,11 @@ def load_warehouse(
     """
     spark = records.sparkSession
     records = conform(records)
-    reason = names_where({f"missing_{field}": f"{field} IS NULL" for field in KEY_FIELDS}, ";")
-    set_aside = records.where(f"NOT ({CAN_BE_KEYED})").selectExpr(
-        "record_id", *STAGED_FIELDS, f"{reason} AS reason"
-    )
     staged = staged_rows(records.where(CAN_BE_KEYED), loaded_at)
 
     release = Release.draft(spark, warehouse)
     _, staging = run_together(
-        spark, lambda: release.write(QUARANTINE, set_aside), lambda: release.write(STAGING, staged)
+        spark, lambda: _quarantine(release, records), lambda: release.write(STAGING, staged)
     )
     star = Star.write(release, staging, initial or {})
     views, checks = run_together(
@@ -72,3 +71,13 @@ def build_star(
         f"{profile_hash()} AS profile_hash",
     )
     return Star.write(Release.draft(records.sparkSession, folder), keyed, initial or {})
+
+
+def _quarantine(release: Release, records: DataFrame) -> None:
+    reason = names_where({f"missing_{field}": f"{field} IS NULL" for field in KEY_FIELDS}, ";")
+    unkeyed = records.where(f"NOT ({CAN_BE_KEYED})")
+    written = release.write(
+        QUARANTINE, unkeyed.selectExpr("record_id", *STAGED_FIELDS, f"{reason} AS reason")
+    )
+    if count := written.count():
+        logger.warning("%d records lack a key field; see %s", count, release.path(QUARANTINE))

@@ -17,7 +17,7 @@ from lienhouse.plans.ingest.rules import judge_rows
 from lienhouse.schema import RECORD_FIELDS
 from lienhouse.session import checkpoint
 from lienhouse.sources import files
-from lienhouse.sources.extracts import Delivery, read_extracts
+from lienhouse.sources.extracts import Delivery, read_extracts, refusing_ragged_lines
 from lienhouse.sources.releases import Release
 
 RECORDS = "records"
@@ -52,6 +52,7 @@ def stored_records(release: Release) -> DataFrame:
     return release.read(RECORDS, newest.values()).drop(*_SLICE)
 
 
+@refusing_ragged_lines()
 def merge_folder(spark: SparkSession, raw_folder: str, target: str) -> DataFrame:
     """`merge_resubmission` for the recognised CSV extracts of a folder."""
     entries = recognised_extracts(spark, raw_folder)

@@ -3,12 +3,14 @@
 import csv
 import re
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -24,6 +26,8 @@ _LISTING_SCHEMA = "file_id bigint, folder string, file_name string, arrived_at t
 _ROW_BITS = 33
 _SPLIT_POSITIONS = 2**29
 
+_RAGGED_LINE = r"reading file (\S+)\..*?Malformed CSV record: (.*?) SQLSTATE"
+
 
 class Delivery(NamedTuple):
     """Extract files (`file_id`, `folder`, `file_name`, `arrived_at`) and their raw rows."""
@@ -80,6 +84,19 @@ def read_text_columns(
     return spark.read.schema(schema).options(**options).csv([files.escape_glob(p) for p in paths])
 
 
+@contextmanager
+def refusing_ragged_lines() -> Iterator[None]:
+    """Turn Spark's failure on a line with too few or too many cells into `InputRefused`."""
+    try:
+        yield
+    except Py4JJavaError as error:
+        found = re.search(_RAGGED_LINE, str(error), re.DOTALL)
+        if found is None:
+            raise
+        path, line = found.groups()
+        raise InputRefused(f"{path} has a line that does not fit its header: {line}") from error
+
+
 def list_extracts(spark: SparkSession, entries: Sequence[files.Entry]) -> DataFrame:
     """The files of a delivery, numbered from 1 in the given order."""
     listing = [

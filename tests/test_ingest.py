@@ -159,6 +159,14 @@ def test_a_single_file_is_held_to_its_name(spark, tmp_path, name, message):
     assert Release.latest(spark, tmp_path / "out") is None
 
 
+@pytest.mark.parametrize("line", ["2024", "2024,B,9"])
+def test_a_line_with_too_few_or_too_many_cells_is_refused(spark, tmp_path, line):
+    (tmp_path / "ragged.csv").write_text(f"activity_year,lei\n2024,A\n{line}\n")
+    with pytest.raises(InputRefused, match=f"ragged.csv has a line .*: {line}$"):
+        ingest_file(spark, tmp_path / "ragged.csv", tmp_path / "out")
+    assert Release.latest(spark, tmp_path / "out") is None
+
+
 def test_a_file_without_rows_is_loaded(spark, tmp_path):
     release = ingest_file(spark, write_csv(tmp_path / "hmda_2024_TX.csv", []), tmp_path / "out")
     assert clean_rows(release).isEmpty()
