@@ -1,6 +1,5 @@
 """Proof that the stored geography aggregate says what the records say, or what is expected."""
 
-import math
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -8,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lienhouse.errors import InputRefused
-from lienhouse.functions.sql import array, literal, struct
-from lienhouse.operators.measures import DECISION_COUNTS, MEASURES, addends, summarize
+from lienhouse.functions.sql import aliased, array, literal, struct
+from lienhouse.operators.measures import DECISION_COUNTS, MEASURES, addends, presum, summarize
 from lienhouse.plans.dashboard.aggregates import GRAINS
 
 _GRAIN = GRAINS["geography_metrics"]
@@ -37,22 +36,18 @@ def reconcile(rows: DataFrame, stored: DataFrame) -> DataFrame:
 
     A scope that only one side has is a mismatch.
     """
-    scopes = array(
-        struct(scope_kind=literal(kind), **{key: key if key in used else "NULL" for key in _GRAIN})
-        for kind, used in SCOPE_KINDS.items()
-    )
 
     def side(cells: DataFrame, is_stored: bool) -> DataFrame:
-        counts = addends(DECISION_COUNTS, cells.columns)
-        return cells.selectExpr(
-            f"inline({scopes})",
-            f"{is_stored} AS is_stored",
-            *(f"{addend} AS {name}" for name, addend in counts.items()),
-        )
+        counts = aliased(addends(DECISION_COUNTS, cells.columns))
+        narrowest = cells.selectExpr(f"inline({_scopes('county', 'lender')})", *counts)
+        sums = presum(narrowest, ["scope_kind", *_GRAIN], DECISION_COUNTS)
+        return sums.selectExpr("*", f"{is_stored} AS is_stored")
 
+    wider = f"IF(scope_kind = 'county', {_scopes('county', 'state', 'all')}, {_scopes('lender')})"
     both = (
         side(rows, False)
         .union(side(stored, True))
+        .selectExpr(f"inline({wider})", "is_stored", *DECISION_COUNTS)
         .groupBy("scope_kind", *_GRAIN)
         .agg(
             F.expr("min(is_stored) <> max(is_stored) AS on_both_sides"),
@@ -91,6 +86,15 @@ def compare_with_expected(
         found = actual[name]
         if wanted is None or found is None:
             return Comparison(name, wanted, found, wanted is found)
-        return Comparison(name, wanted, found, math.fabs(found - wanted) <= tolerance)
+        return Comparison(name, wanted, found, abs(found - wanted) <= tolerance)
 
     return [compare(name, wanted) for name, wanted in expected.items()]
+
+
+def _scopes(*kinds: str) -> str:
+    """SQL for a row's scopes of the given kinds, with null in the keys that a kind does not use."""
+
+    def keys(kind: str) -> dict[str, str]:
+        return {key: key if key in SCOPE_KINDS[kind] else "NULL" for key in _GRAIN}
+
+    return array(struct(scope_kind=literal(kind), **keys(kind)) for kind in kinds)
