@@ -125,10 +125,16 @@ def _stage(spark: SparkSession, options: Namespace) -> None:
     print(f"Staged {staged.count()} rows")
 
 
-@_command("load", "clean", "warehouse")
+@_command(
+    "load",
+    "clean",
+    "warehouse",
+    keep_ids={"action": "store_true", "help": "allow gaps in staging ids, which saves a shuffle"},
+)
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Load the clean records into the star schema, check it and publish it."""
-    star = load_warehouse(staging.read_clean_records(spark, options.clean), options.warehouse)
+    records = staging.read_clean_records(spark, options.clean)
+    star = load_warehouse(records, options.warehouse, keep_ids=options.keep_ids)
     print(f"Published {star.fact.count()} facts")
 
 
@@ -321,7 +327,7 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
 
 @_command("query", "name", "tables", output=_OUTPUT)
 def _query(spark: SparkSession, options: Namespace) -> None:
-    """Run a named query on a folder of input tables."""
+    """Run a named query on a folder of input tables, or on a published warehouse."""
     queries = all_queries()
     if options.name not in queries:
         raise InputRefused(f"No query {options.name}; there are {', '.join(sorted(queries))}")

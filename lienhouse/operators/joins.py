@@ -31,12 +31,10 @@ def with_single_row(rows: DataFrame, single: DataFrame) -> DataFrame:
 
 
 def column_bytes(table: DataFrame) -> dict[str, int]:
-    """The size of each column in memory, counted from the rows; file sizes understate it."""
+    """The size in memory of each column of a flat table, counted: file sizes understate it."""
     sizes = []
     for column, sql_type in table.dtypes:
-        content = f"to_json({column})" if "<" in sql_type else column
-        is_variable = "<" in sql_type or sql_type in ("string", "binary")
-        length = f"coalesce(octet_length({content}), 0)" if is_variable else "0"
+        length = f"coalesce(octet_length({column}), 0)" if sql_type == "string" else "0"
         sizes.append(f"coalesce(sum(16 + {length}), 0) AS {column}")
     return table.selectExpr(*sizes).collect()[0].asDict()
 

@@ -45,12 +45,12 @@ def number_by_id(rows: DataFrame, ids: DataFrame, name: str) -> DataFrame:
         F.expr(f"bit_or(shiftleft(1L, {bit})) AS _mask"), F.expr("count(*) AS _ids")
     )
     parts = _sorted_parts(masks, ["_block"])
-    totals = parts.groupBy(F.expr(f"{_PART} AS part")).agg(
+    per_part = parts.groupBy(F.expr(f"{_PART} AS part")).agg(
         F.expr("count(*) AS blocks"),
         F.expr("sum(_ids) AS ids"),
         F.expr("sum(bit_count(_mask)) AS distinct_ids"),
     )
-    totals = totals.collect()
+    totals = per_part.collect()
     if any(total.ids != total.distinct_ids for total in totals):
         raise InputRefused(f"{id_column} must be filled and unique")
 

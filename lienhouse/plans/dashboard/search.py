@@ -13,7 +13,7 @@ from lienhouse.functions.labels import plain_lender_label
 from lienhouse.functions.sql import literals
 from lienhouse.operators.joins import lookup_join
 from lienhouse.operators.measures import summarize
-from lienhouse.operators.parallel import map_concurrently
+from lienhouse.operators.parallel import map_concurrently, spread
 from lienhouse.operators.ranking import top_per_group
 from lienhouse.plans.lenders.directory import BY_VOLUME
 from lienhouse.session import checkpoint
@@ -88,7 +88,7 @@ def _equal_texts(texts: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def _best_pattern_matches(patterns: DataFrame, candidates: DataFrame) -> DataFrame:
     index = _grams(
-        candidates.selectExpr(
+        spread(candidates, "lei").selectExpr(
             "*",
             "concat(folded_lei, '%', folded_name) AS source",
             f"pmod(hash(lei), {_SHARDS}) AS shard",

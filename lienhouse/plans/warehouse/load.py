@@ -6,7 +6,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from lienhouse.functions.records import profile_hash
 from lienhouse.functions.sql import names_where
 from lienhouse.operators.parallel import run_together
 from lienhouse.plans.warehouse.checks import require_pass, run_checks
@@ -32,16 +31,18 @@ def load_warehouse(
     initial: Mapping[Dimension, DataFrame] | None = None,
     loaded_at: datetime | None = None,
     source: str = "",
+    keep_ids: bool = False,
 ) -> Star:
     """Replace staging and facts with `records`, and add their new members to the dimensions.
 
     All tables are published together and only if the thirteen checks pass, so a failed or stopped
     load changes nothing and can simply be run again. `initial` has the members with which
-    dimensions start in a new warehouse; `source` is noted with the release.
+    dimensions start in a new warehouse; `source` is noted with the release; for `keep_ids` see
+    `staged_rows`.
     """
     spark = records.sparkSession
     records = conform(records)
-    staged = staged_rows(records.where(CAN_BE_KEYED), loaded_at)
+    staged = staged_rows(records.where(CAN_BE_KEYED), loaded_at, keep_ids)
 
     release = Release.draft(spark, warehouse)
     _, staging = run_together(
@@ -60,16 +61,8 @@ def load_warehouse(
 def build_star(
     records: DataFrame, folder: str, initial: Mapping[Dimension, DataFrame] | None = None
 ) -> Star:
-    """The star of `records` for one-off reporting: not staged, checked or published.
-
-    Facts carry their `record_id` as source row and the time of their delivery as load time.
-    """
-    keyed = records.where(CAN_BE_KEYED).selectExpr(
-        "*",
-        "record_id AS stg_row_id",
-        "received_at AS load_timestamp",
-        f"{profile_hash()} AS profile_hash",
-    )
+    """The star of `records` for one-off reporting: no staging table, checks or publication."""
+    keyed = staged_rows(conform(records).where(CAN_BE_KEYED), keep_ids=True)
     return Star.write(Release.draft(records.sparkSession, folder), keyed, initial or {})
 
 

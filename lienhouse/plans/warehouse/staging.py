@@ -54,12 +54,21 @@ def conform(records: DataFrame) -> DataFrame:
     return records.toDF(*names).selectExpr(*aliased(casts))
 
 
-def staged_rows(records: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
-    """Conformed records as staging rows, numbered 1..n in `record_id` order."""
+def staged_rows(
+    records: DataFrame, loaded_at: datetime | None = None, keep_ids: bool = False
+) -> DataFrame:
+    """Conformed records as staging rows, numbered 1..n in `record_id` order.
+
+    Beyond some 50 million records that numbering shuffles them once. Where gaps do no harm,
+    `keep_ids` makes `record_id` the row id instead, and no record is shuffled at any size.
+    """
     ids = records.select("record_id")
     if ids.isEmpty():
         raise InputRefused("There are no records to stage; the staging table stays as it is")
-    numbered = number_by_id(spread(records, "record_id"), ids, "stg_row_id")
+    if keep_ids:
+        numbered = records.withColumn("stg_row_id", F.col("record_id"))
+    else:
+        numbered = number_by_id(spread(records, "record_id"), ids, "stg_row_id")
     return numbered.withColumn("load_timestamp", F.lit(loaded_at or datetime.now(UTC))).selectExpr(
         "stg_row_id",
         "record_id",

@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lienhouse.schema import NUMERIC_FIELDS, RECORD_FIELDS, TRACT_ATTRIBUTES
+from lienhouse.sources.releases import Release
 
 
 def _ddl(fields: Sequence[str], types: Mapping[str, str]) -> str:
@@ -40,6 +41,13 @@ SCHEMAS = {
     ),
 }
 
+# The tables of a published warehouse that can serve as input tables.
+_IN_A_WAREHOUSE = {
+    "loan_applications": "staging",
+    "lenders": "dim_lender",
+    "geographies": "dim_geography",
+}
+
 
 def table_path(tables: str, name: str) -> str:
     """Where the table `name` lies in the folder `tables`."""
@@ -47,8 +55,13 @@ def table_path(tables: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """The table `name` of the folder `tables`."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables, name))
+    """The table `name` of the folder `tables`, or what stands for it if that is a warehouse."""
+    warehouse = Release.latest(spark, tables) if name in _IN_A_WAREHOUSE else None
+    if warehouse is None:
+        return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables, name))
+    stored = warehouse.read(_IN_A_WAREHOUSE[name])
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return stored.withColumnRenamed("load_timestamp", "received_at").to(schema)
 
 
 def read_records(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,6 +5,7 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
+from lienhouse.catalog import all_queries
 from lienhouse.cli import main
 from lienhouse.plans.refresh import job
 from lienhouse.sources.releases import Release
@@ -110,6 +111,14 @@ def test_asking_the_warehouse(root, tmp_path, run):
     assert "lenders_scorecard" in run("report", root / "warehouse", tmp_path, "--pages", "lenders")
 
 
+def test_named_queries_run_on_a_published_warehouse(spark, root):
+    warehouse = str(root / "warehouse")
+    queries = all_queries()
+    assert tuples(queries["business_headline_figures"](spark, warehouse), "denials") == [(1,)]
+    assert tuples(queries["lender_display_ranking"](spark, warehouse), "lei") == [(LEI,)]
+    assert tuples(queries["repeated_records"](spark, warehouse), "copies") == [(2,)]
+
+
 def test_a_named_query_and_a_stream(spark, awkward_tables, tmp_path, run):
     run("query", "denial_reason_slots", awkward_tables, "--output", tmp_path / "slots")
     assert pq.read_table(tmp_path / "slots").num_rows == 4

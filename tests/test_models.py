@@ -115,6 +115,19 @@ def test_peer_groups_are_tight_and_stable(spark, sample_tables):
     assert distances.min(axis=1).sum() <= ((points - points.mean()) ** 2).to_numpy().sum() / 2
 
 
+def test_planted_peer_groups_are_found(spark):
+    specialities = {"buy": "1", "refinance": "32", "improve": "2", "unreported": None}
+    rows = [
+        record(0, lei=f"{kind} {lender}", loan_purpose=purpose, action_taken=action)
+        for kind, purpose in specialities.items()
+        for lender in range(6)
+        for action in [3] * lender + [1] * 20 + [6] * 3
+    ]
+    grouped = peer_groups(frame(spark, "loan_applications", rows)).collect()
+    pairs = {(row.lei.split()[0], row.peer_group) for row in grouped}
+    assert (len(grouped), sorted(group for _, group in pairs)) == (24, [0, 1, 2, 3])
+
+
 @pytest.mark.parametrize("applications", [19, 20])
 def test_peer_groups_of_few_and_equal_lenders(spark, applications):
     rows = [record(n, lei=lei) for n in range(applications) for lei in "AB"]

@@ -168,6 +168,16 @@ def test_reloading_keeps_members_and_a_failed_load_changes_nothing(spark, tmp_pa
     assert [table.rows.count() for table in star.dimensions.values()] == [2, 1, 1, 1, 1]
 
 
+def test_kept_ids_must_pass_the_checks_too(spark, tmp_path):
+    def load_with_ids(*ids: int):
+        records = frame(spark, "loan_applications", [record(record_id) for record_id in ids])
+        return load_warehouse(records, tmp_path, keep_ids=True)
+
+    assert tuples(load_with_ids(7, 90).fact, "source_row_id") == [(7,), (90,)]
+    with pytest.raises(CheckFailed, match="Staging row ids are unique"):
+        load_with_ids(7, 7)
+
+
 @pytest.mark.parametrize("dimension", DIMENSIONS, ids=lambda dimension: dimension.table)
 def test_merging_a_load_again_changes_nothing(spark, awkward_tables, tmp_path, dimension):
     records = read_records(spark, awkward_tables)
