@@ -78,20 +78,27 @@ def train_and_score(records: DataFrame, year: int, output: str) -> Scoring:
 
 
 def train(decisions: DataFrame) -> LogisticRegressionModel:
-    """A ridge logistic regression of approval on the hashed features."""
+    """A ridge logistic regression of approval on the hashed features.
+
+    Decisions that are alike become one weighted example, so the passes need not read each of them.
+    """
     count = decisions.count()
     if not count:
         raise InputRefused("There are no earlier credit decisions to learn from")
+    alike = _categories(decisions).groupBy(*FEATURES, F.expr("double(approved) AS label")).count()
     regression = LogisticRegression(
-        regParam=_PRIOR_WEIGHT / count, standardization=False, maxIter=_MAX_PASSES
+        weightCol="count",
+        regParam=_PRIOR_WEIGHT / count,
+        standardization=False,
+        maxIter=_MAX_PASSES,
     )
-    return regression.fit(_examples(decisions).withColumn("label", F.expr("double(approved)")))
+    return regression.fit(_hashed(alike))
 
 
 def score(model: LogisticRegressionModel, decisions: DataFrame) -> DataFrame:
     """Each decision's outcome next to the model's `approval_probability`."""
     probability = vector_to_array(F.col("probability"))[1]
-    scored = model.transform(_examples(decisions))
+    scored = model.transform(_hashed(_categories(decisions)))
     return scored.select("record_id", "approved", probability.alias("approval_probability"))
 
 
@@ -115,10 +122,12 @@ def score_quality(scores: DataFrame) -> DataFrame:
     )
 
 
-def _examples(decisions: DataFrame) -> DataFrame:
+def _categories(decisions: DataFrame) -> DataFrame:
     categories = {name: f"coalesce(string({value}), 'missing')" for name, value in FEATURES.items()}
-    examples = decisions.selectExpr(
-        "record_id", f"NOT ({COUNTS['denials']}) AS approved", *aliased(categories)
-    )
+    approved = f"NOT ({COUNTS['denials']}) AS approved"
+    return decisions.selectExpr("record_id", approved, *aliased(categories))
+
+
+def _hashed(categories: DataFrame) -> DataFrame:
     hasher = FeatureHasher(inputCols=[*FEATURES], outputCol="features", numFeatures=_HASH_SLOTS)
-    return hasher.transform(examples)
+    return hasher.transform(categories)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lienhouse.operators.scopes import reportable
 from lienhouse.plans.reports import borrowers, scorecards, top_lenders, trends
 from lienhouse.plans.reports.slicers import slicer_options
-from lienhouse.plans.reports.visuals import Report, Slicers, Visual
+from lienhouse.plans.reports.visuals import Report, Slicers, Visual, dimensions_for
 from lienhouse.plans.warehouse.dimensions import GEOGRAPHY, LENDER
 from lienhouse.plans.warehouse.load import build_star
 from lienhouse.session import scratch_folder
@@ -26,7 +26,8 @@ def report_visual_query(
         LENDER: read_table(spark, sf_dir, "lenders"),
         GEOGRAPHY: read_table(spark, sf_dir, "geographies"),
     }
-    star = build_star(read_records(spark, sf_dir), scratch_folder(spark, "star"), initial)
+    folder = scratch_folder(spark, "star")
+    star = build_star(read_records(spark, sf_dir), folder, initial, dimensions_for(visual, slicers))
     return Report(star).evaluate(visual, slicers)
 
 

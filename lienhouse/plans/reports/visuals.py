@@ -14,8 +14,9 @@ from lienhouse.operators.joins import join_on, with_single_row
 from lienhouse.operators.measures import MEASURES, summarize
 from lienhouse.plans.lenders.directory import BY_VOLUME, with_lender_label
 from lienhouse.plans.reports.trends import CHANGES, yearly_changes
-from lienhouse.plans.warehouse.dimensions import GEOGRAPHY, LENDER
+from lienhouse.plans.warehouse.dimensions import DIMENSIONS, GEOGRAPHY, LENDER, PROFILE, Dimension
 from lienhouse.plans.warehouse.star import MeasuredTable, Star
+from lienhouse.schema import PROFILE_FIELDS
 from lienhouse.session import checkpoint
 
 MAX_TOP_LENDERS = 1_000
@@ -145,6 +146,13 @@ class Report:
         return _attach(cells, counts, own_axes)
 
 
+def dimensions_for(visual: Visual, slicers: Slicers | None = None) -> list[Dimension]:
+    """The dimensions to build for a visual: the costly profiles only if it uses them."""
+    columns = _columns_of([*visual.by, *(slicers or ())])
+    uses_profiles = columns & {PROFILE.key, *PROFILE.identity, *PROFILE_FIELDS}
+    return [dimension for dimension in DIMENSIONS if dimension is not PROFILE or uses_profiles]
+
+
 def _columns_of(fields: Sequence[str]) -> set[str]:
     return {
         column

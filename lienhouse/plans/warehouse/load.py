@@ -1,7 +1,7 @@
 """The warehouse load: quarantine, staging, dimensions, fact, views, checks, publication."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from lienhouse.functions.sql import names_where
 from lienhouse.operators.parallel import run_together
 from lienhouse.plans.warehouse.checks import require_pass, run_checks
-from lienhouse.plans.warehouse.dimensions import Dimension
+from lienhouse.plans.warehouse.dimensions import DIMENSIONS, Dimension
 from lienhouse.plans.warehouse.staging import STAGING, conform, staged_rows
 from lienhouse.plans.warehouse.star import Star
 from lienhouse.plans.warehouse.views import analytical_views, register_views
@@ -59,11 +59,14 @@ def load_warehouse(
 
 
 def build_star(
-    records: DataFrame, folder: str, initial: Mapping[Dimension, DataFrame] | None = None
+    records: DataFrame,
+    folder: str,
+    initial: Mapping[Dimension, DataFrame] | None = None,
+    dimensions: Sequence[Dimension] = DIMENSIONS,
 ) -> Star:
-    """The star of `records` for one-off reporting: no staging table, checks or publication."""
+    """A star of `records` for one-off reporting: no staging table, checks or publication."""
     keyed = staged_rows(conform(records).where(CAN_BE_KEYED), keep_ids=True)
-    return Star.write(Release.draft(records.sparkSession, folder), keyed, initial or {})
+    return Star.write(Release.draft(records.sparkSession, folder), keyed, initial or {}, dimensions)
 
 
 def _quarantine(release: Release, records: DataFrame) -> None:

@@ -31,7 +31,7 @@ class MeasuredTable:
 
 @dataclass(frozen=True)
 class Star:
-    """The fact table, one row per staged record, and its five dimensions."""
+    """The fact table, one row per staged record, and its dimensions."""
 
     fact: DataFrame
     dimensions: Mapping[Dimension, MeasuredTable]
@@ -48,7 +48,11 @@ class Star:
 
     @classmethod
     def write(
-        cls, release: Release, staging: DataFrame, initial: Mapping[Dimension, DataFrame]
+        cls,
+        release: Release,
+        staging: DataFrame,
+        initial: Mapping[Dimension, DataFrame],
+        wanted: Sequence[Dimension] = DIMENSIONS,
     ) -> "Star":
         """Merge the members of `staging` into the dimensions, then write a fact for each row.
 
@@ -59,8 +63,8 @@ class Star:
             rows = write_dimension(release, dimension, staging, initial.get(dimension))
             return MeasuredTable(rows, [*dimension.identity, dimension.key])
 
-        tables = map_concurrently(release.spark, merged, DIMENSIONS)
-        dimensions = dict(zip(DIMENSIONS, tables, strict=True))
+        tables = map_concurrently(release.spark, merged, wanted)
+        dimensions = dict(zip(wanted, tables, strict=True))
         fact = release.write(FACT, _facts(staging, dimensions), partition_by=["application_year"])
         return cls(fact, dimensions)
 
