@@ -134,8 +134,8 @@ def read_aggregates(spark: SparkSession, folder: str) -> Aggregates:
 
 def require_unique_grain(name: str, table: DataFrame, grain: Sequence[str]) -> None:
     """Raise `CheckFailed` if two rows of a table agree in all columns of its grain."""
-    if repeated := table.groupBy(*grain).count().where("count > 1").take(1):
-        raise CheckFailed(f"{name} has several rows for one grain value: {repeated[0].asDict()}")
+    if repeated := table.groupBy(*grain).count().where("count > 1").count():
+        raise CheckFailed(f"In {name}, {repeated} values of {list(grain)} occur more than once")
 
 
 def describe_aggregates(aggregates: Aggregates) -> DataFrame:

@@ -37,13 +37,16 @@ def peer_groups(records: DataFrame) -> DataFrame:
         .where(f"application_volume >= {MIN_APPLICATIONS}")
         .sortWithinPartitions("lei")
     )
-    if len(lenders.select(*SHARES).distinct().take(2)) < 2:
+    groups = lenders.select(*SHARES).distinct().limit(PEER_GROUPS).count()
+    if groups < 2:
         return lenders.withColumn("peer_group", F.lit(0))
     points = lenders.withColumn("features", array_to_vector(F.array(*SHARES)))
 
     def fit(seed: int) -> KMeansModel:
-        # Without a tolerance, it runs until no lender changes its group.
-        means = KMeans(k=PEER_GROUPS, seed=seed, maxIter=300, tol=0.0, predictionCol="peer_group")
+        # Seeding must find a centre for every group, and the fit ends when no lender moves.
+        means = KMeans(
+            k=groups, seed=seed, initSteps=groups, maxIter=300, tol=0.0, predictionCol="peer_group"
+        )
         return means.fit(points)
 
     models = map_concurrently(records.sparkSession, fit, _SEEDS)

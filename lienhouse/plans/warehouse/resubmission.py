@@ -33,8 +33,8 @@ def store_records(records: DataFrame, target: str) -> Release:
     """Publish `records` as the first, or the new, version of every slice in which they fall."""
     release = Release.draft(records.sparkSession, target)
     if cores := idle_cores(records):
-        # Unlike a repartitioning by slice, this splits a slice that is too large for one task.
-        records = records.hint("rebalance", 4 * cores, "activity_year", "state_code")
+        # Ranges keep the files few, and still divide a large slice evenly among the tasks.
+        records = records.repartitionByRange(cores, *map(F.expr, _SLICE.values()), "record_id")
     _write_slices(release, records)
     release.publish()
     return release

@@ -128,8 +128,12 @@ def test_planted_peer_groups_are_found(spark):
     assert (len(grouped), sorted(group for _, group in pairs)) == (24, [0, 1, 2, 3])
 
 
-@pytest.mark.parametrize("applications", [19, 20])
-def test_peer_groups_of_few_and_equal_lenders(spark, applications):
-    rows = [record(n, lei=lei) for n in range(applications) for lei in "AB"]
-    groups = tuples(peer_groups(frame(spark, "loan_applications", rows)), "peer_group")
-    assert groups == ([(0,), (0,)] if applications == 20 else [])
+@pytest.mark.parametrize(
+    ("applications", "purposes", "groups"),
+    [(19, "11", []), (20, "11", [0]), (20, "112", [0, 1]), (20, "1244", [0, 1, 2])],
+)
+def test_peer_groups_of_few_and_equal_lenders(spark, applications, purposes, groups):
+    rows = [record(0, lei=str(n), loan_purpose=purpose) for n, purpose in enumerate(purposes)]
+    grouped = peer_groups(frame(spark, "loan_applications", rows * applications)).collect()
+    assert len(grouped) == (len(purposes) if groups else 0)
+    assert sorted({row.peer_group for row in grouped}) == groups
