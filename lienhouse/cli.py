@@ -97,6 +97,7 @@ def _assignments(purpose: str) -> dict:
 
 
 _MULTILINE = {"action": "store_true", "help": "allow line breaks in cells; files are not split"}
+_KEEP_IDS = {"action": "store_true", "help": "allow gaps in staging ids, which saves a shuffle"}
 _OUTPUT = {"help": f"a new folder for the whole result; else {ROWS_SHOWN} rows are shown"}
 _SLICE = _assignments("values that a field may have; repeat a field for several")
 
@@ -125,12 +126,7 @@ def _stage(spark: SparkSession, options: Namespace) -> None:
     print(f"Staged {staged.count()} rows")
 
 
-@_command(
-    "load",
-    "clean",
-    "warehouse",
-    keep_ids={"action": "store_true", "help": "allow gaps in staging ids, which saves a shuffle"},
-)
+@_command("load", "clean", "warehouse", keep_ids=_KEEP_IDS)
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Load the clean records into the star schema, check it and publish it."""
     records = staging.read_clean_records(spark, options.clean)
@@ -179,10 +175,12 @@ def _aggregates(spark: SparkSession, options: Namespace) -> None:
     _deliver(aggregates.describe_aggregates(refreshed))
 
 
-@_command("refresh", "raw", "root", multiline=_MULTILINE)
+@_command("refresh", "raw", "root", multiline=_MULTILINE, keep_ids=_KEEP_IDS)
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Run ingest, load and aggregates, skipping the stages that are up to date."""
-    refreshed = refresh_all(spark, options.raw, options.root, multiline=options.multiline)
+    refreshed = refresh_all(
+        spark, options.raw, options.root, multiline=options.multiline, keep_ids=options.keep_ids
+    )
     _deliver(aggregates.describe_aggregates(refreshed))
 
 

@@ -1,6 +1,7 @@
 """The answer to a single dashboard request, from the published tables."""
 
 import json
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -22,7 +23,7 @@ _PARAMETERS = ("year", "state", "purpose", "county", "lender", "metric")
 class Dashboard:
     """The three endpoints. Parameters are text as a browser sends it; `all` filters nothing.
 
-    Each call is a batch of one. For many requests, the batch functions and exports cost no more.
+    Each call is a batch of one. For many requests, use the batch functions or the exports.
     """
 
     aggregates: Aggregates
@@ -32,20 +33,26 @@ class Dashboard:
     def executive(self, **parameters: str) -> dict:
         """The executive response for a `year`, `state` and `purpose`."""
         scope = _require_valid(self._request("executive", parameters))
-        responses = executive_responses(self.aggregates, self.lenders)
-        for choice in CHOICES:
-            chosen = scope[choice.name] or choice.everything
-            responses = responses.where(responses[choice.name] == chosen)
-        return json.loads(responses.collect()[0].document)
+        filters = {choice.field: scope[choice.name] for choice in CHOICES}
+        tables = self.aggregates._replace(
+            county_volume=_narrowed(self.aggregates.county_volume, filters),
+            lender_volume=_narrowed(self.aggregates.lender_volume, filters),
+        )
+        wanted = {choice.name: scope[choice.name] or choice.everything for choice in CHOICES}
+        (response,) = _narrowed(executive_responses(tables, self.lenders), wanted).collect()
+        return json.loads(response.document)
 
     def geography(self, **parameters: str) -> dict:
         """The geographic response for a `year`, `state`, `county`, `lender` and `metric`."""
         if self.counties is None:
             raise InputRefused("A geographic request needs the county table")
         request = self._request("geography", parameters)
-        _require_valid(request)
+        scope = _require_valid(request)
         metrics = self.aggregates.geography_metrics
-        (response,) = geography_responses(request, metrics, self.counties, self.lenders).collect()
+        # The parent area and the peers lie outside the place, but share the year and the lender.
+        cells = _narrowed(metrics, {"application_year": scope.scope_year, "lei": scope.scope_lei})
+        responses = geography_responses(request, cells, self.counties, self.lenders, metrics)
+        (response,) = responses.collect()
         return json.loads(response.document)
 
     def search(self, text: str = "") -> list[dict]:
@@ -73,3 +80,11 @@ def _require_valid(request: DataFrame) -> Row:
     if not verdict.is_valid:
         raise InputRefused(f"Invalid parameters: {verdict.invalid_fields}")
     return verdict
+
+
+def _narrowed(rows: DataFrame, filters: Mapping[str, str | int | None]) -> DataFrame:
+    """`rows` with the given values; a filter that is not set adds no predicate to the scan."""
+    for column, value in filters.items():
+        if value is not None:
+            rows = rows.where(rows[column] == value)
+    return rows

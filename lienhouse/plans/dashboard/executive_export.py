@@ -1,6 +1,7 @@
 """The complete executive response for every filter choice, so that serving it is a lookup."""
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,14 @@ DEFINITIONS = {
 }
 
 
+class _Panel(NamedTuple):
+    """A list of the response: its rows, their order within a scope, and the fields of an item."""
+
+    rows: DataFrame
+    place: str
+    item: dict[str, str]
+
+
 def export_executive(aggregates: Aggregates, lenders: DataFrame, output: str) -> DataFrame:
     """Publish one JSON document per scope; returns the scopes with their documents."""
     responses = executive_responses(aggregates, lenders)
@@ -34,7 +43,7 @@ def export_executive(aggregates: Aggregates, lenders: DataFrame, output: str) ->
 
 def executive_responses(aggregates: Aggregates, lenders: DataFrame) -> DataFrame:
     """Each of the 168 scopes with `has_data` and its JSON `document`."""
-    lists = _list_items(aggregates, lenders)
+    lists = _panels(aggregates, lenders)
     items = (
         rows.selectExpr(*SCOPE, f"{struct(place=f'int({place})', item=struct(**item))} AS {name}")
         for name, (rows, place, item) in lists.items()
@@ -83,28 +92,27 @@ def executive_responses(aggregates: Aggregates, lenders: DataFrame) -> DataFrame
     )
 
 
-def _list_items(aggregates: Aggregates, lenders: DataFrame) -> dict[str, tuple]:
-    """For each list of the response: its rows, their order within a scope, and an item's fields."""
+def _panels(aggregates: Aggregates, lenders: DataFrame) -> dict[str, _Panel]:
     finest = aggregates.executive_metrics.where("rollup_level = 0")
     parts = executive.breakdowns(finest)
     volume = json_fields(["application_volume"])
     return {
-        "trend": (
+        "trend": _Panel(
             parts.where("breakdown = 'year'"),
             "sort_order",
             {"year": "bigint(code)", **json_fields([*VOLUME_AND_RATES, "originations", "denials"])},
         ),
-        "outcomes": (
+        "outcomes": _Panel(
             executive.outcome_distribution(finest),
             "action_taken",
             {"code": "action_taken", "label": "action_label", "value": "record_count"},
         ),
-        "loanPurposes": (
+        "loanPurposes": _Panel(
             parts.where("breakdown = 'purpose'"),
             "sort_order",
             {"code": "code", "label": purpose_label("code"), "value": "application_volume"},
         ),
-        "states": (
+        "states": _Panel(
             parts.where("breakdown = 'state'"),
             "sort_order",
             {
@@ -114,12 +122,12 @@ def _list_items(aggregates: Aggregates, lenders: DataFrame) -> dict[str, tuple]:
                 **json_fields(DECISION_RATES),
             },
         ),
-        "topLenders": (
+        "topLenders": _Panel(
             executive.top_lenders(aggregates.lender_volume, lenders),
             "volume_rank",
             {"lei": "lei", "label": "lender_label", **volume},
         ),
-        "topCounties": (
+        "topCounties": _Panel(
             executive.top_counties(aggregates.county_volume),
             "volume_rank",
             {"state": "state_code", "county": "county_code", "label": "county_label", **volume},

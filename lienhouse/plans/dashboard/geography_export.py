@@ -24,16 +24,21 @@ def export_geography(
     requests: DataFrame, metrics: DataFrame, counties: DataFrame, lenders: DataFrame, output: str
 ) -> DataFrame:
     """Publish one JSON document per requested scope; returns the scopes with their documents."""
-    responses = geography_responses(requests, metrics, counties, lenders)
+    responses = geography_responses(requests, metrics, counties, lenders, metrics)
     return documents.publish_documents(responses, output, GEOGRAPHY_RESPONSES)
 
 
 def geography_responses(
-    requests: DataFrame, metrics: DataFrame, counties: DataFrame, lenders: DataFrame
+    requests: DataFrame,
+    metrics: DataFrame,
+    counties: DataFrame,
+    lenders: DataFrame,
+    whole_aggregate: DataFrame,
 ) -> DataFrame:
     """Each scope and metric of a valid request, with its `request_count` and JSON `document`.
 
-    `metrics` is the published geography aggregate and `counties` the county table.
+    `metrics` is the published geography aggregate, or the part of it that the requests need;
+    `whole_aggregate` tells its refresh time. `counties` is the county table.
     """
     scopes = checkpoint(
         validate_requests(requests.where("endpoint = 'geography'"))
@@ -69,7 +74,7 @@ def geography_responses(
     answers = join_on(answers, standings, [*_MARKET, "scope_county"], "left")
     answers = join_on(answers, markets.market_overview(peers, _MARKET), _MARKET, "left")
     answers = join_on(answers, tables, _MARKET, "left")
-    return documents.with_freshness(answers, metrics).selectExpr(
+    return documents.with_freshness(answers, whole_aggregate).selectExpr(
         "bigint(scope_year) AS scope_year",
         "scope_state",
         "scope_county",

@@ -33,6 +33,7 @@ def refresh_all(
     root: str,
     initial: InitialMembers = None,
     multiline: bool = False,
+    keep_ids: bool = False,
 ) -> Aggregates:
     """Bring everything under `root` up to date with the CSV extracts in `raw_folder`.
 
@@ -43,16 +44,19 @@ def refresh_all(
     delivery = hashlib.sha256(listing.encode()).hexdigest()
     if not _is_current(spark, output, "rows", delivery):
         ingest_folder(spark, raw_folder, output, multiline, source=delivery)
-    return refresh_from_ingest(Release.open(spark, output), root, initial)
+    return refresh_from_ingest(Release.open(spark, output), root, initial, keep_ids)
 
 
-def refresh_from_ingest(ingested: Release, root: str, initial: InitialMembers = None) -> Aggregates:
+def refresh_from_ingest(
+    ingested: Release, root: str, initial: InitialMembers = None, keep_ids: bool = False
+) -> Aggregates:
     """Bring the warehouse, and then the aggregates, up to date with a release of the ingest."""
     spark = ingested.spark
     warehouse, output = f"{root}/warehouse", f"{root}/aggregates"
     star = None
     if not _is_current(spark, warehouse, FACT, ingested.name):
-        star = load_warehouse(clean_rows(ingested), warehouse, initial, source=ingested.name)
+        records = clean_rows(ingested)
+        star = load_warehouse(records, warehouse, initial, source=ingested.name, keep_ids=keep_ids)
     loaded = Release.open(spark, warehouse)
     if _is_current(spark, output, "executive_metrics", loaded.name):
         return read_aggregates(spark, output)

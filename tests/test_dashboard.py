@@ -219,6 +219,8 @@ def test_single_requests(dashboard):
     empty = dashboard.executive(state="CA")
     assert (empty["hasData"], empty["trend"]) == (False, [])
     assert empty["kpis"]["denialRate"]["value"] is None
+    stranger = dashboard.geography(lender="Z" * 20)
+    assert (stranger["rows"], stranger["refreshedAt"]) == ([], "2025-03-01T12:00:00.000Z")
     assert dashboard.search("o_k") == [{"lei": LEI, "label": "Oak Bank", "applicationVolume": 3000}]
     with pytest.raises(InputRefused, match="year,county"):
         dashboard.geography(year="2022", county="48001")

@@ -5,11 +5,11 @@ import json
 import pytest
 
 from lienhouse.plans.lenders.enrichment import UNUSABLE, enrich_lenders, read_cache
-from lienhouse.plans.lenders.filers import read_saved_responses
+from lienhouse.plans.lenders.filers import institution_records, read_saved_responses
 from lienhouse.plans.warehouse.dimensions import LENDER
 from lienhouse.sources.releases import Release
 from lienhouse.sources.tables import small_table
-from tests.support import tuples
+from tests.support import frame, tuples
 
 NAMED = [("AAA", 'Oak "New", Inc.'), ("BBB", None), ("CCC", None), ("DDD", None), ("aaa", None)]
 
@@ -81,3 +81,9 @@ def test_blanks_in_a_hand_kept_cache_are_null(spark, tmp_path):
     cache = tmp_path / "names.csv"
     cache.write_text('lei,lender_name,source_year,source,status\n abc ,"",,,\n')
     assert tuples(read_cache(spark, str(cache)).drop("source")) == [("ABC", None, None, "unknown")]
+
+
+def test_a_repeated_key_takes_its_last_value(spark):
+    body = '{"institutions": [{"lei": "AAA", "name": "First", "name": "Last"}]}'
+    saved = frame(spark, "filer_responses", [{"response_id": 1, "body": body}])
+    assert tuples(institution_records(saved), "lei", "lender_name") == [("AAA", "Last")]
