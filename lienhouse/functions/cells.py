@@ -59,6 +59,11 @@ def unless_missing(text: str, marks: Iterable[str] = MISSING_MARKS) -> str:
     return f"IF({one_of(text, marks)}, NULL, {text})"
 
 
+def cell_value(column: str) -> str:
+    """`unless_missing` for a column. Most cells are one-digit codes, which skip the lookup."""
+    return f"IF(octet_length({column}) = 1, {column}, {unless_missing(column)})"
+
+
 def number(text: str) -> str:
     """The finite double that `text` spells in decimal or exponent form, else null."""
     cast = f"try_cast({text} AS DOUBLE)"

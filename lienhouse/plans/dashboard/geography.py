@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lienhouse.domain import STATE_FIPS, STATE_NAMES, STATES
 from lienhouse.functions.labels import official_county_name, plain_lender_label
 from lienhouse.functions.sql import aliased, decode, one_of, struct
-from lienhouse.operators.joins import join_on, lookup_join, measure_bytes
+from lienhouse.operators.joins import lookup_join, measure_bytes
 from lienhouse.operators.measures import (
     DECISION_COUNTS,
     DECISION_RATES,
@@ -43,9 +43,12 @@ def with_scope_metrics(scoped: DataFrame, cells: DataFrame) -> DataFrame:
             true, scope_year, {parent_state}, NULL, scope_lei
         ) AS (is_parent, {", ".join(_GRAIN)})""",
     )
-    # An answer adds 14 numbers to a scope's 4 texts, and `wanted` has 2 rows for each.
+    # Per scope of 4 texts, the tables below add 14 numbers, or have 2 rows that each add 5.
     size_bound = 5 * measure_bytes(scopes)
-    found = join_on(wanted, _roll_ups(cells, wanted, size_bound), _GRAIN, "left")
+    counts = _roll_ups(cells, wanted, size_bound)
+    found = lookup_join(
+        wanted, counts, _GRAIN, salt_by=_SCOPE, null_safe=True, table_bytes=size_bound
+    )
 
     def total(count: str, of_parent: bool) -> str:
         return f"coalesce(sum({count}) FILTER (WHERE is_parent = {of_parent}), 0L)"

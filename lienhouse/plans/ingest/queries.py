@@ -11,7 +11,10 @@ from lienhouse.sources.tables import read_table
 
 
 def extract_ingest_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Ingest every landing folder as a run; the reconciliation counts of the accepted ones."""
+    """Ingest every landing folder as a run; the reconciliation counts of the accepted ones.
+
+    `job.ingest_folder` is the same job on a folder of CSV files.
+    """
     delivery = landed_delivery(spark, sf_dir)
     output = scratch_folder(spark, "ingest")
     release = job.ingest_runs(delivery, job.audit_folders(delivery), output)
@@ -20,7 +23,10 @@ def extract_ingest_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def single_file_ingest_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Ingest every file as a run; each file's status and, if it was loaded, its counts."""
+    """Ingest every file as a run; each file's status and, if it was loaded, its counts.
+
+    `job.ingest_file` is the same job on one CSV file.
+    """
     delivery = landed_delivery(spark, sf_dir)
     release = job.ingest_runs(delivery, job.audit_files(delivery), scratch_folder(spark, "ingest"))
     totals = release.read("counts").where("section = 'all'")

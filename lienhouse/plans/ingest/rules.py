@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from lienhouse.domain import OUTCOMES
-from lienhouse.functions.cells import read_as, strip, unless_missing
+from lienhouse.functions.cells import cell_value, read_as, strip, unless_missing
 from lienhouse.functions.sql import aliased, failed_names, one_of, quoted
 from lienhouse.schema import NUMERIC_FIELDS
 
@@ -56,5 +56,5 @@ def verdict_columns(reason: str) -> dict[str, str]:
 def _typed(field: str) -> str:
     if field in NUMERIC_FIELDS:
         return read_as(field, NUMERIC_FIELDS[field])
-    value = unless_missing(quoted(field))
+    value = cell_value(quoted(field))
     return unless_missing(strip(value), _NO_LEI) if field == "lei" else value

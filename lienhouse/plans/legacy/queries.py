@@ -9,7 +9,10 @@ from lienhouse.sources.tables import read_records, read_table
 
 
 def legacy_etl_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the older ingest on all raw rows; each row's verdict as it was written."""
+    """Run the older ingest on all raw rows; each row's verdict as it was written.
+
+    `job.ingest_legacy_file` is the same job on a CSV extract and a folder of code lists.
+    """
     release = job.ingest_legacy_rows(
         read_table(spark, sf_dir, "extract_rows"),
         read_table(spark, sf_dir, "code_lookups"),
@@ -31,7 +34,10 @@ def legacy_rule_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def code_lookup_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The descriptions of the 43 coded fields of every record."""
+    """The descriptions of the 43 coded fields of every record.
+
+    `decode.read_code_lists` reads the lists from CSV files instead.
+    """
     coded = read_records(spark, sf_dir).selectExpr("record_id", *decode.CODE_LISTS)
     described = decode.describe_codes(coded, read_table(spark, sf_dir, "code_lookups"), "record_id")
     return described.drop(*decode.CODE_LISTS)

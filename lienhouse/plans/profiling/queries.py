@@ -8,13 +8,19 @@ from lienhouse.sources.tables import read_records, read_table
 
 
 def extract_profile_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Profile all raw rows; each column's missing cells and distinct values, ranked."""
+    """Profile all raw rows; each column's missing cells and distinct values, ranked.
+
+    `jobs.profile_file` is the same job on a CSV extract.
+    """
     rows = read_table(spark, sf_dir, "extract_rows")
     return jobs.publish_profile(rows, scratch_folder(spark, "profile"))
 
 
 def data_dictionary_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the data dictionary of the raw rows; each column's inferred and guessed type."""
+    """Write the data dictionary of the raw rows; each column's inferred and guessed type.
+
+    `jobs.document_file` is the same job on a CSV extract.
+    """
     rows = read_table(spark, sf_dir, "extract_rows")
     return jobs.publish_dictionary(rows, scratch_folder(spark, "dictionary"))
 

@@ -27,7 +27,8 @@ _RESULT = {
 def full_refresh_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuild everything from the folder `main`; the published counts by year, state and lender.
 
-    A delivery that is refused publishes nothing, and so gives no rows.
+    A delivery that is refused publishes nothing, and so gives no rows. `job.refresh_all` is the
+    same job on a folder of CSV files.
     """
     root = scratch_folder(spark, "refresh")
     delivery = landed_delivery(spark, sf_dir, "main")

@@ -88,7 +88,10 @@ def dim_applicant_profile_build(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def county_reference_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Build the county table; its rows, and whether they were sound enough to be published."""
+    """Build the county table; its rows, and whether they were sound enough to be published.
+
+    `counties.build_from_file` is the same job on a pipe-separated gazetteer file.
+    """
     gazetteer = read_table(spark, sf_dir, "county_gazetteer")
     build = counties.build_county_reference(gazetteer, scratch_folder(spark, "counties"))
     return build.rows.withColumn("published", F.lit(not build.problems))

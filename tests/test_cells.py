@@ -56,6 +56,7 @@ def test_missing_marks_are_compared_before_stripping(spark):
     kept = [" NA", "na", "exempt", "0", "N"]
     expected = {**dict.fromkeys(cells.MISSING_MARKS), **{text: text for text in kept}}
     assert evaluate(spark, cells.unless_missing, expected) == expected
+    assert evaluate(spark, cells.cell_value, expected) == expected
 
 
 def test_names_get_single_spaces(spark):
