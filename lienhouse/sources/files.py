@@ -59,14 +59,25 @@ def read_first_line(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a UTF-8 file. An existing file is never replaced."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. An existing file is never replaced."""
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` as a full URI, which names the same place on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def escape_glob(path: str) -> str:
     """`path` as Spark's readers must be given it if brackets and stars are part of the name."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
