@@ -2,6 +2,9 @@
 
 It sees only what is known when an application is made. Rates, costs and denial reasons are set
 after the decision and would give it away; race, sex, ethnicity and age are left out on purpose.
+
+A logistic regression covers the application. Each lender then shifts its odds by an effect of its
+own, which is kept in a table, so lenders never share a weight however many there are.
 """
 
 import logging
@@ -13,15 +16,18 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lienhouse.errors import InputRefused
+from lienhouse.errors import CheckFailed, InputRefused
 from lienhouse.functions.cells import number
 from lienhouse.functions.sql import aliased
+from lienhouse.operators.joins import lookup_join
 from lienhouse.operators.measures import COUNTS, IS_CREDIT_DECISION
+from lienhouse.operators.numbering import number_rows
 from lienhouse.sources.releases import Release
 
 logger = logging.getLogger(__name__)
 
 MODEL = "model"
+LENDER_EFFECTS = "lender_effects"
 
 
 def _log_band(amount: str) -> str:
@@ -44,14 +50,29 @@ FEATURES = {
     "occupancy_type": "occupancy_type",
     "construction_method": "construction_method",
     "state_code": "state_code",
-    "lei": "lei",
 }
 _HASH_SLOTS = 2**14
 # The weight of the ridge penalty in decisions: a category needs some dozens to move far from 0.
 _PRIOR_WEIGHT = 10.0
-# Held-out quality levels off after about a dozen passes over the data.
-_MAX_PASSES = 20
-_SCORE_STEPS = 10_000
+# The fit runs to Spark's tolerance, and fails if it has not got there in this many passes.
+MAX_PASSES = 2_000
+
+
+class ApprovalModel(NamedTuple):
+    """The regression, and the `lender_effect` on the log-odds of each `lei` that it has seen."""
+
+    regression: LogisticRegressionModel
+    lender_effects: DataFrame
+
+    @classmethod
+    def read(cls, release: Release) -> "ApprovalModel":
+        """The model that a release holds."""
+        return cls(LogisticRegressionModel.load(release.path(MODEL)), release.read(LENDER_EFFECTS))
+
+    def write(self, release: Release) -> None:
+        """Save the model in a release."""
+        self.regression.save(release.path(MODEL))
+        release.write(LENDER_EFFECTS, self.lender_effects)
 
 
 class Scoring(NamedTuple):
@@ -64,12 +85,12 @@ class Scoring(NamedTuple):
 def train_and_score(records: DataFrame, year: int, output: str) -> Scoring:
     """Learn from the decisions before `year`, and score those of `year` with the saved model.
 
-    The release holds the `model`, the `scores` and their `quality`.
+    The release holds the `model` with its `lender_effects`, the `scores` and their `quality`.
     """
     decisions = records.where(IS_CREDIT_DECISION)
     release = Release.draft(records.sparkSession, output)
-    train(decisions.where(f"activity_year < {year}")).save(release.path(MODEL))
-    model = LogisticRegressionModel.load(release.path(MODEL))
+    train(decisions.where(f"activity_year < {year}")).write(release)
+    model = ApprovalModel.read(release)
     scores = release.write("scores", score(model, decisions.where(f"activity_year = {year}")))
     (quality,) = release.write("quality", score_quality(scores)).collect()
     release.publish()
@@ -77,10 +98,11 @@ def train_and_score(records: DataFrame, year: int, output: str) -> Scoring:
     return Scoring(scores, quality)
 
 
-def train(decisions: DataFrame) -> LogisticRegressionModel:
-    """A ridge logistic regression of approval on the hashed features.
+def train(decisions: DataFrame) -> ApprovalModel:
+    """A ridge logistic regression of approval on the hashed features, and the lenders' effects.
 
     Decisions that are alike become one weighted example, so the passes need not read each of them.
+    A lender's effect is its surplus of approvals over their variance, shrunk by the same penalty.
     """
     count = decisions.count()
     if not count:
@@ -90,42 +112,56 @@ def train(decisions: DataFrame) -> LogisticRegressionModel:
         weightCol="count",
         regParam=_PRIOR_WEIGHT / count,
         standardization=False,
-        maxIter=_MAX_PASSES,
+        maxIter=MAX_PASSES,
+    ).fit(_hashed(alike))
+    if regression.summary.totalIterations >= MAX_PASSES:
+        raise CheckFailed(f"The approval model did not converge in {MAX_PASSES} passes")
+    effect = f"sum(double(approved) - chance) / (sum(chance * (1 - chance)) + {_PRIOR_WEIGHT})"
+    lenders = _with_chance(regression, decisions).groupBy("lei")
+    return ApprovalModel(regression, lenders.agg(F.expr(f"{effect} AS lender_effect")))
+
+
+def score(model: ApprovalModel, decisions: DataFrame) -> DataFrame:
+    """Each decision's outcome next to its `approval_probability`; new lenders have no effect."""
+    chances = _with_chance(model.regression, decisions)
+    shifted = "chance / (chance + (1 - chance) * exp(-coalesce(lender_effect, 0)))"
+    return lookup_join(chances, model.lender_effects, ["lei"], salt_by=["record_id"]).selectExpr(
+        "record_id", "approved", f"{shifted} AS approval_probability"
     )
-    return regression.fit(_hashed(alike))
-
-
-def score(model: LogisticRegressionModel, decisions: DataFrame) -> DataFrame:
-    """Each decision's outcome next to the model's `approval_probability`."""
-    probability = vector_to_array(F.col("probability"))[1]
-    scored = model.transform(_hashed(_categories(decisions)))
-    return scored.select("record_id", "approved", probability.alias("approval_probability"))
 
 
 def score_quality(scores: DataFrame) -> DataFrame:
     """One row: the area under the ROC curve, the Brier score, and predicted and true approval.
 
-    The curve is drawn through 10,000 steps of probability, so no task sorts the scores.
+    The area is exact. It follows from the mean rank of the approvals, ties sharing their ranks.
     """
-    steps = scores.groupBy(F.expr(f"floor(approval_probability * {_SCORE_STEPS}) AS step")).agg(
+    ranked = number_rows(scores, ["approval_probability", "record_id"], "place")
+    ties = ranked.groupBy("approval_probability").agg(
         F.expr("double(count_if(approved)) AS yes"),
         F.expr("double(count_if(NOT approved)) AS no"),
-        F.expr("sum(approval_probability) AS predicted"),
+        F.expr("avg(place) AS place"),
         F.expr("sum(power(approval_probability - double(approved), 2)) AS squared_error"),
     )
-    return steps.selectExpr("*", "sum(no) OVER (ORDER BY step) - no / 2 AS no_below").selectExpr(
+    pairs_in_order = "sum(yes * place) - sum(yes) * (sum(yes) + 1) / 2"
+    return ties.selectExpr(
         "bigint(coalesce(sum(yes + no), 0)) AS scored_decisions",
-        "try_divide(sum(yes * no_below), sum(yes) * sum(no)) AS area_under_roc",
+        f"try_divide({pairs_in_order}, sum(yes) * sum(no)) AS area_under_roc",
         "sum(squared_error) / sum(yes + no) AS brier_score",
-        "sum(predicted) / sum(yes + no) AS mean_probability",
+        "sum((yes + no) * approval_probability) / sum(yes + no) AS mean_probability",
         "sum(yes) / sum(yes + no) AS approved_share",
     )
 
 
+def _with_chance(regression: LogisticRegressionModel, decisions: DataFrame) -> DataFrame:
+    chance = vector_to_array(F.col("probability"))[1]
+    scored = regression.transform(_hashed(_categories(decisions)))
+    return scored.select("record_id", "lei", "approved", chance.alias("chance"))
+
+
 def _categories(decisions: DataFrame) -> DataFrame:
     categories = {name: f"coalesce(string({value}), 'missing')" for name, value in FEATURES.items()}
     approved = f"NOT ({COUNTS['denials']}) AS approved"
-    return decisions.selectExpr("record_id", approved, *aliased(categories))
+    return decisions.selectExpr("record_id", "lei", approved, *aliased(categories))
 
 
 def _hashed(categories: DataFrame) -> DataFrame:

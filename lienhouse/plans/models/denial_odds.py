@@ -8,6 +8,7 @@ one pass; Newton's method then solves it exactly.
 import numpy as np
 from pyspark.sql import DataFrame
 
+from lienhouse.errors import CheckFailed
 from lienhouse.functions.cells import number
 from lienhouse.operators.measures import IS_CREDIT_DECISION, summarize
 from lienhouse.sources.tables import small_table
@@ -25,8 +26,9 @@ TERMS = {
     "minority_tract": f"{number('tract_minority_population_percent')} >= 50",
 }
 
-_MAX_STEPS = 200
-_TOLERANCE = 1e-10
+MAX_STEPS = 200
+# The loss that a further step would still save, at which the fit ends.
+_TOLERANCE = 1e-9
 
 
 def denial_odds(records: DataFrame) -> DataFrame:
@@ -54,13 +56,16 @@ def fit_grouped_logit(design: np.ndarray, trials: np.ndarray, events: np.ndarray
     """Ridge logistic coefficients from counts. The intercept, column 0, is not penalised."""
     penalty = np.diag([0.0] + [1.0] * (design.shape[1] - 1))
     coefficients = np.zeros(design.shape[1])
-    for _ in range(_MAX_STEPS):
+    for _ in range(MAX_STEPS):
         chance = np.exp(-np.logaddexp(0, -design @ coefficients))
-        gradient = design.T @ (trials * chance - events) + penalty @ coefficients
-        hessian = (design.T * trials * chance * (1 - chance)) @ design + penalty
+        # Computed apart, because 1 - chance loses its digits where the chance is nearly 1.
+        opposite = np.exp(-np.logaddexp(0, design @ coefficients))
+        excess = (trials - events) * chance - events * opposite
+        gradient = design.T @ excess + penalty @ coefficients
+        hessian = (design.T * trials * chance * opposite) @ design + penalty
         step = np.linalg.solve(hessian, gradient)
         # A step that moves no log-odds by more than 1 cannot overshoot.
         coefficients -= step / max(1.0, np.abs(design @ step).max())
-        if np.abs(step).max() < _TOLERANCE:
-            break
-    return coefficients
+        if step @ gradient < _TOLERANCE:
+            return coefficients
+    raise CheckFailed(f"The odds of denial did not converge in {MAX_STEPS} steps")

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lienhouse.errors import CheckFailed
 from lienhouse.operators.measures import COUNTS, IS_APPLICATION
 from lienhouse.operators.parallel import map_concurrently
 from lienhouse.session import checkpoint
@@ -23,6 +24,7 @@ SHARES = {
 
 # k-means can settle in a poor optimum, so it is started several times and the tightest fit kept.
 _SEEDS = (1, 2, 3)
+MAX_PASSES = 2_000
 
 
 def peer_groups(records: DataFrame) -> DataFrame:
@@ -44,10 +46,11 @@ def peer_groups(records: DataFrame) -> DataFrame:
 
     def fit(seed: int) -> KMeansModel:
         # Seeding must find a centre for every group, and the fit ends when no lender moves.
-        means = KMeans(
-            k=groups, seed=seed, initSteps=groups, maxIter=300, tol=0.0, predictionCol="peer_group"
-        )
-        return means.fit(points)
+        means = KMeans(k=groups, seed=seed, initSteps=groups, maxIter=MAX_PASSES, tol=1e-12)
+        model = means.setPredictionCol("peer_group").fit(points)
+        if model.summary.numIter >= MAX_PASSES:
+            raise CheckFailed(f"The peer groups did not converge in {MAX_PASSES} passes")
+        return model
 
     models = map_concurrently(records.sparkSession, fit, _SEEDS)
     tightest = min(models, key=lambda model: model.summary.trainingCost)

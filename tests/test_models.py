@@ -3,9 +3,8 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
 
-from lienhouse.errors import InputRefused
+from lienhouse.errors import CheckFailed, InputRefused
 from lienhouse.plans.models import approval, queries
 from lienhouse.plans.models.denial_odds import TERMS, denial_odds, fit_grouped_logit
 from lienhouse.plans.models.peer_groups import SHARES, peer_groups
@@ -63,7 +62,7 @@ def test_approval_is_predicted_on_the_held_out_year(spark, sample_tables, tmp_pa
     approved, ranks = scores.approved, scores.approval_probability.rank()
     area = (ranks[approved].mean() - (approved.sum() + 1) / 2) / (~approved).sum()
     assert area > 0.7
-    assert scoring.quality.area_under_roc == pytest.approx(area, abs=1e-3)
+    assert scoring.quality.area_under_roc == pytest.approx(area, abs=1e-12)
     assert scores.approval_probability.mean() == pytest.approx(approved.mean(), abs=0.03)
 
     held_out = records.where("activity_year = 2025 AND action_taken <= 3")
@@ -72,7 +71,7 @@ def test_approval_is_predicted_on_the_held_out_year(spark, sample_tables, tmp_pa
     permitted = ["income", "loan_amount", "loan_to_value_ratio", "debt_to_income_ratio", "lei"]
     permitted += ["property_value", "loan_type", "loan_purpose", "lien_status", "state_code"]
     permitted += ["occupancy_type", "construction_method"]
-    saved = LogisticRegressionModel.load(Release.open(spark, tmp_path).path(approval.MODEL))
+    saved = approval.ApprovalModel.read(Release.open(spark, tmp_path))
     blind = approval.score(saved, held_out.selectExpr("record_id", "3 AS action_taken", *permitted))
     assert tuples(blind.drop("approved")) == tuples(scoring.scores.drop("approved"))
 
@@ -137,3 +136,27 @@ def test_peer_groups_of_few_and_equal_lenders(spark, applications, purposes, gro
     grouped = peer_groups(frame(spark, "loan_applications", rows * applications)).collect()
     assert len(grouped) == (len(purposes) if groups else 0)
     assert sorted({row.peer_group for row in grouped}) == groups
+
+
+def test_each_lender_has_an_effect_of_its_own(spark):
+    actions = {"KIND": [1] * 30 + [3] * 10, "STRICT": [1] * 10 + [3] * 30}
+    rows = [record(0, lei=lei, action_taken=a) for lei, own in actions.items() for a in own]
+    model = approval.train(frame(spark, "loan_applications", rows))
+    assert dict(tuples(model.lender_effects)) == pytest.approx({"KIND": 0.5, "STRICT": -0.5})
+    asked = [record(n, lei=lei) for n, lei in enumerate(["KIND", "NEW", "STRICT"])]
+    scores = tuples(approval.score(model, frame(spark, "loan_applications", asked)))
+    assert [row[2] for row in scores] == pytest.approx([0.6225, 0.5, 0.3775], abs=1e-4)
+
+
+@pytest.mark.parametrize(
+    ("limit", "query"),
+    [
+        ("approval.MAX_PASSES", queries.approval_model),
+        ("denial_odds.MAX_STEPS", queries.denial_driver_odds),
+        ("peer_groups.MAX_PASSES", queries.lender_peer_groups),
+    ],
+)
+def test_a_fit_that_hits_its_limit_fails(spark, sample_tables, monkeypatch, limit, query):
+    monkeypatch.setattr(f"lienhouse.plans.models.{limit}", 1)
+    with pytest.raises(CheckFailed, match="did not converge"):
+        query(spark, sample_tables)
