@@ -9,11 +9,10 @@ from lienhouse.functions.cells import normal_code, normal_name
 
 logger = logging.getLogger(__name__)
 
-# Spark stops reading JSON at the end of the first value. A body is wholly valid only if the
-# checksum that is put behind it is read as the second value of the enclosing list.
-_PARSED = "try_parse_json(concat('[', body, ',', crc32(body), ']')) AS _parsed"
-_IS_VALID = "try_variant_get(_parsed, '$[1]', 'bigint') = crc32(body)"
-_ITEMS = f"IF({_IS_VALID}, try_variant_get(_parsed, '$[0].institutions', 'array<variant>'), NULL)"
+# Bodies are parsed level by level into text, which unlike Spark's variants accepts a repeated key
+# in any session. To tell strings from other values even so, each first gets a leading underscore.
+_MARKED = r"""regexp_replace(body, r'"((?:[^"\\]++|\\.)*+)"', '"_$1"')"""
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def read_saved_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,32 +27,26 @@ def institution_records(responses: DataFrame) -> DataFrame:
     """One row per object in each response's `institutions` list, whichever keys it uses.
 
     `lei` is empty if the object has no identifier, and `source_year` null if its year is not an
-    integer. `item_no` counts all items of the list from 1.
+    integer. `item_no` counts all items of the list from 1. A repeated key has its last value.
     """
 
+    def first_given(*keys: str) -> str:
+        values = (f"nullif({_member('item', key)}, '_')" for key in keys)
+        return f"coalesce({', '.join(values)})"
+
     def first_text(*keys: str) -> str:
-        texts = (f"nullif(try_cast(item['{key}'] AS STRING), '')" for key in keys)
-        return f"coalesce({', '.join(texts)})"
+        return f"regexp_replace({first_given(*keys)}, '^_', '')"
 
     year = r"""CASE
         WHEN year IS NULL THEN requested_year
-        WHEN year_type = 'BIGINT' OR (year_type = 'STRING' AND year RLIKE r'\A[0-9]+\z')
-            THEN try_cast(year AS INT)
+        WHEN year RLIKE r'\A[-_]?[0-9]+\z' THEN try_cast(replace(year, '_') AS INT)
     END"""
     return (
-        responses.selectExpr("*", _PARSED)
-        .selectExpr(
-            "response_id",
-            "requested_year",
-            f"posexplode(try_cast({_ITEMS} AS ARRAY<MAP<STRING, VARIANT>>)) AS (place, item)",
-        )
-        .where("item IS NOT NULL")
-        .selectExpr(
-            "*",
-            f"{first_text('period')} AS period",
-            f"coalesce(period, {first_text('year')}) AS year",
-            "schema_of_variant(item[IF(period IS NULL, 'year', 'period')]) AS year_type",
-        )
+        _with_items(responses)
+        .selectExpr("response_id", "requested_year", "posexplode_outer(items) AS (place, item)")
+        .where("startswith(item, '{')")
+        .withColumn("item", F.expr(_as_object("item")))
+        .selectExpr("*", f"{first_given('period', 'year')} AS year")
         .selectExpr(
             "response_id",
             "place + 1 AS item_no",
@@ -66,13 +59,13 @@ def institution_records(responses: DataFrame) -> DataFrame:
 
 def unusable_responses(responses: DataFrame) -> DataFrame:
     """The responses that yield no list of institutions, each with its `problem`."""
-    problem = f"""CASE
+    problem = """CASE
         WHEN body IS NULL THEN 'no body'
-        WHEN ({_IS_VALID}) IS NOT TRUE THEN 'not valid JSON'
-        WHEN {_ITEMS} IS NULL THEN 'no institutions list'
+        WHEN is_valid IS NOT TRUE THEN 'not valid JSON'
+        WHEN items IS NULL THEN 'no institutions list'
     END"""
     # Unlike a filter, `explode` is not pushed below the parsing, which would then be repeated.
-    return responses.selectExpr("*", _PARSED).selectExpr(
+    return _with_items(responses).selectExpr(
         "response_id", "requested_year", f"explode(array_compact(array({problem}))) AS problem"
     )
 
@@ -82,3 +75,30 @@ def log_unusable(unusable: DataFrame) -> None:
     problems = unusable.groupBy("problem").agg(F.count("*"), F.min("response_id"))
     for problem, count, example in sorted(problems.collect()):
         logger.warning("Responses skipped (%s): %d, such as %s", problem, count, example)
+
+
+def _with_items(responses: DataFrame) -> DataFrame:
+    """Add whether the body `is_valid`, and the `items` of its list of institutions as text."""
+    # Spark stops reading JSON at the end of the first value. A body is wholly valid only if the
+    # checksum that is put behind it is read as the second value of the enclosing list.
+    enclosed = _as_list(f"concat('[', {_MARKED}, ',', crc32(body), ']')")
+    return (
+        responses.selectExpr("*", f"{enclosed} AS enclosed")
+        .selectExpr("*", "get(enclosed, 1) = string(crc32(body)) AS is_valid")
+        .selectExpr("*", f"{_as_object('IF(is_valid, get(enclosed, 0), NULL)')} AS root")
+        .selectExpr("*", f"{_as_list(_member('root', 'institutions'))} AS items")
+    )
+
+
+def _as_list(text: str) -> str:
+    return f"from_json({text}, 'array<string>', {_STRICT})"
+
+
+def _as_object(text: str) -> str:
+    return f"from_json({text}, 'map<string, string>', {_STRICT})"
+
+
+def _member(parsed: str, key: str) -> str:
+    """SQL for the last value of a key in a parsed object; null if it has none."""
+    from_the_end = f"int(array_position(reverse(map_keys({parsed})), '_{key}'))"
+    return f"get(map_values({parsed}), size({parsed}) - {from_the_end})"

@@ -16,8 +16,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A key that a JSON object repeats takes its last value, instead of spoiling the whole body.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Sketches are small and of fixed size; by default Spark sorts a task's rows beyond 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A job has many similar stages; these let them share their compiled code.

@@ -83,7 +83,8 @@ def test_blanks_in_a_hand_kept_cache_are_null(spark, tmp_path):
     assert tuples(read_cache(spark, str(cache)).drop("source")) == [("ABC", None, None, "unknown")]
 
 
-def test_a_repeated_key_takes_its_last_value(spark):
-    body = '{"institutions": [{"lei": "AAA", "name": "First", "name": "Last"}]}'
+def test_a_repeated_key_takes_its_last_value_under_sparks_defaults(spark):
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    body = '{"x": 1, "x": 2, "institutions": [{"lei": "AAA", "name": "First", "name": "Last"}]}'
     saved = frame(spark, "filer_responses", [{"response_id": 1, "body": body}])
     assert tuples(institution_records(saved), "lei", "lender_name") == [("AAA", "Last")]
