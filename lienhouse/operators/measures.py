@@ -122,8 +122,12 @@ def _medians_among(measures: Sequence[str]) -> dict[str, tuple[str, str]]:
 
 
 def _value_counts(rows: DataFrame, by: Keys, medians: Collection[str]) -> DataFrame:
-    fields = _key_expressions([MEDIANS[name] for name in medians])
-    return presum(rows, {**_key_expressions(by), **fields}, ["total_records"])
+    """How often each group has each value. Fields are counted apart; their pairs are far more."""
+    fields = [MEDIANS[name] for name in medians]
+    alone = (field if field == own else "NULL" for own in fields for field in fields)
+    values = f"stack({len(fields)}, {', '.join(alone)}) AS ({', '.join(fields)})"
+    apart = rows.selectExpr(*aliased(_key_expressions(by)), *([values] if fields[1:] else fields))
+    return presum(apart, [*by, *fields], ["total_records"])
 
 
 def _addend(part: str, columns: Collection[str]) -> str:
