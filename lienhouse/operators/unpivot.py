@@ -17,6 +17,8 @@ def cells_of(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
 
     A scan that leaves cores idle is split by columns, so that each is still read only once.
     """
+    if not fields:
+        return rows.limit(0).selectExpr("0 AS field_no", "string(NULL) AS value")
     width = _FIELDS_PER_SCAN if len(fields) > _FIELDS_PER_SCAN and idle_cores(rows) else len(fields)
 
     def cells_from(first: int) -> DataFrame:

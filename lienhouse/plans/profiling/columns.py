@@ -89,7 +89,7 @@ def frequent_values(
     )
     order = "row_count DESC, field_value NULLS LAST"
     return top_per_group(counts, ["field_no"], order, limit, "value_rank").selectExpr(
-        f"array({literals(fields)})[field_no] AS column_name",
+        f"string(get(array({literals(fields)}), field_no)) AS column_name",
         "value_rank",
         "field_value",
         "row_count",

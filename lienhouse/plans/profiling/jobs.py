@@ -17,10 +17,13 @@ RANKED_FIELDS_SHOWN = 20
 def profile_file(spark: SparkSession, path: str, output: str) -> DataFrame:
     """Profile a CSV extract, test its candidate keys and count the values of its coded fields."""
     rows = read_extract(spark, path).rows
-    extras = {"candidate_keys": keys.key_uniqueness(rows, keys.candidate_keys(rows.columns))}
-    if coded := [field for field in columns.MAIN_CODED_FIELDS if field in rows.columns]:
-        extras["frequent_values"] = columns.frequent_values(rows, coded)
-    return publish_profile(rows, output, **extras)
+    coded = [field for field in columns.MAIN_CODED_FIELDS if field in rows.columns]
+    return publish_profile(
+        rows,
+        output,
+        candidate_keys=keys.key_uniqueness(rows, keys.candidate_keys(rows.columns)),
+        frequent_values=columns.frequent_values(rows, coded),
+    )
 
 
 def publish_profile(rows: DataFrame, output: str, **further_tables: DataFrame) -> DataFrame:

@@ -51,3 +51,10 @@ def test_records_that_only_look_alike_when_joined_are_not_identical(spark):
     rows = [record(n, aus_1=first, aus_2=second) for n, (first, second) in enumerate(pairs)]
     found = identical_records(frame(spark, "loan_applications", rows))
     assert tuples(found, "first_record_id", "last_record_id", "copies") == [(0, 1, 2)]
+
+
+def test_a_second_profile_replaces_all_of_the_first(spark, tmp_path, extract):
+    profile_file(spark, extract, tmp_path / "out")
+    (tmp_path / "uncoded.csv").write_text("note\nx\n")
+    profile_file(spark, tmp_path / "uncoded.csv", tmp_path / "out")
+    assert Release.open(spark, tmp_path / "out").read("frequent_values").isEmpty()
