@@ -16,6 +16,8 @@ _PART = "CAST(shiftright(_position, 33) AS INT)"
 _PLACE_IN_PART = f"(_position & {2**33 - 1}L)"
 
 _BYTES_PER_BLOCK = 80
+# How many of the longest ordered stretches of a scan are broadcast: 100 TB in splits of 128 MB.
+MAX_STRETCHES = 800_000
 
 
 def number_rows(
@@ -37,7 +39,8 @@ def number_by_id(rows: DataFrame, ids: DataFrame, name: str) -> DataFrame:
 
     `ids` is the id column of `rows` alone. Only that is sorted, 64 ids to a row: each block of
     ids is a bit mask with the count of the ids below it. A wide row finds its number from its
-    block's mask, and stays where it is as long as the masks fit a broadcast.
+    block's mask while the masks fit a broadcast. Beyond that, a row that a scan delivers in the
+    order of the ids finds it from its position, and only the others are shuffled to their masks.
     """
     (id_column,) = ids.columns
     block, bit = F.expr(f"shiftright({id_column}, 6)"), f"CAST({id_column} & 63 AS INT)"
@@ -58,12 +61,58 @@ def number_by_id(rows: DataFrame, ids: DataFrame, name: str) -> DataFrame:
     running = f"sum(_ids) OVER (PARTITION BY {_PART} ORDER BY _block ROWS UNBOUNDED PRECEDING)"
     # As a single column, a block keeps the joined row within what Spark compiles as one stage.
     blocks = parts.selectExpr(f"array(_block, _mask, {start} + {running} - _ids) AS _block")
-    is_small = fits_broadcast(_BYTES_PER_BLOCK * sum(total.blocks for total in totals))
-    blocks = blocks.hint("broadcast" if is_small else "shuffle_hash")
-    return (
-        rows.join(blocks, block == F.expr("_block[0]"), "left")
-        .withColumn(name, F.expr(f"_block[2] + bit_count(shiftleft(_block[1], 63 - {bit}))"))
-        .drop("_block")
+
+    def by_masks(some: DataFrame, join_hint: str) -> DataFrame:
+        return (
+            some.join(blocks.hint(join_hint), block == F.expr("_block[0]"), "left")
+            .withColumn(name, F.expr(f"_block[2] + bit_count(shiftleft(_block[1], 63 - {bit}))"))
+            .drop("_block")
+        )
+
+    if fits_broadcast(_BYTES_PER_BLOCK * sum(total.blocks for total in totals)):
+        return by_masks(rows, "broadcast")
+    if _follows_a_shuffle(rows):
+        return by_masks(rows, "shuffle_hash")
+
+    placed = rows.withColumn("_position", F.monotonically_increasing_id())
+    stretches = _stretches(by_masks(placed.select(id_column, "_position"), "shuffle_hash"))
+    (in_order,) = stretches.selectExpr("coalesce(sum(_stretch.size), 0)").first()
+    out_of_order = sum(total.ids for total in totals) - in_order
+    if out_of_order >= in_order:
+        return by_masks(rows, "shuffle_hash")
+
+    within = f"{_PART} = _stretch.part AND _position BETWEEN _stretch.first AND _stretch.last"
+    located = placed.join(F.broadcast(stretches), F.expr(within), "left")
+    is_as_counted = f"{id_column} BETWEEN _stretch.first_id AND _stretch.last_id"
+    number = f"IF({is_as_counted}, _position + _stretch.shift, raise_error('The input has changed'))"
+    numbered = located.where("_stretch IS NOT NULL") if out_of_order else located
+    numbered = numbered.withColumn(name, F.expr(number))
+    if out_of_order:
+        numbered = numbered.union(by_masks(located.where("_stretch IS NULL"), "shuffle_hash"))
+    return numbered.drop("_position", "_stretch")
+
+
+def _follows_a_shuffle(rows: DataFrame) -> bool:
+    """Whether rows might come in other partitions, or another order, when they are read again."""
+    return "Exchange" in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def _stretches(numbered_ids: DataFrame) -> DataFrame:
+    """The longest runs of `(id, _position, number)` rows in which both rise in steps of one."""
+    id_column, _, number = numbered_ids.columns
+    return checkpoint(
+        numbered_ids.groupBy(F.expr(f"{_PART} AS part"), F.expr(f"{number} - _position AS shift"))
+        .agg(
+            F.expr("count(*) AS size"),
+            F.expr("min(_position) AS first"),
+            F.expr("max(_position) AS last"),
+            F.expr(f"min({id_column}) AS first_id"),
+            F.expr(f"max({id_column}) AS last_id"),
+        )
+        .where("size > 1 AND size = last - first + 1")
+        .orderBy(F.desc("size"))
+        .limit(MAX_STRETCHES)
+        .selectExpr("struct(*) AS _stretch")
     )
 
 
