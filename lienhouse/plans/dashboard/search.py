@@ -2,7 +2,7 @@
 
 No text is compared with every lender. Each distinct pattern is joined only to the lenders that
 hold its rarest n-gram, and then tested in full, so the index loses no match. A pattern of
-wildcards alone holds just the empty n-gram; there are at most 81 such patterns.
+wildcards alone only asks for a length, and is answered from the best lenders of each length.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lienhouse.functions.cells import strip
 from lienhouse.functions.labels import plain_lender_label
 from lienhouse.functions.sql import literals
-from lienhouse.operators.joins import lookup_join
+from lienhouse.operators.joins import lookup_join, measure_bytes
 from lienhouse.operators.measures import summarize
 from lienhouse.operators.parallel import map_concurrently, spread
 from lienhouse.operators.ranking import top_per_group
@@ -21,7 +21,7 @@ from lienhouse.session import checkpoint
 MAX_TEXT_LENGTH = 80
 RESULTS_PER_SEARCH = 20
 
-_GRAM_LENGTHS = (0, 1, 2, 3, 6)
+_GRAM_LENGTHS = (1, 2, 3, 6)
 # Lenders are dealt into shards, so that a common n-gram is joined by many tasks. A pattern goes
 # only to the shards that hold its n-gram, which are noted as the bits of one number.
 _SHARDS = 64
@@ -87,14 +87,37 @@ def _equal_texts(texts: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def _best_pattern_matches(patterns: DataFrame, candidates: DataFrame) -> DataFrame:
-    index = _grams(
-        spread(candidates, "lei").selectExpr(
-            "*",
-            "concat(folded_lei, '%', folded_name) AS source",
-            f"pmod(hash(lei), {_SHARDS}) AS shard",
-        )
+    has_letters = "replace(pattern, '_') <> ''"
+    matches = _indexed_matches(patterns.where(has_letters), candidates).union(
+        _length_matches(patterns.where(f"NOT {has_letters}"), candidates)
+    )
+    return top_per_group(matches, ["pattern"], _BEST_FIRST, RESULTS_PER_SEARCH, "place")
+
+
+def _length_matches(patterns: DataFrame, candidates: DataFrame) -> DataFrame:
+    lengths = ["length(folded_lei)", "length(folded_name)"]
+    longest = f"least(greatest({', '.join(lengths)}), {MAX_TEXT_LENGTH})"
+    return (
+        top_per_group(candidates, lengths, BY_VOLUME, RESULTS_PER_SEARCH, "place")
+        .selectExpr("*", f"explode(sequence(0, {longest})) AS width")
+        # There is at most one pattern of each length.
+        .join(patterns.selectExpr("pattern", "length(pattern) AS width").hint("broadcast"), "width")
+        .selectExpr("*", "IF(width <= length(folded_name), 2, 3) AS match_class")
+        .select("pattern", *_RESULT)
+    )
+
+
+def _indexed_matches(patterns: DataFrame, candidates: DataFrame) -> DataFrame:
+    # A longer n-gram is at least as rare as those within it, so a piece needs only its longest.
+    pieces = patterns.selectExpr("pattern", "explode(split(pattern, '[%_]')) AS source")
+    wanted = checkpoint(_grams(pieces, longest_only=True))
+    sources = spread(candidates, "lei").selectExpr(
+        "lei", "concat(folded_lei, '%', folded_name) AS source"
     )
-    anchors = _rarest_grams(patterns, index).selectExpr(
+    index = checkpoint(
+        lookup_join(_grams(sources), wanted.select("gram"), ["gram"], salt_by=["lei"], how="left_semi")
+    ).withColumn("shard", F.expr(f"pmod(hash(lei), {_SHARDS})"))
+    anchors = _rarest_grams(wanted, index).selectExpr(
         "*", f"{_regex('pattern')} AS regex", f"explode(sequence(0, {_SHARDS - 1})) AS shard"
     )
 
@@ -104,40 +127,39 @@ def _best_pattern_matches(patterns: DataFrame, candidates: DataFrame) -> DataFra
     def starts(text: str) -> str:
         return f"nvl2(regex, {text} RLIKE concat('(?s)^(?>', regex), startswith({text}, pattern))"
 
-    matches = (
+    return (
         index.join(anchors.where("bit_get(shards, shard) = 1"), ["gram", "shard"])
+        .join(candidates, "lei")
         .where(f"{occurs_in('folded_lei')} OR {occurs_in('folded_name')}")
         .selectExpr("*", f"IF({starts('folded_name')}, 2, 3) AS match_class")
         .select("pattern", *_RESULT)
     )
-    return top_per_group(matches, ["pattern"], _BEST_FIRST, RESULTS_PER_SEARCH, "place")
 
 
-def _rarest_grams(patterns: DataFrame, index: DataFrame) -> DataFrame:
+def _rarest_grams(wanted: DataFrame, index: DataFrame) -> DataFrame:
     """Each pattern's `gram` that the fewest lenders hold, and their `shards`; null if none do."""
-    pieces = patterns.selectExpr("pattern", "explode(split(pattern, '[%_]')) AS source")
-    wanted = _grams(pieces)
-    holders = (
-        index.groupBy("gram")
-        .agg(F.expr("count(*) AS holders"), F.expr("bit_or(shiftleft(1L, shard)) AS shards"))
-        .join(wanted.select("gram").distinct(), "gram")
+    holders = index.groupBy("gram").agg(
+        F.expr("count(*) AS holders"), F.expr("bit_or(shiftleft(1L, shard)) AS shards")
     )
     return (
-        lookup_join(wanted, checkpoint(holders), ["gram"], salt_by=["pattern"])
+        lookup_join(
+            wanted, holders, ["gram"], salt_by=["pattern"], table_bytes=2 * measure_bytes(wanted)
+        )
         .groupBy("pattern")
         .agg(F.expr("min((coalesce(holders, 0L) AS holders, gram, shards)) AS rarest"))
         .select("pattern", "rarest.gram", "rarest.shards")
     )
 
 
-def _grams(rows: DataFrame) -> DataFrame:
+def _grams(rows: DataFrame, longest_only: bool = False) -> DataFrame:
     """Each row once for every different `gram` of its `source`."""
+    widths = f"filter(array({literals(_GRAM_LENGTHS)}), width -> width <= length(source))"
+    width = f"array_max({widths})" if longest_only else f"explode({widths})"
     return (
-        rows.selectExpr("*", f"explode(array({literals(_GRAM_LENGTHS)})) AS width")
-        .where("width <= length(source)")
-        .selectExpr("*", "explode(sequence(1, IF(width = 0, 1, length(source) - width + 1))) AS at")
+        rows.selectExpr("*", f"{width} AS width")
+        .selectExpr("*", "explode(sequence(1, length(source) - width + 1)) AS at")
         .selectExpr("*", "substr(source, at, width) AS gram")
-        .where("width = 0 OR instr(source, gram) = at")
+        .where("instr(source, gram) = at")
         .drop("source", "width", "at")
     )
 
