@@ -1,7 +1,11 @@
 """The years, states and public code lists that the reports cover."""
 
+import re
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
+from lienhouse.errors import InputRefused
+
 YEARS = (2023, 2024, 2025)
 
 # Covered states by postal code: their names and their numeric (FIPS) codes.
@@ -15,6 +19,24 @@ STATE_NAMES = {
 STATE_FIPS = {"CA": "06", "FL": "12", "IL": "17", "NY": "36", "TX": "48"}
 STATES = tuple(STATE_NAMES)
 
+
+class Coverage(NamedTuple):
+    """The years and states for which an ingest accepts extracts."""
+
+    years: Sequence[int] = YEARS
+    states: Sequence[str] = STATES
+
+    @classmethod
+    def of(cls, years: Iterable[int], states: Iterable[str]) -> "Coverage":
+        """The coverage of some years and postal codes, in any order and case."""
+        coverage = cls(tuple(sorted(set(years))), tuple(sorted({s.upper() for s in states})))
+        if not all(coverage) or not all(re.fullmatch("[A-Z]{2}", s) for s in coverage.states):
+            raise InputRefused(f"Name at least one year, and states by two letters: {coverage}")
+        return coverage
+
+
+DEFAULT_COVERAGE = Coverage()
+
 # The codes of `loan_purpose`.
 LOAN_PURPOSES = {
     "1": "Home purchase",

@@ -9,5 +9,9 @@ class InputRefused(LienhouseError):
     """The input or an argument is unfit for the job."""
 
 
+class NothingToLoad(InputRefused):
+    """The input holds no record that could be loaded."""
+
+
 class CheckFailed(LienhouseError):
     """A result did not pass the checks that guard its publication."""

@@ -24,6 +24,16 @@ def profile_hash() -> str:
     return rf"sha2(IF({as_stored} RLIKE r'\A[!-~]*+\z', {as_stored}, {stripped}), 256)"
 
 
+def profile_digest() -> str:
+    """What identifies the profile of a record that has its `profile_hash`.
+
+    That hash cannot tell `5|`, `3` from `5`, `|3`, so it serves only where no field holds a `|`.
+    """
+    holds_separator = f"contains(concat_ws('', {', '.join(PROFILE_FIELDS)}), '|')"
+    stripped = f"transform({array(PROFILE_FIELDS)}, field -> coalesce({strip('field')}, ''))"
+    return f"IF({holds_separator}, concat('|', sha2(to_json({stripped}), 256)), profile_hash)"
+
+
 def content_digest(texts: Iterable[str]) -> str:
     """32 bytes that stand for a list of texts, so that wide rows are compared without moving them.
 

@@ -1,6 +1,7 @@
 """Equi-joins for nullable keys and for keys that a large share of the rows have in common."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,11 @@ def join_on(
     return left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
+def union_all(*tables: DataFrame) -> DataFrame:
+    """The rows of all tables, matched by column name; columns that a table lacks are null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
 def with_single_row(rows: DataFrame, single: DataFrame) -> DataFrame:
     """Add the columns of a one-row table to all `rows`, through one scalar subquery."""
     attached = rows.withColumn("_single", single.selectExpr("array(struct(*))").scalar())
@@ -58,18 +64,21 @@ def lookup_join(
     how: str = "left",
     null_safe: bool = False,
     table_bytes: int | None = None,
+    frequent: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """Join many `rows` to a `table` of few rows per key, however uneven the keys of `rows` are.
 
     The table is measured, unless `table_bytes` gives a bound, so it should be stored or
     checkpointed. A small one is broadcast. Otherwise the rows of each frequent key are dealt over
     as many tasks as their number calls for, by a hash of `salt_by` (columns that tell them
-    apart), and the table's rows for that key are repeated for each of those tasks.
+    apart), and the table's rows for that key are repeated for each of those tasks. Finding those
+    keys takes a pass over `rows`, unless `frequent` can supply their `frequent_keys`.
     """
     if fits_broadcast(measure_bytes(table) if table_bytes is None else table_bytes):
         table = F.broadcast(table)
     else:
-        rows, table = _salted(rows, table, keys, salt_by)
+        salts = frequent() if frequent else checkpoint(frequent_keys(rows, keys))
+        rows, table = _salted(rows, table, keys, salt_by, salts)
         keys = [*keys, "_salt"]
     joined = join_on(rows, table, keys, how) if null_safe else rows.join(table, list(keys), how)
     return joined.drop("_salt")
@@ -87,16 +96,21 @@ def keep_listed(rows: DataFrame, listed: DataFrame, salt_by: str) -> DataFrame:
     return rows.where(one_of(key, few) if few else "false")
 
 
-def _salted(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    frequent = checkpoint(
+def frequent_keys(rows: DataFrame, keys: Sequence[str], per_salt: int | None = None) -> DataFrame:
+    """The keys with too many rows for one task, and the number of `_salts` that each needs."""
+    return (
         rows.groupBy(*keys)
-        .agg(F.expr(f"ceil(count(*) / {ROWS_PER_SALT}) AS _salts"))
+        .agg(F.expr(f"ceil(count(*) / {per_salt or ROWS_PER_SALT}) AS _salts"))
         .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
+        .orderBy(F.desc("_salts"), *keys)
         .limit(MAX_SALTED_KEYS)
-    ).hint("broadcast")
+    )
+
+
+def _salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: Sequence[str], hot: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    frequent = F.broadcast(hot.select(*keys, "_salts"))
     salts = F.coalesce("_salts", F.lit(1))
     rows = join_on(rows, frequent, keys, "left").withColumn(
         "_salt", F.pmod(F.xxhash64(*salt_by), salts)

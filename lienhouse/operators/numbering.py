@@ -84,7 +84,7 @@ def number_by_id(rows: DataFrame, ids: DataFrame, name: str) -> DataFrame:
     within = f"{_PART} = _stretch.part AND _position BETWEEN _stretch.first AND _stretch.last"
     located = placed.join(F.broadcast(stretches), F.expr(within), "left")
     is_as_counted = f"{id_column} BETWEEN _stretch.first_id AND _stretch.last_id"
-    number = f"IF({is_as_counted}, _position + _stretch.shift, raise_error('The input has changed'))"
+    number = f"IF({is_as_counted}, _position + _stretch.shift, raise_error('The input changed'))"
     numbered = located.where("_stretch IS NOT NULL") if out_of_order else located
     numbered = numbered.withColumn(name, F.expr(number))
     if out_of_order:

@@ -1,5 +1,7 @@
 """Whether the rows of an extract have the year and the states that its name claims."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,15 +20,15 @@ def year_agrees(year: str) -> str:
     return f"{number(year)} <=> file_year"
 
 
-def state_agrees(state: str) -> str:
+def state_agrees(state: str, covered: Sequence[str] = STATES) -> str:
     """SQL: whether a raw state cell is the `file_state` or, if that is null, a covered state."""
     code = normal_code(state)
-    return f"coalesce({code} = file_state, {one_of(code, STATES)}, false)"
+    return f"coalesce({code} = file_state, {one_of(code, covered)}, false)"
 
 
 def file_agreement(delivery: Delivery) -> DataFrame:
     """One row per recognised file with its offending rows counted and `agrees` decided."""
-    return _tallies(_claimed_values(delivery))
+    return _tallies(_claimed_values(delivery), delivery.coverage.states)
 
 
 def file_agreement_with_samples(delivery: Delivery) -> DataFrame:
@@ -42,7 +44,7 @@ def file_agreement_with_samples(delivery: Delivery) -> DataFrame:
         )
     )
     return (
-        _tallies(values)
+        _tallies(values, delivery.coverage.states)
         .join(samples, "file_id", "left")
         .selectExpr(
             "file_id",
@@ -65,7 +67,8 @@ def _claimed_values(delivery: Delivery) -> DataFrame:
         .groupBy("file_id", "field", "value")
         .agg(F.expr("count(*) AS row_count"))
     )
-    agrees = f"IF(field = 'year', {year_agrees('value')}, {state_agrees('value')})"
+    is_claimed_state = state_agrees("value", delivery.coverage.states)
+    agrees = f"IF(field = 'year', {year_agrees('value')}, {is_claimed_state})"
     return (
         parse_file_names(delivery.files)
         .where(IS_RECOGNISED)
@@ -74,14 +77,14 @@ def _claimed_values(delivery: Delivery) -> DataFrame:
     )
 
 
-def _tallies(values: DataFrame) -> DataFrame:
+def _tallies(values: DataFrame, states: Sequence[str]) -> DataFrame:
     def total(column: str, field: str) -> str:
         return f"sum(IF(field = '{field}', {column}, 0L))"
 
     covered_state = f"IF(field = 'state' AND bad_rows = 0, {normal_code('value')}, NULL)"
     lacking = {
         state: f"file_kind = 'multi_state' AND NOT array_contains(states, '{state}')"
-        for state in sorted(STATES)
+        for state in sorted(states)
     }
     return (
         values.groupBy("file_id", "file_kind")

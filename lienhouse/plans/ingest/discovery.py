@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from lienhouse.domain import STATES, YEARS
+from lienhouse.domain import DEFAULT_COVERAGE, Coverage
 from lienhouse.functions.cells import strip
 from lienhouse.functions.sql import literals, one_of
 from lienhouse.schema import STAGED_FIELDS
@@ -14,30 +14,30 @@ _MULTI_STATE_NAME = r"r'(?i)\Ahmda_[0-9]{4}_multi_state\.csv\z'"
 IS_RECOGNISED = "file_kind <> 'ignored'"
 
 
-def parse_file_names(files: DataFrame) -> DataFrame:
+def parse_file_names(files: DataFrame, coverage: Coverage = DEFAULT_COVERAGE) -> DataFrame:
     """Add `file_kind` and, for recognised names, `file_year`, `file_state` and `in_scope`."""
     kind = f"""CASE
         WHEN file_name RLIKE {_MULTI_STATE_NAME} THEN 'multi_state'
         WHEN file_name RLIKE {_PER_STATE_NAME} THEN 'state'
         ELSE 'ignored'
     END"""
-    state_in_scope = f"coalesce({one_of('file_state', STATES)}, true)"
+    state_in_scope = f"coalesce({one_of('file_state', coverage.states)}, true)"
     return files.selectExpr("*", f"{kind} AS file_kind").selectExpr(
         "*",
         f"try_cast(IF({IS_RECOGNISED}, substr(file_name, 6, 4), NULL) AS INT) AS file_year",
         "IF(file_kind = 'state', upper(substr(file_name, 11, 2)), NULL) AS file_state",
-        f"{one_of('file_year', YEARS)} AND {state_in_scope} AS in_scope",
+        f"{one_of('file_year', coverage.years)} AND {state_in_scope} AS in_scope",
     )
 
 
-def discover_files(files: DataFrame) -> DataFrame:
+def discover_files(files: DataFrame, coverage: Coverage = DEFAULT_COVERAGE) -> DataFrame:
     """Each file's parsed name, and whether the names let its folder be ingested.
 
     A conventional name outside the covered years and states makes the folder `unsupported`, so
     that no extract is skipped unnoticed. A year delivered both by state and as one multi-state
     file makes it `ambiguous`, since its records would be counted twice.
     """
-    named = parse_file_names(files).selectExpr(
+    named = parse_file_names(files, coverage).selectExpr(
         "*",
         "min(file_kind) OVER (PARTITION BY folder, file_year) <> file_kind AS year_is_doubled",
     )

@@ -6,32 +6,33 @@ A run is a folder or a single file, and is accepted or refused as a whole. A rel
     rows/verdict=clean       valid rows, typed
     rows/verdict=rejected    the others, with `rejection_reason`
     counts                   the reconciliation counts, taken from the written rows
-    validation_report.txt    the same as text (`reports/<run_id>.txt` if it holds many runs)
+    validation_report.txt    the same as text (under `reports/run_id=<n>` if it holds many runs)
 
 Both sets of rows are written in one pass over the input and without a shuffle.
 """
 
-from collections import defaultdict
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lienhouse.domain import STATES, YEARS
+from lienhouse.domain import DEFAULT_COVERAGE, STATES, YEARS, Coverage
 from lienhouse.errors import InputRefused
 from lienhouse.operators.joins import keep_listed
 from lienhouse.operators.parallel import spread
 from lienhouse.plans.ingest.agreement import file_agreement, file_agreement_with_samples
 from lienhouse.plans.ingest.discovery import IS_RECOGNISED, discover_files, parse_file_names
-from lienhouse.plans.ingest.report import count_rows, render_report
+from lienhouse.plans.ingest.report import count_rows, render_report, report_lines
 from lienhouse.plans.ingest.rules import judge_rows
 from lienhouse.schema import RECORD_FIELDS, fields_of
 from lienhouse.sources import extracts, files
+from lienhouse.sources.columns import require_columns
 from lienhouse.sources.extracts import Delivery
 from lienhouse.sources.releases import Release
 
 REPORT = "validation_report.txt"
 
 _NAME_REFUSALS = {
-    "unsupported": f"Extracts outside the years {YEARS} and states {STATES}",
+    "unsupported": "Extracts outside the years {years} and states {states}",
     "empty": "No extract is named hmda_<year>_<state>.csv or hmda_<year>_multi_state.csv",
     "ambiguous": "A year is delivered both by state and as a multi-state file",
 }
@@ -39,35 +40,59 @@ _NAME_REFUSALS = {
 
 @extracts.refusing_ragged_lines()
 def ingest_folder(
-    spark: SparkSession, raw_folder: str, output: str, multiline: bool = False, source: str = ""
+    spark: SparkSession,
+    raw_folder: str,
+    output: str,
+    multiline: bool = False,
+    source: str = "",
+    *,
+    years: Iterable[int] = YEARS,
+    states: Iterable[str] = STATES,
 ) -> Release:
-    """Ingest the recognised CSV extracts of a folder as one run, or refuse them all."""
+    """Ingest a folder's CSV extracts of these years and states as one run, or refuse them all."""
+    coverage = Coverage.of(years, states)
+    entries = recognised_extracts(spark, raw_folder, coverage)
     delivery = extracts.read_extracts(
-        spark, recognised_extracts(spark, raw_folder), fields=RECORD_FIELDS, multiline=multiline
+        spark, entries, fields=RECORD_FIELDS, multiline=multiline, coverage=coverage
     )
     return ingest_run(delivery, audit_folders(delivery), output, source)
 
 
 @extracts.refusing_ragged_lines()
-def ingest_file(spark: SparkSession, path: str, output: str, multiline: bool = False) -> Release:
-    """Ingest one CSV file with whatever columns it has. A recognised name is held to its claims."""
-    delivery = extracts.read_extract(spark, path, multiline=multiline)
+def ingest_file(
+    spark: SparkSession,
+    path: str,
+    output: str,
+    multiline: bool = False,
+    *,
+    years: Iterable[int] = YEARS,
+    states: Iterable[str] = STATES,
+) -> Release:
+    """Ingest one CSV file, plain or compressed, with whatever columns it has.
+
+    A recognised name is held to its claims, and to these years and states.
+    """
+    coverage = Coverage.of(years, states)
+    delivery = extracts.read_extract(spark, path, multiline=multiline, coverage=coverage)
     named = parse_file_names(delivery.files)
     if named.where(IS_RECOGNISED).isEmpty():
         return ingest_run(delivery, _audit(named, "file_id", "'loaded'"), output)
-    extracts.require_columns(path, delivery.rows.columns, ["activity_year", "state_code"])
+    require_columns(path, delivery.rows.columns, ["activity_year", "state_code"])
     return ingest_run(delivery, audit_files(delivery), output)
 
 
-def recognised_extracts(spark: SparkSession, raw_folder: str) -> list[files.Entry]:
+def recognised_extracts(
+    spark: SparkSession, raw_folder: str, coverage: Coverage = DEFAULT_COVERAGE
+) -> list[files.Entry]:
     """The extracts of a folder, which is refused unopened if their names already rule it out."""
     entries = files.list_files(spark, raw_folder)
-    found = discover_files(extracts.list_extracts(spark, entries)).where(IS_RECOGNISED).collect()
+    listing = extracts.list_extracts(spark, entries)
+    found = discover_files(listing, coverage).where(IS_RECOGNISED).collect()
     verdict = found[0].folder_verdict if found else "empty"
     if verdict != "ok":
         suspects = [row for row in found if not row.in_scope] or found
         names = sorted(row.file_name for row in suspects) or raw_folder
-        raise InputRefused(f"{_NAME_REFUSALS[verdict]}: {names}")
+        raise InputRefused(f"{_NAME_REFUSALS[verdict].format(**coverage._asdict())}: {names}")
     return sorted(entries[row.file_id - 1] for row in found)
 
 
@@ -76,7 +101,8 @@ def audit_folders(delivery: Delivery) -> DataFrame:
 
     Sound files in a folder with a `mislabelled` one are `held_back`.
     """
-    judged = discover_files(delivery.files).join(file_agreement(delivery), "file_id", "left")
+    named = discover_files(delivery.files, delivery.coverage)
+    judged = named.join(file_agreement(delivery), "file_id", "left")
     status = f"""CASE
         WHEN NOT {IS_RECOGNISED} THEN 'ignored'
         WHEN folder_verdict <> 'ok' THEN folder_verdict
@@ -89,7 +115,8 @@ def audit_folders(delivery: Delivery) -> DataFrame:
 
 def audit_files(delivery: Delivery) -> DataFrame:
     """The status of each file if every file is a run. An unrecognised name claims nothing."""
-    judged = parse_file_names(delivery.files).join(file_agreement(delivery), "file_id", "left")
+    named = parse_file_names(delivery.files, delivery.coverage)
+    judged = named.join(file_agreement(delivery), "file_id", "left")
     status = """CASE
         WHEN NOT in_scope THEN 'unsupported'
         WHEN NOT agrees THEN 'mislabelled'
@@ -106,7 +133,7 @@ def ingest_run(delivery: Delivery, audit: DataFrame, output: str, source: str =
     if statuses - {"ignored"} != {"loaded"}:
         raise InputRefused(_refusal(delivery, audit))
     counts = _write_rows(release, delivery, audit)
-    release.write_text(REPORT, render_report(counts.collect()))
+    release.write_text(REPORT, render_report(report_lines(counts, _loaded(audit))))
     release.publish(source)
     return release
 
@@ -116,11 +143,8 @@ def ingest_runs(delivery: Delivery, audit: DataFrame, output: str) -> Release:
     release = Release.draft(audit.sparkSession, output)
     audit = release.write("files", audit)
     counts = _write_rows(release, delivery, audit)
-    runs = defaultdict(list, {row.run_id: [] for row in _loaded(audit).select("run_id").collect()})
-    for row in counts.collect():
-        runs[row.run_id].append(row)
-    for run_id, run_counts in runs.items():
-        release.write_text(f"reports/{run_id}.txt", render_report(run_counts))
+    lines = report_lines(counts, _loaded(audit))
+    lines.write.partitionBy("run_id").text(release.path("reports"))
     release.publish()
     return release
 

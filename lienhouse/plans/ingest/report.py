@@ -1,11 +1,12 @@
 """The reconciliation counts of an ingest run, and the text report made from them."""
 
-from collections.abc import Sequence
+from string import Formatter
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lienhouse.functions.cells import normal_code
+from lienhouse.functions.sql import array, decode, literal
 from lienhouse.plans.ingest.rules import RULES
 
 COUNT_COLUMNS = ("total_rows", "valid_rows", "rejected_rows", *RULES)
@@ -16,18 +17,17 @@ HMDA ETL Validation Report
 Total rows processed: {total_rows}
 Valid rows: {valid_rows}
 Rejected rows: {rejected_rows}
-Reconciliation difference: {difference}
+Reconciliation difference: {total_rows - valid_rows - rejected_rows}
 Failed activity_year (missing): {missing_activity_year}
 Failed lei (missing): {missing_lei}
 Failed loan_amount (invalid): {invalid_loan_amount}
-Failed action_taken (invalid): {invalid_action_taken}
-"""
+Failed action_taken (invalid): {invalid_action_taken}"""
 _HEADINGS = {
-    "file": "\nCounts by source file:\n",
-    "year": "\nCounts by year:\n",
-    "state": "\nCounts by state:\n",
+    "file": "\nCounts by source file:",
+    "year": "\nCounts by year:",
+    "state": "\nCounts by state:",
 }
-_LINE = "  {item}: total={total_rows}, valid={valid_rows}, rejected={rejected_rows}\n"
+_LINE = "  {item}: total={total_rows}, valid={valid_rows}, rejected={rejected_rows}"
 
 
 def count_rows(written: DataFrame, loaded_files: DataFrame) -> DataFrame:
@@ -59,16 +59,33 @@ def count_rows(written: DataFrame, loaded_files: DataFrame) -> DataFrame:
     )
 
 
-def render_report(counts: Sequence[Row]) -> str:
-    """The validation report of one run from its rows of `count_rows`."""
-    totals = {
-        column: sum(row[column] for row in counts if row.section == "all")
-        for column in COUNT_COLUMNS
-    }
-    difference = totals["total_rows"] - totals["valid_rows"] - totals["rejected_rows"]
-    parts = [_TOTALS.format(difference=difference, **totals)]
-    in_order = sorted(counts, key=lambda row: row.item)
-    for section, heading in _HEADINGS.items():
-        parts.append(heading)
-        parts += [_LINE.format(**row.asDict()) for row in in_order if row.section == section]
-    return "".join(parts)
+def report_lines(counts: DataFrame, loaded_files: DataFrame) -> DataFrame:
+    """`(run_id, line)` of each run's validation report, in order and within one partition."""
+    totals = (
+        loaded_files.select("run_id")
+        .unionByName(counts.where("section = 'all'"), allowMissingColumns=True)
+        .groupBy("run_id")
+        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in COUNT_COLUMNS))
+    )
+    openings = array([_filled_in(_TOTALS), *map(literal, _HEADINGS.values())])
+    place = decode("section", {section: place for place, section in enumerate(_HEADINGS, 1)})
+    items = counts.where("section <> 'all'").selectExpr("run_id", place, _filled_in(_LINE), "item")
+    return (
+        totals.selectExpr("run_id", f"posexplode({openings}) AS (place, line)", "NULL AS item")
+        .union(items)
+        .repartition("run_id")
+        .sortWithinPartitions("run_id", "place", "item")
+        .select("run_id", "line")
+    )
+
+
+def render_report(lines: DataFrame) -> str:
+    """The `report_lines` of a single run as one text."""
+    return "".join(f"{row.line}\n" for row in lines.collect())
+
+
+def _filled_in(template: str) -> str:
+    """SQL for a text in which each `{expression}` is replaced by its value."""
+    pieces = Formatter().parse(template)
+    parts = (f"{literal(text)}, {value or 'NULL'}" for text, value, *_ in pieces)
+    return f"concat_ws('', {', '.join(parts)})"

@@ -10,10 +10,11 @@ notes what it was built from, so a restarted run takes up at the first one that
 
 import hashlib
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lienhouse.domain import STATES, YEARS, Coverage
 from lienhouse.plans.dashboard.aggregates import Aggregates, read_aggregates, refresh_from_star
 from lienhouse.plans.ingest.job import clean_rows, ingest_folder
 from lienhouse.plans.warehouse.dimensions import Dimension
@@ -34,16 +35,20 @@ def refresh_all(
     initial: InitialMembers = None,
     multiline: bool = False,
     keep_ids: bool = False,
+    *,
+    years: Iterable[int] = YEARS,
+    states: Iterable[str] = STATES,
 ) -> Aggregates:
     """Bring everything under `root` up to date with the CSV extracts in `raw_folder`.
 
-    The delivery counts as unchanged while its files keep their names, sizes and times.
+    Their names and contents are judged by the given `years` and `states`. The delivery counts as
+    unchanged while these are the same and its files keep their names, sizes and times.
     """
-    output = f"{root}/ingest"
-    listing = repr([tuple(entry) for entry in files.list_files(spark, raw_folder)])
+    output, coverage = f"{root}/ingest", Coverage.of(years, states)
+    listing = repr([tuple(entry) for entry in [coverage, *files.list_files(spark, raw_folder)]])
     delivery = hashlib.sha256(listing.encode()).hexdigest()
     if not _is_current(spark, output, "rows", delivery):
-        ingest_folder(spark, raw_folder, output, multiline, source=delivery)
+        ingest_folder(spark, raw_folder, output, multiline, source=delivery, **coverage._asdict())
     return refresh_from_ingest(Release.open(spark, output), root, initial, keep_ids)
 
 

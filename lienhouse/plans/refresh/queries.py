@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lienhouse.errors import InputRefused
+from lienhouse.errors import InputRefused, NothingToLoad
 from lienhouse.operators.measures import DECISION_COUNTS, summarize
 from lienhouse.plans.ingest.job import audit_folders, ingest_run
 from lienhouse.plans.refresh.job import refresh_from_ingest
@@ -27,19 +27,26 @@ _RESULT = {
 def full_refresh_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuild everything from the folder `main`; the published counts by year, state and lender.
 
-    A delivery that is refused publishes nothing, and so gives no rows. `job.refresh_all` is the
-    same job on a folder of CSV files.
+    A delivery that is refused, or has no record to load, publishes no counts and so gives no rows.
+    `job.refresh_all` is the same job on a folder of CSV files.
     """
     root = scratch_folder(spark, "refresh")
     delivery = landed_delivery(spark, sf_dir, "main")
     initial = {LENDER: read_table(spark, sf_dir, "lenders")}
     try:
         ingested = ingest_run(delivery, audit_folders(delivery), f"{root}/ingest")
-        published = refresh_from_ingest(ingested, root, initial)
     except InputRefused as refusal:
-        logger.warning("Nothing was refreshed: %s", refusal)
-        return small_table(spark, [], ", ".join(map(" ".join, _RESULT.items())))
+        return _nothing(spark, refusal)
+    try:
+        published = refresh_from_ingest(ingested, root, initial)
+    except NothingToLoad as refusal:
+        return _nothing(spark, refusal)
     keys = ["application_year", "state_code", "lei"]
     counts = summarize(published.geography_metrics, keys, DECISION_COUNTS)
     names = published.lender_volume.select("lei", "lender_name").distinct()
     return counts.join(names, "lei", "left").select(*_RESULT)
+
+
+def _nothing(spark: SparkSession, refusal: InputRefused) -> DataFrame:
+    logger.warning("Nothing was refreshed: %s", refusal)
+    return small_table(spark, [], ", ".join(map(" ".join, _RESULT.items())))

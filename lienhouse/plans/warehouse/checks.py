@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from lienhouse.domain import OUTCOMES
 from lienhouse.errors import CheckFailed
 from lienhouse.functions.sql import one_of
-from lienhouse.operators.joins import lookup_join
 from lienhouse.operators.parallel import run_together
 from lienhouse.plans.warehouse.dimensions import DIMENSIONS
 from lienhouse.plans.warehouse.staging import STAGING
@@ -17,6 +16,8 @@ from lienhouse.plans.warehouse.star import Star
 from lienhouse.sources.releases import Release
 from lienhouse.sources.tables import small_table
 
+NOT_EMPTY = "Staging is not empty"
+
 
 class Check(NamedTuple):
     """The outcome of one check."""
@@ -54,7 +55,7 @@ def run_checks(staging: DataFrame, star: Star) -> list[Check]:
         equal("Loan amounts are positive", keys.invalid_amounts),
         equal("Fact keys are found in their dimensions", keys.unknown_keys),
         equal("Staging rows and facts balance", rows.staged - rows.facts),
-        ("Staging is not empty", rows.staged, 1, rows.staged > 0),
+        (NOT_EMPTY, rows.staged, 1, rows.staged > 0),
         equal("No staging row has several facts", rows.surplus_facts),
         equal("Every staging row has a fact", rows.without_fact),
         equal("Every fact has a staging row", rows.without_source),
@@ -85,13 +86,8 @@ def checks_table(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
 def _key_counts(star: Star) -> DataFrame:
     facts = star.records(["action_taken"])
     for dimension, table in star.dimensions.items():
-        facts = lookup_join(
-            facts,
-            table.rows.selectExpr(dimension.key, f"true AS known_{dimension.key}"),
-            [dimension.key],
-            salt_by=["source_row_id"],
-            table_bytes=2 * table.size_of([dimension.key]),
-        )
+        known = table.rows.selectExpr(dimension.key, f"true AS known_{dimension.key}")
+        facts = star.join(facts, dimension, known, 2 * table.size_of([dimension.key]))
 
     def any_null(prefix: str) -> str:
         return " OR ".join(f"{prefix}{dimension.key} IS NULL" for dimension in DIMENSIONS)
@@ -105,7 +101,7 @@ def _key_counts(star: Star) -> DataFrame:
 
 
 def _mapping_counts(staging: DataFrame, fact: DataFrame) -> DataFrame:
-    """Staging rows and facts are counted per id rather than joined, so repeated ids stay cheap.
+    """Staging rows and facts are counted per id in one shuffle, so repeated ids form no pairs.
 
     Of the `staged * facts` pairs of an id, those differ that do not share their values.
     """
@@ -115,7 +111,8 @@ def _mapping_counts(staging: DataFrame, fact: DataFrame) -> DataFrame:
     ).union(fact.selectExpr("source_row_id", "application_year", *values, "0L", "1L"))
     sums = [F.expr("sum(staged) AS staged"), F.expr("sum(facts) AS facts")]
     per_id = (
-        both.groupBy("id", "year", *values)
+        both.repartition("id")
+        .groupBy("id", "year", *values)
         .agg(*sums)
         .groupBy("id")
         .agg(*sums, F.expr("sum(staged * facts) AS equal_pairs"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lienhouse.functions.cells import number
 from lienhouse.functions.sql import aliased, one_of
 from lienhouse.sources import extracts, files
+from lienhouse.sources.columns import require_columns
 from lienhouse.sources.releases import Release
 
 logger = logging.getLogger(__name__)
@@ -41,7 +42,7 @@ class CountyBuild(NamedTuple):
 def build_from_file(spark: SparkSession, source: str, target: str) -> CountyBuild:
     """Publish the county table from a pipe-separated gazetteer file, if it is sound."""
     header = [name.strip() for name in extracts.read_header(spark, source, "|")]
-    extracts.require_columns(source, header, _GAZETTEER_COLUMNS.values())
+    require_columns(source, header, _GAZETTEER_COLUMNS.values())
     lines = extracts.read_text_columns(spark, [source], header, sep="|")
     return build_county_reference(lines.selectExpr(*aliased(_GAZETTEER_COLUMNS)), target)
 

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lienhouse.functions.cells import read_as
-from lienhouse.functions.records import COUNTY, TRACT, profile_hash
+from lienhouse.functions.records import COUNTY, TRACT, profile_digest, profile_hash
 from lienhouse.functions.sql import aliased
 from lienhouse.operators.earliest import earliest_values
-from lienhouse.operators.joins import join_on
+from lienhouse.operators.joins import join_on, lookup_join
 from lienhouse.operators.numbering import number_rows
 from lienhouse.schema import (
     PRODUCT_FIELDS,
@@ -27,13 +27,23 @@ PLACE = {"state_code": "state_code", "county_code": COUNTY, "census_tract": TRAC
 class Dimension(NamedTuple):
     """A dimension table: its surrogate key, what identifies a member, and where members come from.
 
-    `members` turns records into one row per identity.
+    `members` turns records into one row per identity. `describe` fetches further columns from the
+    records, for new members only.
     """
 
     table: str
     key: str
     identity: tuple[str, ...]
     members: Callable[[DataFrame], DataFrame]
+    describe: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+
+
+def with_profile_digest(records: DataFrame) -> DataFrame:
+    """Add `profile_hash` and `profile_digest` to records that do not have them yet."""
+    for name, value in (("profile_hash", profile_hash()), ("profile_digest", profile_digest())):
+        if name not in records.columns:
+            records = records.withColumn(name, F.expr(value))
+    return records
 
 
 def places(records: DataFrame, sums: Mapping[str, str] | None = None) -> DataFrame:
@@ -59,6 +69,21 @@ def _products(records: DataFrame) -> DataFrame:
 
 
 def _profiles(records: DataFrame) -> DataFrame:
+    return (
+        with_profile_digest(records)
+        .groupBy("profile_digest")
+        .agg(F.expr("min(record_id) AS first_record_id"), F.expr("count(*) AS first_load_records"))
+    )
+
+
+def _with_first_profile(members: DataFrame, records: DataFrame) -> DataFrame:
+    fields = records.selectExpr("record_id AS first_record_id", *PROFILE_FIELDS)
+    first = ["first_record_id"]
+    described = lookup_join(fields, members, first, salt_by=first, how="inner")
+    return described.withColumn("profile_hash", F.expr(profile_hash()))
+
+
+def _profiles_by_hash(records: DataFrame) -> DataFrame:
     return earliest_values(
         records,
         {"profile_hash": profile_hash()},
@@ -75,23 +100,32 @@ def _actions(records: DataFrame) -> DataFrame:
 LENDER = Dimension("dim_lender", "lei_key", ("lei",), _lenders)
 GEOGRAPHY = Dimension("dim_geography", "geography_key", tuple(PLACE), _geographies)
 LOAN = Dimension("dim_loan", "loan_key", PRODUCT_FIELDS, _products)
-PROFILE = Dimension("dim_applicant_profile", "applicant_profile_key", ("profile_hash",), _profiles)
+PROFILE = Dimension(
+    "dim_applicant_profile",
+    "applicant_profile_key",
+    ("profile_digest",),
+    _profiles,
+    _with_first_profile,
+)
 ACTION = Dimension("dim_action_taken", "action_taken_key", ("action_taken",), _actions)
 DIMENSIONS = (LENDER, GEOGRAPHY, LOAN, PROFILE, ACTION)
 
+# Profiles for systems that know them by their hash alone. This table is no part of the star.
+HASHED_PROFILE = Dimension("dim_profile_by_hash", PROFILE.key, ("profile_hash",), _profiles_by_hash)
 
-def merge_members(dimension: Dimension, stored: DataFrame | None, records: DataFrame) -> DataFrame:
-    """The `stored` members, and the others of `records` under keys above all stored ones.
+
+def new_members(dimension: Dimension, stored: DataFrame | None, records: DataFrame) -> DataFrame:
+    """The members of `records` that are not `stored`, under keys above all stored ones.
 
     New keys follow the order of the members' identities, so the same load gives the same keys.
     """
-    members = dimension.members(records)
-    if stored is None:
-        return number_rows(members, dimension.identity, dimension.key)
-    unseen = join_on(members, stored.select(*dimension.identity), dimension.identity, "left_anti")
-    highest = stored.selectExpr(f"coalesce(max({dimension.key}), 0)").collect()[0][0]
-    added = number_rows(unseen, dimension.identity, dimension.key, after=highest)
-    return stored.unionByName(added, allowMissingColumns=True)
+    members, highest = dimension.members(records), 0
+    if stored is not None:
+        known = stored.select(*dimension.identity)
+        members = join_on(members, known, dimension.identity, "left_anti")
+        highest = stored.selectExpr(f"coalesce(max({dimension.key}), 0)").collect()[0][0]
+    added = number_rows(members, dimension.identity, dimension.key, after=highest)
+    return dimension.describe(added, records) if dimension.describe else added
 
 
 def write_dimension(
@@ -99,7 +133,31 @@ def write_dimension(
 ) -> DataFrame:
     """Merge `records` into the published dimension, or into `initial` if there is none yet."""
     stored = release.read(dimension.table) if release.find(dimension.table) else initial
-    return release.write(dimension.table, merge_members(dimension, stored, records))
+    added = new_members(dimension, stored, records)
+    return release.write(dimension.table, _together(stored, added))
+
+
+def extend_dimension(
+    release: Release,
+    dimension: Dimension,
+    records: DataFrame,
+    initial: DataFrame | None = None,
+    batch_id: int | None = None,
+) -> DataFrame:
+    """`write_dimension` for small batches: only new members are written, if there are any.
+
+    They are marked with the `batch_id`, if one is given.
+    """
+    is_published = release.find(dimension.table) is not None
+    stored = release.read(dimension.table) if is_published else initial
+    added = new_members(dimension, stored, records)
+    if batch_id is not None:
+        added = added.withColumn("batch_id", F.lit(batch_id))
+    if not is_published:
+        return release.write(dimension.table, _together(initial, added))
+    if not added.isEmpty():
+        release.append(dimension.table, _together(stored.limit(0), added))
+    return release.read(dimension.table)
 
 
 def upsert_dimension(
@@ -110,3 +168,7 @@ def upsert_dimension(
     merged = write_dimension(release, dimension, records, initial)
     release.publish()
     return merged
+
+
+def _together(stored: DataFrame | None, added: DataFrame) -> DataFrame:
+    return added if stored is None else stored.unionByName(added, allowMissingColumns=True)

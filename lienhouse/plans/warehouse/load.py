@@ -1,29 +1,19 @@
 """The warehouse load: quarantine, staging, dimensions, fact, views, checks, publication."""
 
-import logging
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from lienhouse.functions.sql import names_where
 from lienhouse.operators.parallel import run_together
 from lienhouse.plans.warehouse.checks import require_pass, run_checks
-from lienhouse.plans.warehouse.dimensions import DIMENSIONS, Dimension
+from lienhouse.plans.warehouse.dimensions import DIMENSIONS, Dimension, with_profile_digest
+from lienhouse.plans.warehouse.quarantine import CAN_BE_KEYED, set_aside
 from lienhouse.plans.warehouse.staging import STAGING, conform, staged_rows
 from lienhouse.plans.warehouse.star import Star
 from lienhouse.plans.warehouse.views import analytical_views, register_views
-from lienhouse.schema import REQUIRED_PRODUCT_FIELDS, STAGED_FIELDS
 from lienhouse.sources.releases import Release
 
-logger = logging.getLogger(__name__)
-
-QUARANTINE = "quarantine"
-
-# Without these fields a record has no member in some dimension, and so cannot become a fact.
-KEY_FIELDS = ("lei", "state_code", *REQUIRED_PRODUCT_FIELDS, "action_taken")
-CAN_BE_KEYED = " AND ".join(f"{field} IS NOT NULL" for field in KEY_FIELDS)
-
 
 def load_warehouse(
     records: DataFrame,
@@ -42,11 +32,11 @@ def load_warehouse(
     """
     spark = records.sparkSession
     records = conform(records)
-    staged = staged_rows(records.where(CAN_BE_KEYED), loaded_at, keep_ids)
+    staged = with_profile_digest(staged_rows(records.where(CAN_BE_KEYED), loaded_at, keep_ids))
 
     release = Release.draft(spark, warehouse)
     _, staging = run_together(
-        spark, lambda: _quarantine(release, records), lambda: release.write(STAGING, staged)
+        spark, lambda: set_aside(release, records), lambda: release.write(STAGING, staged)
     )
     star = Star.write(release, staging, initial or {})
     views, checks = run_together(
@@ -64,16 +54,14 @@ def build_star(
     initial: Mapping[Dimension, DataFrame] | None = None,
     dimensions: Sequence[Dimension] = DIMENSIONS,
 ) -> Star:
-    """A star of `records` for one-off reporting: no staging table, checks or publication."""
-    keyed = staged_rows(conform(records).where(CAN_BE_KEYED), keep_ids=True)
-    return Star.write(Release.draft(records.sparkSession, folder), keyed, initial or {}, dimensions)
-
-
-def _quarantine(release: Release, records: DataFrame) -> None:
-    reason = names_where({f"missing_{field}": f"{field} IS NULL" for field in KEY_FIELDS}, ";")
-    unkeyed = records.where(f"NOT ({CAN_BE_KEYED})")
-    written = release.write(
-        QUARANTINE, unkeyed.selectExpr("record_id", *STAGED_FIELDS, f"{reason} AS reason")
+    """Publish a star for one-off reporting, with its quarantine but without staging or checks."""
+    records = conform(records)
+    keyed = with_profile_digest(staged_rows(records.where(CAN_BE_KEYED), keep_ids=True))
+    release = Release.draft(records.sparkSession, folder)
+    _, star = run_together(
+        release.spark,
+        lambda: set_aside(release, records),
+        lambda: Star.write(release, keyed, initial or {}, dimensions),
     )
-    if count := written.count():
-        logger.warning("%d records lack a key field; see %s", count, release.path(QUARANTINE))
+    release.publish()
+    return star

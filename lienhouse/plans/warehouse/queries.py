@@ -1,41 +1,49 @@
 """The warehouse jobs, run on a folder of input tables with outputs in the shared folder."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lienhouse.plans.warehouse import counties, history, resubmission
+from lienhouse.plans.warehouse import counties, cycles, history, resubmission
 from lienhouse.plans.warehouse.dimensions import (
     DIMENSIONS,
     GEOGRAPHY,
+    HASHED_PROFILE,
     LENDER,
     LOAN,
     PLACE,
-    PROFILE,
     Dimension,
     upsert_dimension,
 )
 from lienhouse.plans.warehouse.load import load_warehouse
-from lienhouse.plans.warehouse.staging import load_staging
+from lienhouse.plans.warehouse.quarantine import publish_quarantine
+from lienhouse.plans.warehouse.staging import load_staging, read_clean_records
 from lienhouse.schema import PRODUCT_FIELDS, PROFILE_FIELDS, TRACT_ATTRIBUTES
 from lienhouse.session import checkpoint, scratch_folder
 from lienhouse.sources.extracts import landed_delivery
-from lienhouse.sources.tables import read_records, read_table
+from lienhouse.sources.releases import Release
+from lienhouse.sources.tables import read_records, read_table, table_path
+
+# Records received before 2025, during 2025, and at any later time.
+_CYCLE_ENDS = (
+    datetime(2025, 1, 1, tzinfo=UTC),
+    datetime(2026, 1, 1, tzinfo=UTC),
+    datetime.max.replace(tzinfo=UTC),
+)
 
 
 def staging_load_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the staging table; each row's number, load time, key values and profile hash."""
-    staging = load_staging(read_records(spark, sf_dir), scratch_folder(spark, "staging"))
+    staging = load_staging(_clean_records(spark, sf_dir), scratch_folder(spark, "staging"))
     values = ["activity_year", "lei", "loan_amount", "income"]
     return staging.selectExpr("record_id", "stg_row_id", "load_timestamp", *values, "profile_hash")
 
 
 def warehouse_load_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load, check and publish the star; every fact with what its keys lead to."""
-    initial = {
-        LENDER: read_table(spark, sf_dir, "lenders"),
-        GEOGRAPHY: read_table(spark, sf_dir, "geographies"),
-    }
-    star = load_warehouse(read_records(spark, sf_dir), scratch_folder(spark, "warehouse"), initial)
+    records, warehouse = _clean_records(spark, sf_dir), scratch_folder(spark, "warehouse")
+    star = load_warehouse(records, warehouse, _initial_members(spark, sf_dir))
     attributes = ["lei", "lender_name", *PLACE, "loan_purpose", "action_taken"]
     keys = (dimension.key for dimension in DIMENSIONS)
     return star.records(attributes).selectExpr(
@@ -43,6 +51,23 @@ def warehouse_load_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def warehouse_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the records that the load sets aside; each with the key fields that it lacks."""
+    written = publish_quarantine(read_records(spark, sf_dir), scratch_folder(spark, "quarantine"))
+    values = ["record_id", "received_at", "activity_year", "lei", "action_taken", "loan_amount"]
+    keys = ["state_code", "loan_type", "loan_purpose", "lien_status"]
+    return written.rows.select(*values, *keys, "missing_fields")
+
+
+def incremental_warehouse_load_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the star in three cycles by time of receipt; what each of them has added."""
+    records, warehouse = read_records(spark, sf_dir), scratch_folder(spark, "warehouse")
+    initial = _initial_members(spark, sf_dir)
+    for until in _CYCLE_ENDS:
+        cycles.load_cycle(records, warehouse, until, initial)
+    return cycles.describe_cycles(spark, warehouse)
+
+
 def dim_lender_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Add the records' lenders to the lender dimension; all members with their record counts."""
     stored = read_table(spark, sf_dir, "lenders")
@@ -78,7 +103,7 @@ def dim_loan_build(spark: SparkSession, sf_dir: str) -> DataFrame:
 def dim_applicant_profile_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the applicant-profile dimension: one member per hash, as its first record has it."""
     output = scratch_folder(spark, "profiles")
-    return upsert_dimension(PROFILE, read_records(spark, sf_dir), output).selectExpr(
+    return upsert_dimension(HASHED_PROFILE, read_records(spark, sf_dir), output).selectExpr(
         "profile_hash",
         "applicant_profile_key",
         "first_record_id",
@@ -115,6 +140,20 @@ def resubmission_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     return resubmission.merge_resubmission(landed_delivery(spark, sf_dir, "resubmission"), target)
 
 
+def _clean_records(spark: SparkSession, tables: str) -> DataFrame:
+    """The records as a load needs them, which is without the columns that staging leaves out."""
+    if Release.latest(spark, tables):
+        return read_records(spark, tables)
+    return read_clean_records(spark, table_path(tables, "loan_applications"))
+
+
+def _initial_members(spark: SparkSession, tables: str) -> dict[Dimension, DataFrame]:
+    return {
+        LENDER: read_table(spark, tables, "lenders"),
+        GEOGRAPHY: read_table(spark, tables, "geographies"),
+    }
+
+
 def _with_previous_key(merged: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
     previous = stored.selectExpr(*dimension.identity, f"{dimension.key} AS previous_key")
     members = merged.join(previous, list(dimension.identity), "left")

@@ -1,12 +1,12 @@
 """A table of records kept in slices by year and state, of which a resubmission replaces some.
 
-A release holds only the slices that its run wrote; the table is the newest version of each. Only
-states of two capitals can be resubmitted, so all other spellings and null share one folder.
+A release holds only the slices that its run wrote; the table is the newest version of each.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lienhouse.domain import DEFAULT_COVERAGE, Coverage
 from lienhouse.operators.joins import keep_listed, lookup_join
 from lienhouse.operators.numbering import number_by_id
 from lienhouse.operators.parallel import idle_cores
@@ -16,46 +16,30 @@ from lienhouse.plans.ingest.job import recognised_extracts
 from lienhouse.plans.ingest.rules import judge_rows
 from lienhouse.schema import RECORD_FIELDS
 from lienhouse.session import checkpoint
-from lienhouse.sources import files
 from lienhouse.sources.extracts import Delivery, read_extracts, refusing_ragged_lines
 from lienhouse.sources.releases import Release
+from lienhouse.sources.slices import RECORDS, SLICE, stored_records
 
-RECORDS = "records"
 QUARANTINE = "quarantine"
 
-_SLICE = {
-    "slice_year": "activity_year",
-    "slice_state": r"IF(state_code RLIKE r'\A[A-Z]{2}\z', state_code, 'other')",
-}
-
 
 def store_records(records: DataFrame, target: str) -> Release:
     """Publish `records` as the first, or the new, version of every slice in which they fall."""
     release = Release.draft(records.sparkSession, target)
     if cores := idle_cores(records):
         # Ranges keep the files few, and still divide a large slice evenly among the tasks.
-        records = records.repartitionByRange(cores, *map(F.expr, _SLICE.values()), "record_id")
+        records = records.repartitionByRange(cores, *map(F.expr, SLICE.values()), "record_id")
     _write_slices(release, records)
     release.publish()
     return release
 
 
-def stored_records(release: Release) -> DataFrame:
-    """The whole table as of a release."""
-    spark = release.spark
-    newest = {}
-    for table in reversed(release.history(RECORDS)):
-        for year in files.list_names(spark, table):
-            if year.startswith("slice_year="):
-                for state in files.list_names(spark, f"{table}/{year}"):
-                    newest[year, state] = f"{table}/{year}/{state}"
-    return release.read(RECORDS, newest.values()).drop(*_SLICE)
-
-
 @refusing_ragged_lines()
-def merge_folder(spark: SparkSession, raw_folder: str, target: str) -> DataFrame:
+def merge_folder(
+    spark: SparkSession, raw_folder: str, target: str, coverage: Coverage = DEFAULT_COVERAGE
+) -> DataFrame:
     """`merge_resubmission` for the recognised CSV extracts of a folder."""
-    entries = recognised_extracts(spark, raw_folder)
+    entries = recognised_extracts(spark, raw_folder, coverage)
     return merge_resubmission(read_extracts(spark, entries, fields=RECORD_FIELDS), target)
 
 
@@ -105,8 +89,8 @@ def _judged_rows(delivery: Delivery) -> DataFrame:
 
 
 def _write_slices(release: Release, records: DataFrame) -> DataFrame:
-    sliced = records.withColumns({name: F.expr(value) for name, value in _SLICE.items()})
-    return release.write(RECORDS, sliced, partition_by=list(_SLICE))
+    sliced = records.withColumns({name: F.expr(value) for name, value in SLICE.items()})
+    return release.write(RECORDS, sliced, partition_by=list(SLICE))
 
 
 def _slice_summary(before: DataFrame, written: DataFrame) -> DataFrame:

@@ -1,21 +1,22 @@
 """The staging table: clean records with a row number, a load time and a profile hash."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lienhouse.errors import InputRefused
+from lienhouse.errors import NothingToLoad
 from lienhouse.functions.records import profile_hash
-from lienhouse.functions.sql import aliased, quoted
 from lienhouse.operators.joins import lookup_join
 from lienhouse.operators.numbering import number_by_id, number_rows
 from lienhouse.operators.parallel import spread
 from lienhouse.plans.ingest.job import clean_rows
 from lienhouse.schema import NUMERIC_FIELDS, STAGED_FIELDS
 from lienhouse.sources import files
-from lienhouse.sources.extracts import normal_column_name, require_columns
+from lienhouse.sources.columns import conformed, normal_column_name
 from lienhouse.sources.releases import Release
+from lienhouse.sources.slices import RECORDS, stored_records
 
 STAGING = "staging"
 
@@ -23,12 +24,12 @@ _STAGED_TYPES = {"record_id": "bigint", **dict.fromkeys(STAGED_FIELDS, "string")
 
 
 def read_clean_records(spark: SparkSession, path: str) -> DataFrame:
-    """The clean rows in the output folder of an ingest, or in any Parquet file or folder.
+    """The clean rows in the output of an ingest, in stored slices, or in any Parquet.
 
     Parquet without a `record_id` is given one that follows file name and row order.
     """
-    if ingested := Release.latest(spark, path):
-        return clean_rows(ingested)
+    if release := Release.latest(spark, path):
+        return stored_records(release) if release.find(RECORDS) else clean_rows(release)
     records = spark.read.parquet(files.describe(spark, path).path)
     if "record_id" in map(normal_column_name, records.columns):
         return conform(records)
@@ -42,16 +43,7 @@ def read_clean_records(spark: SparkSession, path: str) -> DataFrame:
 
 def conform(records: DataFrame) -> DataFrame:
     """`records` in the names and types of staging; refused if columns are repeated or missing."""
-    names = [normal_column_name(column) for column in records.columns]
-    require_columns("The clean input", names, _STAGED_TYPES)
-    columns = [
-        (name, _STAGED_TYPES.get(name, own_type))
-        for name, (_, own_type) in zip(names, records.dtypes, strict=True)
-    ]
-    if columns == records.dtypes:
-        return records
-    casts = {name: f"CAST({quoted(name)} AS {sql_type})" for name, sql_type in columns}
-    return records.toDF(*names).selectExpr(*aliased(casts))
+    return conformed("The clean input", records, _STAGED_TYPES)
 
 
 def staged_rows(
@@ -59,22 +51,30 @@ def staged_rows(
 ) -> DataFrame:
     """Conformed records as staging rows, numbered 1..n in `record_id` order.
 
-    Beyond some 50 million records that numbering shuffles them once. Where gaps do no harm,
-    `keep_ids` makes `record_id` the row id instead, and no record is shuffled at any size.
+    That numbering sorts the ids, and of a large input shuffles the records that are not stored in
+    their order. Where gaps do no harm, `keep_ids` makes `record_id` the row id and saves both.
     """
     ids = records.select("record_id")
     if ids.isEmpty():
-        raise InputRefused("There are no records to stage; the staging table stays as it is")
+        raise NothingToLoad("There are no records to stage; the staging table stays as it is")
     if keep_ids:
         numbered = records.withColumn("stg_row_id", F.col("record_id"))
     else:
         numbered = number_by_id(spread(records, "record_id"), ids, "stg_row_id")
+    return staging_columns(numbered, loaded_at)
+
+
+def staging_columns(
+    numbered: DataFrame, loaded_at: datetime | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Conformed records with a `stg_row_id`, in the staging table's and the `carried` columns."""
     return numbered.withColumn("load_timestamp", F.lit(loaded_at or datetime.now(UTC))).selectExpr(
         "stg_row_id",
         "record_id",
         "load_timestamp",
         *STAGED_FIELDS,
         f"{profile_hash()} AS profile_hash",
+        *carried,
     )
 
 

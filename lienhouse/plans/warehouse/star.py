@@ -2,23 +2,30 @@
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lienhouse.operators.joins import column_bytes, lookup_join
+from lienhouse.operators.joins import column_bytes, frequent_keys, join_on, lookup_join
 from lienhouse.operators.parallel import map_concurrently
 from lienhouse.plans.warehouse.dimensions import DIMENSIONS, LOAN, PLACE, Dimension, write_dimension
+from lienhouse.session import checkpoint
 from lienhouse.sources.releases import Release
 
 FACT = "fact_loan_application"
+FACT_PARTITIONS = ("application_year",)
 
 
 class MeasuredTable:
-    """A stored dimension that knows its size, which decides how facts are joined to it."""
+    """A stored dimension that knows its size, which decides how facts are joined to it.
+
+    If it is too large to broadcast, the load that builds the facts notes its `frequent` members.
+    """
 
     def __init__(self, rows: DataFrame, first_needed: Sequence[str] = ()):
         self.rows = rows
+        self.frequent: DataFrame | None = None
         self._bytes: dict[str, int] = {}
         self.size_of(first_needed)
 
@@ -37,14 +44,14 @@ class Star:
     dimensions: Mapping[Dimension, MeasuredTable]
 
     @classmethod
-    def read(cls, release: Release) -> "Star":
-        """The star as a release of the warehouse has it."""
+    def read(cls, release: Release, wanted: Sequence[Dimension] = DIMENSIONS) -> "Star":
+        """The star, with the `wanted` dimensions, as a release of the warehouse has it."""
 
         def stored(dimension: Dimension) -> MeasuredTable:
             return MeasuredTable(release.read(dimension.table), [dimension.key])
 
-        tables = map_concurrently(release.spark, stored, DIMENSIONS)
-        return cls(release.read(FACT), dict(zip(DIMENSIONS, tables, strict=True)))
+        tables = map_concurrently(release.spark, stored, wanted)
+        return cls(release.read(FACT), dict(zip(wanted, tables, strict=True)))
 
     @classmethod
     def write(
@@ -61,12 +68,11 @@ class Star:
 
         def merged(dimension: Dimension) -> MeasuredTable:
             rows = write_dimension(release, dimension, staging, initial.get(dimension))
-            return MeasuredTable(rows, [*dimension.identity, dimension.key])
+            return MeasuredTable(rows, rows.columns)
 
         tables = map_concurrently(release.spark, merged, wanted)
         dimensions = dict(zip(wanted, tables, strict=True))
-        fact = release.write(FACT, _facts(staging, dimensions), partition_by=["application_year"])
-        return cls(fact, dimensions)
+        return cls(release.write(FACT, facts_of(staging, dimensions), FACT_PARTITIONS), dimensions)
 
     def records(self, columns: Collection[str] = ()) -> DataFrame:
         """The facts shaped like records, with those dimension `columns` that are asked for.
@@ -77,25 +83,49 @@ class Star:
         for dimension, table in self.dimensions.items():
             wanted = [c for c in table.rows.columns if c in columns and c != dimension.key]
             if wanted:
-                rows = lookup_join(
-                    rows,
-                    table.rows.selectExpr(dimension.key, *wanted),
-                    [dimension.key],
-                    salt_by=["source_row_id"],
-                    table_bytes=table.size_of([dimension.key, *wanted]),
-                )
+                members = table.rows.selectExpr(dimension.key, *wanted)
+                rows = self.join(rows, dimension, members, table.size_of([dimension.key, *wanted]))
         return rows
 
+    def join(
+        self, facts: DataFrame, dimension: Dimension, members: DataFrame, member_bytes: int
+    ) -> DataFrame:
+        """Add columns of a dimension's `members` to facts, without reading any fact yet."""
+
+        def frequent() -> DataFrame:
+            known = self.dimensions[dimension].frequent
+            return frequent_keys(self.fact, [dimension.key]) if known is None else known
+
+        return lookup_join(
+            facts,
+            members,
+            [dimension.key],
+            salt_by=["source_row_id"],
+            table_bytes=member_bytes,
+            frequent=frequent,
+        )
+
 
-def _facts(staging: DataFrame, dimensions: Mapping[Dimension, MeasuredTable]) -> DataFrame:
+def facts_of(
+    staging: DataFrame, dimensions: Mapping[Dimension, MeasuredTable], lineage: Sequence[str] = ()
+) -> DataFrame:
+    """A fact for each staging row, with its key in each dimension and its `lineage` columns."""
     identities = (column for dimension in dimensions for column in dimension.identity)
-    carried = ["record_id", "loan_amount", "income", "load_timestamp"]
-    rows = staging.selectExpr(
+    carried = ["record_id", "loan_amount", "income", "load_timestamp", *lineage]
+    rows = unkeyed = staging.selectExpr(
         "stg_row_id AS source_row_id",
         "activity_year AS application_year",
         *carried,
         *(f"{PLACE.get(column, column)} AS {column}" for column in identities),
     )
+
+    def find_frequent(dimension: Dimension) -> DataFrame:
+        table, identity = dimensions[dimension], dimension.identity
+        counted = F.broadcast(frequent_keys(unkeyed, identity))
+        members = table.rows.select(*identity, dimension.key)
+        table.frequent = checkpoint(join_on(members, counted, identity))
+        return table.frequent
+
     for dimension, table in dimensions.items():
         columns = [*dimension.identity, dimension.key]
         rows = lookup_join(
@@ -105,6 +135,7 @@ def _facts(staging: DataFrame, dimensions: Mapping[Dimension, MeasuredTable]) ->
             salt_by=["source_row_id"],
             null_safe=dimension is LOAN,
             table_bytes=table.size_of(columns),
+            frequent=partial(find_frequent, dimension),
         )
     keys = (dimension.key for dimension in dimensions)
     return rows.selectExpr("source_row_id", *keys, *carried, "application_year")

@@ -11,7 +11,7 @@ from lienhouse.sources.releases import Release
 
 
 def analytical_views(star: Star) -> dict[str, DataFrame]:
-    """The views by name. Nothing is computed until one is read."""
+    """The views by name. No fact is read until a view is."""
     by_lender = star.records(["lei"])
     by_place = overview.lending_totals(star.fact, [GEOGRAPHY.key]).join(
         star.dimensions[GEOGRAPHY].rows, GEOGRAPHY.key

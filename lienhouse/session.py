@@ -63,7 +63,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: for bulky rows, of which readers need only some columns."""
+    """Like `checkpoint`, but as Parquet: for bulky rows, or readers of only some columns."""
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
     rows.write.parquet(path, compression="zstd")

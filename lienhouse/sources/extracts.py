@@ -2,7 +2,7 @@
 
 import csv
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -11,13 +11,16 @@ from itertools import accumulate
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from lienhouse.domain import DEFAULT_COVERAGE, Coverage
 from lienhouse.errors import InputRefused
-from lienhouse.functions.sql import decode
+from lienhouse.functions.sql import decode, quoted
 from lienhouse.schema import LINEAGE_COLUMNS
 from lienhouse.sources import files
+from lienhouse.sources.columns import normal_column_name, require_columns
 from lienhouse.sources.tables import read_table, small_table
 
 _LISTING_SCHEMA = "file_id bigint, folder string, file_name string, arrived_at timestamp"
@@ -26,14 +29,19 @@ _LISTING_SCHEMA = "file_id bigint, folder string, file_name string, arrived_at t
 _ROW_BITS = 33
 _SPLIT_POSITIONS = 2**29
 
-_RAGGED_LINE = r"reading file (\S+)\..*?Malformed CSV record: (.*?) SQLSTATE"
+_QUOTED_CELL = """r'(?<![^,])"(?:[^"]++|"")*+"'"""
+_OVERLONG_LINE = r"\[USER_RAISED_EXCEPTION\] (.*? has a line with more cells .*?) SQLSTATE"
 
 
 class Delivery(NamedTuple):
-    """Extract files (`file_id`, `folder`, `file_name`, `arrived_at`) and their raw rows."""
+    """Extract files (`file_id`, `folder`, `file_name`, `arrived_at`) and their raw rows.
+
+    Names and contents are judged by the years and states of the `coverage`.
+    """
 
     files: DataFrame
     rows: DataFrame
+    coverage: Coverage = DEFAULT_COVERAGE
 
 
 def landed_delivery(spark: SparkSession, tables: str, folder: str | None = None) -> Delivery:
@@ -44,25 +52,6 @@ def landed_delivery(spark: SparkSession, tables: str, folder: str | None = None)
     return Delivery(listing, read_table(spark, tables, "extract_rows"))
 
 
-def normal_column_name(name: str) -> str:
-    """A column name stripped, in lower case, with hyphens and spaces as underscores."""
-    return re.sub("[- ]", "_", name.strip().lower())
-
-
-def require_columns(
-    source: str, columns: Sequence[str], required: Iterable[str] = (), *, exactly: bool = False
-) -> None:
-    """Refuse `source` for repeated or missing columns and, if `exactly`, for further ones."""
-    problems = {
-        "duplicate": {name for name, times in Counter(columns).items() if times > 1},
-        "missing": set(required) - set(columns),
-        "unexpected": set(columns) - set(required) if exactly else set(),
-    }
-    found = [f"{kind} columns {sorted(names)}" for kind, names in problems.items() if names]
-    if found:
-        raise InputRefused(f"{source} has {' and '.join(found)}")
-
-
 def read_header(spark: SparkSession, path: str, separator: str = ",") -> list[str]:
     """The column names in the first line of a file, as written."""
     line = files.read_first_line(spark, path)
@@ -84,17 +73,30 @@ def read_text_columns(
     return spark.read.schema(schema).options(**options).csv([files.escape_glob(p) for p in paths])
 
 
+def read_padded_columns(
+    spark: SparkSession, paths: Sequence[str], columns: Sequence[str], multiline: bool
+) -> DataFrame:
+    """`read_text_columns` for extracts, in which the cells that a short line lacks are null."""
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_line", "multiLine": multiline}
+    lines = read_text_columns(spark, paths, [*columns, "_line"], **options)
+    commas = f"regexp_count(regexp_replace(_line, {_QUOTED_CELL}, ''), ',')"
+    # Spark reads a ragged line only together with a cell, so the message refers to one.
+    message = f"""concat_ws('', _metadata.file_path,
+        ' has a line with more cells than its header: ', left({quoted(columns[0])}, 0), _line)"""
+    is_fit = f"IF(_line IS NULL OR {commas} < {len(columns)}, true, raise_error({message}))"
+    return lines.where(is_fit).drop("_line")
+
+
 @contextmanager
 def refusing_ragged_lines() -> Iterator[None]:
-    """Turn Spark's failure on a line with too few or too many cells into `InputRefused`."""
+    """Turn Spark's failure on a line with more cells than its header into `InputRefused`."""
     try:
         yield
-    except Py4JJavaError as error:
-        found = re.search(_RAGGED_LINE, str(error), re.DOTALL)
+    except (Py4JJavaError, PySparkException) as error:
+        found = re.search(_OVERLONG_LINE, str(error), re.DOTALL)
         if found is None:
             raise
-        path, line = found.groups()
-        raise InputRefused(f"{path} has a line that does not fit its header: {line}") from error
+        raise InputRefused(found[1]) from error
 
 
 def list_extracts(spark: SparkSession, entries: Sequence[files.Entry]) -> DataFrame:
@@ -118,6 +120,7 @@ def read_extracts(
     fields: Sequence[str] | None = None,
     rename: Callable[[str], str] = normal_column_name,
     multiline: bool = False,
+    coverage: Coverage = DEFAULT_COVERAGE,
 ) -> Delivery:
     """Read files of one folder, whose headers must name exactly `fields` if those are given.
 
@@ -132,10 +135,10 @@ def read_extracts(
         layouts[tuple(columns)].append(entry.path)
     lineage = _lineage(entries)
     parts = (
-        read_text_columns(spark, paths, columns, multiLine=multiline).selectExpr(*lineage, "*")
+        read_padded_columns(spark, paths, columns, multiline).selectExpr(*lineage, "*")
         for columns, paths in layouts.items()
     )
-    return Delivery(list_extracts(spark, entries), reduce(DataFrame.unionByName, parts))
+    return Delivery(list_extracts(spark, entries), reduce(DataFrame.unionByName, parts), coverage)
 
 
 def read_extract(spark: SparkSession, path: str, **options) -> Delivery:

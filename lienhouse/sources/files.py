@@ -47,10 +47,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a UTF-8 file, without byte-order mark; empty for an empty file."""
+    """The first line of a UTF-8 file, compressed or not, without byte-order mark; maybe empty."""
     file_system, location = _resolve(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(spark._jsc.hadoopConfiguration()).getCodec(location)
+    stream = file_system.open(location)
+    if codec is not None:
+        stream = codec.createInputStream(stream)
     java_io = spark._jvm.java.io
-    reader = java_io.BufferedReader(java_io.InputStreamReader(file_system.open(location), "UTF-8"))
+    reader = java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8"))
     try:
         return (reader.readLine() or "").removeprefix("\ufeff")
     finally:
@@ -72,6 +77,13 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a path that is not taken yet, on the same file system."""
+    file_system, location = _resolve(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _resolve(spark, new_path)[1]):
+        raise InputRefused(f"{path} cannot be renamed to {new_path}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` as a full URI, which names the same place on every machine."""
     file_system, location = _resolve(spark, path)

@@ -9,6 +9,8 @@ names that subfolder in an empty marker file:
 Readers see only marked releases. Creating the marker is the single step that publishes, so a run
 that stops leaves the last release as it was, also on object stores without an atomic rename.
 Nothing is ever overwritten or removed; how long old releases are kept is up to their owner.
+
+A release either replaces a table or appends a part to it; `compact` merges the parts again.
 """
 
 import json
@@ -25,6 +27,7 @@ from lienhouse.sources import files
 
 _NAME = re.compile("[0-9]+-[0-9a-f]{8}")
 _MARKERS = "_published"
+_APPENDED_MARK = "_appended"
 _SCHEMA_FILE = "_schema.json"
 _SOURCE_FILE = "_source.txt"
 
@@ -81,6 +84,12 @@ class Release:
         files.write_text(self.spark, f"{path}/{_SCHEMA_FILE}", rows.schema.json())
         return self._read(rows.schema, [path])
 
+    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Add rows to a table, whose earlier ones stay where they are; return them as read back."""
+        written = self.write(table, rows, partition_by)
+        self.write_text(f"{table}/{_APPENDED_MARK}", "")
+        return written
+
     def write_text(self, item: str, text: str) -> None:
         """Write a small text file, such as a report."""
         files.write_text(self.spark, self.path(item), text)
@@ -89,7 +98,18 @@ class Release:
         """The newest version of `table` or, in its schema, the parts of it at other `paths`."""
         newest = self._locate(table)
         schema = json.loads(files.read_first_line(self.spark, f"{newest}/{_SCHEMA_FILE}"))
-        return self._read(StructType.fromJson(schema), [newest] if paths is None else paths)
+        paths = self.parts(table) if paths is None else paths
+        return self._read(StructType.fromJson(schema), paths)
+
+    def parts(self, table: str) -> list[str]:
+        """The folders that make up `table`, newest first, back to the one that last replaced it."""
+        parts = []
+        for path in self.history(table):
+            if files.exists(self.spark, path):
+                parts.append(path)
+                if not files.exists(self.spark, f"{path}/{_APPENDED_MARK}"):
+                    break
+        return parts
 
     def publish(self, source: str = "") -> None:
         """Make the release visible, unless it builds on one that is no longer the latest.
@@ -111,7 +131,9 @@ class Release:
         return files.read_first_line(self.spark, note) if files.exists(self.spark, note) else ""
 
     def _read(self, schema: StructType, paths: Iterable[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(files.escape_glob, paths))
+        # Without the option, Spark refuses partition folders under more than one part.
+        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*map(files.escape_glob, paths))
 
     def _locate(self, table: str) -> str:
         path = self.find(table)
@@ -120,6 +142,14 @@ class Release:
         return path
 
 
+def compact(spark: SparkSession, folder: str, table: str, partition_by: Sequence[str] = ()) -> None:
+    """Publish all parts of an appended table as one, so that readers no longer need them."""
+    release = Release.draft(spark, folder)
+    source = release.source_of(table)
+    release.write(table, release.read(table), partition_by)
+    release.publish(source)
+
+
 def _published(spark: SparkSession, folder: str) -> tuple[str, ...]:
     names = filter(_NAME.fullmatch, files.list_names(spark, f"{folder}/{_MARKERS}"))
     return tuple(sorted(names, key=lambda name: (len(name), name), reverse=True))

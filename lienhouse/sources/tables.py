@@ -1,4 +1,4 @@
-"""The input tables, as `<name>.parquet` in one folder, read with their declared schemas."""
+"""The input tables, as `<name>.parquet` in one folder, held to their declared schemas."""
 
 from collections.abc import Mapping, Sequence
 
@@ -8,7 +8,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lienhouse.schema import NUMERIC_FIELDS, RECORD_FIELDS, TRACT_ATTRIBUTES
+from lienhouse.sources.columns import conformed
 from lienhouse.sources.releases import Release
+from lienhouse.sources.slices import RECORDS, stored_records
 
 
 def _ddl(fields: Sequence[str], types: Mapping[str, str]) -> str:
@@ -39,6 +41,10 @@ SCHEMAS = {
         "state_param string, purpose_param string, county_param string, lender_param string, "
         "metric_param string, search_text string"
     ),
+    "report_selections": (
+        "selection_id bigint, years array<bigint>, states array<string>, purposes array<string>, "
+        "counties array<string>, leis array<string>, expected_records bigint"
+    ),
 }
 
 # The tables of a published warehouse that can serve as input tables.
@@ -55,15 +61,28 @@ def table_path(tables: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """The table `name` of the folder `tables`, or what stands for it if that is a warehouse."""
-    warehouse = Release.latest(spark, tables) if name in _IN_A_WAREHOUSE else None
-    if warehouse is None:
-        return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables, name))
-    stored = warehouse.read(_IN_A_WAREHOUSE[name])
+    """The table `name` of the folder `tables`, or what stands for it in a published output.
+
+    That may be a warehouse or, for the records, a folder of stored slices.
+    """
+    published = Release.latest(spark, tables) if name in _IN_A_WAREHOUSE else None
+    if published is None:
+        return read_file(spark, table_path(tables, name), name)
+    if name == "loan_applications" and published.find(RECORDS):
+        stored = stored_records(published)
+    else:
+        stored = published.read(_IN_A_WAREHOUSE[name])
     schema = StructType.fromDDL(SCHEMAS[name])
     return stored.withColumnRenamed("load_timestamp", "received_at").to(schema)
 
 
+def read_file(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet in the columns of the table `name`; refused if one is missing or repeated."""
+    types = dict(field.split() for field in SCHEMAS[name].split(", "))
+    rows = conformed(path, spark.read.parquet(path), types)
+    return rows if rows.columns == list(types) else rows.select(*types)
+
+
 def read_records(spark: SparkSession, tables: str) -> DataFrame:
     """The accepted application records, which most queries start from."""
     return read_table(spark, tables, "loan_applications")

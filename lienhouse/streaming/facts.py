@@ -1,14 +1,14 @@
 """Appending arriving records as facts, under lender keys that never change.
 
-Each batch publishes one release with its facts and the dimension, grown by its unseen lenders.
-Both appear at once, so no visible fact ever lacks its lender.
+Each batch publishes one release with its facts and, if it has any, its unseen lenders. Both appear
+at once, so no visible fact ever lacks its lender. `releases.compact` merges the batches of either.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lienhouse.operators.joins import lookup_join
-from lienhouse.plans.warehouse.dimensions import LENDER, write_dimension
+from lienhouse.plans.warehouse.dimensions import LENDER, extend_dimension
 from lienhouse.sources.releases import Release
 from lienhouse.streaming.running import start
 
@@ -34,13 +34,13 @@ def append_batch(batch: DataFrame, batch_id: int, output: str, lenders: DataFram
     source = f"batch {batch_id}"
     if release.source_of(FACTS) == source:
         return
-    dimension = write_dimension(release, LENDER, batch, lenders)
+    dimension = extend_dimension(release, LENDER, batch, lenders)
     keyed = lookup_join(batch, dimension.select("lei", "lei_key"), ["lei"], salt_by=["record_id"])
-    release.write(FACTS, keyed.drop("lei").withColumnRenamed("activity_year", "application_year"))
+    release.append(FACTS, keyed.drop("lei").withColumnRenamed("activity_year", "application_year"))
     release.publish(source)
 
 
 def read_facts(spark: SparkSession, output: str) -> tuple[DataFrame, DataFrame]:
     """The facts of all published batches, and the lender dimension that goes with them."""
     release = Release.open(spark, output)
-    return release.read(FACTS, release.history(FACTS)), release.read(LENDER.table)
+    return release.read(FACTS), release.read(LENDER.table)

@@ -21,14 +21,15 @@ from lienhouse.streaming.running import start
 COUNTY_METRICS = "county_metrics"
 DAILY_LOADS = "daily_loads"
 
-# Tasks aggregate before they shuffle, so a few state stores serve any number of records.
-STATE_PARTITIONS = 4
+# Tasks aggregate before they shuffle, so a few state stores serve any number of records. A stream
+# keeps the number of `stores` with which it was first started.
+STATE_STORES = 4
 
 _SETTING_LOCK = Lock()
 
 
 def follow_county_metrics(
-    records: DataFrame, output: str, poll: str | None = None
+    records: DataFrame, output: str, poll: str | None = None, stores: int = STATE_STORES
 ) -> StreamingQuery:
     """Keep the outcome counts and rates of each year, state and county current."""
     keys = ["activity_year", "state_code", "county_code"]
@@ -41,10 +42,12 @@ def follow_county_metrics(
         )
         .selectExpr(*keys, *from_sums(*DECISION_COUNTS, *DECISION_RATES), "last_received_at")
     )
-    return _maintain(counties, keys, output, COUNTY_METRICS, poll)
+    return _maintain(counties, keys, output, COUNTY_METRICS, poll, stores)
 
 
-def follow_daily_loads(records: DataFrame, output: str, poll: str | None = None) -> StreamingQuery:
+def follow_daily_loads(
+    records: DataFrame, output: str, poll: str | None = None, stores: int = STATE_STORES
+) -> StreamingQuery:
     """Keep count, per UTC day of receipt and state, of all, late and incomplete records.
 
     A year's records are due in the next one; they are late after that.
@@ -61,7 +64,7 @@ def follow_daily_loads(records: DataFrame, output: str, poll: str | None = None)
             F.expr("sum(loan_amount) AS total_loan_amount"),
         )
     )
-    return _maintain(days, keys, output, DAILY_LOADS, poll)
+    return _maintain(days, keys, output, DAILY_LOADS, poll, stores)
 
 
 def upsert(changed: DataFrame, keys: Sequence[str], output: str, table: str) -> None:
@@ -79,12 +82,12 @@ def upsert(changed: DataFrame, keys: Sequence[str], output: str, table: str) ->
 
 
 def _maintain(
-    totals: DataFrame, keys: Sequence[str], output: str, table: str, poll: str | None
+    totals: DataFrame, keys: Sequence[str], output: str, table: str, poll: str | None, stores: int
 ) -> StreamingQuery:
     writer = totals.writeStream.outputMode("update").foreachBatch(
         lambda changed, _: upsert(changed, keys, output, table)
     )
-    with _shuffle_partitions(totals.sparkSession, STATE_PARTITIONS):
+    with _shuffle_partitions(totals.sparkSession, stores):
         return start(writer, output, poll)
 
 

@@ -43,7 +43,7 @@ SEARCHES = [
 
 
 def write_awkward_tables(folder: Path, seed: int = 7) -> str:
-    """Write all nine tables and return their folder."""
+    """Write all ten tables and return their folder."""
     chance = random.Random(seed)
     files, rows = _extracts(chance)
     return write_tables(
@@ -96,6 +96,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
             for entry in range(60)
         ],
         dashboard_requests=_requests(chance),
+        report_selections=_selections(chance),
     )
 
 
@@ -227,3 +228,17 @@ def _requests(chance: random.Random) -> list[dict]:
         for n in range(900)
     ]
     return requests + requests[:60]
+
+
+def _selections(chance: random.Random) -> list[dict]:
+    unset = [None, []] * 5 + [[None]]
+    pools = {
+        "years": [*unset, [2025], [2025, 2025, None], [2021, 2024], [2023], [1999]],
+        "states": [*unset, ["Texas"], ["California", "Unknown", "tx"], ["TX"], ["it's ${odd}"]],
+        "purposes": [*unset, ["Home purchase", "Unknown"], ["Refinancing"], [" Refinancing"]],
+        "counties": [*unset, ["TX - 48001", "Unknown county"], ["Unmapped county"]],
+        "leis": [*unset, LEIS[:12], ODD_LEIS, ["TESTONLYPURCHASES000"]],
+        "expected_records": [None, 0, 650],
+    }
+    chosen = [{name: chance.choice(pool) for name, pool in pools.items()} for _ in range(69)]
+    return [{"selection_id": 7 * n - 20, **lists} for n, lists in enumerate([*chosen, {}])]

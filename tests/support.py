@@ -18,6 +18,8 @@ _ARROW_TYPES = {
     "double": pa.float64(),
     "string": pa.string(),
     "timestamp": pa.timestamp("us", "UTC"),
+    "array<bigint>": pa.list_(pa.int64()),
+    "array<string>": pa.list_(pa.string()),
 }
 
 # This lender, like all records and names in the tests, is made up.
@@ -96,8 +98,8 @@ def tuples(rows, *columns: str) -> list[tuple]:
 def run_sql(statement: str, tables: str) -> pa.Table:
     """The result of a statement in DuckDB over a folder of input tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(tables, name)}'")
+        for table in Path(tables).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return pa.table(connection.sql(statement))
 
 

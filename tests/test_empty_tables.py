@@ -22,6 +22,7 @@ EXPECTED = {
     "legacy_rule_stats": 20,
     "denial_reason_slots": 4,
     "warehouse_data_quality": 4,
+    "incremental_warehouse_load_job": 3,
     "candidate_key_check": 2,
     "business_headline_figures": 1,
     "lender_match_summary": 1,

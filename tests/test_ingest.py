@@ -1,5 +1,6 @@
 """The ingest jobs on CSV files. The faulty cells and files are made up for the tests."""
 
+import gzip
 from pathlib import Path
 
 import pytest
@@ -114,7 +115,7 @@ def test_a_rerun_replaces_the_outputs_also_after_a_stop(spark, tmp_path, monkeyp
     ingest_folder(spark, extract.parent, output)
     write_csv(extract, [raw_row()] * 3)
     with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
-        stopped.setattr(job, "render_report", lambda counts: 1 / 0)
+        stopped.setattr(job, "render_report", lambda lines: 1 / 0)
         ingest_folder(spark, extract.parent, output)
     assert clean_rows(Release.open(spark, output)).count() == 1
     assert clean_rows(ingest_folder(spark, extract.parent, output)).count() == 3
@@ -159,8 +160,29 @@ def test_a_single_file_is_held_to_its_name(spark, tmp_path, name, message):
     assert Release.latest(spark, tmp_path / "out") is None
 
 
-@pytest.mark.parametrize("line", ["2024", "2024,B,9"])
-def test_a_line_with_too_few_or_too_many_cells_is_refused(spark, tmp_path, line):
+def test_a_compressed_file_with_short_lines_is_padded(spark, tmp_path):
+    lines = 'activity_year,lei,note\n2024,A,x\n2024,"B, ""b"", b"\n2024\n'
+    (tmp_path / "short.csv.gz").write_bytes(gzip.compress(lines.encode()))
+    release = ingest_file(spark, tmp_path / "short.csv.gz", tmp_path / "out")
+    assert tuples(clean_rows(release), "lei", "note") == [("A", "x"), ('B, "b", b', None)]
+    assert tuples(rejected_rows(release), "rejection_reason") == [("missing_lei",)]
+
+
+def test_names_and_contents_are_judged_by_the_given_years_and_states(spark, tmp_path):
+    rows = [raw_row(activity_year="2026", state_code=state) for state in ("WA", "TX")]
+    path, output = write_csv(tmp_path / "raw" / "hmda_2026_multi_state.csv", rows), tmp_path / "out"
+    with pytest.raises(InputRefused, match=r"outside the years \(2025,\)"):
+        ingest_folder(spark, tmp_path / "raw", output, years=[2025])
+    with pytest.raises(InputRefused, match=r"state \[TX\], no rows of OR$"):
+        ingest_folder(spark, tmp_path / "raw", output, years=[2026], states=["WA", "OR"])
+    with pytest.raises(InputRefused, match="two letters"):
+        ingest_file(spark, path, output, states=["Texas"])
+    release = ingest_file(spark, path, output, years=[2026], states=["wa", "TX"])
+    assert clean_rows(release).count() == 2
+
+
+@pytest.mark.parametrize("line", ["2024,B,", "2024,B,9"])
+def test_a_line_with_too_many_cells_is_refused(spark, tmp_path, line):
     (tmp_path / "ragged.csv").write_text(f"activity_year,lei\n2024,A\n{line}\n")
     with pytest.raises(InputRefused, match=f"ragged.csv has a line .*: {line}$"):
         ingest_file(spark, tmp_path / "ragged.csv", tmp_path / "out")
@@ -197,4 +219,8 @@ def test_of_many_runs_only_the_accepted_are_written(spark, awkward_tables, tmp_p
     release = job.ingest_runs(delivery, job.audit_folders(delivery), tmp_path)
     written = release.read("rows").join(release.read("files"), "file_id")
     assert tuples(written.select("folder", "status").distinct()) == [("main", "loaded")]
-    assert [report.name for report in Path(release.path("reports")).glob("*.txt")] == ["10.txt"]
+    (report,) = Path(release.path("reports")).glob("*/part-*")
+    alone = landed_delivery(spark, awkward_tables, "main")
+    single = job.ingest_run(alone, job.audit_folders(alone), tmp_path / "alone")
+    assert report.parent.name == "run_id=10"
+    assert report.read_text() == Path(single.path(job.REPORT)).read_text()

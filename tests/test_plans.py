@@ -1,15 +1,22 @@
 """What the physical plans must look like for the queries to hold at scale."""
 
 import re
+from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from lienhouse.catalog import all_queries
 from lienhouse.operators.parallel import spread
 from lienhouse.plans.ingest.rules import judge_rows
-from lienhouse.plans.warehouse import staging
+from lienhouse.plans.warehouse import checks, staging
+from lienhouse.plans.warehouse.load import build_star
+from lienhouse.plans.warehouse.star import Star
+from lienhouse.plans.warehouse.views import analytical_views
 from lienhouse.schema import RECORD_FIELDS
+from lienhouse.sources.releases import Release
 from lienhouse.sources.tables import read_records, read_table
+from tests.support import arrow_table, record, tuples
 
 QUERIES = all_queries()
 
@@ -60,6 +67,37 @@ def test_records_are_numbered_without_being_shuffled(spark, awkward_tables, caps
     assert "Exchange" not in plan.split("FileScan")[0]
 
 
+@pytest.mark.parametrize("overlapping", [False, True])
+def test_a_large_input_is_shuffled_only_where_its_files_overlap(
+    spark, tmp_path, as_if_large, capsys, overlapping
+):
+    files = [range(10_000 * n, 10_000 * n + 64 * (30 + 7 * n % 11), 64) for n in range(20)]
+    if overlapping:
+        files.append(range(30_001, 31_000, 64))
+    for number, ids in enumerate(files):
+        rows = arrow_table("loan_applications", [record(n) for n in ids])
+        pq.write_table(rows, tmp_path / f"{number}.parquet")
+    staged = staging.staged_rows(spark.read.parquet(str(tmp_path)).where("record_id % 7 > 0"))
+
+    kept = sorted(n for ids in files for n in ids if n % 7)
+    assert tuples(staged, "stg_row_id", "record_id") == [*enumerate(kept, 1)]
+    assert ("Exchange hashpartitioning" in final_plan(staged, capsys)) == overlapping
+
+
+def test_large_views_read_no_fact_until_asked_and_the_checks_shuffle_them_once(
+    spark, awkward_tables, tmp_path, request, capsys
+):
+    records = read_records(spark, awkward_tables)
+    fact = build_star(records, tmp_path).fact
+    request.getfixturevalue("as_if_large")
+    unreadable = fact.where("assert_true(record_id IS NULL, 'a fact was read') IS NULL")
+    star = replace(Star.read(Release.open(spark, tmp_path)), fact=unreadable)
+    assert len(analytical_views(star)) == 6
+
+    counts = checks._mapping_counts(staging.staged_rows(records, keep_ids=True), fact)
+    assert final_plan(counts, capsys).count("Exchange hashpartitioning") == 1
+
+
 def test_a_scan_with_splits_enough_is_not_spread(spark):
     scan = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
     assert spread(scan, "id") is scan

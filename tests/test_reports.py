@@ -9,7 +9,8 @@ from lienhouse.plans.reports import borrowers, scorecards, top_lenders, trends
 from lienhouse.plans.reports.pages import PAGES, publish_pages
 from lienhouse.plans.reports.visuals import Report, Visual
 from lienhouse.plans.warehouse.dimensions import LENDER
-from lienhouse.plans.warehouse.load import CAN_BE_KEYED, build_star
+from lienhouse.plans.warehouse.load import build_star
+from lienhouse.plans.warehouse.quarantine import CAN_BE_KEYED
 from lienhouse.sources.tables import read_records, read_table
 from tests.support import assert_same_table, tuples
 

@@ -10,12 +10,13 @@ from pyspark.errors import StreamingQueryException
 
 from lienhouse.plain_sql import plain_sql
 from lienhouse.plans.ingest.rules import judge_rows
+from lienhouse.plans.lenders.enrichment import enrich_lenders
 from lienhouse.schema import RECORD_FIELDS
-from lienhouse.sources.releases import Release
+from lienhouse.sources.releases import Release, compact
 from lienhouse.sources.tables import read_records, read_table
 from lienhouse.streaming import facts, ingest, metrics, queries
 from lienhouse.streaming.running import arriving
-from tests.support import arrow_table, assert_same_table, run_sql, table_rows, tuples
+from tests.support import arrow_table, assert_same_table, frame, record, run_sql, table_rows, tuples
 
 
 class Arrivals:
@@ -104,3 +105,29 @@ def test_facts_are_appended_once_under_lasting_keys(
     keys, leis, _ = zip(*tuples(lenders))
     assert len(set(keys)) == len(set(leis)) == len(keys)
     assert set(tuples(known)) < set(tuples(lenders))
+
+
+def test_a_batch_writes_only_new_lenders_and_outlasts_enrichment_and_compaction(spark, tmp_path):
+    output = str(tmp_path / "out")
+
+    def append(batch_id: int, lei: str) -> Release:
+        batch = frame(spark, "loan_applications", [record(batch_id, lei=lei)])
+        facts.append_batch(batch, batch_id, output, None)
+        return Release.open(spark, output)
+
+    append(0, "AAA")
+    assert not Path(append(1, "AAA").path("dim_lender")).exists()
+    # The institution is made up for the test.
+    body = '{"institutions": [{"lei": "AAA", "name": "Oak Bank", "period": 2025}]}'
+    responses = frame(spark, "filer_responses", [{"response_id": 1, "body": body}])
+    enrich_lenders(spark, output, tmp_path / "cache", responses, apply=True)
+    assert facts.read_facts(spark, output)[0].count() == 2
+    compact(spark, output, facts.FACTS)
+    append(1, "AAA")
+    latest = append(2, "BBB")
+    assert tuples(latest.read("dim_lender", [latest.path("dim_lender")]), "lei") == [("BBB",)]
+    assert len(latest.parts(facts.FACTS)) == 2
+
+    stored, lenders = facts.read_facts(spark, output)
+    named = tuples(stored.join(lenders, "lei_key"), "record_id", "lei_key", "lender_name")
+    assert named == [(0, 1, "Oak Bank"), (1, 1, "Oak Bank"), (2, 2, None)]

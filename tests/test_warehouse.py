@@ -11,13 +11,14 @@ from lienhouse.plans.analysis import overview
 from lienhouse.plans.warehouse import load, queries
 from lienhouse.plans.warehouse.checks import Check, require_pass, run_checks, validate_warehouse
 from lienhouse.plans.warehouse.dimensions import ACTION, DIMENSIONS, LENDER, upsert_dimension
-from lienhouse.plans.warehouse.load import CAN_BE_KEYED, QUARANTINE, load_warehouse
+from lienhouse.plans.warehouse.load import load_warehouse
+from lienhouse.plans.warehouse.quarantine import CAN_BE_KEYED, QUARANTINE, publish_quarantine
 from lienhouse.plans.warehouse.staging import STAGING, load_staging, read_clean_records
 from lienhouse.plans.warehouse.star import FACT, MeasuredTable, Star
 from lienhouse.plans.warehouse.views import register_warehouse
 from lienhouse.schema import PRODUCT_FIELDS, PROFILE_FIELDS, STAGED_FIELDS
 from lienhouse.sources.releases import Release
-from lienhouse.sources.tables import read_records
+from lienhouse.sources.tables import read_records, table_path
 from tests.support import (
     NOON,
     arrow_table,
@@ -27,11 +28,12 @@ from tests.support import (
     record,
     table_rows,
     tuples,
+    write_tables,
 )
 
 
-def profile_of(row: dict) -> str:
-    return "|".join((row[field] or "").strip() for field in PROFILE_FIELDS)
+def profile_of(row: dict) -> tuple:
+    return tuple((row.get(field) or "").strip() for field in PROFILE_FIELDS)
 
 
 def place_of(row: dict) -> tuple:
@@ -60,7 +62,7 @@ def test_staging_numbers_and_hashes_every_record(spark, tables):
                 for name in ("record_id", "activity_year", "lei", "loan_amount", "income")
             },
             "stg_row_id": number,
-            "profile_hash": hashlib.sha256(profile_of(row).encode()).hexdigest(),
+            "profile_hash": hashlib.sha256("|".join(profile_of(row)).encode()).hexdigest(),
         }
         for number, row in enumerate(records, 1)
     ]
@@ -105,6 +107,55 @@ def test_unfit_input_leaves_the_old_staging_table(spark, tmp_path):
     assert len(list(tmp_path.glob("0*"))) == 1
 
 
+def tables_with(folder, records) -> str:
+    tables = write_tables(folder)
+    pq.write_table(records, table_path(tables, "loan_applications"))
+    return tables
+
+
+def test_loads_read_hyphenated_columns_and_keep_lookalike_profiles_apart(spark, tmp_path):
+    races = [("5|", "3"), ("5", "|3"), ("5| ", "3"), ("5", "3")]
+    rows = [record(n, applicant_race_1=a, applicant_race_2=b) for n, (a, b) in enumerate(races)]
+    spellings = {"loan_amount": "Loan-Amount", "applicant_race_1": " applicant_race-1"}
+    records = arrow_table("loan_applications", rows).drop_columns("applicant_race_observed")
+    tables = tables_with(tmp_path, records.rename_columns(spellings))
+
+    assert tuples(queries.staging_load_job(spark, tables), "record_id", "profile_hash") == [
+        (n, hashlib.sha256("|".join(profile_of(row)).encode()).hexdigest())
+        for n, row in enumerate(rows)
+    ]
+    facts = queries.warehouse_load_job(spark, tables)
+    _, amounts, keys = zip(*tuples(facts, "record_id", "loan_amount", "applicant_profile_key"))
+    assert amounts == (200000,) * 4
+    assert keys[0] == keys[2] and len(set(keys)) == 3
+
+
+@pytest.mark.parametrize(
+    "query", [queries.staging_load_job, queries.warehouse_load_job, queries.load_calendar]
+)
+def test_the_queries_refuse_missing_and_repeated_columns(spark, tmp_path, monkeypatch, query):
+    monkeypatch.setattr(Release, "write", lambda *_, **__: pytest.fail("something was written"))
+    records = arrow_table("loan_applications", [record(1)])
+    unfit = {
+        r"missing columns \['income'\]": records.drop_columns("income"),
+        r"duplicate columns \['lei'\]": records.append_column("LEI ", records["lei"]),
+    }
+    for message, table in unfit.items():
+        with pytest.raises(InputRefused, match=message):
+            query(spark, tables_with(tmp_path / message[:7], table))
+
+
+def test_a_rerun_replaces_the_quarantine_also_with_nothing(spark, tmp_path):
+    rows = [record(1, state_code="", county_code=None), record(2, lien_status=None, aus_1="x")]
+    records = frame(spark, "loan_applications", rows)
+    first = publish_quarantine(records, tmp_path)
+    assert first[1:] == (2, 1, 1)
+    assert first.rows.columns == [*records.columns, "missing_fields"]
+    assert tuples(first.rows, "record_id", "aus_1", "missing_fields") == [(2, "x", "lien_status")]
+    assert publish_quarantine(records.limit(1), tmp_path)[1:] == (1, 1, 0)
+    assert Release.open(spark, tmp_path).read(QUARANTINE).isEmpty()
+
+
 def assert_facts_follow_records(spark, tables):
     required = ("state_code", "loan_type", "loan_purpose", "lien_status")
     records = {
@@ -158,8 +209,8 @@ def test_reloading_keeps_members_and_a_failed_load_changes_nothing(spark, tmp_pa
         load_warehouse(second, tmp_path)
     published = Release.open(spark, tmp_path)
     assert tuples(published.read(FACT), "record_id", "source_row_id") == [(1, 1)]
-    assert tuples(published.read(QUARANTINE), "record_id", "reason") == [
-        (2, "missing_state_code;missing_loan_type")
+    assert tuples(published.read(QUARANTINE), "record_id", "missing_fields") == [
+        (2, "state_code,loan_type")
     ]
 
     star = load_warehouse(second, tmp_path)
