@@ -1,88 +1,196 @@
-"""The answer to a single dashboard request, from the published tables."""
+"""Answers to dashboard requests from the published tables. No record is read.
+
+A scope that has been exported is looked up. Any other is computed from the aggregates, by the very
+code that makes the exports, so a request gets the same document either way. Neither writes a file.
+"""
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lienhouse.errors import InputRefused
 from lienhouse.functions.cells import WHITE_SPACE
-from lienhouse.plans.dashboard.aggregates import Aggregates
+from lienhouse.functions.sql import aliased, literal
+from lienhouse.operators.joins import lookup_join
+from lienhouse.operators.parallel import run_together
+from lienhouse.plans.dashboard.aggregates import Aggregates, refresh_aggregates
+from lienhouse.plans.dashboard.documents import response_key
 from lienhouse.plans.dashboard.executive import CHOICES
-from lienhouse.plans.dashboard.executive_export import executive_responses
-from lienhouse.plans.dashboard.geography_export import geography_responses
-from lienhouse.plans.dashboard.requests import validate_requests
+from lienhouse.plans.dashboard.executive_export import (
+    EXECUTIVE_RESPONSES,
+    executive_responses,
+    export_executive,
+)
+from lienhouse.plans.dashboard.geography_export import (
+    GEOGRAPHY_RESPONSES,
+    export_geography,
+    geography_responses,
+    requested_scopes,
+)
+from lienhouse.plans.dashboard.requests import filters_of, validate_request, validate_requests
 from lienhouse.plans.dashboard.search import MAX_TEXT_LENGTH, search_lenders
+from lienhouse.sources.releases import Release
 from lienhouse.sources.tables import small_table
 
-_PARAMETERS = ("year", "state", "purpose", "county", "lender", "metric")
+EXPORTS = {"executive": EXECUTIVE_RESPONSES, "geography": GEOGRAPHY_RESPONSES}
+
+# The figures of a batch answer: their type, and where either endpoint's document holds them.
+_FIGURES = {
+    "has_data": ("boolean", "hasData", "hasData"),
+    "total_records": ("bigint", "context.totalHmdaRecords", "metrics.totalHmdaRecords"),
+    "application_volume": ("bigint", "kpis.applicationVolume.value", "metrics.applicationVolume"),
+    "credit_decisions": ("bigint", "context.creditDecisions", "metrics.creditDecisions"),
+    "origination_rate": ("double", "kpis.originationRate.value", "metrics.originationRate"),
+    "denial_rate": ("double", "kpis.denialRate.value", "metrics.denialRate"),
+    "leading_code": ("string", "topLenders[0].lei", "rows[0].code"),
+}
+
+
+def read_exports(spark: SparkSession, *folders: str) -> dict[str, DataFrame]:
+    """The documents that are published in any of the folders, by endpoint."""
+    releases = [Release.open(spark, folder) for folder in folders]
+    return {
+        endpoint: release.read(table)
+        for release in releases
+        for endpoint, table in EXPORTS.items()
+        if release.find(table)
+    }
 
 
 @dataclass(frozen=True)
 class Dashboard:
     """The three endpoints. Parameters are text as a browser sends it; `all` filters nothing.
 
-    Each call is a batch of one. For many requests, use the batch functions or the exports.
+    `exports` should be those made from these aggregates; see `read_exports`.
     """
 
     aggregates: Aggregates
     lenders: DataFrame
     counties: DataFrame | None = None
+    exports: Mapping[str, DataFrame] = field(default_factory=dict)
 
-    def executive(self, **parameters: str) -> dict:
+    def executive(self, **parameters: str | None) -> dict:
         """The executive response for a `year`, `state` and `purpose`."""
-        scope = _require_valid(self._request("executive", parameters))
-        filters = {choice.field: scope[choice.name] for choice in CHOICES}
-        tables = self.aggregates._replace(
-            county_volume=_narrowed(self.aggregates.county_volume, filters),
-            lender_volume=_narrowed(self.aggregates.lender_volume, filters),
-        )
-        wanted = {choice.name: scope[choice.name] or choice.everything for choice in CHOICES}
-        (response,) = _narrowed(executive_responses(tables, self.lenders), wanted).collect()
-        return json.loads(response.document)
+        return self.answer("executive", parameters)
 
-    def geography(self, **parameters: str) -> dict:
+    def geography(self, **parameters: str | None) -> dict:
         """The geographic response for a `year`, `state`, `county`, `lender` and `metric`."""
-        if self.counties is None:
-            raise InputRefused("A geographic request needs the county table")
-        request = self._request("geography", parameters)
-        scope = _require_valid(request)
-        metrics = self.aggregates.geography_metrics
-        # The parent area and the peers lie outside the place, but share the year and the lender.
-        cells = _narrowed(metrics, {"application_year": scope.scope_year, "lei": scope.scope_lei})
-        responses = geography_responses(request, cells, self.counties, self.lenders, metrics)
-        (response,) = responses.collect()
-        return json.loads(response.document)
+        return self.answer("geography", parameters)
+
+    def answer(self, endpoint: str, parameters: Mapping[str, str | None]) -> dict:
+        """The whole document for one request, which is refused before any read if it is invalid."""
+        scope = validate_request(endpoint, parameters)
+        is_wanted = f"response_key = {response_key(map(literal, scope.values()))}"
+        found = []
+        if endpoint in self.exports:
+            found = self.exports[endpoint].where(is_wanted).select("document").collect()
+        if not found:
+            compute = self._executive_of if endpoint == "executive" else self._geography_of
+            found = compute(scope).where(is_wanted).select("document").collect()
+        return json.loads(found[0].document)
+
+    def answer_all(self, requests: DataFrame) -> DataFrame:
+        """The `status` and the main figures of every logged executive and geographic request.
+
+        The status is `invalid`, `empty` if no record is in the scope, or `ok`. `leading_code` is
+        the largest lender of an executive answer and the largest area of a geographic one.
+        """
+        validated = validate_requests(requests)
+        keys = {endpoint: response_key(filters_of(endpoint)) for endpoint in EXPORTS}
+        executive = self.exports.get("executive")
+        if executive is None:
+            executive = executive_responses(self.aggregates, self.lenders)
+        figures = _figures("executive", executive)
+
+        unexported = requested_scopes(validated)
+        if "geography" in self.exports:
+            exported = self.exports["geography"]
+            figures = figures.union(_figures("geography", exported))
+            is_exported = F.expr(f"{keys['geography']} = response_key")
+            unexported = unexported.join(exported.select("response_key"), is_exported, "left_anti")
+        if not unexported.isEmpty():
+            computed = self._geography(unexported, self.aggregates.geography_metrics)
+            figures = figures.union(_figures("geography", computed))
+
+        own_key = f"IF(endpoint = 'executive', {keys['executive']}, {keys['geography']})"
+        keyed = validated.selectExpr(
+            "request_id", "endpoint", f"IF(is_valid, {own_key}, NULL) AS response_key"
+        )
+        answered = lookup_join(keyed, figures, ["endpoint", "response_key"], salt_by=["request_id"])
+        status = "nvl2(response_key, IF(has_data, 'ok', 'empty'), 'invalid')"
+        return answered.selectExpr("request_id", "endpoint", f"{status} AS status", *_FIGURES).drop(
+            "has_data"
+        )
 
     def search(self, text: str = "") -> list[dict]:
-        """The twenty lenders that best match a text, best first."""
+        """The twenty lenders that best match a text, best first, found as a batch of one."""
         if len(text.strip(WHITE_SPACE)) > MAX_TEXT_LENGTH:
             raise InputRefused(f"A search text has at most {MAX_TEXT_LENGTH} characters")
-        request = self._request("lenders", {}, text)
+        schema = "request_id int, endpoint string, search_text string"
+        request = small_table(self.lenders.sparkSession, [(1, "lenders", text)], schema)
         found = search_lenders(request, self.lenders, self.aggregates.lender_volume).collect()
         return [
             {"lei": row.lei, "label": row.lender_label, "applicationVolume": row.application_volume}
             for row in sorted(found, key=lambda row: row.result_rank)
         ]
 
-    def _request(self, endpoint: str, parameters: dict[str, str], text: str = "") -> DataFrame:
-        if unknown := sorted(set(parameters) - set(_PARAMETERS)):
-            raise InputRefused(f"Unknown parameters: {unknown}")
-        cells = {f"{name}_param": parameters.get(name) for name in _PARAMETERS}
-        cells |= {"request_id": "1", "endpoint": endpoint, "search_text": text}
-        schema = ", ".join(f"{name} string" for name in cells)
-        return small_table(self.lenders.sparkSession, [list(cells.values())], schema)
+    def _executive_of(self, scope: Mapping[str, str | None]) -> DataFrame:
+        filters = {choice.field: scope[choice.name] for choice in CHOICES}
+        tables = self.aggregates._replace(
+            county_volume=_narrowed(self.aggregates.county_volume, filters),
+            lender_volume=_narrowed(self.aggregates.lender_volume, filters),
+        )
+        return executive_responses(tables, self.lenders)
 
+    def _geography_of(self, scope: Mapping[str, str | None]) -> DataFrame:
+        filters = {name: f"string({literal(value)})" for name, value in scope.items()}
+        one_row = self.lenders.sparkSession.range(1, numPartitions=1)
+        # The parent area and the peers lie outside the place, but share the year and the lender.
+        shared = {"application_year": scope["scope_year"], "lei": scope["scope_lei"]}
+        return self._geography(
+            one_row.selectExpr(*aliased(filters), "1L AS request_count"),
+            _narrowed(self.aggregates.geography_metrics, shared),
+        )
 
-def _require_valid(request: DataFrame) -> Row:
-    (verdict,) = validate_requests(request).collect()
-    if not verdict.is_valid:
-        raise InputRefused(f"Invalid parameters: {verdict.invalid_fields}")
-    return verdict
+    def _geography(self, scopes: DataFrame, cells: DataFrame) -> DataFrame:
+        if self.counties is None:
+            raise InputRefused("A geographic request that was not exported needs the county table")
+        whole = self.aggregates.geography_metrics
+        return geography_responses(
+            scopes, cells, self.counties, self.lenders, whole, keep=lambda rows: rows
+        )
 
 
-def _narrowed(rows: DataFrame, filters: Mapping[str, str | int | None]) -> DataFrame:
+def publish_dashboard(
+    records: DataFrame, lenders: DataFrame, counties: DataFrame, requests: DataFrame, root: str
+) -> Dashboard:
+    """Publish the aggregates and both exports under `root`, and answer from those."""
+    tables = refresh_aggregates(records, lenders, f"{root}/aggregates")
+    metrics = tables.geography_metrics
+    exports = run_together(
+        records.sparkSession,
+        lambda: export_executive(tables, lenders, f"{root}/executive"),
+        lambda: export_geography(requests, metrics, counties, lenders, f"{root}/geography"),
+    )
+    return Dashboard(tables, lenders, counties, dict(zip(EXPORTS, exports, strict=True)))
+
+
+def _figures(endpoint: str, responses: DataFrame) -> DataFrame:
+    paths = {
+        name: (sql_type, dict(zip(EXPORTS, places, strict=True))[endpoint])
+        for name, (sql_type, *places) in _FIGURES.items()
+    }
+    return responses.selectExpr("response_key", "parse_json(document) AS parsed").selectExpr(
+        f"'{endpoint}' AS endpoint",
+        "response_key",
+        *(f"variant_get(parsed, '$.{path}', '{kind}') AS {n}" for n, (kind, path) in paths.items()),
+    )
+
+
+def _narrowed(rows: DataFrame, filters: Mapping[str, str | None]) -> DataFrame:
     """`rows` with the given values; a filter that is not set adds no predicate to the scan."""
     for column, value in filters.items():
         if value is not None:

@@ -1,6 +1,6 @@
 """What the two response exports share: JSON documents, and publishing them as JSON lines."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -41,10 +41,18 @@ def with_freshness(rows: DataFrame, aggregate: DataFrame) -> DataFrame:
     return rows.withColumn("refreshed_at", aggregate.selectExpr("max(refreshed_at)").scalar())
 
 
+def response_key(filters: Iterable[str]) -> str:
+    """SQL for the text under which a response is looked up; a null filter stays empty in it."""
+    return f"array_join({array(f'string({value})' for value in filters)}, '/', '')"
+
+
 def publish_documents(documents: DataFrame, output: str, name: str) -> DataFrame:
-    """Publish a table of scopes with their `document`, and the documents alone as JSON lines."""
+    """Publish a table of scopes with their `document`, and the documents alone as JSON lines.
+
+    Its files are sorted by `response_key`, so that a lookup skips all but a page of them.
+    """
     release = Release.draft(documents.sparkSession, output)
-    written = release.write(name, documents)
+    written = release.write(name, documents.sortWithinPartitions("response_key"))
     written.select("document").write.text(release.path(f"{name}.jsonl"))
     release.publish()
     return written

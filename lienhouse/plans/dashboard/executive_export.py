@@ -1,6 +1,5 @@
 """The complete executive response for every filter choice, so that serving it is a lookup."""
 
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from lienhouse.domain import LOAN_PURPOSES, STATE_NAMES
 from lienhouse.functions.labels import purpose_label
 from lienhouse.functions.sql import array, decode, literal, struct
+from lienhouse.operators.joins import union_all
 from lienhouse.operators.measures import DECISION_RATES, RATIOS, VOLUME_AND_RATES, measure_value
 from lienhouse.plans.dashboard import documents, executive
 from lienhouse.plans.dashboard.aggregates import Aggregates
@@ -42,14 +42,14 @@ def export_executive(aggregates: Aggregates, lenders: DataFrame, output: str) ->
 
 
 def executive_responses(aggregates: Aggregates, lenders: DataFrame) -> DataFrame:
-    """Each of the 168 scopes with `has_data` and its JSON `document`."""
+    """Each of the 168 scopes with `has_data`, its JSON `document` and its `response_key`."""
     lists = _panels(aggregates, lenders)
     items = (
         rows.selectExpr(*SCOPE, f"{struct(place=f'int({place})', item=struct(**item))} AS {name}")
         for name, (rows, place, item) in lists.items()
     )
     panels = (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), items)
+        union_all(*items)
         .groupBy(*SCOPE)
         .agg(*(F.expr(f"sort_array(collect_list({name})).item AS {name}") for name in lists))
     )
@@ -88,7 +88,10 @@ def executive_responses(aggregates: Aggregates, lenders: DataFrame) -> DataFrame
         ),
     }
     return scopes.join(panels, list(SCOPE), "left").selectExpr(
-        *SCOPE, f"{response['hasData']} AS has_data", documents.document(response)
+        *SCOPE,
+        f"{response['hasData']} AS has_data",
+        documents.document(response),
+        f"{documents.response_key([year, state, purpose])} AS response_key",
     )
 
 

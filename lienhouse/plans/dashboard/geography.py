@@ -1,5 +1,7 @@
 """The drill-down from nation to state to county, for any year and lender."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,13 +30,16 @@ _GRAIN = GRAINS["geography_metrics"]
 _HAS_PARENT = "(scope_county IS NOT NULL OR scope_state IS NOT NULL)"
 
 
-def with_scope_metrics(scoped: DataFrame, cells: DataFrame) -> DataFrame:
+def with_scope_metrics(
+    scoped: DataFrame, cells: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpoint
+) -> DataFrame:
     """Add the measures of each row's scope and, as `parent_*`, those of the next wider area.
 
     `scoped` has the four geographic filters, null where not set, with the year as text. However
     many rows ask for a scope, it is answered once, by an equi-join to the roll-ups of `cells`.
+    `keep` is given the distinct scopes, which are read several times.
     """
-    scopes = checkpoint(scoped.select(*_SCOPE).distinct())
+    scopes = keep(scoped.select(*_SCOPE).distinct())
     parent_state = "IF(scope_county IS NULL, NULL, scope_state)"
     wanted = scopes.selectExpr(
         "*",
@@ -144,7 +149,8 @@ def _per_year_and_lender(cells: DataFrame, area: list[str]) -> DataFrame:
     """The measures of each area per `scope_year` and `scope_lei`, which is null for all lenders."""
     covered = cells.where(one_of("state_code", STATES))
     finest = presum(covered, ["application_year", "lei", *area], AREA_MEASURES)
-    scoped = with_scopes(finest, YEAR).selectExpr("*", "explode(array(lei, NULL)) AS scope_lei")
+    own_and_all = "explode(array_distinct(array(lei, NULL))) AS scope_lei"
+    scoped = with_scopes(finest, YEAR).selectExpr("*", own_and_all)
     totals = summarize(scoped, ["scope_year", "scope_lei", *area], AREA_MEASURES)
     return totals.where("application_volume > 0")
 

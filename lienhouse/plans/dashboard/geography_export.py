@@ -1,61 +1,72 @@
 """The complete geographic response, with its observations in words, for every requested scope."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lienhouse.domain import ALL_YEARS
 from lienhouse.functions.sql import array, decode, literal, struct
 from lienhouse.functions.wording import compact, percent
-from lienhouse.operators.joins import join_on
+from lienhouse.operators.joins import frequent_keys, join_on, lookup_join, measure_bytes
 from lienhouse.operators.parallel import run_together
 from lienhouse.plans.dashboard import documents, geography, markets
 from lienhouse.plans.dashboard.documents import json_fields
 from lienhouse.plans.dashboard.geography import AREA_MEASURES
-from lienhouse.plans.dashboard.requests import MAP_METRICS, validate_requests
+from lienhouse.plans.dashboard.requests import MAP_METRICS, filters_of, validate_requests
 from lienhouse.session import checkpoint
 
 GEOGRAPHY_RESPONSES = "geography_responses"
 
 # What a response compares: the counties of its state or, without a state, the states.
 _MARKET = ("scope_year", "scope_state", "scope_lei")
+# Every scope of a market gets its whole table of areas, so far fewer than usual fill a task.
+_SCOPES_PER_TASK = 1_000
 
 
 def export_geography(
     requests: DataFrame, metrics: DataFrame, counties: DataFrame, lenders: DataFrame, output: str
 ) -> DataFrame:
     """Publish one JSON document per requested scope; returns the scopes with their documents."""
-    responses = geography_responses(requests, metrics, counties, lenders, metrics)
+    scopes = checkpoint(requested_scopes(validate_requests(requests)))
+    responses = geography_responses(scopes, metrics, counties, lenders, metrics)
     return documents.publish_documents(responses, output, GEOGRAPHY_RESPONSES)
 
 
+def requested_scopes(validated: DataFrame) -> DataFrame:
+    """The filters of the valid geographic requests as text, each set with its `request_count`."""
+    return (
+        validated.where("endpoint = 'geography' AND is_valid")
+        .withColumn("scope_year", F.expr("string(scope_year)"))
+        .groupBy(*filters_of("geography"))
+        .agg(F.expr("count(*) AS request_count"))
+    )
+
+
 def geography_responses(
-    requests: DataFrame,
+    scopes: DataFrame,
     metrics: DataFrame,
     counties: DataFrame,
     lenders: DataFrame,
     whole_aggregate: DataFrame,
+    keep: Callable[[DataFrame], DataFrame] = checkpoint,
 ) -> DataFrame:
-    """Each scope and metric of a valid request, with its `request_count` and JSON `document`.
+    """Each of the `requested_scopes` with its JSON `document` and its `response_key`.
 
-    `metrics` is the published geography aggregate, or the part of it that the requests need;
-    `whole_aggregate` tells its refresh time. `counties` is the county table.
+    `metrics` is the published geography aggregate, or the part of it that the scopes need;
+    `whole_aggregate` tells its refresh time. `counties` is the county table. `keep` is given the
+    intermediate tables that are read several times.
     """
-    scopes = checkpoint(
-        validate_requests(requests.where("endpoint = 'geography'"))
-        .where("is_valid")
-        .withColumn("scope_year", F.expr("string(scope_year)"))
-        .groupBy(*_MARKET, "scope_county", "metric")
-        .agg(F.expr("count(*) AS request_count"))
-    )
 
     def answered() -> DataFrame:
-        measured = geography.with_scope_metrics(scopes, metrics)
-        return checkpoint(geography.with_scope_labels(measured, counties, lenders))
+        measured = geography.with_scope_metrics(scopes, metrics, keep)
+        return keep(geography.with_scope_labels(measured, counties, lenders))
 
-    answers, peers = run_together(
-        scopes.sparkSession, answered, lambda: checkpoint(_peers(scopes, metrics, counties))
-    )
+    def compared() -> tuple[DataFrame, int]:
+        peers = keep(_peers(scopes, metrics, counties))
+        return peers, measure_bytes(peers)
 
+    answers, (peers, peer_bytes) = run_together(scopes.sparkSession, answered, compared)
     row = struct(
         **json_fields(AREA_MEASURES),
         code="code",
@@ -72,8 +83,16 @@ def geography_responses(
         {"code": "scope_county", "volume_rank": "application_volume_rank"}
     )
     answers = join_on(answers, standings, [*_MARKET, "scope_county"], "left")
-    answers = join_on(answers, markets.market_overview(peers, _MARKET), _MARKET, "left")
-    answers = join_on(answers, tables, _MARKET, "left")
+    # A market's row holds each of its peers once in the table, and up to five times as a leader.
+    answers = lookup_join(
+        answers,
+        join_on(tables, markets.market_overview(peers, _MARKET), _MARKET),
+        _MARKET,
+        salt_by=["scope_county", "metric"],
+        null_safe=True,
+        table_bytes=7 * peer_bytes,
+        frequent=lambda: frequent_keys(scopes, _MARKET, _SCOPES_PER_TASK),
+    )
     return documents.with_freshness(answers, whole_aggregate).selectExpr(
         "bigint(scope_year) AS scope_year",
         "scope_state",
@@ -83,10 +102,16 @@ def geography_responses(
         "request_count",
         "has_data",
         documents.document(_response()),
+        f"{documents.response_key(filters_of('geography'))} AS response_key",
     )
 
 
 def _peers(scopes: DataFrame, metrics: DataFrame, counties: DataFrame) -> DataFrame:
+    # Lenders that no scope selects count only towards all lenders, and are summed as one.
+    selected = scopes.selectExpr("scope_lei AS lei", "scope_lei AS selected").distinct()
+    metrics = lookup_join(
+        metrics, selected, ["lei"], salt_by=["county_code"], table_bytes=measure_bytes(scopes)
+    ).withColumn("lei", F.col("selected"))
     shared = [f"string(nullif(scope_year, {ALL_YEARS})) AS scope_year", "scope_lei", "state_code"]
     states = geography.state_comparison(metrics).selectExpr(
         *shared,

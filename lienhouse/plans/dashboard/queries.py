@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lienhouse.operators.measures import VOLUME_AND_RATES
 from lienhouse.operators.scopes import reportable
 from lienhouse.plans.dashboard import aggregates, executive, geography, markets
+from lienhouse.plans.dashboard.answers import Dashboard, publish_dashboard
 from lienhouse.plans.dashboard.executive_export import export_executive
 from lienhouse.plans.dashboard.geography_export import export_geography
 from lienhouse.plans.dashboard.markets import NATIONAL_MARKET, STATE_MARKET
@@ -95,7 +96,7 @@ def executive_response_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def request_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which executive and geographic requests are valid, and the filters that they set."""
-    return validate_requests(_requests(spark, sf_dir))
+    return validate_requests(_requests(spark, sf_dir)).drop("endpoint")
 
 
 def geography_scope_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -175,6 +176,25 @@ def geography_response_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def dashboard_answer_lookup(
+    spark: SparkSession, sf_dir: str, published: Dashboard | None = None
+) -> DataFrame:
+    """The status and main figures of every logged request, looked up in the exported documents.
+
+    The aggregates and both exports are made first, unless a `published` dashboard is given.
+    """
+    requests = _requests(spark, sf_dir)
+    if published is None:
+        published = publish_dashboard(
+            read_records(spark, sf_dir),
+            _lenders(spark, sf_dir),
+            _counties(spark, sf_dir),
+            requests,
+            scratch_folder(spark, "dashboard"),
+        )
+    return published.answer_all(requests)
+
+
 def _rows(spark: SparkSession, tables: str) -> DataFrame:
     return reportable(read_records(spark, tables))
 

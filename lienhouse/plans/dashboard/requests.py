@@ -1,9 +1,13 @@
 """Logged dashboard requests as scopes. A request that was logged twice counts once."""
 
+import re
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from lienhouse.domain import ALL, LOAN_PURPOSES, STATES, UNKNOWN, YEARS
-from lienhouse.functions.cells import normal_code, strip
+from lienhouse.errors import InputRefused
+from lienhouse.functions.cells import WHITE_SPACE, normal_code, strip
 from lienhouse.functions.sql import aliased, names_where, one_of
 
 # The measures by which the map can be coloured, under their names in a request.
@@ -22,6 +26,57 @@ GEOGRAPHIC_SCOPE = {
     "scope_lei": "lender_param",
 }
 
+# The parameters of each endpoint.
+ENDPOINTS = {
+    "executive": ("year", "state", "purpose"),
+    "geography": ("year", "state", "county", "lender", "metric"),
+}
+# The filter that each parameter sets, and the regular expression of its valid values.
+PARAMETERS = {
+    "year": ("scope_year", "|".join(map(str, YEARS))),
+    "state": ("scope_state", "|".join(STATES)),
+    "purpose": ("scope_purpose", "|".join(LOAN_PURPOSES)),
+    "county": ("scope_county", f"{UNKNOWN}|[0-9]{{5}}"),
+    "lender": ("scope_lei", "[A-Z0-9]{20}"),
+    "metric": ("metric", "|".join(MAP_METRICS)),
+}
+_UPPER_CASED = ("state", "lender")
+
+
+def filters_of(endpoint: str) -> list[str]:
+    """The filters that identify a response of the endpoint."""
+    return [PARAMETERS[name][0] for name in ENDPOINTS[endpoint]]
+
+
+def validate_request(endpoint: str, parameters: Mapping[str, str | None]) -> dict[str, str | None]:
+    """The endpoint's filters for one request, as text; refused, by name, if any is invalid.
+
+    This is `validate_requests` without a Spark job.
+    """
+    if unknown := sorted(set(parameters) - set(PARAMETERS)):
+        raise InputRefused(f"Unknown parameters: {unknown}")
+
+    def given(name: str) -> str | None:
+        sent = parameters.get(name)
+        if name == "metric":
+            return DEFAULT_METRIC if sent is None else sent
+        if sent in (None, "all"):
+            return None
+        stripped = sent.strip(WHITE_SPACE)
+        return stripped.upper() if name in _UPPER_CASED else None if stripped == "all" else stripped
+
+    values = {name: given(name) for name in ENDPOINTS[endpoint]}
+    invalid = [
+        name
+        for name, value in values.items()
+        if value is not None
+        if not re.fullmatch(PARAMETERS[name][1], value)
+        or (name == "county" and values["state"] is None)
+    ]
+    if invalid:
+        raise InputRefused(f"Invalid parameters: {','.join(invalid)}")
+    return dict(zip(filters_of(endpoint), values.values(), strict=True))
+
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Each executive or geographic request's verdict and, if it is valid, its filters.
@@ -29,41 +84,35 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     A filter is null where the request says `all` or nothing, and where its endpoint has none.
     """
 
-    def given(parameter: str, upper: bool = False) -> str:
-        if upper:
-            return normal_code(f"nullif({parameter}, 'all')")
-        return f"nullif({strip(parameter)}, 'all')"
+    def given(name: str) -> str:
+        if name == "metric":
+            value = f"coalesce(metric_param, '{DEFAULT_METRIC}')"
+        elif name in _UPPER_CASED:
+            value = normal_code(f"nullif({name}_param, 'all')")
+        else:
+            value = f"nullif({strip(f'{name}_param')}, 'all')"
+        users = (endpoint for endpoint, names in ENDPOINTS.items() if name in names)
+        return f"IF({one_of('endpoint', users)}, {value}, NULL)"
 
-    def only_for(endpoint: str, value: str) -> str:
-        return f"IF(endpoint = '{endpoint}', {value}, NULL)"
-
-    filters = {
-        "scope_year": given("year_param"),
-        "scope_state": given("state_param", upper=True),
-        "scope_purpose": only_for("executive", given("purpose_param")),
-        "scope_county": only_for("geography", given("county_param")),
-        "scope_lei": only_for("geography", given("lender_param", upper=True)),
-        "metric": only_for("geography", f"coalesce(metric_param, '{DEFAULT_METRIC}')"),
-    }
+    filters = {column: given(name) for name, (column, _) in PARAMETERS.items()}
     # Each test is null, and so passes, for a filter that is not set.
     faults = {
-        "year": f"NOT {one_of('scope_year', map(str, YEARS))}",
-        "state": f"NOT {one_of('scope_state', STATES)}",
-        "purpose": f"NOT {one_of('scope_purpose', LOAN_PURPOSES)}",
-        "county": rf"""scope_county NOT RLIKE r'\A({UNKNOWN}|[0-9]{{5}})\z'
-            OR (scope_county IS NOT NULL AND scope_state IS NULL)""",
-        "lender": r"scope_lei NOT RLIKE r'\A[A-Z0-9]{20}\z'",
-        "metric": f"NOT {one_of('metric', MAP_METRICS)}",
+        name: rf"{column} NOT RLIKE r'\A({form})\z'" for name, (column, form) in PARAMETERS.items()
     }
+    faults["county"] += " OR (scope_county IS NOT NULL AND scope_state IS NULL)"
     if_valid = {name: f"IF(invalid_fields = '', {name}, NULL)" for name in filters}
     if_valid["scope_year"] = f"try_cast({if_valid['scope_year']} AS BIGINT)"
     return (
-        requests.where("endpoint IN ('executive', 'geography')")
-        .selectExpr("request_id", *aliased(filters))
+        requests.where(one_of("endpoint", ENDPOINTS))
+        .selectExpr("request_id", "endpoint", *aliased(filters))
         .distinct()
         .selectExpr("*", f"{names_where(faults, ',')} AS invalid_fields")
         .selectExpr(
-            "request_id", "invalid_fields = '' AS is_valid", "invalid_fields", *aliased(if_valid)
+            "request_id",
+            "endpoint",
+            "invalid_fields = '' AS is_valid",
+            "invalid_fields",
+            *aliased(if_valid),
         )
     )
 

@@ -114,10 +114,12 @@ def _indexed_matches(patterns: DataFrame, candidates: DataFrame) -> DataFrame:
     sources = spread(candidates, "lei").selectExpr(
         "lei", "concat(folded_lei, '%', folded_name) AS source"
     )
-    index = checkpoint(
-        lookup_join(_grams(sources), wanted.select("gram"), ["gram"], salt_by=["lei"], how="left_semi")
-    ).withColumn("shard", F.expr(f"pmod(hash(lei), {_SHARDS})"))
-    anchors = _rarest_grams(wanted, index).selectExpr(
+    size = measure_bytes(wanted)
+    held = lookup_join(
+        _grams(sources), wanted, ["gram"], salt_by=["lei"], how="left_semi", table_bytes=size
+    )
+    index = checkpoint(held).withColumn("shard", F.expr(f"pmod(hash(lei), {_SHARDS})"))
+    anchors = _rarest_grams(wanted, size, index).selectExpr(
         "*", f"{_regex('pattern')} AS regex", f"explode(sequence(0, {_SHARDS - 1})) AS shard"
     )
 
@@ -136,15 +138,13 @@ def _indexed_matches(patterns: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def _rarest_grams(wanted: DataFrame, index: DataFrame) -> DataFrame:
+def _rarest_grams(wanted: DataFrame, wanted_bytes: int, index: DataFrame) -> DataFrame:
     """Each pattern's `gram` that the fewest lenders hold, and their `shards`; null if none do."""
     holders = index.groupBy("gram").agg(
         F.expr("count(*) AS holders"), F.expr("bit_or(shiftleft(1L, shard)) AS shards")
     )
     return (
-        lookup_join(
-            wanted, holders, ["gram"], salt_by=["pattern"], table_bytes=2 * measure_bytes(wanted)
-        )
+        lookup_join(wanted, holders, ["gram"], salt_by=["pattern"], table_bytes=2 * wanted_bytes)
         .groupBy("pattern")
         .agg(F.expr("min((coalesce(holders, 0L) AS holders, gram, shards)) AS rarest"))
         .select("pattern", "rarest.gram", "rarest.shards")

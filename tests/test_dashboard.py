@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter, defaultdict
+from dataclasses import replace
 from itertools import product
 
 import pytest
@@ -11,10 +12,13 @@ from lienhouse.operators.scopes import reportable
 from lienhouse.plain_sql import plain_sql
 from lienhouse.plans.dashboard import queries
 from lienhouse.plans.dashboard.aggregates import read_aggregates, refresh_aggregates
-from lienhouse.plans.dashboard.answers import Dashboard
+from lienhouse.plans.dashboard.answers import Dashboard, read_exports
+from lienhouse.plans.dashboard.executive_export import export_executive
+from lienhouse.plans.dashboard.geography_export import export_geography
 from lienhouse.plans.dashboard.reconciliation import compare_with_expected, reconcile
+from lienhouse.plans.dashboard.requests import PARAMETERS, validate_request
 from lienhouse.plans.warehouse.counties import county_rows
-from tests.support import LEI, NOON, frame, record, run_sql, tuples
+from tests.support import LEI, NOON, frame, record, run_sql, table_rows, tuples
 
 # County, its applications, and the denials among them; the others are originated.
 TEXAS = [("48001", 1500, 300), ("48003", 900, 270), ("48005", 600, 240)]
@@ -224,3 +228,46 @@ def test_single_requests(dashboard):
     assert dashboard.search("o_k") == [{"lei": LEI, "label": "Oak Bank", "applicationVolume": 3000}]
     with pytest.raises(InputRefused, match="year,county"):
         dashboard.geography(year="2022", county="48001")
+
+
+def test_a_request_is_judged_alone_as_in_the_batch(tables):
+    sent = {row["request_id"]: row for row in table_rows(tables, "dashboard_requests")}
+    for verdict in expected_rows(queries.request_validation, tables):
+        request = sent[verdict["request_id"]]
+        arguments = request["endpoint"], {name: request[f"{name}_param"] for name in PARAMETERS}
+        if verdict["is_valid"]:
+            scope = validate_request(*arguments)
+            assert scope == {name: verdict[name] and str(verdict[name]) for name in scope}
+        else:
+            with pytest.raises(InputRefused, match=f": {verdict['invalid_fields']}$"):
+                validate_request(*arguments)
+
+
+def test_exported_scopes_are_looked_up_and_others_computed_without_writing(
+    spark, dashboard, tmp_path, monkeypatch
+):
+    sent = [
+        {"endpoint": "executive", "year_param": "2024"},
+        {"endpoint": "geography", "state_param": "tx", "county_param": "48003"},
+        {"endpoint": "geography", "state_param": "TX", "county_param": "48999"},
+        {"endpoint": "geography", "year_param": "1999"},
+    ]
+    logged = [{"request_id": n, **request} for n, request in enumerate(sent)]
+    requests = frame(spark, "dashboard_requests", logged)
+    tables, lenders = dashboard.aggregates, dashboard.lenders
+    export_executive(tables, lenders, tmp_path)
+    early = requests.where("request_id < 2")
+    export_geography(early, tables.geography_metrics, dashboard.counties, lenders, tmp_path)
+    exports = read_exports(spark, tmp_path)
+
+    monkeypatch.setattr(type(requests), "checkpoint", lambda _: pytest.fail("a file was written"))
+    documents_alone = Dashboard(aggregates=None, lenders=None, exports=exports)
+    assert documents_alone.executive(year="2024") == dashboard.executive(year="2024")
+    county = {"state": "TX", "county": "48003"}
+    assert documents_alone.geography(**county) == dashboard.geography(**county)
+    assert tuples(replace(dashboard, exports=exports).answer_all(requests)) == [
+        (0, "executive", "ok", 3000, 3000, 3000, 0.73, 0.27, LEI),
+        (1, "geography", "ok", 900, 900, 900, 0.7, 0.3, "48001"),
+        (2, "geography", "empty", 0, 0, 0, None, None, "48001"),
+        (3, "geography", "invalid", None, None, None, None, None, None),
+    ]
