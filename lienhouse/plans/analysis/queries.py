@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lienhouse.plans.analysis import business, denials, overview
+from lienhouse.plans.analysis import business, denials, disparities, footprints, overview
 from lienhouse.sources.tables import read_records
 
 
@@ -69,3 +69,13 @@ def denial_reason_slots(spark: SparkSession, sf_dir: str) -> DataFrame:
 def denial_reason_breakdown(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often each denial reason is cited, by year and loan purpose."""
     return denials.cited_reasons(read_records(spark, sf_dir))
+
+
+def fair_lending_screen(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each lender's denials by race, ethnicity, sex and age, against those of its markets."""
+    return disparities.denial_disparities(read_records(spark, sf_dir))
+
+
+def lender_market_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each lender's counties served, led and entered in each year, and its shares in them."""
+    return footprints.market_positions(read_records(spark, sf_dir))

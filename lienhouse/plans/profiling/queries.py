@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lienhouse.plans.profiling import columns, jobs, keys
+from lienhouse.plans.profiling import columns, conformance, jobs, keys
 from lienhouse.session import scratch_folder
 from lienhouse.sources.tables import read_records, read_table
 
@@ -39,3 +39,12 @@ def coded_value_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sets of accepted records that are identical in all 99 fields."""
     return keys.identical_records(read_records(spark, sf_dir))
+
+
+def reference_conformance_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The values that break the code lists, the number format or the county list."""
+    return conformance.nonconforming_values(
+        read_records(spark, sf_dir),
+        read_table(spark, sf_dir, "code_lookups"),
+        read_table(spark, sf_dir, "county_gazetteer"),
+    )

@@ -13,17 +13,21 @@ QUERIES = {name: query for name, query in all_queries().items() if plain_sql(que
 
 # Queries that choose their plan by the size of their data.
 SIZE_DEPENDENT = [
+    "dashboard_answer_lookup",
     "dim_applicant_profile_build",
     "dim_geography_upsert",
     "executive_cube",
     "extract_ingest_job",
+    "fair_lending_screen",
     "full_refresh_job",
     "geography_county_comparison",
     "geography_scope_labels",
     "geography_scope_metrics",
     "lender_display_ranking",
+    "lender_market_profile",
     "lender_name_families",
     "lender_search",
+    "reference_conformance_audit",
     "resubmission_merge",
     "slicer_domains",
     "stream_fact_append",
@@ -54,9 +58,13 @@ def test_query_matches_sql(comparisons, name, tables):
     comparisons[name, tables].result()
 
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_plan_for_large_data_matches_sql(spark, name, awkward_tables, as_if_large):
-    assert_matches_sql(spark, name, awkward_tables)
+def test_plans_for_large_data_match_sql(spark, awkward_tables, as_if_large):
+    with ThreadPoolExecutor(4) as pool:
+        runs = {
+            name: pool.submit(assert_matches_sql, spark, name, awkward_tables)
+            for name in SIZE_DEPENDENT
+        }
+    assert {name: run.exception() for name, run in runs.items() if run.exception()} == {}
 
 
 @pytest.mark.parametrize("values", [[1.0], [1.0, 2.001], [1.0, None], [1, 2], [1.0, 2.0, 2.0]])
