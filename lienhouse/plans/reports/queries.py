@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lienhouse.operators.scopes import reportable
 from lienhouse.plans.reports import borrowers, scorecards, top_lenders, trends
+from lienhouse.plans.reports.export import export_pages
 from lienhouse.plans.reports.slicers import slicer_options
 from lienhouse.plans.reports.visuals import Report, Slicers, Visual, dimensions_for
 from lienhouse.plans.warehouse.dimensions import GEOGRAPHY, LENDER
 from lienhouse.plans.warehouse.load import build_star
+from lienhouse.plans.warehouse.star import FACT, Star
 from lienhouse.session import scratch_folder
+from lienhouse.sources.releases import Release
 from lienhouse.sources.tables import read_records, read_table
 
 # The report's scorecard for every year, state and purpose.
@@ -21,16 +24,32 @@ MARKET_MATRIX = Visual(
 def report_visual_query(
     spark: SparkSession, sf_dir: str, visual: Visual = MARKET_MATRIX, slicers: Slicers | None = None
 ) -> DataFrame:
-    """Build the star from the records, and evaluate a visual on it under the given slicers."""
+    """Evaluate a visual under the given slicers on a published star, or on one of the records.
+
+    As in a warehouse load, records that cannot be keyed are quarantined, counted and warned of.
+    """
+    published, needed = Release.latest(spark, sf_dir), dimensions_for(visual, slicers)
+    if published and published.find(FACT):
+        return Report(Star.read(published, needed)).evaluate(visual, slicers)
     initial = {
         LENDER: read_table(spark, sf_dir, "lenders"),
         GEOGRAPHY: read_table(spark, sf_dir, "geographies"),
     }
     folder = scratch_folder(spark, "star")
-    star = build_star(read_records(spark, sf_dir), folder, initial, dimensions_for(visual, slicers))
+    star = build_star(read_records(spark, sf_dir), folder, initial, needed)
     return Report(star).evaluate(visual, slicers)
 
 
+def report_pages_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the six report pages of every saved slicer selection; the figures behind them."""
+    return export_pages(
+        read_records(spark, sf_dir),
+        read_table(spark, sf_dir, "lenders"),
+        read_table(spark, sf_dir, "report_selections"),
+        scratch_folder(spark, "report-pages"),
+    )
+
+
 def governed_measures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All governed measures, overall and for each year."""
     return scorecards.kpi_cards(_rows(spark, sf_dir))

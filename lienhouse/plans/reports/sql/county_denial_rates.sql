@@ -1,8 +1,3 @@
-SELECT CASE
-        WHEN regexp_full_match(upper(county), ' *(|UNKNOWN|NA|N/A|NULL) *') THEN 'Unknown county'
-        WHEN state_code IS NULL OR state_code = '' THEN 'Unknown - ' || county
-        WHEN state_code IN @states THEN state_code || ' - ' || county
-        ELSE 'Unmapped county' END AS county_label,
-    @volumes, @decision_share(3) AS denial_rate
-FROM (SELECT *, @county AS county FROM loan_applications)
+SELECT @county_label AS county_label, @volumes, @decision_share(3) AS denial_rate
+FROM loan_applications
 GROUP BY 1

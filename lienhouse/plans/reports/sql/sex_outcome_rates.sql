@@ -1,5 +1,3 @@
-SELECT coalesce(MAP {'1': 'Male', '2': 'Female', '3': 'Information not provided',
-        '4': 'Not applicable', '6': 'Both selected'}[applicant_sex], 'Unknown') AS sex_label,
-    count(*) AS total_records, @volumes, @rates
+SELECT @sex_label AS sex_label, count(*) AS total_records, @volumes, @rates
 FROM loan_applications
 GROUP BY 1

@@ -149,7 +149,7 @@ class Report:
 def dimensions_for(visual: Visual, slicers: Slicers | None = None) -> list[Dimension]:
     """The dimensions to build for a visual: the costly profiles only if it uses them."""
     columns = _columns_of([*visual.by, *(slicers or ())])
-    uses_profiles = columns & {PROFILE.key, *PROFILE.identity, *PROFILE_FIELDS}
+    uses_profiles = columns & {PROFILE.key, *PROFILE.identity, "profile_hash", *PROFILE_FIELDS}
     return [dimension for dimension in DIMENSIONS if dimension is not PROFILE or uses_profiles]
 
 
