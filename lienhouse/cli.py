@@ -6,16 +6,19 @@ import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lienhouse.catalog import all_queries
+from lienhouse.domain import STATES, YEARS, Coverage
 from lienhouse.errors import CheckFailed, InputRefused, LienhouseError
 from lienhouse.operators.scopes import reportable
 from lienhouse.plans.dashboard import aggregates, reconciliation
-from lienhouse.plans.dashboard.answers import Dashboard
+from lienhouse.plans.dashboard.answers import Dashboard, read_exports
 from lienhouse.plans.dashboard.executive_export import export_executive
 from lienhouse.plans.dashboard.geography_export import export_geography
+from lienhouse.plans.dashboard.requests import validate_request
 from lienhouse.plans.ingest import job as ingest
 from lienhouse.plans.legacy import job as legacy
 from lienhouse.plans.lenders.enrichment import enrich_lenders
@@ -23,15 +26,18 @@ from lienhouse.plans.lenders.filers import read_saved_responses
 from lienhouse.plans.lenders.names import PREFERRED_YEARS
 from lienhouse.plans.profiling.jobs import document_file, profile_file
 from lienhouse.plans.refresh.job import refresh_all
+from lienhouse.plans.reports.export import export_pages
 from lienhouse.plans.reports.pages import PAGES, publish_pages
 from lienhouse.plans.reports.visuals import Report, Visual
-from lienhouse.plans.warehouse import checks, counties, resubmission, staging, views
+from lienhouse.plans.warehouse import checks, counties, cycles, resubmission, staging, views
 from lienhouse.plans.warehouse.dimensions import LENDER
 from lienhouse.plans.warehouse.load import load_warehouse
+from lienhouse.plans.warehouse.quarantine import publish_quarantine
 from lienhouse.plans.warehouse.star import Star
 from lienhouse.session import build_session
 from lienhouse.sources import files
-from lienhouse.sources.releases import Release
+from lienhouse.sources.releases import Release, compact
+from lienhouse.sources.tables import read_file, read_records, read_table
 from lienhouse.streaming.facts import follow_facts
 from lienhouse.streaming.ingest import follow_extracts
 from lienhouse.streaming.metrics import follow_county_metrics, follow_daily_loads
@@ -100,13 +106,17 @@ _MULTILINE = {"action": "store_true", "help": "allow line breaks in cells; files
 _KEEP_IDS = {"action": "store_true", "help": "allow gaps in staging ids, which saves a shuffle"}
 _OUTPUT = {"help": f"a new folder for the whole result; else {ROWS_SHOWN} rows are shown"}
 _SLICE = _assignments("values that a field may have; repeat a field for several")
+_COVERAGE = {
+    "years": {"type": int, "nargs": "+", "default": YEARS, "help": "the years to accept"},
+    "states": {"nargs": "+", "default": STATES, "help": "the postal codes of the states to accept"},
+}
 
 
-@_command("ingest", "raw", "output", multiline=_MULTILINE)
+@_command("ingest", "raw", "output", multiline=_MULTILINE, **_COVERAGE)
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Split a folder of CSV extracts, or one file, into clean and rejected rows."""
     job = ingest.ingest_file if files.describe(spark, options.raw).is_file else ingest.ingest_folder
-    release = job(spark, options.raw, options.output, options.multiline)
+    release = job(spark, options.raw, options.output, options.multiline, **_coverage(options))
     print(f"Published; see {release.path(ingest.REPORT)}")
 
 
@@ -134,6 +144,32 @@ def _load(spark: SparkSession, options: Namespace) -> None:
     print(f"Published {star.fact.count()} facts")
 
 
+@_command(
+    "load-cycle",
+    "records",
+    "warehouse",
+    until={"type": datetime.fromisoformat, "required": True, "help": "such as 2026-01-01T00:00Z"},
+)
+def _load_cycle(spark: SparkSession, options: Namespace) -> None:
+    """Append the records that were received from the warehouse's watermark up to a time."""
+    records = staging.read_clean_records(spark, options.records)
+    cycles.load_cycle(records, options.warehouse, options.until)
+    _deliver(cycles.describe_cycles(spark, options.warehouse).orderBy("batch_id", ascending=False))
+
+
+@_command("quarantine", "clean", "output")
+def _quarantine(spark: SparkSession, options: Namespace) -> None:
+    """Write only the clean records that a load would set aside."""
+    result = publish_quarantine(staging.read_clean_records(spark, options.clean), options.output)
+    print(f"Quarantined {result.quarantined_records} of {result.input_records} records")
+
+
+@_command("compact", "folder", "table", partition_by={"nargs": "+", "default": []})
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the parts that cycles or stream batches have appended to a table."""
+    compact(spark, options.folder, options.table, options.partition_by)
+
+
 @_command("validate", "warehouse")
 def _validate(spark: SparkSession, options: Namespace) -> None:
     """Run the thirteen checks on the published warehouse."""
@@ -175,12 +211,11 @@ def _aggregates(spark: SparkSession, options: Namespace) -> None:
     _deliver(aggregates.describe_aggregates(refreshed))
 
 
-@_command("refresh", "raw", "root", multiline=_MULTILINE, keep_ids=_KEEP_IDS)
+@_command("refresh", "raw", "root", multiline=_MULTILINE, keep_ids=_KEEP_IDS, **_COVERAGE)
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Run ingest, load and aggregates, skipping the stages that are up to date."""
-    refreshed = refresh_all(
-        spark, options.raw, options.root, multiline=options.multiline, keep_ids=options.keep_ids
-    )
+    settings = {"multiline": options.multiline, "keep_ids": options.keep_ids, **_coverage(options)}
+    refreshed = refresh_all(spark, options.raw, options.root, **settings)
     _deliver(aggregates.describe_aggregates(refreshed))
 
 
@@ -211,10 +246,12 @@ def _store(spark: SparkSession, options: Namespace) -> None:
     resubmission.store_records(staging.read_clean_records(spark, options.clean), options.target)
 
 
-@_command("resubmit", "raw", "target")
+@_command("resubmit", "raw", "target", output=_OUTPUT, **_COVERAGE)
 def _resubmit(spark: SparkSession, options: Namespace) -> None:
     """Replace the stored slices that a folder of per-state CSV extracts covers."""
-    _deliver(resubmission.merge_folder(spark, options.raw, options.target).where("replaced"))
+    coverage = Coverage.of(**_coverage(options))
+    slices = resubmission.merge_folder(spark, options.raw, options.target, coverage)
+    _deliver(slices.where("replaced"), options.output)
 
 
 @_command(
@@ -225,18 +262,22 @@ def _resubmit(spark: SparkSession, options: Namespace) -> None:
     filter=_assignments("year, state, purpose, county, lender or metric"),
     search={"default": "", "help": "the text of a lender search"},
     counties={"help": "the folder of the county table, for geographic requests"},
+    exports={"nargs": "+", "default": [], "help": "folders of exported responses to look in first"},
 )
 def _answer(spark: SparkSession, options: Namespace) -> None:
     """Print the JSON response to one dashboard request."""
+    if options.endpoint != "lenders":
+        validate_request(options.endpoint, dict(options.filter))
     dashboard = Dashboard(
         aggregates.read_aggregates(spark, options.aggregates),
         _lenders(spark, options),
         _county_table(spark, options) if options.counties else None,
+        read_exports(spark, *options.exports),
     )
     if options.endpoint == "lenders":
         response = dashboard.search(options.search)
     else:
-        response = getattr(dashboard, options.endpoint)(**dict(options.filter))
+        response = dashboard.answer(options.endpoint, dict(options.filter))
     print(json.dumps(response, indent=2))
 
 
@@ -289,6 +330,18 @@ def _report(spark: SparkSession, options: Namespace) -> None:
     print(f"Published {', '.join(tables)}")
 
 
+@_command("export-report", "tables", "selections", "output")
+def _export_report(spark: SparkSession, options: Namespace) -> None:
+    """Write the six report pages for every slicer selection in a Parquet table."""
+    figures = export_pages(
+        read_records(spark, options.tables),
+        read_table(spark, options.tables, "lenders"),
+        read_file(spark, options.selections, "report_selections"),
+        options.output,
+    )
+    print(f"Published {figures.count()} figures")
+
+
 @_command("sql", "warehouse", "statement", output=_OUTPUT)
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run Spark SQL over the warehouse's tables and its six analytical views."""
@@ -339,6 +392,10 @@ def _deliver(result: DataFrame, output: str | None = None) -> None:
         result.show(ROWS_SHOWN, truncate=False)
 
 
+def _coverage(options: Namespace) -> dict[str, list]:
+    return {name: getattr(options, name) for name in _COVERAGE}
+
+
 def _slicers(options: Namespace) -> dict[str, list[str]]:
     slicers = defaultdict(list)
     for field, value in options.slice:

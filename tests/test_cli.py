@@ -74,6 +74,26 @@ def test_storing_and_resubmitting(root, tmp_path, run):
     run("store", root / "ingest", tmp_path / "slices")
     write_csv(tmp_path / "late" / "hmda_2024_TX.csv", [raw_row()])
     assert "|4          |1         |" in run("resubmit", tmp_path / "late", tmp_path / "slices")
+    assert run("load", tmp_path / "slices", tmp_path / "star") == "Published 1 facts\n"
+    assert f"|{LEI}|1 " in run("query", "lender_performance", tmp_path / "slices")
+
+
+def test_refreshing_a_new_year_and_a_sixth_state(spark, tmp_path, run):
+    row = raw_row(activity_year="2026", state_code="WA")
+    write_csv(tmp_path / "raw" / "hmda_2026_WA.csv", [row])
+    assert "outside the years" in run("refresh", tmp_path / "raw", tmp_path, status=1)
+    run("refresh", tmp_path / "raw", tmp_path, "--years", 2025, 2026, "--states", "TX", "WA")
+    metrics = Release.open(spark, tmp_path / "aggregates").read("geography_metrics")
+    assert tuples(metrics, "application_year", "state_code", "total_records") == [(2026, "WA", 1)]
+    assert "outside the years" in run("refresh", tmp_path / "raw", tmp_path, status=1)
+
+
+def test_a_cycle_and_a_quarantine(awkward_tables, root, tmp_path, run):
+    records = table_path(awkward_tables, "loan_applications")
+    cycles = run("load-cycle", records, tmp_path / "star", "--until", "2025-01-01T00:00Z")
+    assert "|1       |" in cycles
+    run("compact", tmp_path / "star", "staging")
+    assert run("quarantine", root / "ingest", tmp_path / "aside") == "Quarantined 1 of 4 records\n"
 
 
 def test_reconciling_with_expected_figures(root, run):
@@ -100,6 +120,10 @@ def test_answers_and_exports(root, awkward_tables, tmp_path, run):
     assert sum(json.loads(line)["hasData"] for line in lines) == 8
     requests = table_path(awkward_tables, "dashboard_requests")
     assert "documents" in run("export-geography", *published, counties, requests, tmp_path / "json")
+    looked_up = run("answer", *published, "--exports", tmp_path / "json", "--filter", "state=TX")
+    assert json.loads(looked_up)["kpis"]["applicationVolume"] == {"value": 3}
+    selections = table_path(awkward_tables, "report_selections")
+    assert "figures" in run("export-report", root / "warehouse", selections, tmp_path / "pages")
 
 
 def test_asking_the_warehouse(root, tmp_path, run):
@@ -111,12 +135,14 @@ def test_asking_the_warehouse(root, tmp_path, run):
     assert "lenders_scorecard" in run("report", root / "warehouse", tmp_path, "--pages", "lenders")
 
 
-def test_named_queries_run_on_a_published_warehouse(spark, root):
+def test_named_queries_run_on_a_published_warehouse(spark, root, monkeypatch):
     warehouse = str(root / "warehouse")
     queries = all_queries()
     assert tuples(queries["business_headline_figures"](spark, warehouse), "denials") == [(1,)]
     assert tuples(queries["lender_display_ranking"](spark, warehouse), "lei") == [(LEI,)]
     assert tuples(queries["repeated_records"](spark, warehouse), "copies") == [(2,)]
+    monkeypatch.setattr(Release, "write", lambda *_, **__: pytest.fail("the star was rebuilt"))
+    assert tuples(queries["report_visual_query"](spark, warehouse), "total_records") == [(3,)]
 
 
 def test_a_named_query_and_a_stream(spark, awkward_tables, tmp_path, run):
