@@ -24,8 +24,6 @@ SHARD_ROWS = 8192
 BLOCK_QUERIES = 8192
 LEAF_ROWS = 256
 
-NO_FLOOR = -(2**63)
-
 _MATCHES = "query_id bigint, vec_id bigint, score bigint"
 
 
@@ -55,13 +53,14 @@ class KdTree:
                 pending.append((child, ids[rows], points[rows]))
 
     def search(
-        self, query: np.ndarray, k: int, floor: int = NO_FLOOR, skipped_id: int | None = None
+        self, query: np.ndarray, k: int, floor: int | None = None, skipped_id: int | None = None
     ) -> list[tuple[int, int]]:
         """`(id, score)` of the `k` best points that score `floor` or more, best first.
 
         Nodes are opened in the order of the highest score that their box allows. A box that can
         only equal the kth score is still opened, since it may hold a smaller id.
         """
+        floor = -math.inf if floor is None else floor
         corner = np.concatenate([np.maximum(query, 0), np.minimum(query, 0)])
         frontier = [(-int(self._boxes[1] @ corner), 1)]
         best: list[tuple[int, int]] = []
@@ -95,7 +94,7 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     Both tables have `vec_id` and an integer `embedding` (see `quantize`); other columns are unused.
     A query never matches its own id, and gets all candidates if there are fewer than `k`. Ties go
-    to the smaller id. Components so large that a score might not fit 64 bits are refused.
+    to the smaller id. Arithmetic is exact; the job fails only if a result does not fit 64 bits.
 
     Rows without an id, and vectors that are null or hold a null, take no part; zero vectors do. Of
     rows that share an id the smallest vector counts. Short vectors are filled up with zeros. If
@@ -106,11 +105,12 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     vectors, queries = (
         checkpoint(one_vector_per_id(usable_vectors(rows))) for rows in (vectors, queries)
     )
-    indexed, asked = _measure(vectors), _measure(queries)
-    if indexed.length * asked.length >= 2**62 / math.sqrt(indexed.width):
-        raise InputRefused("The vectors are too long for 64-bit scores")
-    shards = max(math.ceil(indexed.rows / SHARD_ROWS), 1)
-    search = partial(_search_shard, width=max(indexed.width, asked.width), k=k, leaf_rows=LEAF_ROWS)
+    (indexed, width), (asked, query_width) = (
+        rows.selectExpr("count(*)", "greatest(max(size(embedding)), 1)").first()
+        for rows in (vectors, queries)
+    )
+    shards = max(math.ceil(indexed / SHARD_ROWS), 1)
+    search = partial(_search_shard, width=max(width, query_width), k=k, leaf_rows=LEAF_ROWS)
 
     def in_blocks(visits: DataFrame, per_shard: float) -> DataFrame:
         blocks = max(math.ceil(per_shard / BLOCK_QUERIES), 1)
@@ -125,7 +125,7 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     at_home = queries.selectExpr(
         "vec_id AS query_id", "embedding AS query", f"pmod(hash(vec_id), {shards}) AS shard"
     )
-    matches = in_blocks(at_home.withColumn("floor", F.lit(NO_FLOOR)), asked.rows / shards)
+    matches = in_blocks(at_home.withColumn("floor", F.expr("bigint(NULL)")), asked / shards)
     if shards > 1:
         matches = checkpoint(matches)
         floors = matches.groupBy("query_id").agg(
@@ -135,34 +135,29 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
             "query_id",
             "query",
             F.expr(f"explode(array_remove(sequence(0, {shards - 1}), shard)) AS shard"),
-            F.coalesce("floor", F.lit(NO_FLOOR)).alias("floor"),
+            "floor",
         )
-        matches = matches.union(in_blocks(elsewhere, asked.rows))
+        matches = matches.union(in_blocks(elsewhere, asked))
     return rank_matches(matches, k)
 
 
-def _measure(vectors: DataFrame):
-    """The number of rows, the most components and the greatest length of a vector."""
-    squares = "aggregate(embedding, 0D, (total, x) -> total + double(x) * x)"
-    return vectors.selectExpr(
-        "count(*) AS rows",
-        "greatest(max(size(embedding)), 1) AS width",
-        f"coalesce(sqrt(max({squares})), 0) AS length",
-    ).first()
-
-
-def _search_shard(shard: pa.Table, queries: pa.Table, width: int, k: int, leaf_rows: int) -> pa.Table:
+def _search_shard(
+    shard: pa.Table, queries: pa.Table, width: int, k: int, leaf_rows: int
+) -> pa.Table:
     matches = []
     if shard.num_rows and queries.num_rows:
         points = as_matrix(shard["embedding"], width, np.int64)
+        asked = as_matrix(queries["query"], width, np.int64)
+        if _magnitude(points) * _magnitude(asked) * width >= 2**62:
+            # Python's integers are slow, but a sum of them cannot overflow.
+            points, asked = points.astype(object), asked.astype(object)
         tree = KdTree(shard["vec_id"].to_numpy(), points, leaf_rows)
-        asked = zip(
-            queries["query_id"].to_pylist(),
-            as_matrix(queries["query"], width, np.int64),
-            queries["floor"].to_pylist(),
-            strict=True,
-        )
-        for query_id, query, floor in asked:
+        ids, floors = queries["query_id"].to_pylist(), queries["floor"].to_pylist()
+        for query_id, query, floor in zip(ids, asked, floors, strict=True):
             matches += [(query_id, *match) for match in tree.search(query, k, floor, query_id)]
     columns = np.array(matches, np.int64).reshape(-1, 3).T
     return pa.table(list(columns), ["query_id", "vec_id", "score"])
+
+
+def _magnitude(matrix: np.ndarray) -> int:
+    return max(int(matrix.max()), -int(matrix.min()))

@@ -114,8 +114,12 @@ def test_exact_search_floors_components_and_skips_odd_vectors(spark, monkeypatch
     assert exact_top_k(table.limit(0), table, 5).isEmpty()
 
 
-def test_exact_search_refuses_what_it_cannot_score_exactly(spark):
-    fractions, huge = vectors(spark, [(1, [0.5])]), vectors(spark, [(1, [2**40])], "bigint")
-    for table in (fractions, huge):
-        with pytest.raises(InputRefused):
-            exact_top_k(table, table, 1)
+def test_exact_search_keeps_every_digit_and_refuses_fractions(spark):
+    huge = vectors(spark, [(1, [2**61 + 1, 0]), (2, [1, 1]), (3, [0, -(2**61)])], "bigint")
+    assert tuples(exact_top_k(huge, huge, 1)) == [
+        (1, 1, 2, 2**61 + 1),
+        (2, 1, 1, 2**61 + 1),
+        (3, 1, 1, 0),
+    ]
+    with pytest.raises(InputRefused):
+        exact_top_k(vectors(spark, [(1, [0.5])]), huge, 1)
