@@ -74,7 +74,7 @@ def export_pages(
     """
     release = Release.draft(records.sparkSession, output)
     figures = release.write(FIGURES, page_figures(records, lenders, Selections(saved)))
-    rununion_all(
+    run_together(
         release.spark,
         lambda: check_top_lenders(figures),
         lambda: release.write(PAGE_ROWS, _by_page(figures), partition_by=["page"]),
@@ -89,7 +89,7 @@ def page_figures(records: DataFrame, lenders: DataFrame, selections: Selections)
         *aliased(FIELDS), "action_taken", "loan_amount", "income AS reported_income"
     )
     marked = selections.mark(labelled)
-    sums, incomes = rununion_all(
+    sums, incomes = run_together(
         records.sparkSession,
         lambda: checkpoint(_cell_sums(marked, selections)),
         lambda: checkpoint(_income_counts(marked, selections)),
