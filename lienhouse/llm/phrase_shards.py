@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lienhouse.llm.tasks import Batches, byte_strings, changes, runs, whole_groups
+from lienhouse.llm.tasks import Batches, byte_strings, changes, runs
 from lienhouse.llm.words import hash_texts, ngram_hashes, ngram_starts
 
 SEEDS = "shard int, seed bigint, occurrences bigint"
@@ -163,8 +163,13 @@ class Shard:
 
 
 def trace_sources(batches: Batches) -> Batches:
-    """Turn `CANDIDATES`, sorted by route, into runs of recurring windows with their first place."""
-    for rows in whole_groups(batches, "route"):
+    """Turn `CANDIDATES` into runs of recurring windows, each with the place where it first stands.
+
+    They come sorted by route and place, so of a long route only the first places need be kept.
+    """
+    kept: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        rows = pa.Table.from_batches([*kept, batch])
         hashes = np.frombuffer(b"".join(rows["hashes"].to_pylist()), np.int64)
         counts = pc.binary_length(rows["hashes"]).to_numpy() // hashes.itemsize
         row = np.repeat(np.arange(len(counts)), counts)
@@ -176,12 +181,15 @@ def trace_sources(batches: Batches) -> Batches:
 
         order = np.lexsort((start, doc_id, hashes, route))
         is_first = changes(route[order], hashes[order])
-        source = np.empty_like(order)
-        source[order] = order[is_first][np.cumsum(is_first) - 1]
+        firsts, source = order[is_first], np.empty_like(order)
+        source[order] = firsts[np.cumsum(is_first) - 1]
+        kept = rows.take(np.unique(row[firsts[route[firsts] == route[-1]]])).to_batches()
 
-        found = np.flatnonzero(recurs | (source != np.arange(len(row))))
+        is_new = row >= len(rows) - len(batch)
+        found = np.flatnonzero(is_new & (recurs | (source != np.arange(len(row)))))
         source, step = source[found], np.arange(len(found))
-        heads = np.flatnonzero(changes(row[found], found - step, shard[source], start[source] - step))
+        opens_run = changes(row[found], found - step, shard[source], start[source] - step)
+        heads = np.flatnonzero(opens_run)
         yield pa.record_batch(
             {
                 "shard": shard[found[heads]],

@@ -66,7 +66,7 @@ def remove_repeated_passages(
     schema = StructType.fromDDL(phrase_shards.REMOVALS).add(rows.schema["rest"])
     cleaned = map_group_pairs(rows, _passages_by_shard(rows, window), ["shard"], remove, schema)
     return cleaned.select(
-        *(name if name == "text" else F.col("rest")[name].alias(name) for name in documents.columns),
+        *(n if n == "text" else F.col("rest")[n].alias(n) for n in documents.columns),
         "n_words",
         F.expr("aggregate(removed, 0L, (n, span) -> n + span.end - span.start) AS n_removed"),
         "removed",
@@ -106,7 +106,7 @@ def _recurrences(rows: DataFrame, window: int) -> DataFrame:
         lambda texts, seeds: Shard(texts, window).list_candidates(seeds),
         phrase_shards.CANDIDATES,
     )
-    by_route = candidates.repartition("route").sortWithinPartitions("route")
+    by_route = candidates.repartition("route").sortWithinPartitions("route", "doc_id", "start")
     return map_batches(by_route, phrase_shards.trace_sources, phrase_shards.RECURRENCES)
 
 

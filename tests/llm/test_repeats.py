@@ -35,7 +35,9 @@ def assert_matches_plain_scan(spark, rows, window: int, **settings) -> None:
 
 
 @pytest.mark.parametrize(("window", "shard_bytes"), [(2, 9000), (7, 3000), (20, 3000), (20, 10**6)])
-def test_overlapping_partial_and_periodic_copies(spark, monkeypatch, window, shard_bytes):
+def test_overlapping_partial_and_periodic_copies(
+    spark, monkeypatch, small_batches, window, shard_bytes
+):
     monkeypatch.setattr(repeats, "COMMON_SEED", 20)
     monkeypatch.setattr(repeats, "PASSAGE_WINDOWS", 32)
     chance, shared = random.Random(window), prose(0, 60).split()
@@ -47,8 +49,8 @@ def test_overlapping_partial_and_periodic_copies(spark, monkeypatch, window, sha
             start, size = chance.randrange(len(source)), chance.randrange(1, 80)
             periodic = (["la", "le", "lu"][: chance.randrange(1, 4)] * size)[:size]
             noise = chance.choices(["a", "aa"], k=size)
-            copied = source[start : start + size]
-            words += chance.choice([copied, copied, shared, periodic, noise, prose(seed, size).split()])
+            copied, fresh = source[start : start + size], prose(seed, size).split()
+            words += chance.choice([copied, copied, shared, periodic, noise, fresh])
         texts.append(words)
     rows = [
         (doc_id, "".join(word + chance.choice([" ", " ", "\n", " \t"]) for word in words))

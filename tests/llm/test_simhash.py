@@ -60,7 +60,9 @@ def test_odd_and_repeated_rows(spark):
 
 
 @pytest.mark.parametrize("distance", [3, 4])
-def test_chains_and_crowded_anchors_lose_no_link(spark, as_if_large, monkeypatch, distance):
+def test_chains_and_crowded_anchors_lose_no_link(
+    spark, as_if_large, small_batches, monkeypatch, distance
+):
     monkeypatch.setattr(simhash, "TILE_SIZE", 16)
     monkeypatch.setattr(simhash, "SAMPLE_ONE_IN", 2)
     monkeypatch.setattr(simhash, "LINKS_PER_TASK", 500)
