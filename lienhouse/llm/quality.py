@@ -7,7 +7,7 @@ bounded sample of them, and a sigmoid to its cross-validated margins.
 The method is that of Wang and Manning, "Baselines and Bigrams" (2012).
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +18,13 @@ from lienhouse.llm.linear_svm import Example, fit_hinge_loss, fit_sigmoid, sigmo
 from lienhouse.llm.ngram_features import FEATURES, indicators
 from lienhouse.llm.tasks import Batches, byte_slices, map_batches, map_bytes
 from lienhouse.operators.joins import lookup_join
-from lienhouse.session import checkpoint
+from lienhouse.session import checkpoint, store
 
 # An n-gram in fewer labelled documents would only let the model recognise those documents.
 MIN_DOCUMENTS = 3
 FOLDS = 3
+# With this many known n-grams, a text's margin counts as much as the share of good labels.
+EVEN_EVIDENCE = 10
 
 _COUNT_BLOCKS = 256
 _COUNTS = "block int, counts binary"
@@ -30,18 +32,20 @@ _COUNTS = "block int, counts binary"
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The log-count ratio and the weight of each feature, and the line under the sigmoid."""
+    """Each feature's log-count ratio and weight, and what turns a margin into log-odds."""
 
     ratios: np.ndarray
     weights: np.ndarray
     bias: float
     slope: float = 1.0
     intercept: float = 0.0
+    base_log_odds: float = 0.0
 
     def score(self, text: str | Column) -> Column:
         """The chance, from 0 to 1, that a whole text is good. Nothing but the text counts.
 
-        A null or empty text, like one with no known n-gram, gets the score of the bias alone.
+        The fewer known n-grams a text has, the closer it stays to the share of good labels, which
+        is the score of a null or empty one.
         """
         shared = SparkSession.active().sparkContext.broadcast(self)
         return map_bytes(text, lambda texts: pa.array(shared.value.chances(texts)), "double")
@@ -53,7 +57,9 @@ class QualityModel:
         lengths = np.sqrt(np.bincount(rows, values * values, len(texts)))
         sums = np.bincount(rows, values * self.weights[features], len(texts))
         margins = sums / np.where(lengths, lengths, 1) + self.bias
-        return sigmoid(self.slope * margins + self.intercept)
+        known = np.bincount(rows, values != 0, len(texts))
+        own = known * (self.slope * margins + self.intercept)
+        return sigmoid((own + EVEN_EVIDENCE * self.base_log_odds) / (known + EVEN_EVIDENCE))
 
 
 def train_quality_model(
@@ -81,14 +87,16 @@ def train_quality_model(
         .where("label = highest")
         .drop("highest")
     )
-    labelled = lookup_join(
-        documents.select("doc_id", "text"), agreed, ["doc_id"], salt_by=["text"], how="inner"
-    ).selectExpr("xxhash64(doc_id) AS draw", "label", "text")
+    texts = documents.select("doc_id", "text")
+    joined = lookup_join(texts, agreed, ["doc_id"], salt_by=["text"], how="inner")
+    # They are read three times, and the corpus should be only once.
+    labelled = store(joined.selectExpr("xxhash64(doc_id) AS draw", "label", "text"), "labelled")
     counts = _count_features(labelled)
     features, is_good = _sample(labelled, sample_rows, sample_bytes)
+    base_log_odds = float(np.log((is_good.sum() + 1) / ((~is_good).sum() + 1)))
     if is_good.all() or not is_good.any():
         nothing = np.zeros(FEATURES, np.float32)
-        return QualityModel(nothing, nothing, np.log((is_good.sum() + 1) / ((~is_good).sum() + 1)))
+        return QualityModel(nothing, nothing, 0.0, base_log_odds=base_log_odds)
 
     # Each class is dealt over the folds in turn. A class of one stays in every fit.
     folds = np.where(is_good, np.cumsum(is_good), np.cumsum(~is_good)) % FOLDS
@@ -100,7 +108,8 @@ def train_quality_model(
             example = _example(features[row], is_good[row], model.ratios)
             margins[row] = model.weights[example.features] @ example.values + model.bias
     model = _fit(counts, features, is_good, np.zeros_like(is_good), cost)
-    return QualityModel(model.ratios, model.weights, model.bias, *fit_sigmoid(margins, is_good))
+    slope, intercept = fit_sigmoid(margins, is_good)
+    return replace(model, slope=slope, intercept=intercept, base_log_odds=base_log_odds)
 
 
 def log_count_ratios(counts: np.ndarray) -> np.ndarray:

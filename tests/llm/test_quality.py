@@ -31,7 +31,7 @@ def test_held_out_sample_documents_are_classified_well(spark, sample_tables):
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.7)
     for label, least in ((0, 0.9), (1, 0.98)):
-        verdicts = [row.predicted for row in scored if row.held_out and truth.get(row.doc_id) == label]
+        verdicts = [r.predicted for r in scored if r.held_out and truth.get(r.doc_id) == label]
         assert verdicts.count(label) >= least * len(verdicts) > 0
 
 
