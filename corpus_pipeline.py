@@ -2,9 +2,9 @@
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 
-TABLES holds `documents.parquet` and `labels.parquet`. Each stage takes a session, the documents that
-the stage before it kept, and that folder. In every stage a null text counts as empty and an empty
-table gives an empty result. All but the last return the columns that they are given, whatever
+TABLES holds `documents.parquet` and `labels.parquet`. Each stage takes a session, the documents
+that the stage before it kept, and that folder. In every stage a null text counts as empty and an
+empty table gives an empty result. All but the last return the columns that they are given, whatever
 their names.
 """
 

@@ -27,6 +27,7 @@ from lienhouse.llm.hilbert import Curve
 from lienhouse.llm.ordering import total_before
 from lienhouse.llm.tasks import Batches, map_batches, map_group_pairs
 from lienhouse.llm.vectors import as_matrix, one_vector_per_id, rank_matches, usable_vectors
+from lienhouse.operators.joins import lookup_join
 from lienhouse.session import checkpoint
 
 # A task holds one block of a curve's rows and one tile of its queries at a time.
@@ -57,11 +58,12 @@ class CurveIndex:
         cls, vectors: DataFrame, queries: DataFrame, curves: int = 16, seed: int = 0
     ) -> "CurveIndex":
         """Order all usable vectors and queries along `curves` curves."""
+        is_not_zero = "exists(embedding, x -> x <> 0)"
         vectors, queries = (
-            checkpoint(one_vector_per_id(usable_vectors(rows).where("exists(embedding, x -> x <> 0)")))
+            checkpoint(one_vector_per_id(usable_vectors(rows).where(is_not_zero)))
             for rows in (vectors, queries)
         )
-        both = vectors.withColumn("indexed", F.lit(1)).union(queries.withColumn("indexed", F.lit(0)))
+        both = vectors.selectExpr("*", "1 AS indexed").union(queries.selectExpr("*", "0"))
         squares = "aggregate(embedding, 0D, (total, x) -> total + double(x) * x)"
         size, width, radius = both.selectExpr(
             "coalesce(sum(indexed), 0)",
@@ -120,7 +122,7 @@ class CurveIndex:
         tile_count = F.expr(f"ceil(count(*) / {TILE_QUERIES}) AS tiles")
         tiles = checkpoint(visits.groupBy("curve", "block").agg(tile_count))
         askers = (
-            visits.join(tiles, ["curve", "block"])
+            lookup_join(visits, tiles, ["curve", "block"], salt_by=["vec_id"])
             .join(self.queries, "vec_id")
             .withColumn("tile", F.expr("pmod(xxhash64(vec_id), tiles)"))
             .select(*cell, "low", "high", "vec_id", "embedding")

@@ -106,7 +106,8 @@ def fit_repeats(patterns: np.ndarray, counts: np.ndarray, weights: np.ndarray) -
         while (negative := np.flatnonzero((free := active.solve()) < 0)).size:
             shares = repeats[negative] / (repeats[negative] - free[negative])
             first_zero = negative[np.argmin(shares)]
-            repeats = np.delete(np.maximum(repeats + shares.min() * (free - repeats), 0), first_zero)
+            repeats = np.maximum(repeats + shares.min() * (free - repeats), 0)
+            repeats = np.delete(repeats, first_zero)
             active.remove(first_zero)
         repeats = free
     raise CheckFailed("The fit of the length patterns did not converge")

@@ -58,7 +58,7 @@ def fingerprint(text: str | Column, shingle_words: int = 3) -> Column:
 def near_duplicate_groups(
     documents: DataFrame, *, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """`(doc_id, fingerprint, component_id)` for each `(doc_id, text)` row; other columns are unused.
+    """`(doc_id, fingerprint, component_id)` for `(doc_id, text)` rows; other columns are unused.
 
     Documents are linked when their fingerprints differ in at most `max_distance` bits, and
     `component_id` is the smallest id that links lead to. Null and wordless texts have fingerprint
@@ -117,9 +117,10 @@ def link_fingerprints(members: DataFrame, max_distance: int) -> DataFrame:
     )
     leaders = checkpoint(shared.groupBy("root").agg(F.expr("min(first) AS leader")))
     led = lookup_join(shared, leaders, ["root"], salt_by=["fingerprint"])
-    return lookup_join(
-        members, checkpoint(led.select("fingerprint", "leader")), ["fingerprint"], salt_by=["member"]
-    ).selectExpr("member", "fingerprint", "coalesce(leader, member) AS leader")
+    led = checkpoint(led.select("fingerprint", "leader"))
+    return lookup_join(members, led, ["fingerprint"], salt_by=["member"]).selectExpr(
+        "member", "fingerprint", "coalesce(leader, member) AS leader"
+    )
 
 
 def anchor_replicas(fingerprints: DataFrame, max_distance: int) -> DataFrame:
@@ -188,11 +189,8 @@ def _links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         .join(F.broadcast(crowded), "anchor", "left")
         .withColumn("own", F.expr("pmod(hash(fingerprint), tiles)"))
         .withColumn("other", F.expr("explode_outer(sequence(0, tiles - 1))"))
-        .selectExpr(
-            "nvl2(tiles, xxhash64(anchor, least(own, other), greatest(own, other)), anchor) AS cell",
-            "fingerprint",
-            "covered",
-        )
+        .withColumn("pair", F.expr("xxhash64(anchor, least(own, other), greatest(own, other))"))
+        .selectExpr("nvl2(tiles, pair, anchor) AS cell", "fingerprint", "covered")
         .repartition("cell")
         .sortWithinPartitions("cell")
     )

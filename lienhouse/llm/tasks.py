@@ -61,8 +61,8 @@ def map_group_pairs(
     """Call `function` with each key's rows of both sides, which the caller must keep bounded."""
     ship_library(left.sparkSession)
     # Renaming gives the columns new identities, in case both sides stem from the same table.
-    pairs = left.toDF(*left.columns).groupBy(*keys).cogroup(right.toDF(*right.columns).groupBy(*keys))
-    return pairs.applyInArrow(lambda first, second: function(first, second), schema)
+    lefts, rights = (side.toDF(*side.columns).groupBy(*keys) for side in (left, right))
+    return lefts.cogroup(rights).applyInArrow(lambda first, second: function(first, second), schema)
 
 
 def map_bytes(

@@ -40,7 +40,7 @@ def test_odd_pages_come_back_with_their_revisits(spark, tmp_path, as_if_large):
         (5, "http://a.example/", below_limit),
         (6, "http://a.example/", huge),
     ]
-    table = with_columns(pages(spark, [*rows, (None, "u", "no id")]), ["payload", "part", "content"])
+    table = with_columns(pages(spark, [*rows, (None, "", "no id")]), ["payload", "part", "content"])
     folder = str(tmp_path / "with space")
     write_warc(table, folder)
     records = resolve_revisits(read_warc(spark, folder).where("page_id IS NOT NULL"), ["payload"])
