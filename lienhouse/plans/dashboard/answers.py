@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lienhouse.errors import InputRefused
 from lienhouse.functions.cells import WHITE_SPACE
 from lienhouse.functions.sql import aliased, literal
-from lienhouse.operators.joins import lookup_join
+from lienhouse.operators.joins import frequent_keys, lookup_join
 from lienhouse.operators.parallel import run_together
 from lienhouse.plans.dashboard.aggregates import Aggregates, refresh_aggregates
 from lienhouse.plans.dashboard.documents import response_key
@@ -119,7 +119,10 @@ class Dashboard:
         keyed = validated.selectExpr(
             "request_id", "endpoint", f"IF(is_valid, {own_key}, NULL) AS response_key"
         )
-        answered = lookup_join(keyed, figures, ["endpoint", "response_key"], salt_by=["request_id"])
+        on = ["endpoint", "response_key"]
+        answered = lookup_join(
+            keyed, figures, on, salt_by=["request_id"], frequent=lambda: frequent_keys(keyed, on)
+        )
         status = "nvl2(response_key, IF(has_data, 'ok', 'empty'), 'invalid')"
         return answered.selectExpr("request_id", "endpoint", f"{status} AS status", *_FIGURES).drop(
             "has_data"

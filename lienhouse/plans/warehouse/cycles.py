@@ -11,6 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lienhouse.errors import CheckFailed, InputRefused
 from lienhouse.functions.records import utc_date
@@ -36,6 +37,7 @@ from lienhouse.sources.tables import small_table
 
 CYCLES = "load_cycles"
 
+_BATCH = StructType().add("batch_id", "integer")
 _LINEAGE = ("received_at", "batch_id")
 _NEW_MEMBERS = {
     "new_lenders": LENDER,
@@ -117,7 +119,8 @@ def describe_cycles(spark: SparkSession, warehouse: str) -> DataFrame:
             "batch_id", "true AS facts_added", f"{is_late} AS late_facts", "loan_amount"
         ),
         *(
-            release.read(dimension.table).selectExpr("batch_id", f"true AS {name}")
+            # A dimension to which no cycle has added has no such column yet.
+            release.read(dimension.table).to(_BATCH).withColumn(name, F.lit(True))
             for name, dimension in _NEW_MEMBERS.items()
         ),
     ]

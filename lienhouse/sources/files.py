@@ -77,13 +77,6 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file a path that is not taken yet, on the same file system."""
-    file_system, location = _resolve(spark, path)
-    if exists(spark, new_path) or not file_system.rename(location, _resolve(spark, new_path)[1]):
-        raise InputRefused(f"{path} cannot be renamed to {new_path}")
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` as a full URI, which names the same place on every machine."""
     file_system, location = _resolve(spark, path)
