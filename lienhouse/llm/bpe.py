@@ -23,7 +23,7 @@ from tokenizers import Regex, normalizers
 
 from lienhouse.errors import InputRefused
 from lienhouse.llm.tasks import map_bytes, runs
-from lienhouse.llm.tokens import ID_BYTES, ID_TYPE, trim_cache
+from lienhouse.llm.text_encoders import ID_BYTES, ID_TYPE, trim_cache
 
 # How a byte-level tokenizer cuts a text into pieces, by letters, numbers and white space.
 _PIECES = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
@@ -40,8 +40,8 @@ _NEVER = sys.maxsize
 class BpeCodec:
     """Column functions that encode and decode with a byte-level BPE file.
 
-    Ids are packed as in `tokens`. Texts are encoded whole, with no special token added, though one
-    that is spelled out in a text gets its id. A null text or null ids count as empty. As functions
+    Ids are packed as in `text_encoders`. Texts are encoded whole, with no special token added,
+    though one that is spelled out gets its id. A null text or null ids count as empty. As functions
     of one column they treat every row alike, repeated or not, and touch no other column.
     """
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from lienhouse.errors import InputRefused
 from lienhouse.llm.length_patterns import Layout, plan_layouts
-from lienhouse.llm.tokens import ID_BYTES, token_ids
+from lienhouse.llm.text_encoders import ID_BYTES
+from lienhouse.llm.tokens import token_ids
 from lienhouse.operators.numbering import number_rows
 from lienhouse.session import store
 from lienhouse.sources.tables import small_table

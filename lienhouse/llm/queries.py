@@ -14,8 +14,9 @@ from lienhouse.llm.packing import cut_into_pieces, pack_pieces
 from lienhouse.llm.quality import QualityModel, train_quality_model
 from lienhouse.llm.repeats import remove_repeated_passages
 from lienhouse.llm.simhash import near_duplicate_groups
+from lienhouse.llm.text_encoders import ID_BYTES
 from lienhouse.llm.token_files import read_token_files, write_token_files
-from lienhouse.llm.tokens import ID_BYTES, tokenizer_file
+from lienhouse.llm.tokens import tokenizer_file
 from lienhouse.llm.url_filter import alias_links, judge_urls
 from lienhouse.llm.warc import read_warc, resolve_revisits, write_warc
 from lienhouse.session import scratch_folder

@@ -33,7 +33,7 @@ from lienhouse.llm.shard_files import (
     write_and_publish,
 )
 from lienhouse.llm.tasks import SLICE_BYTES, Batches, batched_rows, each_row, map_batches
-from lienhouse.llm.tokens import ID_TYPE, TextEncoder, pack_ids
+from lienhouse.llm.text_encoders import ID_TYPE, TextEncoder, pack_ids
 
 DOCUMENTS = "doc_id bigint, start bigint, ids binary"
 _DOCUMENT_SCHEMA = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "ids": pa.binary()})
@@ -71,7 +71,7 @@ def write_token_files(
     folder = unpublished_folder(spark, path)
     tokenizer = Tokenizer.from_file(tokenizer_path)
     width = 2 if max(*tokenizer.get_vocab().values(), end_id or 0) < 2**16 else 4
-    encoder = spark.sparkContext.broadcast(TextEncoder(tokenizer.to_str()))
+    encoder = spark.sparkContext.broadcast(TextEncoder.of(tokenizer.to_str()))
     end = pack_ids([] if end_id is None else [end_id])
 
     texts = documents.where("doc_id IS NOT NULL").selectExpr(

@@ -1,49 +1,15 @@
-"""Token ids from a file of the `tokenizers` library.
+"""Columns of token ids from a file of the `tokenizers` library, packed as in `text_encoders`."""
 
-Throughout this package a text's ids are one binary value of little-endian unsigned 32-bit
-integers, which Spark cuts, joins and digests without looking at each id.
-"""
-
-import json
 import os
-from functools import cached_property
-from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
-from tokenizers import Tokenizer
 
 from lienhouse.errors import InputRefused
 from lienhouse.llm.tasks import map_bytes
-
-ID_TYPE = np.dtype("<u4")
-ID_BYTES = ID_TYPE.itemsize
-
-# How many words' ids a Python worker remembers, at about 150 bytes each.
-CACHED_WORDS = 650_000
-
-_WORDS_PER_CALL = 1000
-
-# Steps of a tokenizer whose effect never reaches across ASCII white space.
-_WORDWISE_NORMALIZERS = [
-    {"type": "NFC"},
-    {"type": "NFD"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-]
-_SPACE_DROPPING_SPLITTERS = [
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {"type": "BertPreTokenizer"},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
-]
+from lienhouse.llm.text_encoders import ID_TYPE, TextEncoder, pack_ids
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -59,7 +25,7 @@ def token_ids(text: str | Column, tokenizer_path: str, end_id: int | None = None
 
     A null text counts as empty. The file is read where the job starts and sent to the executors.
     """
-    encoder = TextEncoder(Path(tokenizer_path).read_text(encoding="utf-8"))
+    encoder = TextEncoder.of(Path(tokenizer_path).read_text(encoding="utf-8"))
     shared = SparkSession.active().sparkContext.broadcast(encoder)
     end = pack_ids([] if end_id is None else [end_id])
 
@@ -77,72 +43,3 @@ def unpack_ids(ids: str | Column) -> Column:
         return pa.array(arrays, pa.list_(pa.int64()))
 
     return map_bytes(ids, unpack, "array<bigint>")
-
-
-def pack_ids(ids: list[int]) -> bytes:
-    """Ids as little-endian unsigned 32-bit integers."""
-    return np.array(ids, ID_TYPE).tobytes()
-
-
-def trim_cache(cache: dict) -> None:
-    """Forget the latest words of a full cache. Frequent words were seen early, and stay."""
-    if len(cache) > CACHED_WORDS:
-        for _ in range(len(cache) - CACHED_WORDS * 3 // 4):
-            cache.popitem()
-
-
-class TextEncoder:
-    """Encodes texts; word by word through a cache where that is sure to give the same ids."""
-
-    def __init__(self, definition: str):
-        self._definition = definition
-        self._known: dict[bytes, bytes] = {}
-        self.is_wordwise = _is_wordwise(json.loads(definition))
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The packed ids of each UTF-8 text."""
-        if not self.is_wordwise:
-            return [pack_ids(self._encoding(text.decode(errors="replace")).ids) for text in texts]
-        trim_cache(self._known)
-        documents = [text.split() for text in texts]
-        unknown = set(chain.from_iterable(documents)).difference(self._known)
-        for words in batched(unknown, _WORDS_PER_CALL):
-            self._learn(words)
-        return [b"".join(map(self._known.__getitem__, words)) for words in documents]
-
-    def _learn(self, words: tuple[bytes, ...]) -> None:
-        encoding = self._encoding(b" ".join(words).decode(errors="replace").split(" "))
-        ids = pack_ids(encoding.ids)
-        cuts = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_BYTES).tolist()
-        self._known.update(zip(words, map(ids.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
-
-    def _encoding(self, text: str | list[str]):
-        return self._tokenizer.encode(
-            text, is_pretokenized=isinstance(text, list), add_special_tokens=False
-        )
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-
-def _is_wordwise(definition: dict) -> bool:
-    """Whether the ids of a text are those of its words, one after the other."""
-    normalizers = _steps(definition["normalizer"], "normalizers")
-    splitter, *later = _steps(definition["pre_tokenizer"], "pretokenizers") or [None]
-    return (
-        all(step in _WORDWISE_NORMALIZERS for step in normalizers)
-        and splitter in _SPACE_DROPPING_SPLITTERS
-        and all(step["type"] in ("ByteLevel", "Digits", "Punctuation") for step in later)
-        and all(
-            token["content"].split() == [token["content"]] for token in definition["added_tokens"]
-        )
-        and not definition["model"].get("dropout")
-    )
-
-
-def _steps(step: dict | None, members: str) -> list[dict]:
-    return [] if step is None else step[members] if step["type"] == "Sequence" else [step]

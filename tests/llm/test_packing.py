@@ -18,7 +18,8 @@ from lienhouse.llm.length_patterns import (
 )
 from lienhouse.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from lienhouse.llm.queries import WORD_TOKENIZER
-from lienhouse.llm.tokens import pack_ids, tokenizer_file
+from lienhouse.llm.text_encoders import pack_ids
+from lienhouse.llm.tokens import tokenizer_file
 from lienhouse.sources.tables import small_table
 from tests.llm.support import (
     ODD_TEXTS,

@@ -2,7 +2,7 @@
 
 import corpus_pipeline
 from lienhouse.llm.queries import WORD_TOKENIZER
-from lienhouse.llm.tokens import pack_ids
+from lienhouse.llm.text_encoders import pack_ids
 from lienhouse.session import store
 from tests.llm.support import (
     junk,

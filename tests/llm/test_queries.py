@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from lienhouse.llm import queries
-from lienhouse.llm.tokens import pack_ids
+from lienhouse.llm.text_encoders import pack_ids
 from lienhouse.operators.parallel import map_concurrently
 from lienhouse.plain_sql import plain_sql
 from tests.llm.support import library_ids, library_tokenizer, write_corpus

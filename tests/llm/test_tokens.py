@@ -4,7 +4,7 @@ import io
 import json
 import random
 import struct
-from itertools import accumulate
+from itertools import accumulate, product
 from pathlib import Path
 
 import numpy as np
@@ -16,17 +16,21 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from lienhouse.errors import CheckFailed, InputRefused
-from lienhouse.llm import ordering, tokens
+from lienhouse.llm import ordering, text_encoders
 from lienhouse.llm.bpe import BpeCodec, Vocabulary
 from lienhouse.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
+from lienhouse.llm.text_encoders import TextEncoder, WordEncoder, pack_ids
 from lienhouse.llm.token_files import TokenFile, read_token_files, write_token_files
-from lienhouse.llm.tokens import TextEncoder, pack_ids, tokenizer_file, unpack_ids
+from lienhouse.llm.tokens import tokenizer_file, unpack_ids
 from lienhouse.sources.tables import small_table
 from tests.llm.support import ODD_TEXTS, documents, library_ids, library_tokenizer, prose
 from tests.support import tuples
 
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", "\x1f", "'s", "'", "aa", "th", "1", "!", "́"]
-TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]) | st.text(max_size=4)).map("".join)
+FRAGMENTS = [
+    *(" ", "  ", "\n", "\t", "\xa0", "\x1f", "'s", "'", "'LL", "aa", "th", "1", "!", ".", "<", "="),
+    *("J", "E", "É", "ß", "ÿ", "́", "̌", "̸", "<|endoftext|>", "<|ENDOFTEXT|>", "</w>"),
+]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -38,8 +42,8 @@ def byte_level():
 @pytest.fixture(scope="module", params=[WORD_TOKENIZER, BYTE_TOKENIZER])
 def cached(request):
     library = library_tokenizer(request.param)
-    encoder = TextEncoder(library.to_str())
-    assert encoder.is_wordwise == (request.param == WORD_TOKENIZER)
+    encoder = TextEncoder.of(library.to_str())
+    assert isinstance(encoder, WordEncoder) == (request.param == WORD_TOKENIZER)
     return library, encoder
 
 
@@ -99,8 +103,15 @@ def test_the_word_cache_changes_no_id(cached, texts):
     assert encoder.encode([text.encode() for text in texts]) == expected
 
 
+def test_all_triples_of_awkward_fragments_get_the_librarys_ids(cached):
+    library, encoder = cached
+    texts = ["".join(triple) for triple in product(FRAGMENTS, repeat=3)]
+    expected = list(map(pack_ids, library_ids(library, texts)))
+    assert encoder.encode([text.encode() for text in texts]) == expected
+
+
 def test_a_full_word_cache_changes_no_id(cached, monkeypatch):
-    monkeypatch.setattr(tokens, "CACHED_WORDS", 20)
+    monkeypatch.setattr(text_encoders, "CACHED_WORDS", 20)
     library, encoder = cached
     for text in (prose(seed, 300) for seed in range(5)):
         assert encoder.encode([text.encode()]) == [pack_ids(library_ids(library, [text])[0])]
