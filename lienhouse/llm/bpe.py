@@ -69,8 +69,8 @@ class BpeCodec:
 
         def both(texts: list[bytes]) -> pa.Array:
             ids = [shared.value.encode(text) for text in texts]
-            decoded = pa.array(map(shared.value.decode, ids), pa.string())
-            return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["ids", "text"])
+            columns = pa.array(ids, pa.binary()), pa.array(map(shared.value.decode, ids), pa.utf8())
+            return pa.StructArray.from_arrays(columns, ["ids", "text"])
 
         return map_bytes(text, both, "ids binary, text string")
 
@@ -169,7 +169,8 @@ class Vocabulary:
     def _automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
         for token in self._usable:
-            automaton.add_word(self._bytes[token].decode("latin-1"), (token, len(self._bytes[token])))
+            symbols = self._bytes[token].decode("latin-1")
+            automaton.add_word(symbols, (token, len(symbols)))
         automaton.make_automaton()
         return automaton
 

@@ -36,10 +36,11 @@ def cut_into_pieces(
     if capacity < 1:
         raise InputRefused("A sequence must hold at least one token")
     piece_bytes = capacity * ID_BYTES
+    last_piece = f"int((length(whole) - 1) DIV {piece_bytes})"
     return (
         documents.where("doc_id IS NOT NULL")
         .select("doc_id", token_ids("text", tokenizer_path, end_id).alias("whole"))
-        .withColumn("piece", F.expr(f"explode(sequence(0, int((length(whole) - 1) DIV {piece_bytes})))"))
+        .withColumn("piece", F.expr(f"explode(sequence(0, {last_piece}))"))
         .withColumn("ids", F.expr(f"substring(whole, piece * {piece_bytes} + 1, {piece_bytes})"))
         .selectExpr(
             "doc_id",

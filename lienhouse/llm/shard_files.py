@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lienhouse.errors import InputRefused
 from lienhouse.llm.tasks import Batches, each_row, map_batches
 from lienhouse.sources import files
+from lienhouse.sources.tables import small_table
 
 MANIFEST = "manifest.json"
 _PENDING = "_pending"
@@ -31,12 +32,12 @@ class Folder:
 
     def open(self, name: str) -> pa.NativeFile:
         """A file of the folder, for reading at any position."""
-        file_system, root = self._connect()
+        file_system, root = self.connect()
         return file_system.open_input_file(f"{root}/{name}")
 
     def holds(self, name: str) -> bool:
         """Whether the folder has a file of this name."""
-        file_system, root = self._connect()
+        file_system, root = self.connect()
         return file_system.get_file_info(f"{root}/{name}").is_file
 
     def manifest(self) -> list[dict]:
@@ -46,7 +47,8 @@ class Folder:
         with self.open(MANIFEST) as manifest:
             return json.loads(manifest.read())
 
-    def _connect(self) -> tuple[fs.FileSystem, str]:
+    def connect(self) -> tuple[fs.FileSystem, str]:
+        """The file system, and the folder's path in it."""
         return fs.FileSystem.from_uri(self.uri)
 
 
@@ -56,7 +58,7 @@ class PendingFile:
     def __init__(self, folder: Folder):
         self.size = 0
         self._digest = hashlib.sha256()
-        self._file_system, self._root = fs.FileSystem.from_uri(folder.uri)
+        self._file_system, self._root = folder.connect()
         self._file_system.create_dir(f"{self._root}/{_PENDING}")
         self._path = f"{self._root}/{_PENDING}/{uuid.uuid4().hex}"
         self._stream = self._file_system.open_output_stream(self._path, None, buffer_size=1 << 20)
@@ -111,15 +113,19 @@ def write_and_publish(
     return entries
 
 
+def entry_table(spark: SparkSession, entries: list[dict]) -> DataFrame:
+    """A manifest as a table of each `file` number and its `entry` in JSON."""
+    return small_table(spark, [*enumerate(map(json.dumps, entries))], "file int, entry string")
+
+
 def read_each_file(
     spark: SparkSession, entries: list[dict], read_file: Callable[[dict], Batches], schema: str
 ) -> DataFrame:
     """The rows that `read_file` finds for each entry of a manifest, one task to a file."""
-    shared = spark.sparkContext.broadcast(entries)
 
     def read_partition(batches: Batches) -> Batches:
         for row in each_row(batches):
-            yield from read_file(shared.value[row["id"]])
+            yield from read_file(json.loads(row["entry"]))
 
-    numbers = spark.range(len(entries), numPartitions=max(len(entries), 1))
-    return map_batches(numbers, read_partition, schema)
+    apart = entry_table(spark, entries).repartitionById(max(len(entries), 1), "file")
+    return map_batches(apart, read_partition, schema)

@@ -4,10 +4,11 @@ A file follows the Zstandard Seekable Format, so `zstd -d` turns it into the pla
 
     a frame for each document   its ids, little-endian, in two or four bytes each
     a skippable frame           the width of an id (1 byte) and each document's id (8 bytes)
-    the seek table              per frame: compressed size, size, low half of its XXH64 (4 bytes each)
+    the seek table              per frame: compressed size, size and low half of its XXH64
     the table's footer          number of frames, checksum flag, magic number
 """
 
+import json
 import struct
 from array import array
 from collections.abc import Iterable, Iterator
@@ -28,12 +29,14 @@ from lienhouse.llm.ordering import range_bounds, range_number, sort_into_ranges
 from lienhouse.llm.shard_files import (
     Folder,
     PendingFile,
+    entry_table,
     read_each_file,
     unpublished_folder,
     write_and_publish,
 )
 from lienhouse.llm.tasks import SLICE_BYTES, Batches, batched_rows, each_row, map_batches
 from lienhouse.llm.text_encoders import ID_TYPE, TextEncoder, pack_ids
+from lienhouse.operators.joins import lookup_join
 
 DOCUMENTS = "doc_id bigint, start bigint, ids binary"
 _DOCUMENT_SCHEMA = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "ids": pa.binary()})
@@ -100,20 +103,14 @@ def read_token_files(spark: SparkSession, path: str, wanted: DataFrame | None =
     if wanted is None or not entries:
         return read_each_file(spark, entries, partial(_read_file, folder), DOCUMENTS)
 
-    shared = spark.sparkContext.broadcast(entries)
-
     def read_wanted(batches: Batches) -> Batches:
-        for number, rows in groupby(each_row(batches), itemgetter("file")):
-            yield from _read_file(folder, shared.value[number], (row["doc_id"] for row in rows))
-
-    requests = (
-        wanted.select("doc_id")
-        .dropna()
-        .distinct()
-        .withColumn("file", range_number("doc_id", [entry["first_id"] for entry in entries[1:]]))
-        .orderBy("doc_id")
-    )
-    return map_batches(requests, read_wanted, DOCUMENTS)
+        for entry, rows in groupby(each_row(batches), itemgetter("entry")):
+            yield from _read_file(folder, json.loads(entry), (row["doc_id"] for row in rows))
+
+    own_file = range_number("doc_id", [entry["first_id"] for entry in entries[1:]])
+    requests = wanted.select("doc_id").dropna().distinct().withColumn("file", own_file)
+    requests = lookup_join(requests, entry_table(spark, entries), ["file"], salt_by=["doc_id"])
+    return map_batches(requests.orderBy("doc_id"), read_wanted, DOCUMENTS)
 
 
 class TokenFile:
@@ -199,7 +196,9 @@ class _TokenFileWriter:
         self._entries += _ENTRY.pack(len(frame), len(content), _checksum(content))
 
 
-def _with_ids(rows: Iterator[dict], encoder: TextEncoder, end: bytes) -> Iterator[tuple[dict, bytes]]:
+def _with_ids(
+    rows: Iterator[dict], encoder: TextEncoder, end: bytes
+) -> Iterator[tuple[dict, bytes]]:
     while True:
         some, size = [], 0
         while size < SLICE_BYTES and (row := next(rows, None)):

@@ -31,9 +31,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
         + [{"doc_id": i, "text": text} for i, text in WORDLESS.items()],
         labels=[{"doc_id": i, "quality": int(i in CLEAN)} for i in CLEAN | JUNK if i % 5],
     )
-    given = with_columns(
-        spark.read.parquet(f"{tables}/documents.parquet"), ["score", "row", "rest", "n_words", "ids"]
-    )
+    stored = spark.read.parquet(f"{tables}/documents.parquet")
+    given = with_columns(stored, ["score", "row", "rest", "n_words", "ids"])
     stages = dict(corpus_pipeline.STAGES)
 
     def apply(name, docs):

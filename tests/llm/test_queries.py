@@ -29,6 +29,10 @@ ALL = [
 ]
 
 
+def digest(content: bytes) -> str:
+    return sha256(content).hexdigest()
+
+
 def sample_ids(tables: str, tokenizer: str) -> dict[int, list[int]]:
     texts = dict(sorted((row["doc_id"], row["text"]) for row in table_rows(tables, "documents")))
     return dict(zip(texts, library_ids(library_tokenizer(tokenizer), texts.values()), strict=True))
@@ -47,7 +51,7 @@ def test_query_matches_sql(spark, sample_tables, query):
 def test_bpe_digests(spark, sample_tables):
     decode = library_tokenizer(queries.BYTE_TOKENIZER).decode
     assert tuples(queries.bpe_round_trip(spark, sample_tables)) == [
-        (i, len(ids), *(sha256(x).hexdigest() for x in (pack_ids(ids), decode(ids, False).encode())))
+        (i, len(ids), digest(pack_ids(ids)), digest(decode(ids, False).encode()))
         for i, ids in sample_ids(sample_tables, queries.BYTE_TOKENIZER).items()
     ]
 
