@@ -16,6 +16,7 @@ Filling Curves" (2001).
 import math
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -191,61 +192,67 @@ def _curve_keys(batches: Batches, curves: list[Curve], width: int, radius: float
             )
 
 
+class _Rows(NamedTuple):
+    """Vectors in a task, with their ids and lengths."""
+
+    ids: np.ndarray
+    points: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table | pa.RecordBatch, width: int) -> "_Rows":
+        points = as_matrix(rows["embedding"], width, np.float64)
+        return cls(rows["vec_id"].to_numpy(), points, np.linalg.norm(points, axis=1))
+
+    def part(self, rows: slice) -> "_Rows":
+        return _Rows(*(column[rows] for column in self))
+
+
 def _scan_all(batches: Batches, queries: pa.Table, width: int, k: int) -> Batches:
-    query_ids, query_points = _ids_and_points(queries, width)
+    asked = _Rows.of(queries, width)
     for batch in batches:
-        ids, points = _ids_and_points(batch, width)
-        for start in range(0, len(query_ids), _QUERIES_AT_ONCE):
-            some = slice(start, start + _QUERIES_AT_ONCE)
-            yield _best_matches(query_ids[some], query_points[some], ids, points, True, k)
+        candidates = _Rows.of(batch, width)
+        for some in _a_few_at_a_time(len(queries)):
+            yield _best_matches(asked.part(some), candidates, True, k)
 
 
 def _scan_windows(block: pa.Table, queries: pa.Table, width: int, k: int) -> pa.Table:
     block, queries = block.sort_by("position"), queries.sort_by("low")
-    ids, points = _ids_and_points(block, width)
-    query_ids, query_points = _ids_and_points(queries, width)
+    candidates, asked = _Rows.of(block, width), _Rows.of(queries, width)
     low, high = (
         np.searchsorted(block["position"].to_numpy(), queries[end].to_numpy())
         for end in ("low", "high")
     )
     found = []
-    for start in range(0, len(query_ids), _QUERIES_AT_ONCE):
-        some = slice(start, start + _QUERIES_AT_ONCE)
-        rows = np.arange(low[some].min(), high[some].max())
+    for some in _a_few_at_a_time(len(queries)):
+        span = slice(low[some].min(), high[some].max())
+        rows = np.arange(span.start, span.stop)
         inside = (low[some, None] <= rows) & (rows < high[some, None])
-        found.append(
-            _best_matches(query_ids[some], query_points[some], ids[rows], points[rows], inside, k)
-        )
+        found.append(_best_matches(asked.part(some), candidates.part(span), inside, k))
     return pa.Table.from_batches(found, _MATCH_SCHEMA)
 
 
-def _ids_and_points(rows: pa.Table | pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
-    return rows["vec_id"].to_numpy(), as_matrix(rows["embedding"], width, np.float64)
+def _a_few_at_a_time(queries: int) -> list[slice]:
+    return [slice(at, at + _QUERIES_AT_ONCE) for at in range(0, queries, _QUERIES_AT_ONCE)]
 
 
-def _best_matches(
-    query_ids: np.ndarray,
-    query_points: np.ndarray,
-    ids: np.ndarray,
-    points: np.ndarray,
-    allowed: np.ndarray | bool,
-    k: int,
-) -> pa.RecordBatch:
+def _best_matches(asked: _Rows, rows: _Rows, allowed: np.ndarray | bool, k: int) -> pa.RecordBatch:
     """Each query's `k` best among its `allowed` rows.
 
     A matrix product shortlists all rows within its rounding error of the kth score. These are
     summed again from the first component on, so that equal vectors tie in whatever task they are.
     """
-    allowed = allowed & (query_ids[:, None] != ids)
-    if len(ids) > k:
-        rough = np.where(allowed, query_points @ points.T, -np.inf)
-        magnitude = np.abs(query_points) @ np.abs(points).max(axis=0)
-        error = 4 * points.shape[1] * np.finfo(float).eps * magnitude
+    allowed = allowed & (asked.ids[:, None] != rows.ids)
+    if len(rows.ids) > k:
+        rough = asked.points @ rows.points.T
+        np.putmask(rough, ~allowed, -np.inf)
+        error = 4 * rows.points.shape[1] * np.finfo(float).eps * asked.lengths * rows.lengths.max()
         allowed &= ~(rough < (np.partition(rough, -k, axis=1)[:, -k] - error)[:, None])
-    query, row = np.nonzero(allowed)
+    query, row = np.divmod(np.flatnonzero(allowed), len(rows.ids))
     scores = np.zeros(len(query))
-    for query_component, component in zip(query_points.T, points.T, strict=True):
+    for query_component, component in zip(asked.points.T, rows.points.T, strict=True):
         scores += query_component[query] * component[row]
-    order = np.lexsort((ids[row], -scores, query))
+    order = np.lexsort((rows.ids[row], -scores, query))
     best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
-    return pa.record_batch([query_ids[query[best]], ids[row[best]], scores[best]], _MATCH_SCHEMA)
+    columns = [asked.ids[query[best]], rows.ids[row[best]], scores[best]]
+    return pa.record_batch(columns, _MATCH_SCHEMA)
