@@ -115,7 +115,7 @@ def train_quality_model(
 def log_count_ratios(counts: np.ndarray) -> np.ndarray:
     """The log of each feature's share of the good counts (row 1) over that of the poor (row 0)."""
     is_known = counts.sum(axis=0) >= MIN_DOCUMENTS
-    poor, good = counts[:, is_known] + 1.0
+    poor, good = (row[is_known].astype(np.float32) + 1 for row in counts)
     ratios = np.zeros(counts.shape[1], np.float32)
     ratios[is_known] = np.log(good / good.sum()) - np.log(poor / poor.sum())
     return ratios
@@ -189,10 +189,11 @@ def _sample(labelled: DataFrame, rows: int, size: int) -> tuple[list[np.ndarray]
         labelled.withColumn("draw", F.xxhash64("draw", "text")),
         _list_features,
         "draw bigint, label int, features binary",
-    )
-    sample = sample.toArrow().sort_by("draw")
+    ).toArrow()
     features = [np.frombuffer(value.as_buffer(), np.int32) for value in sample["features"]]
-    return features, sample["label"].to_numpy() == 1
+    is_good = sample["label"].to_numpy() == 1
+    order = np.argsort(sample["draw"].to_numpy())
+    return [features[row] for row in order], is_good[order]
 
 
 def _list_features(batches: Batches) -> Batches:
