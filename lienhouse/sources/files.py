@@ -1,9 +1,11 @@
 """Listings and small text files on any file system that Spark can reach."""
 
+import json
 import re
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lienhouse.errors import InputRefused
 
@@ -62,6 +64,27 @@ def read_first_line(spark: SparkSession, path: str) -> str:
         reader.close()
 
 
+def stored_types(scan: DataFrame) -> list[tuple[str, str]]:
+    """The columns that the first file of a Parquet scan really has, found without a Spark job."""
+    spark, paths = scan.sparkSession, scan._jdf.inputFiles()
+    if len(paths) == 0:
+        return []
+    jvm, parquet = spark._jvm, "org.apache.parquet.hadoop"
+    location = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(paths[0]))
+    opener = getattr(jvm, f"{parquet}.util.HadoopInputFile")
+    reader = getattr(jvm, f"{parquet}.ParquetFileReader").open(
+        opener.fromPath(location, spark._jsc.hadoopConfiguration())
+    )
+    try:
+        stored = reader.getFileMetaData().getSchema()
+    finally:
+        reader.close()
+    converter = "org.apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter"
+    schema = getattr(jvm, converter)(spark._jconf).convert(stored)
+    fields = StructType.fromJson(json.loads(schema.json()))
+    return [(field.name, field.dataType.simpleString()) for field in fields]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a UTF-8 file. An existing file is never replaced."""
     write_bytes(spark, path, text.encode("utf-8"))

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from lienhouse.schema import NUMERIC_FIELDS, RECORD_FIELDS, TRACT_ATTRIBUTES
 from lienhouse.sources.columns import conformed
+from lienhouse.sources.files import stored_types
 from lienhouse.sources.releases import Release
 from lienhouse.sources.slices import RECORDS, stored_records
 
@@ -79,8 +80,10 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 def read_file(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Parquet in the columns of the table `name`; refused if one is missing or repeated."""
     types = dict(field.split() for field in SCHEMAS[name].split(", "))
-    rows = conformed(path, spark.read.parquet(path), types)
-    return rows if rows.columns == list(types) else rows.select(*types)
+    as_declared = spark.read.schema(SCHEMAS[name]).parquet(path)
+    if stored_types(as_declared) in ([], list(types.items())):
+        return as_declared
+    return conformed(path, spark.read.parquet(path), types).select(*types)
 
 
 def read_records(spark: SparkSession, tables: str) -> DataFrame:
