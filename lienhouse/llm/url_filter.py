@@ -6,6 +6,7 @@ component, in which an allow rule outweighs any block rule.
 """
 
 import html
+from functools import partial
 from urllib.parse import urljoin
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from lienhouse.errors import InputRefused
 from lienhouse.llm.tasks import Batches, each_row, map_batches
 from lienhouse.operators.components import component_roots
-from lienhouse.operators.joins import lookup_join
+from lienhouse.operators.joins import lookup_join, measure_bytes
 from lienhouse.session import checkpoint
 
 _URL = r"(?s)://([^/?#]*)([^?#]*)([^#]*)"
@@ -133,15 +134,26 @@ def _prepare_rules(rules: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _longest_rules(addresses: DataFrame, rules: DataFrame, depth: int) -> DataFrame:
-    """`(address, rule, action)` of the addresses that a rule fits, joined on their host's ends."""
+    """`(address, rule, action)` of the addresses that a rule fits.
+
+    An address is looked up under the ends of its host, and there under one start of its path for
+    each length that the rules have. It never meets the other rules of its host, however many.
+    """
     as_url = F.concat(F.lit("://"), "address")
     ends = f"transform(sequence(1, {depth}), labels -> substring_index(host, '.', -labels))"
     domains = addresses.select(
         "address", url_host(as_url).alias("host"), url_path(as_url).alias("path")
     ).selectExpr("address", "path", f"explode(array_distinct({ends})) AS domain")
+    size = measure_bytes(rules)
+    look_up = partial(lookup_join, salt_by=["address"], how="inner", table_bytes=size)
+    widths = rules.selectExpr("domain", "length(prefix) AS width").distinct()
+    starts = (
+        look_up(domains, widths, ["domain"])
+        .where("width <= length(path)")
+        .selectExpr("address", "domain", "left(path, width) AS prefix")
+    )
     return (
-        lookup_join(domains, rules, ["domain"], salt_by=["address"], how="inner")
-        .where("startswith(path, prefix)")
+        look_up(starts, rules, ["domain", "prefix"])
         .withColumn("rule", F.concat("domain", "prefix"))
         .groupBy("address")
         .agg(F.expr("min(struct(-length(rule), action, rule)) AS longest"))

@@ -94,6 +94,23 @@ def test_blocks_spread_over_chains_cycles_and_hubs_unless_an_allow_does(spark, a
     assert found == sorted((*row, "address", "row", "action") for row in expected)
 
 
+def test_a_host_with_very_many_rules_and_pages_equals_trying_each_start_of_a_path(spark):
+    actions = {f"/é{i}": "block" if i % 2 else "allow" for i in range(0, 90_000, 3)}
+    paths = [f"/é{i}" for i in range(0, 210_000, 7)]
+    expected = []
+    for path in paths:
+        starts = (path[:width] for width in range(len(path), 0, -1))
+        start = next(filter(actions.__contains__, starts), None)
+        expected.append((path, start and f"big.net{start}", actions.get(start, "allow")))
+
+    judged = judge_urls(
+        small_table(spark, [(f"http://www.big.net{path}",) for path in paths], "url string"),
+        small_table(spark, [(action, "big.net", path) for path, action in actions.items()], RULES),
+        small_table(spark, [], LINKS),
+    )
+    assert tuples(judged, "path", "rule", "verdict") == sorted(expected)
+
+
 def test_unfit_rules_are_refused(spark):
     rules = small_table(spark, [("deny", "a", "/"), ("block", None, "/"), (None, "a", "/")], RULES)
     with pytest.raises(InputRefused, match="3 rules"):
