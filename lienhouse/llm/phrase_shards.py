@@ -179,7 +179,7 @@ def trace_sources(batches: Batches) -> Batches:
         )
         start += (np.arange(len(row)) - row.searchsorted(row)).astype(np.int32)
 
-        order = np.lexsort((start, doc_id, hashes, route))
+        order = np.lexsort((start, shard, doc_id, hashes, route))
         is_first = changes(route[order], hashes[order])
         firsts, source = order[is_first], np.empty_like(order)
         source[order] = firsts[np.cumsum(is_first) - 1]

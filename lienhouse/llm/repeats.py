@@ -23,14 +23,19 @@ from pyspark.sql.types import StructType
 
 from lienhouse.errors import InputRefused
 from lienhouse.llm import phrase_shards
+from lienhouse.llm.ordering import total_before
 from lienhouse.llm.phrase_shards import Shard
 from lienhouse.llm.tasks import map_batches, map_group_pairs, ship_library
+from lienhouse.operators.joins import lookup_join
+from lienhouse.session import checkpoint
 
 # The windows of a seed that occurs more often than this are spread over all tasks.
 COMMON_SEED = 2000
 # Passages are cut about this often, at the same places for every shard.
 PASSAGE_WINDOWS = 256
 
+# What a row weighs in a shard besides its text.
+_ROW_BYTES = 100
 _RESULTS = ("n_words", "n_removed", "removed")
 
 
@@ -51,13 +56,7 @@ def remove_repeated_passages(
     if window < 2:
         raise InputRefused("A window needs at least two words")
     documents = documents.where("doc_id IS NOT NULL").drop(*_RESULTS)
-    (size,) = documents.selectExpr("sum(coalesce(octet_length(text), 0) + 100)").first()
-    rows = documents.selectExpr(
-        f"pmod(hash(doc_id), {math.ceil((size or 1) / shard_bytes)}) AS shard",
-        "CAST(doc_id AS BIGINT) AS doc_id",
-        "text",
-        "struct(* EXCEPT (text)) AS rest",
-    )
+    rows = deal_into_shards(documents, shard_bytes)
 
     def remove(texts, passages):
         shard = Shard(texts, window)
@@ -73,6 +72,37 @@ def remove_repeated_passages(
     )
 
 
+def deal_into_shards(documents: DataFrame, shard_bytes: int) -> DataFrame:
+    """`(shard, doc_id, text, rest)`, in shards of about `shard_bytes` that a hash of the id picks.
+
+    The rows of an id that would overfill a shard are sorted and cut into further ones. Among the
+    rows of one id, an earlier shard therefore always holds the earlier texts.
+    """
+    rows = documents.selectExpr(
+        "CAST(doc_id AS BIGINT) AS doc_id", "text", "struct(* EXCEPT (text)) AS rest"
+    )
+    sized = rows.withColumn("bytes", F.expr(f"coalesce(octet_length(text), 0L) + {_ROW_BYTES}"))
+    ids = sized.groupBy("doc_id").agg(
+        F.expr("sum(bytes) AS total"),
+        F.expr(f"count(*) > 1 AND sum(bytes) > {shard_bytes} AS is_crowded"),
+    )
+    hashed_bytes, crowded_ids = ids.selectExpr(
+        "sum(total) FILTER (WHERE NOT is_crowded)", "count_if(is_crowded)"
+    ).first()
+    shards = math.ceil((hashed_bytes or 1) / shard_bytes)
+    by_hash = f"pmod(hash(doc_id), {shards}) AS shard"
+    if not crowded_ids:
+        return rows.selectExpr(by_hash, "*")
+
+    marked = lookup_join(sized, checkpoint(ids.where("is_crowded")), ["doc_id"], salt_by=["text"])
+    # The serial number lets the range sort part equal rows too.
+    crowded = marked.where("is_crowded").withColumn("serial", F.monotonically_increasing_id())
+    placed, _ = total_before(checkpoint(crowded), ["doc_id", "text", "serial"], "bytes", "before")
+    by_place = f"int({shards} + before DIV {shard_bytes}) AS shard"
+    hashed = marked.where("is_crowded IS NULL").selectExpr(by_hash, *rows.columns)
+    return hashed.union(placed.selectExpr(by_place, *rows.columns))
+
+
 def _passages_by_shard(rows: DataFrame, window: int) -> DataFrame:
     """For each shard, the phrase and the first place of every passage that recurs in it."""
     wanted = _merge_runs(_recurrences(rows, window), window)
@@ -106,7 +136,8 @@ def _recurrences(rows: DataFrame, window: int) -> DataFrame:
         lambda texts, seeds: Shard(texts, window).list_candidates(seeds),
         phrase_shards.CANDIDATES,
     )
-    by_route = candidates.repartition("route").sortWithinPartitions("route", "doc_id", "start")
+    place = ["doc_id", "shard", "start"]
+    by_route = candidates.repartition("route").sortWithinPartitions("route", *place)
     return map_batches(by_route, phrase_shards.trace_sources, phrase_shards.RECURRENCES)
 
 

@@ -67,6 +67,18 @@ def test_odd_very_long_and_repeated_rows(spark, as_if_large):
     assert_matches_plain_scan(spark, rows, 20, shard_bytes=1_000_000)
 
 
+def test_an_id_that_many_rows_share_is_split_over_shards(spark):
+    passage = prose(0, 30)
+    rows = [(i, prose(1000 + i, 22)) for i in range(60)]
+    rows += [(i, f"{prose(i, 25)} {passage}") for i in range(60, 90)]
+    rows += [(50, f"{prose(1000 + i, 25)} {passage}") for i in range(40, 60)]
+    rows += [(50, prose(2000, 40))] * 40 + [(50, None)] + [(70, prose(2000, 45))] * 15
+    assert_matches_plain_scan(spark, rows, 20, shard_bytes=3000)
+
+    shards = repeats.deal_into_shards(documents(spark, rows), 3000).where("doc_id = 50")
+    assert max(tuples(shards.groupBy("shard").count(), "count")) < (10,)
+
+
 def test_what_stays_keeps_its_layout_and_its_columns(spark):
     rows = [(1, " a b\tc "), (2, "x\n\ny a  b c\nz\ta b c\n"), (3, None), (None, "a b c")]
     table = documents(spark, rows, ["shard", "rest", "n_words", "dotted.name"])
