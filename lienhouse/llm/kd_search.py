@@ -25,6 +25,42 @@ BLOCK_QUERIES = 8192
 LEAF_ROWS = 256
 
 _MATCHES = "query_id bigint, vec_id bigint, score bigint"
+_NOTHING = -math.inf
+
+
+class BestMatches:
+    """The `k` best matches so far of each query, best first and ties to the smaller id.
+
+    Places that are still free hold the query's floor, so its last score is always the one to reach.
+    """
+
+    def __init__(self, query_ids: np.ndarray, floors: np.ndarray, k: int):
+        self.scores = floors[:, None].repeat(k, axis=1)
+        self._ids = np.full(self.scores.shape, np.iinfo(np.int64).max)
+        self._entered = np.zeros(len(floors), np.int64)
+        self._query_ids = query_ids
+
+    def offer(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Let the queries in `rows` take from their `scores` for the points of ascending `ids`."""
+        scores[self._query_ids[rows, None] == ids] = _NOTHING
+        while len(rows):
+            top = np.arange(len(rows)), scores.argmax(axis=1)
+            score, vec_id = scores[top][:, None], ids[top[1], None]
+            scores[top] = _NOTHING
+            held = self.scores[rows]
+            stays = (held > score) | (held == score) & (self._ids[rows] < vec_id)
+            enters = ~stays[:, -1] & (score[:, 0] > _NOTHING)
+            rows, scores, stays = rows[enters], scores[enters], stays[enters]
+            for table, new in ((self.scores, score[enters]), (self._ids, vec_id[enters])):
+                moved_down = np.hstack([new, np.where(stays, new, table[rows])[:, :-1]])
+                table[rows] = np.where(stays, table[rows], moved_down)
+            self._entered[rows] += 1
+
+    def table(self) -> pa.Table:
+        """The `(query_id, vec_id, score)` of all places that are taken."""
+        taken = np.nonzero(np.arange(self.scores.shape[1]) < self._entered[:, None])
+        columns = self._query_ids[taken[0]], self._ids[taken], self.scores[taken].astype(np.int64)
+        return pa.table(list(columns), ["query_id", "vec_id", "score"])
 
 
 class KdTree:
@@ -45,41 +81,40 @@ class KdTree:
             highest, lowest = points.max(axis=0), points.min(axis=0)
             self._boxes[node] = np.concatenate([highest, lowest])
             if node >> depth:
-                self._leaves[node] = ids, points
+                by_id = np.argsort(ids)
+                self._leaves[node] = ids[by_id], points[by_id]
                 continue
             half = len(ids) // 2
             order = np.argpartition(points[:, np.argmax(highest - lowest)], half)
             for child, rows in enumerate((order[:half], order[half:]), 2 * node):
                 pending.append((child, ids[rows], points[rows]))
 
-    def search(
-        self, query: np.ndarray, k: int, floor: int | None = None, skipped_id: int | None = None
-    ) -> list[tuple[int, int]]:
-        """`(id, score)` of the `k` best points that score `floor` or more, best first.
+    def search(self, queries: np.ndarray, best: BestMatches) -> None:
+        """Offer to `best` all points that could be among the matches of each query.
 
-        Nodes are opened in the order of the highest score that their box allows. A box that can
-        only equal the kth score is still opened, since it may hold a smaller id.
+        Every query opens the nodes in the order of the highest score that their box allows it. A
+        box that can only equal its kth score is still opened, since it may hold a smaller id. The
+        queries advance in step, so that those at the same node share one matrix product.
         """
-        floor = -math.inf if floor is None else floor
-        corner = np.concatenate([np.maximum(query, 0), np.minimum(query, 0)])
-        frontier = [(-int(self._boxes[1] @ corner), 1)]
-        best: list[tuple[int, int]] = []
-        while frontier and -frontier[0][0] >= floor:
-            _, node = heapq.heappop(frontier)
-            if node not in self._leaves:
-                bounds = self._boxes[2 * node : 2 * node + 2] @ corner
-                for child, bound in enumerate(bounds.tolist(), 2 * node):
-                    heapq.heappush(frontier, (-bound, child))
-                continue
-            self.leaves_visited += 1
-            ids, points = self._leaves[node]
-            scores = points @ query
-            if len(rows := (scores >= floor).nonzero()[0]):
-                found = zip((-scores[rows]).tolist(), ids[rows].tolist(), strict=True)
-                best = sorted([*best, *(match for match in found if match[1] != skipped_id)])[:k]
-                if len(best) == k:
-                    floor = -best[-1][0]
-        return [(vec_id, -negated) for negated, vec_id in best]
+        corners = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
+        frontier = np.full((len(queries), len(self._boxes)), _NOTHING, queries.dtype)
+        frontier[:, 1] = corners @ self._boxes[1]
+        active = np.arange(len(queries))
+        while len(active):
+            nodes = frontier[active].argmax(axis=1)
+            bounds = frontier[active, nodes]
+            goes_on = (bounds > _NOTHING) & (bounds >= best.scores[active, -1])
+            active, nodes = active[goes_on], nodes[goes_on]
+            frontier[active, nodes] = _NOTHING
+            for node in np.unique(nodes).tolist():
+                rows = active[nodes == node]
+                if node in self._leaves:
+                    ids, points = self._leaves[node]
+                    best.offer(rows, ids, queries[rows] @ points.T)
+                    self.leaves_visited += len(rows)
+                else:
+                    children = slice(2 * node, 2 * node + 2)
+                    frontier[rows, children] = corners[rows] @ self._boxes[children].T
 
 
 def quantize(vectors: DataFrame, scale: int) -> DataFrame:
@@ -144,20 +179,17 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 def _search_shard(
     shard: pa.Table, queries: pa.Table, width: int, k: int, leaf_rows: int
 ) -> pa.Table:
-    matches = []
+    points = as_matrix(shard["embedding"], width, np.int64)
+    asked = as_matrix(queries["query"], width, np.int64)
+    # Doubles hold every whole number below 2^53, and multiply far faster than Python's integers.
+    exact = float if _magnitude(points) * _magnitude(asked) * width < 2**53 else object
+    floors = [_NOTHING if floor is None else floor for floor in queries["floor"].to_pylist()]
+    best = BestMatches(queries["query_id"].to_numpy(), np.array(floors, exact), k)
     if shard.num_rows and queries.num_rows:
-        points = as_matrix(shard["embedding"], width, np.int64)
-        asked = as_matrix(queries["query"], width, np.int64)
-        if _magnitude(points) * _magnitude(asked) * width >= 2**62:
-            # Python's integers are slow, but a sum of them cannot overflow.
-            points, asked = points.astype(object), asked.astype(object)
-        tree = KdTree(shard["vec_id"].to_numpy(), points, leaf_rows)
-        ids, floors = queries["query_id"].to_pylist(), queries["floor"].to_pylist()
-        for query_id, query, floor in zip(ids, asked, floors, strict=True):
-            matches += [(query_id, *match) for match in tree.search(query, k, floor, query_id)]
-    columns = np.array(matches, np.int64).reshape(-1, 3).T
-    return pa.table(list(columns), ["query_id", "vec_id", "score"])
+        tree = KdTree(shard["vec_id"].to_numpy(), points.astype(exact), leaf_rows)
+        tree.search(asked.astype(exact), best)
+    return best.table()
 
 
 def _magnitude(matrix: np.ndarray) -> int:
-    return max(int(matrix.max()), -int(matrix.min()))
+    return max(int(matrix.max(initial=1)), -int(matrix.min(initial=0)))

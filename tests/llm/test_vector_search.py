@@ -9,7 +9,7 @@ from lienhouse.errors import InputRefused
 from lienhouse.llm import curve_search, kd_search, queries
 from lienhouse.llm.curve_search import CurveIndex, approximate_top_k
 from lienhouse.llm.hilbert import hilbert_keys
-from lienhouse.llm.kd_search import KdTree, exact_top_k, quantize
+from lienhouse.llm.kd_search import BestMatches, KdTree, exact_top_k, quantize
 from lienhouse.sources.tables import small_table
 from tests.llm.support import with_columns
 from tests.support import table_rows, tuples
@@ -82,16 +82,25 @@ def test_curves_return_all_of_few_candidates_and_skip_odd_vectors(spark):
 def test_the_tree_is_exact_and_skips_most_leaves_in_few_dimensions():
     chance = np.random.default_rng(1)
     matrix = chance.integers(-40, 40, (4000, 3))
-    tree = KdTree(np.arange(4000), matrix, leaf_rows=16)
-    for query_id in range(50):
-        truth = all_pairs(dict(enumerate(matrix.tolist())), [query_id], 7)
-        assert tree.search(matrix[query_id], 7, skipped_id=query_id) == [row[2:] for row in truth]
+    tree = KdTree(np.arange(4000), matrix.astype(float), leaf_rows=16)
+
+    def search(floor: float) -> list[tuple]:
+        best = BestMatches(np.arange(50), np.full(50, floor), 7)
+        tree.search(matrix[:50].astype(float), best)
+        return [tuple(match.values()) for match in best.table().to_pylist()]
+
+    ranked = all_pairs(dict(enumerate(matrix.tolist())), range(50), 7)
+    truth = [(query_id, vec_id, score) for query_id, _, vec_id, score in ranked]
+    assert search(-INF) == truth
     assert tree.leaves_visited < 50 * 256 / 10
 
     visited = tree.leaves_visited
-    assert tree.search(matrix[0], 7, floor=10**6) == []
+    assert search(1e6) == []
     assert tree.leaves_visited == visited
 
+    floor = truth[3][2]
+    assert search(float(floor)) == [match for match in truth if match[2] >= floor]
+
 
 def test_shards_with_ties_and_copies_give_the_exact_result(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(kd_search, "SHARD_ROWS", 100)
