@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lienhouse.errors import InputRefused
-from lienhouse.functions.cells import WHITE_SPACE
 from lienhouse.functions.sql import aliased, literal
 from lienhouse.operators.joins import frequent_keys, lookup_join
 from lienhouse.operators.parallel import run_together
@@ -31,7 +30,7 @@ from lienhouse.plans.dashboard.geography_export import (
     requested_scopes,
 )
 from lienhouse.plans.dashboard.requests import filters_of, validate_request, validate_requests
-from lienhouse.plans.dashboard.search import MAX_TEXT_LENGTH, search_lenders
+from lienhouse.plans.dashboard.search import search_once
 from lienhouse.sources.releases import Release
 from lienhouse.sources.tables import small_table
 
@@ -129,15 +128,10 @@ class Dashboard:
         )
 
     def search(self, text: str = "") -> list[dict]:
-        """The twenty lenders that best match a text, best first, found as a batch of one."""
-        if len(text.strip(WHITE_SPACE)) > MAX_TEXT_LENGTH:
-            raise InputRefused(f"A search text has at most {MAX_TEXT_LENGTH} characters")
-        schema = "request_id int, endpoint string, search_text string"
-        request = small_table(self.lenders.sparkSession, [(1, "lenders", text)], schema)
-        found = search_lenders(request, self.lenders, self.aggregates.lender_volume).collect()
+        """The twenty lenders that best match a text, best first."""
         return [
             {"lei": row.lei, "label": row.lender_label, "applicationVolume": row.application_volume}
-            for row in sorted(found, key=lambda row: row.result_rank)
+            for row in search_once(text, self.lenders, self.aggregates.lender_volume).collect()
         ]
 
     def _executive_of(self, scope: Mapping[str, str | None]) -> DataFrame:

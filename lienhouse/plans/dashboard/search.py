@@ -1,14 +1,17 @@
 """Lender search for a whole batch of requests, through an index of character n-grams.
 
-No text is compared with every lender. Each distinct pattern is joined only to the lenders that
+A batch compares no text with every lender. Each distinct pattern is joined only to those that
 hold its rarest n-gram, and then tested in full, so the index loses no match. A pattern of
 wildcards alone only asks for a length, and is answered from the best lenders of each length.
+
+A single text is not worth an index, and is tested against the lenders directly.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lienhouse.functions.cells import strip
+from lienhouse.errors import InputRefused
+from lienhouse.functions.cells import WHITE_SPACE, strip
 from lienhouse.functions.labels import plain_lender_label
 from lienhouse.functions.sql import literals
 from lienhouse.operators.joins import lookup_join, measure_bytes
@@ -42,13 +45,7 @@ def search_lenders(requests: DataFrame, lenders: DataFrame, cells: DataFrame) ->
         .where(f"length(text) <= {MAX_TEXT_LENGTH}")
         .selectExpr("request_id", f"{_folded('text')} AS text")
     )
-    candidates = lenders.join(summarize(cells, ["lei"], ["application_volume"]), "lei").selectExpr(
-        "lei",
-        f"{plain_lender_label('lei', 'lender_name')} AS lender_label",
-        "application_volume",
-        f"{_folded('lei')} AS folded_lei",
-        f"coalesce({_folded('lender_name')}, '') AS folded_name",
-    )
+    candidates = _candidates(lenders, cells)
     texts = searches.select("text").distinct().selectExpr("text", f"{_pattern('text')} AS pattern")
     candidates, texts = map_concurrently(requests.sparkSession, checkpoint, [candidates, texts])
 
@@ -67,6 +64,35 @@ def search_lenders(requests: DataFrame, lenders: DataFrame, cells: DataFrame) ->
     return answered.select("request_id", "result_rank", *_RESULT)
 
 
+def search_once(text: str, lenders: DataFrame, cells: DataFrame) -> DataFrame:
+    """What `search_lenders` finds for a single text, best first: one scan, and nothing written."""
+    if len(text.strip(WHITE_SPACE)) > MAX_TEXT_LENGTH:
+        raise InputRefused(f"A search text has at most {MAX_TEXT_LENGTH} characters")
+    match_class = f"""CASE WHEN folded_lei = text THEN 0 WHEN folded_name = text THEN 1
+        WHEN {_starts("folded_name")} THEN 2 ELSE 3 END"""
+    matches = (
+        _candidates(lenders, cells)
+        .withColumn("asked", F.lit(text))
+        .selectExpr("*", f"{_folded(strip('asked'))} AS text")
+        .selectExpr("*", f"{_pattern('text')} AS pattern")
+        .selectExpr("*", f"{_regex('pattern')} AS regex")
+        .where(f"{_occurs_in('folded_lei')} OR {_occurs_in('folded_name')}")
+        .selectExpr("*", f"{match_class} AS match_class")
+    )
+    best = f"SELECT * FROM {{matches}} ORDER BY {_BEST_FIRST} LIMIT {RESULTS_PER_SEARCH}"
+    return lenders.sparkSession.sql(best, matches=matches.select(*_RESULT))
+
+
+def _candidates(lenders: DataFrame, cells: DataFrame) -> DataFrame:
+    return lenders.join(summarize(cells, ["lei"], ["application_volume"]), "lei").selectExpr(
+        "lei",
+        f"{plain_lender_label('lei', 'lender_name')} AS lender_label",
+        "application_volume",
+        f"{_folded('lei')} AS folded_lei",
+        f"coalesce({_folded('lender_name')}, '') AS folded_name",
+    )
+
+
 def _folded(text: str) -> str:
     """Lower case, one character for one and whatever its place in a word."""
     undotted = f"replace({text}, '\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}', 'i')"
@@ -122,22 +148,23 @@ def _indexed_matches(patterns: DataFrame, candidates: DataFrame) -> DataFrame:
     anchors = _rarest_grams(wanted, size, index).selectExpr(
         "*", f"{_regex('pattern')} AS regex", f"explode(sequence(0, {_SHARDS - 1})) AS shard"
     )
-
-    def occurs_in(text: str) -> str:
-        return f"nvl2(regex, {text} RLIKE concat('(?s)^(?>.*?', regex), contains({text}, pattern))"
-
-    def starts(text: str) -> str:
-        return f"nvl2(regex, {text} RLIKE concat('(?s)^(?>', regex), startswith({text}, pattern))"
-
     return (
         index.join(anchors.where("bit_get(shards, shard) = 1"), ["gram", "shard"])
         .join(candidates, "lei")
-        .where(f"{occurs_in('folded_lei')} OR {occurs_in('folded_name')}")
-        .selectExpr("*", f"IF({starts('folded_name')}, 2, 3) AS match_class")
+        .where(f"{_occurs_in('folded_lei')} OR {_occurs_in('folded_name')}")
+        .selectExpr("*", f"IF({_starts('folded_name')}, 2, 3) AS match_class")
         .select("pattern", *_RESULT)
     )
 
 
+def _occurs_in(text: str) -> str:
+    return f"nvl2(regex, {text} RLIKE concat('(?s)^(?>.*?', regex), contains({text}, pattern))"
+
+
+def _starts(text: str) -> str:
+    return f"nvl2(regex, {text} RLIKE concat('(?s)^(?>', regex), startswith({text}, pattern))"
+
+
 def _rarest_grams(wanted: DataFrame, wanted_bytes: int, index: DataFrame) -> DataFrame:
     """Each pattern's `gram` that the fewest lenders hold, and their `shards`; null if none do."""
     holders = index.groupBy("gram").agg(

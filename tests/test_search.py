@@ -3,7 +3,7 @@
 import random
 import re
 
-from lienhouse.plans.dashboard.search import search_lenders
+from lienhouse.plans.dashboard.search import search_lenders, search_once
 from tests.support import NOON, frame, record, tuples
 
 
@@ -46,6 +46,22 @@ def test_random_texts_find_what_brute_force_finds(spark):
     assert search(spark, names, texts) == expected
 
 
+def test_a_single_search_finds_what_the_batch_finds(spark):
+    names = {f"L{number:02d}": f"Oak Bank {number}" for number in range(30)}
+    names |= {"OAK": "Elm", "M1": "oak", "M2": "Red {Oak}'s \\ 100%", "M3": None, "M4": "ΟΔΟΣ"}
+    texts = ["", " OAK\t", "%", "____", "o_k%2", "{oak}'s \\", "\\ _", "m3", "οδος", "nowhere"]
+    lenders = [{"lei_key": 1, "lei": lei, "lender_name": name} for lei, name in names.items()]
+    tables = (
+        frame(spark, "lenders", lenders),
+        frame(spark, "loan_applications", [record(0, lei=lei) for lei in names]),
+    )
+    assert search(spark, names, texts) == [
+        (number, rank, row.match_class, row.lei)
+        for number, text in enumerate(texts)
+        for rank, row in enumerate(search_once(text, *tables).collect(), 1)
+    ]
+
+
 def test_case_never_matters_even_where_lower_case_depends_on_context(spark):
     names = {"1": "ΟΔΟΣ", "2": "İZMİR"}
     found = search(spark, names, ["οδος", "Σ", "_zmir"])
