@@ -10,14 +10,17 @@ Readers see only marked releases. Creating the marker is the single step that pu
 that stops leaves the last release as it was, also on object stores without an atomic rename.
 Nothing is ever overwritten or removed; how long old releases are kept is up to their owner.
 
-A release either replaces a table or appends a part to it; `compact` merges the parts again.
+A release either replaces a table or appends a part to it, which names the part before it.
+`merge_small_parts` keeps that chain short as it grows, and `compact` merges all of it.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,6 +28,9 @@ from pyspark.sql.types import StructType
 from lienhouse.errors import CheckFailed, InputRefused
 from lienhouse.sources import files
 
+# How many appended parts of one tier are merged into a part of the next.
+PARTS_PER_MERGE = 16
+
 _NAME = re.compile("[0-9]+-[0-9a-f]{8}")
 _MARKERS = "_published"
 _APPENDED_MARK = "_appended"
@@ -32,6 +38,13 @@ _SCHEMA_FILE = "_schema.json"
 _SOURCE_FILE = "_source.txt"
 
 
+class _Part(NamedTuple):
+    """A folder of a table. `tier` counts the merges behind an appended one, and else is None."""
+
+    path: str
+    tier: int | None
+
+
 @dataclass(frozen=True)
 class Release:
     """The outputs of one run. What it did not write itself is read from the releases before it."""
@@ -86,8 +99,9 @@ class Release:
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to a table, whose earlier ones stay where they are; return them as read back."""
+        previous = self.find(table)
         written = self.write(table, rows, partition_by)
-        self.write_text(f"{table}/{_APPENDED_MARK}", "")
+        _link(self, table, previous, tier=0)
         return written
 
     def write_text(self, item: str, text: str) -> None:
@@ -103,13 +117,7 @@ class Release:
 
     def parts(self, table: str) -> list[str]:
         """The folders that make up `table`, newest first, back to the one that last replaced it."""
-        parts = []
-        for path in self.history(table):
-            if files.exists(self.spark, path):
-                parts.append(path)
-                if not files.exists(self.spark, f"{path}/{_APPENDED_MARK}"):
-                    break
-        return parts
+        return [part.path for part in _chain(self, table)]
 
     def publish(self, source: str = "") -> None:
         """Make the release visible, unless it builds on one that is no longer the latest.
@@ -150,6 +158,44 @@ def compact(spark: SparkSession, folder: str, table: str, partition_by: Sequence
     release.publish(source)
 
 
+def merge_small_parts(
+    spark: SparkSession, folder: str, table: str, partition_by: Sequence[str] = ()
+) -> None:
+    """Publish the newest parts of an appended table as one, whenever they fill a tier.
+
+    If this follows every append, both the number of parts and how often a row is rewritten grow
+    only with the logarithm of the number of appends.
+    """
+    while True:
+        release = Release.draft(spark, folder)
+        chain = _chain(release, table)
+        newest = list(islice(chain, PARTS_PER_MERGE))
+        if len(newest) < PARTS_PER_MERGE or any(part.tier != newest[0].tier for part in newest):
+            return
+        tier, source = newest[0].tier, release.source_of(table)
+        while (previous := next(chain, None)) and previous.tier == tier:
+            newest.append(previous)
+        release.write(table, release.read(table, [part.path for part in newest]), partition_by)
+        _link(release, table, previous and previous.path, tier + 1)
+        release.publish(source)
+
+
+def _link(release: Release, table: str, previous: str | None, tier: int) -> None:
+    """Mark the release's `table` as appended to the part at `previous`, by a relative path."""
+    mark = {"previous": previous and previous.removeprefix(f"{release.folder}/"), "tier": tier}
+    release.write_text(f"{table}/{_APPENDED_MARK}", json.dumps(mark))
+
+
+def _chain(release: Release, table: str) -> Iterator[_Part]:
+    path = release.find(table)
+    while path and files.exists(release.spark, f"{path}/{_APPENDED_MARK}"):
+        mark = json.loads(files.read_first_line(release.spark, f"{path}/{_APPENDED_MARK}"))
+        yield _Part(path, mark["tier"])
+        path = mark["previous"] and f"{release.folder}/{mark['previous']}"
+    if path:
+        yield _Part(path, None)
+
+
 def _published(spark: SparkSession, folder: str) -> tuple[str, ...]:
     names = filter(_NAME.fullmatch, files.list_names(spark, f"{folder}/{_MARKERS}"))
     return tuple(sorted(names, key=lambda name: (len(name), name), reverse=True))

@@ -1,7 +1,8 @@
 """Appending arriving records as facts, under lender keys that never change.
 
 Each batch publishes one release with its facts and, if it has any, its unseen lenders. Both appear
-at once, so no visible fact ever lacks its lender. `releases.compact` merges the batches of either.
+at once, so no visible fact ever lacks its lender. The small parts of either table are merged as they
+add up, so readers open few folders however long the stream has run.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lienhouse.operators.joins import lookup_join
 from lienhouse.plans.warehouse.dimensions import LENDER, extend_dimension
-from lienhouse.sources.releases import Release
+from lienhouse.sources.releases import Release, merge_small_parts
 from lienhouse.streaming.running import start
 
 FACTS = "facts"
@@ -32,12 +33,13 @@ def append_batch(batch: DataFrame, batch_id: int, output: str, lenders: DataFram
     """Publish the facts of a batch, unless that was done before the stream was stopped."""
     release = Release.draft(batch.sparkSession, output)
     source = f"batch {batch_id}"
-    if release.source_of(FACTS) == source:
-        return
-    dimension = extend_dimension(release, LENDER, batch, lenders)
-    keyed = lookup_join(batch, dimension.select("lei", "lei_key"), ["lei"], salt_by=["record_id"])
-    release.append(FACTS, keyed.drop("lei").withColumnRenamed("activity_year", "application_year"))
-    release.publish(source)
+    if release.source_of(FACTS) != source:
+        keys = extend_dimension(release, LENDER, batch, lenders).select("lei", "lei_key")
+        keyed = lookup_join(batch, keys, ["lei"], salt_by=["record_id"]).drop("lei")
+        release.append(FACTS, keyed.withColumnRenamed("activity_year", "application_year"))
+        release.publish(source)
+    for table in (FACTS, LENDER.table):
+        merge_small_parts(batch.sparkSession, output, table)
 
 
 def read_facts(spark: SparkSession, output: str) -> tuple[DataFrame, DataFrame]:

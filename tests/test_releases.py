@@ -4,7 +4,9 @@ import pytest
 
 from lienhouse.errors import CheckFailed, InputRefused
 from lienhouse.session import CHECKPOINT_SETTING, scratch_folder
-from lienhouse.sources.releases import Release
+from lienhouse.sources import releases
+from lienhouse.sources.releases import Release, merge_small_parts
+from tests.support import tuples
 
 
 def publish(spark, folder, source="", **sizes: int) -> Release:
@@ -47,6 +49,24 @@ def test_a_draft_that_was_overtaken_is_not_published(spark, tmp_path):
         slow.publish()
 
 
+def test_small_parts_merge_in_tiers_and_leave_the_base_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(releases, "PARTS_PER_MERGE", 2)
+    base, part_counts = publish(spark, tmp_path, numbers=1).path("numbers"), []
+    for number in range(1, 6):
+        release = Release.draft(spark, tmp_path)
+        release.append("numbers", spark.range(number, number + 1, numPartitions=1))
+        release.publish(f"batch {number}")
+        before = Release.open(spark, tmp_path)
+        merge_small_parts(spark, tmp_path, "numbers")
+        latest = Release.open(spark, tmp_path)
+        expected = [(row,) for row in range(number + 1)]
+        assert tuples(before.read("numbers")) == tuples(latest.read("numbers")) == expected
+        assert latest.source_of("numbers") == f"batch {number}"
+        assert latest.parts("numbers")[-1] == base
+        part_counts.append(len(latest.parts("numbers")))
+    assert part_counts == [2, 2, 3, 2, 3]
+
+
 def test_an_empty_partitioned_table_keeps_its_schema(spark, tmp_path):
     release = Release.draft(spark, tmp_path)
     release.write("empty", spark.range(0).selectExpr("id", "id AS part"), partition_by=["part"])

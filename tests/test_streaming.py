@@ -12,6 +12,7 @@ from lienhouse.plain_sql import plain_sql
 from lienhouse.plans.ingest.rules import judge_rows
 from lienhouse.plans.lenders.enrichment import enrich_lenders
 from lienhouse.schema import RECORD_FIELDS
+from lienhouse.sources import releases
 from lienhouse.sources.releases import Release, compact
 from lienhouse.sources.tables import read_records, read_table
 from lienhouse.streaming import facts, ingest, metrics, queries
@@ -107,6 +108,21 @@ def test_facts_are_appended_once_under_lasting_keys(
     assert set(tuples(known)) < set(tuples(lenders))
 
 
+def test_a_long_stream_keeps_few_parts_and_still_skips_a_repeated_batch(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(releases, "PARTS_PER_MERGE", 2)
+    output = str(tmp_path / "out")
+    for batch_id in (0, 1, 1, 2, 3, 3):
+        batch = frame(spark, "loan_applications", [record(batch_id, lei=f"L{batch_id}")])
+        facts.append_batch(batch, batch_id, output, None)
+    latest = Release.open(spark, output)
+    assert len(latest.parts(facts.FACTS)) == 1 and len(latest.parts("dim_lender")) < 4
+    stored, lenders = facts.read_facts(spark, output)
+    keyed = tuples(stored.join(lenders, "lei_key"), "record_id", "lei", "lei_key")
+    assert keyed == [(number, f"L{number}", number + 1) for number in range(4)]
+
+
 def test_a_batch_writes_only_new_lenders_and_outlasts_enrichment_and_compaction(spark, tmp_path):
     output = str(tmp_path / "out")
 
