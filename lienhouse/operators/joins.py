@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from lienhouse.functions.sql import one_of
 from lienhouse.session import checkpoint
@@ -37,12 +38,12 @@ def with_single_row(rows: DataFrame, single: DataFrame) -> DataFrame:
 
 
 def column_bytes(table: DataFrame) -> dict[str, int]:
-    """The size in memory of each column of a flat table, counted: file sizes understate it."""
-    sizes = []
-    for column, sql_type in table.dtypes:
-        length = f"coalesce(octet_length({column}), 0)" if sql_type == "string" else "0"
-        sizes.append(f"coalesce(sum(16 + {length}), 0) AS {column}")
-    return table.selectExpr(*sizes).collect()[0].asDict()
+    """The size in memory of each column of a table, counted: file sizes understate it."""
+    sizes = [
+        f"coalesce(sum({_value_bytes(f'`{field.name}`', field.dataType)}), 0)"
+        for field in table.schema
+    ]
+    return dict(zip(table.columns, table.selectExpr(*sizes).collect()[0], strict=True))
 
 
 def measure_bytes(table: DataFrame) -> int:
@@ -107,6 +108,21 @@ def frequent_keys(rows: DataFrame, keys: Sequence[str], per_salt: int | None = N
     )
 
 
+def _value_bytes(value: str, kind: DataType) -> str:
+    """SQL for the bytes of a value, with all that is nested in it."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"16L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_value_bytes(f"{value}.`{f.name}`", f.dataType) for f in kind)])
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _value_bytes(f"map_entries({value})", ArrayType(entry))
+    if isinstance(kind, ArrayType):
+        item = _value_bytes("item", kind.elementType)
+        return f"16L + coalesce(aggregate({value}, 0L, (total, item) -> total + {item}), 0)"
+    return "16L"
+
+
 def _salted(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: Sequence[str], hot: DataFrame
 ) -> tuple[DataFrame, DataFrame]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lienhouse.errors import InputRefused
 from lienhouse.operators.assertions import ensure
 from lienhouse.operators.components import component_roots
-from lienhouse.operators.joins import lookup_join
+from lienhouse.operators.joins import column_bytes, lookup_join
 from lienhouse.operators.measures import MEASURES, roll_up, summarize
 from lienhouse.operators.median import with_medians
 from lienhouse.operators.numbering import number_by_id, number_rows
@@ -120,3 +120,17 @@ def test_a_failing_assertion_stops_the_query(spark):
     assert ensure(spark.range(3), "id < 3", "too large").count() == 3
     with pytest.raises(SparkRuntimeException, match="too large"):
         ensure(spark.range(4), "id < 3", "too large").count()
+
+
+def test_binary_and_nested_values_count_towards_the_size_of_a_broadcast(spark):
+    long_text = "IF(id = 0, repeat('x', 10000), NULL)"
+    table = spark.range(2).selectExpr(
+        f"binary({long_text}) AS payload",
+        f"array(array({long_text}), NULL) AS item",
+        f"named_struct('a b', {long_text}) AS `dotted.name`",
+        f"map(id, {long_text}) AS by_id",
+    )
+    sizes = column_bytes(table)
+    assert list(sizes) == table.columns
+    assert all(10_000 < size < 10_500 for size in sizes.values())
+    assert set(column_bytes(table.limit(0)).values()) == {0}
