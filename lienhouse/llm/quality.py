@@ -7,18 +7,21 @@ bounded sample of them, and a sigmoid to its cross-validated margins.
 The method is that of Wang and Manning, "Baselines and Bigrams" (2012).
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, fields, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lienhouse.errors import InputRefused
 from lienhouse.llm.linear_svm import Example, fit_hinge_loss, fit_sigmoid, sigmoid
 from lienhouse.llm.ngram_features import FEATURES, indicators
 from lienhouse.llm.tasks import Batches, byte_slices, map_batches, map_bytes
 from lienhouse.operators.joins import lookup_join
+from lienhouse.operators.ranking import top_per_group
 from lienhouse.session import checkpoint, store
+from lienhouse.sources.tables import small_table
 
 # An n-gram in fewer labelled documents would only let the model recognise those documents.
 MIN_DOCUMENTS = 3
@@ -28,6 +31,10 @@ EVEN_EVIDENCE = 10
 
 _COUNT_BLOCKS = 256
 _COUNTS = "block int, counts binary"
+_SAVED = (
+    "ratios binary, weights binary, bias double, slope double, intercept double, "
+    "base_log_odds double"
+)
 
 
 @dataclass(frozen=True)
@@ -41,6 +48,21 @@ class QualityModel:
     intercept: float = 0.0
     base_log_odds: float = 0.0
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, as a Parquet table of one row."""
+        ratios, weights, *numbers = astuple(self)
+        row = ratios.astype("<f4").tobytes(), weights.astype("<f4").tobytes(), *numbers
+        small_table(spark, [row], _SAVED).write.parquet(path, compression="zstd")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """The model that was saved at `path`; it gives the same scores as before."""
+        table = spark.read.parquet(path)
+        if table.columns != [field.name for field in fields(cls)]:
+            raise InputRefused(f"{path} holds no quality model")
+        ratios, weights, *numbers = table.first()
+        return cls(np.frombuffer(ratios, "<f4"), np.frombuffer(weights, "<f4"), *numbers)
+
     def score(self, text: str | Column) -> Column:
         """The chance, from 0 to 1, that a whole text is good. Nothing but the text counts.
 
@@ -73,12 +95,13 @@ def train_quality_model(
     """Learn the `quality` (1 good, 0 poor) that `labels` give to `(doc_id, text)` documents.
 
     The ratios cover all labelled documents. The weights are fitted to a pseudo-random sample of at
-    most `sample_rows` whole texts and `sample_bytes` in all, chosen by a hash of their ids.
+    most `sample_rows` whole texts and `sample_bytes` in all, chosen by a hash of their ids. It has
+    one text of an id, and passes over those that do not fit, so none can crowd out the others.
 
     Labels that are null, neither 0 nor 1, contradict each other or have no document are unused, as
-    are all other columns. A repeated label counts once and a repeated document each time; a null
-    text is empty. Without both classes in the sample, empty tables included, every text gets the
-    same score: the share of good labels, smoothed by one of each class.
+    are all other columns. In the ratios a repeated label counts once and a repeated document each
+    time; a null text is empty. Without both classes in the sample, empty tables included, every
+    text gets the same score: the share of good labels, smoothed by one of each class.
     """
     agreed = checkpoint(
         labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
@@ -180,13 +203,16 @@ def _blocks(blocks: np.ndarray) -> Batches:
 
 def _sample(labelled: DataFrame, rows: int, size: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The features and classes of the documents with the lowest draws, within both bounds."""
-    sizes = labelled.selectExpr("draw", "coalesce(octet_length(text), 0) AS bytes")
-    lowest = sizes.orderBy("draw").limit(rows + 1).toArrow()
-    fitting = min(int(np.cumsum(lowest["bytes"].to_numpy()).searchsorted(size, "right")), rows)
-    if fitting < lowest.num_rows:
-        labelled = labelled.where(F.col("draw") < lowest["draw"][fitting].as_py())
+    sizes = labelled.groupBy("draw").agg(F.expr("coalesce(max(octet_length(text)), 0) AS bytes"))
+    draws = []
+    for draw, text_bytes in sizes.orderBy("draw").limit(rows).collect():
+        if text_bytes <= size:
+            draws.append((draw,))
+            size -= text_bytes
+    drawn = small_table(labelled.sparkSession, draws, "draw bigint")
+    texts = top_per_group(labelled.join(F.broadcast(drawn), "draw"), ["draw"], "text", 1, "place")
     sample = map_batches(
-        labelled.withColumn("draw", F.xxhash64("draw", "text")),
+        texts.selectExpr("xxhash64(draw, text) AS draw", "label", "text"),
         _list_features,
         "draw bigint, label int, features binary",
     ).toArrow()

@@ -4,12 +4,13 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lienhouse.errors import CheckFailed
 from lienhouse.llm import linear_svm, queries
 from lienhouse.llm.linear_svm import Example, fit_hinge_loss, fit_sigmoid, sigmoid
 from lienhouse.llm.ngram_features import FEATURES, indicators
-from lienhouse.llm.quality import log_count_ratios, train_quality_model
+from lienhouse.llm.quality import QualityModel, log_count_ratios, train_quality_model
 from lienhouse.sources.tables import small_table
 from tests.llm.support import ODD_TEXTS, documents, junk, prose, with_columns, write_corpus
 from tests.support import table_rows, tuples
@@ -35,6 +36,21 @@ def test_held_out_sample_documents_are_classified_well(spark, sample_tables):
         assert verdicts.count(label) >= least * len(verdicts) > 0
 
 
+def test_neither_a_repeated_row_nor_a_huge_text_crowds_out_the_sample(spark, tmp_path):
+    table = documents(spark, TEXTS.items())
+    first, second = (row.doc_id for row in table.orderBy(F.xxhash64("doc_id")).take(2))
+    rows = [*(TEXTS | {second: TEXTS[second] * 2000}).items(), *[(first, TEXTS[first])] * 200]
+    model = train_quality_model(
+        documents(spark, rows), labels(spark, LABELS), sample_rows=140, sample_bytes=200_000
+    )
+    unseen = [make(seed, 150).encode() for make in (prose, junk) for seed in range(900, 908)]
+    assert (model.chances(unseen) >= 0.7).tolist() == [True] * 8 + [False] * 8
+
+    model.save(spark, str(tmp_path / "model"))
+    loaded = QualityModel.load(spark, str(tmp_path / "model"))
+    assert loaded.chances(unseen).tolist() == model.chances(unseen).tolist()
+
+
 def test_held_out_labels_and_other_columns_change_no_score(spark, tmp_path_factory):
     def scores(flip: bool) -> list[tuple]:
         held_out = {i for i in TEXTS if zlib.crc32(str(i).encode()) % 4 == 2}
