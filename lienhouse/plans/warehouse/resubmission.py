@@ -15,7 +15,7 @@ from lienhouse.plans.ingest.discovery import parse_file_names
 from lienhouse.plans.ingest.job import recognised_extracts
 from lienhouse.plans.ingest.rules import judge_rows
 from lienhouse.schema import RECORD_FIELDS
-from lienhouse.session import checkpoint
+from lienhouse.session import store
 from lienhouse.sources.extracts import Delivery, read_extracts, refusing_ragged_lines
 from lienhouse.sources.releases import Release
 from lienhouse.sources.slices import RECORDS, SLICE, stored_records
@@ -53,7 +53,7 @@ def merge_resubmission(delivery: Delivery, target: str) -> DataFrame:
     spark = delivery.rows.sparkSession
     release = Release.draft(spark, target)
     before = stored_records(release)
-    judged = checkpoint(_judged_rows(delivery))
+    judged = store(_judged_rows(delivery), "resubmitted")
     release.write(QUARANTINE, judged.where("rejection_reason IS NOT NULL"))
 
     accepted = judged.where("rejection_reason IS NULL")

@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from lienhouse.errors import InputRefused
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+# An open Parquet file of whole records buffers about a third of this; the rest is left to Spark.
+_HEAP_MB_PER_OPEN_FILE = 32
+_MIN_OPEN_FILES = 3
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -35,6 +40,25 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def set_default(spark: SparkSession, setting: str, value: int) -> bool:
+    """Give a setting this value unless the session has one of its own; whether it was set."""
+    is_unset = spark.conf.get(setting, None) is None
+    if is_unset:
+        spark.conf.set(setting, value)
+    return is_unset
+
+
+def keep_partition_files_open(spark: SparkSession) -> None:
+    """Let a task write to all its partitions at once, instead of first sorting its rows by them.
+
+    Records take many times their stored size in a sort. A task that meets more partitions than
+    its share of the heap has room for still sorts the rest of its rows. The setting stays in the
+    session, since a stream reads it anew for every batch.
+    """
+    open_files = max(_MIN_OPEN_FILES, int(_heap_mb_per_core(spark) / _HEAP_MB_PER_OPEN_FILE))
+    set_default(spark, OPEN_FILES_SETTING, open_files)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it.
 
@@ -68,3 +92,14 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     path = scratch_folder(spark, purpose)
     rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _heap_mb_per_core(spark: SparkSession) -> float:
+    context = spark.sparkContext
+    in_jvm = context._jsc.sc()
+    if in_jvm.isLocal():
+        heap = context._jvm.java.lang.Runtime.getRuntime().maxMemory()
+        return heap / 2**20 / context.defaultParallelism
+    executors = max(1, in_jvm.getExecutorMemoryStatus().size() - 1)
+    cores = spark.conf.get("spark.executor.cores", None) or context.defaultParallelism / executors
+    return in_jvm.executorMemory() / float(cores)

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lienhouse.errors import CheckFailed, InputRefused
+from lienhouse.session import keep_partition_files_open
 from lienhouse.sources import files
 
 # How many appended parts of one tier are merged into a part of the next.
@@ -93,6 +94,8 @@ class Release:
         Its schema is kept beside it, since an empty partitioned table has no file to tell it.
         """
         path = self.path(table)
+        if partition_by:
+            keep_partition_files_open(rows.sparkSession)
         rows.write.parquet(path, partitionBy=list(partition_by))
         files.write_text(self.spark, f"{path}/{_SCHEMA_FILE}", rows.schema.json())
         return self._read(rows.schema, [path])

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from lienhouse.operators import joins
-from lienhouse.session import build_session
+from lienhouse.session import OPEN_FILES_SETTING, build_session
 from tests.awkward_tables import write_awkward_tables
 
 
@@ -56,3 +56,11 @@ def as_if_large(spark, monkeypatch):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def default_writers(spark):
+    """A session in which no earlier write has chosen how many files a task keeps open."""
+    spark.conf.unset(OPEN_FILES_SETTING)
+    yield
+    spark.conf.unset(OPEN_FILES_SETTING)

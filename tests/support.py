@@ -2,6 +2,9 @@
 
 import csv
 import math
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -95,6 +98,29 @@ def tuples(rows, *columns: str) -> list[tuple]:
     return sorted((tuple(row) for row in rows.select(*columns or "*").collect()), key=_sort_key)
 
 
+@contextmanager
+def recorded_plans(spark) -> Iterator[list[str]]:
+    """A list that afterwards holds the physical plans of all that Spark ran in the block."""
+
+    def executions(count: int) -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        log = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(count)
+        return [log.apply(place) for place in range(log.size())]
+
+    def last_id() -> int:
+        return max((execution.executionId() for execution in executions(1)), default=-1)
+
+    plans, before = [], last_id()
+    yield plans
+    plans += [execution.physicalPlanDescription() for execution in executions(last_id() - before)]
+
+
+def write_plan(plans: list[str], table: str) -> str:
+    """The one of the `recorded_plans` that wrote a table."""
+    (plan,) = (plan for plan in plans if re.search(rf"Arguments: \S+/{table}, ", plan))
+    return plan
+
+
 def run_sql(statement: str, tables: str) -> pa.Table:
     """The result of a statement in DuckDB over a folder of input tables."""
     with duckdb.connect() as connection:

@@ -6,8 +6,9 @@ import pytest
 
 from lienhouse.plans.warehouse import resubmission
 from lienhouse.plans.warehouse.resubmission import merge_folder, store_records, stored_records
+from lienhouse.session import OPEN_FILES_SETTING
 from lienhouse.sources.releases import Release
-from tests.support import frame, raw_row, record, tuples, write_csv
+from tests.support import frame, raw_row, record, recorded_plans, tuples, write_csv, write_plan
 
 
 def test_only_resubmitted_slices_are_rewritten_however_often(spark, tmp_path, monkeypatch):
@@ -45,3 +46,21 @@ def test_only_resubmitted_slices_are_rewritten_however_often(spark, tmp_path, mo
     merged = tuples(stored_records(release))
     merge_folder(spark, raw, target)
     assert tuples(stored_records(Release.open(spark, target))) == merged
+
+
+@pytest.mark.parametrize("own_limit", [None, "2"])
+def test_mixed_slices_are_stored_without_a_sort(
+    spark, tmp_path, monkeypatch, default_writers, own_limit
+):
+    monkeypatch.setattr(resubmission, "idle_cores", lambda scan: 0)
+    if own_limit:
+        spark.conf.set(OPEN_FILES_SETTING, own_limit)
+    rows = [record(n, state_code=state) for n, state in enumerate(["TX", "CA", None, "NY"] * 5)]
+    records = frame(spark, "loan_applications", rows).coalesce(1)
+    with recorded_plans(spark) as plans:
+        release = store_records(records, tmp_path)
+
+    assert "Sort" not in write_plan(plans, resubmission.RECORDS)
+    assert tuples(stored_records(release)) == tuples(records)
+    assert len(list(tmp_path.rglob("*.parquet"))) == 4
+    assert own_limit in (None, spark.conf.get(OPEN_FILES_SETTING))
