@@ -10,7 +10,17 @@ from lienhouse.plans.legacy import decode
 from lienhouse.plans.legacy.job import SUMMARY, ingest_legacy_file
 from lienhouse.plans.legacy.queries import code_lookup_decode
 from lienhouse.schema import RECORD_FIELDS
-from tests.support import assert_same_table, frame, raw_row, record, run_sql, tuples, write_csv
+from tests.support import (
+    assert_same_table,
+    frame,
+    raw_row,
+    record,
+    recorded_plans,
+    run_sql,
+    tuples,
+    write_csv,
+    write_plan,
+)
 
 
 @pytest.fixture
@@ -65,3 +75,13 @@ def test_codes_may_hold_commas(spark):
         records.select("record_id", "loan_type"), frame(spark, "code_lookups", [entry]), "record_id"
     )
     assert tuples(described) == [(1, "1,2", "Both"), (2, "1", None)]
+
+
+def test_described_rows_are_filed_without_a_sort(spark, tmp_path, code_lists, default_writers):
+    rows = [raw_row(income=line, loan_purpose="31" if line % 2 else "1") for line in range(6)]
+    path = write_csv(tmp_path / "extract.csv", rows)
+    with recorded_plans(spark) as plans:
+        release = ingest_legacy_file(spark, path, code_lists, tmp_path / "out")
+    assert "Sort" not in write_plan(plans, "rows")
+    assert tuples(clean_rows(release), "income") == [(0,), (2,), (4,)]
+    assert tuples(rejected_rows(release), "income") == [(1,), (3,), (5,)]
