@@ -60,7 +60,7 @@ def count_rows(written: DataFrame, loaded_files: DataFrame) -> DataFrame:
 
 
 def report_lines(counts: DataFrame, loaded_files: DataFrame) -> DataFrame:
-    """`(run_id, line)` of each run's validation report, in order and within one partition."""
+    """`(run_id, lines)`: each run's validation report as one row, which no writer can reorder."""
     totals = (
         loaded_files.select("run_id")
         .unionByName(counts.where("section = 'all'"), allowMissingColumns=True)
@@ -73,15 +73,15 @@ def report_lines(counts: DataFrame, loaded_files: DataFrame) -> DataFrame:
     return (
         totals.selectExpr("run_id", f"posexplode({openings}) AS (place, line)", "NULL AS item")
         .union(items)
-        .repartition("run_id")
-        .sortWithinPartitions("run_id", "place", "item")
-        .select("run_id", "line")
+        .groupBy("run_id")
+        .agg(F.expr("sort_array(collect_list(struct(place, item, line))) AS in_order"))
+        .select("run_id", F.array_join("in_order.line", "\n").alias("lines"))
     )
 
 
 def render_report(lines: DataFrame) -> str:
     """The `report_lines` of a single run as one text."""
-    return "".join(f"{row.line}\n" for row in lines.collect())
+    return "".join(f"{row.lines}\n" for row in lines.collect())
 
 
 def _filled_in(template: str) -> str:

@@ -10,9 +10,20 @@ from lienhouse.errors import InputRefused
 from lienhouse.plans.ingest import job
 from lienhouse.plans.ingest.job import clean_rows, ingest_file, ingest_folder, rejected_rows
 from lienhouse.schema import RECORD_FIELDS
+from lienhouse.session import OPEN_FILES_SETTING
 from lienhouse.sources.extracts import landed_delivery
 from lienhouse.sources.releases import Release
-from tests.support import LEI, assert_same_table, raw_row, table_rows, tuples, write_csv
+from tests.support import (
+    LEI,
+    assert_same_table,
+    raw_row,
+    recorded_plans,
+    table_rows,
+    tuples,
+    write_csv,
+    write_plan,
+    write_tables,
+)
 
 EXPECTED_REPORT = """\
 HMDA ETL Validation Report
@@ -224,3 +235,32 @@ def test_of_many_runs_only_the_accepted_are_written(spark, awkward_tables, tmp_p
     single = job.ingest_run(alone, job.audit_folders(alone), tmp_path / "alone")
     assert report.parent.name == "run_id=10"
     assert report.read_text() == Path(single.path(job.REPORT)).read_text()
+
+
+def test_a_file_is_split_by_verdict_without_a_sort(spark, tmp_path, default_writers):
+    rows = [raw_row(income=line, lei="" if line % 2 else LEI) for line in range(6)]
+    with recorded_plans(spark) as plans:
+        release = ingest_file(spark, write_csv(tmp_path / "export.csv", rows), tmp_path / "out")
+    assert "Sort" not in write_plan(plans, "rows")
+    assert tuples(clean_rows(release), "income") == [(0,), (2,), (4,)]
+    assert tuples(rejected_rows(release), "income") == [(1,), (3,), (5,)]
+
+
+def test_reports_stay_whole_with_more_runs_than_open_files(spark, tmp_path, default_writers):
+    runs = range(1, 8)
+    tables = write_tables(
+        tmp_path / "landed",
+        extract_files=[{"file_id": n, "folder": "drop", "file_name": f"{n}.csv"} for n in runs],
+        extract_rows=[raw_row(row_id=n, file_id=n) for n in runs],
+    )
+    spark.conf.set(OPEN_FILES_SETTING, 2)
+    delivery = landed_delivery(spark, tables)
+    release = job.ingest_runs(delivery, job.audit_files(delivery), tmp_path / "out")
+    for run in runs:
+        (report,) = Path(release.path(f"reports/run_id={run}")).glob("*.txt")
+        text = report.read_text()
+        assert text.startswith("HMDA ETL Validation Report\nTotal rows processed: 1\n")
+        assert text.endswith(
+            f"Counts by source file:\n  {run}.csv: total=1, valid=1, rejected=0\n"
+            "\nCounts by year:\n\nCounts by state:\n"
+        )
