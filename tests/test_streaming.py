@@ -147,3 +147,15 @@ def test_a_batch_writes_only_new_lenders_and_outlasts_enrichment_and_compaction(
     stored, lenders = facts.read_facts(spark, output)
     named = tuples(stored.join(lenders, "lei_key"), "record_id", "lei_key", "lender_name")
     assert named == [(0, 1, "Oak Bank"), (1, 1, "Oak Bank"), (2, 2, None)]
+
+
+def test_no_batch_holds_its_raw_rows_in_memory(spark, awkward_tables, tmp_path, default_writers):
+    arrivals = Arrivals(spark, awkward_tables, "extract_rows", tmp_path / "in")
+    stream = ingest.follow_extracts(arrivals.after_landing(0, 1), str(tmp_path / "out"))
+    stream.awaitTermination()
+
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(stream.runId)))
+    stages = [context.statusStore().lastStageAttempt(n) for job in jobs for n in job.stageIds]
+    assert [stage.peakExecutionMemory() for stage in stages] == [0, 0]
