@@ -16,6 +16,8 @@ ROWS_PER_SALT = 1_000_000
 # Keys beyond the most frequent ones each hold under 1/10,000 of the rows, and join unsalted.
 MAX_SALTED_KEYS = 10_000
 
+_BYTES_PER_MASK = 48
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -97,6 +99,23 @@ def keep_listed(rows: DataFrame, listed: DataFrame, salt_by: str) -> DataFrame:
     return rows.where(one_of(key, few) if few else "false")
 
 
+def thin_to_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Ahead of a join that shuffles, drop the `rows` whose integer id is not among `ids`.
+
+    The ids are broadcast as bit masks, up to 64 to a row. If even those are too large, all rows
+    are left for the join to drop.
+    """
+    (key,) = ids.columns
+    block, bit = f"shiftright({key}, 6)", f"shiftleft(1L, CAST({key} & 63 AS INT))"
+    masks = checkpoint(
+        ids.groupBy(F.expr(f"{block} AS _block")).agg(F.expr(f"bit_or({bit}) AS _mask"))
+    )
+    if not fits_broadcast(_BYTES_PER_MASK * masks.count()):
+        return rows
+    is_listed = F.expr(f"{block} = _block AND (_mask & {bit}) <> 0")
+    return rows.join(F.broadcast(masks), is_listed, "left_semi")
+
+
 def frequent_keys(rows: DataFrame, keys: Sequence[str], per_salt: int | None = None) -> DataFrame:
     """The keys with too many rows for one task, and the number of `_salts` that each needs."""
     return (

@@ -10,7 +10,13 @@ from lienhouse.functions.cells import read_as
 from lienhouse.functions.records import COUNTY, TRACT, profile_digest, profile_hash
 from lienhouse.functions.sql import aliased
 from lienhouse.operators.earliest import earliest_values
-from lienhouse.operators.joins import join_on, lookup_join
+from lienhouse.operators.joins import (
+    fits_broadcast,
+    join_on,
+    lookup_join,
+    measure_bytes,
+    thin_to_ids,
+)
 from lienhouse.operators.numbering import number_rows
 from lienhouse.schema import (
     PRODUCT_FIELDS,
@@ -78,8 +84,10 @@ def _profiles(records: DataFrame) -> DataFrame:
 
 def _with_first_profile(members: DataFrame, records: DataFrame) -> DataFrame:
     fields = records.selectExpr("record_id AS first_record_id", *PROFILE_FIELDS)
-    first = ["first_record_id"]
-    described = lookup_join(fields, members, first, salt_by=first, how="inner")
+    first, size = ["first_record_id"], measure_bytes(members)
+    if not fits_broadcast(size):
+        fields = thin_to_ids(fields, members.select(*first))
+    described = lookup_join(fields, members, first, salt_by=first, how="inner", table_bytes=size)
     return described.withColumn("profile_hash", F.expr(profile_hash()))
 
 
@@ -119,13 +127,7 @@ def new_members(dimension: Dimension, stored: DataFrame | None, records: DataFra
 
     New keys follow the order of the members' identities, so the same load gives the same keys.
     """
-    members, highest = dimension.members(records), 0
-    if stored is not None:
-        known = stored.select(*dimension.identity)
-        members = join_on(members, known, dimension.identity, "left_anti")
-        highest = stored.selectExpr(f"coalesce(max({dimension.key}), 0)").collect()[0][0]
-    added = number_rows(members, dimension.identity, dimension.key, after=highest)
-    return dimension.describe(added, records) if dimension.describe else added
+    return _described(dimension, _new_keys(dimension, stored, records), records)
 
 
 def write_dimension(
@@ -150,12 +152,13 @@ def extend_dimension(
     """
     is_published = release.find(dimension.table) is not None
     stored = release.read(dimension.table) if is_published else initial
-    added = new_members(dimension, stored, records)
+    keyed = _new_keys(dimension, stored, records)
+    added = _described(dimension, keyed, records)
     if batch_id is not None:
         added = added.withColumn("batch_id", F.lit(batch_id))
     if not is_published:
         return release.write(dimension.table, _together(initial, added))
-    if not added.isEmpty():
+    if not keyed.isEmpty():
         release.append(dimension.table, _together(stored.limit(0), added))
     return release.read(dimension.table)
 
@@ -170,5 +173,18 @@ def upsert_dimension(
     return merged
 
 
+def _new_keys(dimension: Dimension, stored: DataFrame | None, records: DataFrame) -> DataFrame:
+    members, highest = dimension.members(records), 0
+    if stored is not None:
+        known = stored.select(*dimension.identity)
+        members = join_on(members, known, dimension.identity, "left_anti")
+        highest = stored.selectExpr(f"coalesce(max({dimension.key}), 0)").collect()[0][0]
+    return number_rows(members, dimension.identity, dimension.key, after=highest)
+
+
+def _described(dimension: Dimension, members: DataFrame, records: DataFrame) -> DataFrame:
+    return dimension.describe(members, records) if dimension.describe else members
+
+
 def _together(stored: DataFrame | None, added: DataFrame) -> DataFrame:
     return added if stored is None else stored.unionByName(added, allowMissingColumns=True)
