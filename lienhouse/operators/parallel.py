@@ -2,15 +2,19 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from lienhouse.session import preferring
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
+SPLITS_PER_CORE = 6
 
 
 def idle_cores(scan: DataFrame) -> int:
@@ -29,6 +33,15 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     return scan.repartition(cores, *keys) if cores else scan
 
 
+def finer_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which files are read in several splits per core, instead of about one.
+
+    Heavy per-row work then keeps all cores busy, even if a filter empties most of the splits.
+    """
+    splits = SPLITS_PER_CORE * spark.sparkContext.defaultParallelism
+    return preferring(spark, "spark.sql.files.minPartitionNum", splits)
+
+
 def map_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -5,10 +5,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from lienhouse.operators.parallel import run_together
+from lienhouse.operators.parallel import finer_splits, run_together
 from lienhouse.plans.warehouse.checks import require_pass, run_checks
 from lienhouse.plans.warehouse.dimensions import DIMENSIONS, Dimension, with_profile_digest
-from lienhouse.plans.warehouse.quarantine import CAN_BE_KEYED, set_aside
+from lienhouse.plans.warehouse.quarantine import CAN_BE_KEYED, columnar_scans, set_aside
 from lienhouse.plans.warehouse.staging import STAGING, conform, staged_rows
 from lienhouse.plans.warehouse.star import Star
 from lienhouse.plans.warehouse.views import analytical_views, register_views
@@ -32,12 +32,12 @@ def load_warehouse(
     """
     spark = records.sparkSession
     records = conform(records)
-    staged = with_profile_digest(staged_rows(records.where(CAN_BE_KEYED), loaded_at, keep_ids))
-
-    release = Release.draft(spark, warehouse)
-    _, staging = run_together(
-        spark, lambda: set_aside(release, records), lambda: release.write(STAGING, staged)
-    )
+    with finer_splits(spark), columnar_scans(spark):
+        staged = with_profile_digest(staged_rows(records.where(CAN_BE_KEYED), loaded_at, keep_ids))
+        release = Release.draft(spark, warehouse)
+        _, staging = run_together(
+            spark, lambda: set_aside(release, records), lambda: release.write(STAGING, staged)
+        )
     star = Star.write(release, staging, initial or {})
     views, checks = run_together(
         spark, lambda: analytical_views(star), lambda: run_checks(staging, star)

@@ -1,14 +1,16 @@
 """Setting aside the records that cannot become facts, with the key fields that each one lacks."""
 
 import logging
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lienhouse.errors import CheckFailed
 from lienhouse.functions.sql import names_where
 from lienhouse.operators.parallel import run_together
 from lienhouse.schema import REQUIRED_PRODUCT_FIELDS
+from lienhouse.session import preferring
 from lienhouse.sources.releases import Release
 
 logger = logging.getLogger(__name__)
@@ -20,6 +22,9 @@ QUARANTINE_REPORT = "quarantine_report.txt"
 KEY_FIELDS = ("lei", "state_code", *REQUIRED_PRODUCT_FIELDS, "action_taken")
 CAN_BE_KEYED = " AND ".join(f"{field} IS NOT NULL" for field in KEY_FIELDS)
 
+# The fields of a record, with room for its ids, times and partitions.
+_MAX_COLUMNS = 110
+
 
 class Quarantine(NamedTuple):
     """The written quarantine table, and how the input divides."""
@@ -36,6 +41,14 @@ def unkeyed_records(records: DataFrame) -> DataFrame:
     return records.where(f"NOT ({CAN_BE_KEYED})").selectExpr("*", f"{missing} AS missing_fields")
 
 
+def columnar_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which a scan of whole records builds rows only of those that pass its filter.
+
+    By default Spark does so up to 100 columns, and beyond that first builds every row.
+    """
+    return preferring(spark, "spark.sql.codegen.maxFields", _MAX_COLUMNS)
+
+
 def set_aside(release: Release, records: DataFrame) -> int:
     """Write the `unkeyed_records` as the quarantine of a release; warn of them, and count them."""
     count = release.write(QUARANTINE, unkeyed_records(records)).count()

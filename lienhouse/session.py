@@ -1,8 +1,11 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +34,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many running blocks prefer each setting of each session.
+_PREFERRED = Counter()
+_PREFERRED_LOCK = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -48,6 +55,24 @@ def set_default(spark: SparkSession, setting: str, value: int) -> bool:
     return is_unset
 
 
+@contextmanager
+def preferring(spark: SparkSession, setting: str, value: int) -> Iterator[None]:
+    """`set_default` until this block, and any that overlaps it in another thread, has ended."""
+    key = spark, setting
+    with _PREFERRED_LOCK:
+        if is_held := key in _PREFERRED or set_default(spark, setting, value):
+            _PREFERRED[key] += 1
+    try:
+        yield
+    finally:
+        if is_held:
+            with _PREFERRED_LOCK:
+                _PREFERRED[key] -= 1
+                if not _PREFERRED[key]:
+                    del _PREFERRED[key]
+                    spark.conf.unset(setting)
+
+
 def keep_partition_files_open(spark: SparkSession) -> None:
     """Let a task write to all its partitions at once, instead of first sorting its rows by them.
 
