@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from lienhouse.errors import CheckFailed, InputRefused
 from lienhouse.functions.records import utc_date
 from lienhouse.operators.joins import union_all
-from lienhouse.operators.parallel import map_concurrently, run_together, spread
+from lienhouse.operators.parallel import finer_splits, map_concurrently, run_together, spread
 from lienhouse.plans.warehouse.checks import NOT_EMPTY, require_pass, run_checks
 from lienhouse.plans.warehouse.dimensions import (
     DIMENSIONS,
@@ -28,7 +28,12 @@ from lienhouse.plans.warehouse.dimensions import (
     extend_dimension,
     with_profile_digest,
 )
-from lienhouse.plans.warehouse.quarantine import CAN_BE_KEYED, QUARANTINE, unkeyed_records
+from lienhouse.plans.warehouse.quarantine import (
+    CAN_BE_KEYED,
+    QUARANTINE,
+    columnar_scans,
+    unkeyed_records,
+)
 from lienhouse.plans.warehouse.staging import STAGING, conform, staging_columns
 from lienhouse.plans.warehouse.star import FACT, FACT_PARTITIONS, MeasuredTable, Star, facts_of
 from lienhouse.sources.columns import require_columns
@@ -74,12 +79,13 @@ def load_cycle(
     keyed = spread(batch.where(CAN_BE_KEYED), "record_id")
     numbered = keyed.withColumn("stg_row_id", F.col("record_id"))
     staged = with_profile_digest(staging_columns(numbered, carried=_LINEAGE))
-    staging, quarantined, due = run_together(
-        spark,
-        lambda: release.append(STAGING, staged),
-        lambda: release.append(QUARANTINE, unkeyed_records(batch)).count(),
-        records.where(is_due | received.isNull()).count,
-    )
+    with finer_splits(spark), columnar_scans(spark):
+        staging, quarantined, due = run_together(
+            spark,
+            lambda: release.append(STAGING, staged),
+            lambda: release.append(QUARANTINE, unkeyed_records(batch)).count(),
+            records.where(is_due | received.isNull()).count,
+        )
 
     def extended(dimension: Dimension) -> MeasuredTable:
         first = (initial or {}).get(dimension)

@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from lienhouse.errors import CheckFailed, InputRefused
@@ -10,9 +11,10 @@ from lienhouse.plans.warehouse.checks import require_pass, validate_warehouse
 from lienhouse.plans.warehouse.cycles import describe_cycles, load_cycle
 from lienhouse.plans.warehouse.dimensions import DIMENSIONS, LENDER
 from lienhouse.plans.warehouse.load import build_star
+from lienhouse.plans.warehouse.staging import STAGING
 from lienhouse.plans.warehouse.star import FACT, FACT_PARTITIONS, Star
 from lienhouse.sources.releases import Release, compact
-from tests.support import frame, record, tuples
+from tests.support import arrow_table, frame, record, tuples
 
 JANUARY, FEBRUARY, MARCH = (datetime(2025, month, 1, tzinfo=UTC) for month in (1, 2, 3))
 ROWS = [
@@ -58,3 +60,17 @@ def test_a_record_without_a_time_of_receipt_fails_the_cycle(spark, tmp_path):
     with pytest.raises(CheckFailed, match="1 records are due or undated"):
         load_cycle(records, tmp_path, MARCH)
     assert Release.latest(spark, tmp_path) is None
+
+
+def test_a_cycle_in_few_of_many_files_is_staged_by_several_tasks(spark, tmp_path):
+    landed, warehouse = tmp_path / "landed", tmp_path / "cycles"
+    landed.mkdir()
+    for file in range(4 * spark.sparkContext.defaultParallelism):
+        size, received = (100, JANUARY) if file < 4 else (1, MARCH)
+        rows = [record(100 * file + n, received_at=received) for n in range(size)]
+        pq.write_table(arrow_table("loan_applications", rows), landed / f"{file}.parquet")
+    load_cycle(spark.read.parquet(str(landed)), warehouse, FEBRUARY)
+
+    staging = Release.open(spark, warehouse).read(STAGING)
+    assert tuples(staging, "record_id") == [(n,) for n in range(400)]
+    assert staging.select("_metadata.file_name").distinct().count() == 4
