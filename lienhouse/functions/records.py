@@ -34,6 +34,11 @@ def profile_digest() -> str:
     return f"IF({holds_separator}, concat('|', sha2(to_json({stripped}), 256)), profile_hash)"
 
 
+def hash_of_digest() -> str:
+    """The `profile_hash` of a record that has its `profile_digest`, which mostly is that hash."""
+    return f"IF(startswith(profile_digest, '|'), {profile_hash()}, profile_digest)"
+
+
 def content_digest(texts: Iterable[str]) -> str:
     """32 bytes that stand for a list of texts, so that wide rows are compared without moving them.
 

@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from lienhouse.functions.sql import one_of
+from lienhouse.functions.sql import aliased, one_of, quoted
 from lienhouse.session import checkpoint
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -48,6 +49,25 @@ def column_bytes(table: DataFrame) -> dict[str, int]:
     return dict(zip(table.columns, table.selectExpr(*sizes).collect()[0], strict=True))
 
 
+def column_bytes_of_each(tables: Sequence[DataFrame]) -> list[dict[str, int]]:
+    """The `column_bytes` of several tables, from one aggregation instead of one for each."""
+    if not tables:
+        return []
+
+    def row_bytes(place: int, table: DataFrame) -> DataFrame:
+        sizes = {f.name: _value_bytes(quoted(f.name), f.dataType) for f in table.schema}
+        return table.selectExpr(f"{place} AS _table", *aliased(sizes))
+
+    rows = union_all(*starmap(row_bytes, enumerate(tables)))
+    sums = (
+        f"coalesce(sum({quoted(column)}) FILTER (WHERE _table = {place}), 0)"
+        for place, table in enumerate(tables)
+        for column in table.columns
+    )
+    totals = iter(rows.selectExpr(*sums).collect()[0])
+    return [{column: next(totals) for column in table.columns} for table in tables]
+
+
 def measure_bytes(table: DataFrame) -> int:
     """The size of `table` in memory."""
     return sum(column_bytes(table).values())

@@ -1,13 +1,14 @@
 """The five dimensions, and the merge that adds members without ever changing a stored one."""
 
 from collections.abc import Callable, Mapping
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lienhouse.functions.cells import read_as
-from lienhouse.functions.records import COUNTY, TRACT, profile_digest, profile_hash
+from lienhouse.functions.records import COUNTY, TRACT, hash_of_digest, profile_digest, profile_hash
 from lienhouse.functions.sql import aliased
 from lienhouse.operators.earliest import earliest_values
 from lienhouse.operators.joins import (
@@ -24,6 +25,7 @@ from lienhouse.schema import (
     REQUIRED_PRODUCT_FIELDS,
     TRACT_ATTRIBUTES,
 )
+from lienhouse.session import checkpoint
 from lienhouse.sources.releases import Release
 
 # A record's geography member, with the fallbacks for places that were not reported.
@@ -71,7 +73,8 @@ def _geographies(records: DataFrame) -> DataFrame:
 
 def _products(records: DataFrame) -> DataFrame:
     complete = records.where(" AND ".join(f"{f} IS NOT NULL" for f in REQUIRED_PRODUCT_FIELDS))
-    return complete.groupBy(*PRODUCT_FIELDS).agg(F.expr("count(*) AS first_load_records"))
+    count = "coalesce(sum(_records), 0)" if "_records" in records.columns else "count(*)"
+    return complete.groupBy(*PRODUCT_FIELDS).agg(F.expr(f"{count} AS first_load_records"))
 
 
 def _profiles(records: DataFrame) -> DataFrame:
@@ -88,7 +91,7 @@ def _with_first_profile(members: DataFrame, records: DataFrame) -> DataFrame:
     if not fits_broadcast(size):
         fields = thin_to_ids(fields, members.select(*first))
     described = lookup_join(fields, members, first, salt_by=first, how="inner", table_bytes=size)
-    return described.withColumn("profile_hash", F.expr(profile_hash()))
+    return described.withColumn("profile_hash", F.expr(hash_of_digest()))
 
 
 def _profiles_by_hash(records: DataFrame) -> DataFrame:
@@ -118,10 +121,25 @@ PROFILE = Dimension(
 ACTION = Dimension("dim_action_taken", "action_taken_key", ("action_taken",), _actions)
 DIMENSIONS = (LENDER, GEOGRAPHY, LOAN, PROFILE, ACTION)
 
+# These take only codes from a record and have few members, so one pass can serve them all.
+# Places and profiles are too many to share a task's memory with them.
+CODED_DIMENSIONS = (LENDER, LOAN, ACTION)
+
 # Profiles for systems that know them by their hash alone. This table is no part of the star.
 HASHED_PROFILE = Dimension("dim_profile_by_hash", PROFILE.key, ("profile_hash",), _profiles_by_hash)
 
 
+def count_codes(records: DataFrame) -> DataFrame:
+    """The number of `_records` of each lender, of each product and of each action, in one pass.
+
+    A row has the fields of one of them and is null in the others. The `CODED_DIMENSIONS` find the
+    same members in these rows as in the records.
+    """
+    identities = [dimension.identity for dimension in CODED_DIMENSIONS]
+    groups = records.groupingSets(identities, *chain(*identities))
+    return checkpoint(groups.agg(F.expr("count(*) AS _records")))
+
+
 def new_members(dimension: Dimension, stored: DataFrame | None, records: DataFrame) -> DataFrame:
     """The members of `records` that are not `stored`, under keys above all stored ones.
 

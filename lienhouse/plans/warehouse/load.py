@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from lienhouse.operators.parallel import finer_splits, run_together
+from lienhouse.plans.analysis.overview import BORROWER_TRAITS
 from lienhouse.plans.warehouse.checks import require_pass, run_checks
 from lienhouse.plans.warehouse.dimensions import DIMENSIONS, Dimension, with_profile_digest
 from lienhouse.plans.warehouse.quarantine import CAN_BE_KEYED, columnar_scans, set_aside
@@ -38,7 +39,7 @@ def load_warehouse(
         _, staging = run_together(
             spark, lambda: set_aside(release, records), lambda: release.write(STAGING, staged)
         )
-    star = Star.write(release, staging, initial or {})
+    star = Star.write(release, staging, initial or {}, joined_later=BORROWER_TRAITS)
     views, checks = run_together(
         spark, lambda: analytical_views(star), lambda: run_checks(staging, star)
     )

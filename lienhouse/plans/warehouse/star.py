@@ -7,9 +7,23 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lienhouse.operators.joins import column_bytes, frequent_keys, join_on, lookup_join
+from lienhouse.operators.joins import (
+    column_bytes,
+    column_bytes_of_each,
+    frequent_keys,
+    join_on,
+    lookup_join,
+)
 from lienhouse.operators.parallel import map_concurrently
-from lienhouse.plans.warehouse.dimensions import DIMENSIONS, LOAN, PLACE, Dimension, write_dimension
+from lienhouse.plans.warehouse.dimensions import (
+    CODED_DIMENSIONS,
+    DIMENSIONS,
+    LOAN,
+    PLACE,
+    Dimension,
+    count_codes,
+    write_dimension,
+)
 from lienhouse.session import checkpoint
 from lienhouse.sources.releases import Release
 
@@ -29,6 +43,22 @@ class MeasuredTable:
         self._bytes: dict[str, int] = {}
         self.size_of(first_needed)
 
+    @classmethod
+    def for_facts(
+        cls, stored: Mapping[Dimension, DataFrame], joined_later: Collection[str] = ()
+    ) -> dict[Dimension, "MeasuredTable"]:
+        """Dimensions whose identities, keys and columns `joined_later` are measured together."""
+
+        def joined_part(dimension: Dimension) -> DataFrame:
+            rows, joined = stored[dimension], {*dimension.identity, dimension.key, *joined_later}
+            return rows.select(*(column for column in rows.columns if column in joined))
+
+        tables = {dimension: cls(rows) for dimension, rows in stored.items()}
+        sizes = column_bytes_of_each([joined_part(dimension) for dimension in stored])
+        for table, known in zip(tables.values(), sizes, strict=True):
+            table._bytes.update(known)
+        return tables
+
     def size_of(self, columns: Sequence[str]) -> int:
         """The size in memory of some of the columns. Each is measured once."""
         if unmeasured := [column for column in columns if column not in self._bytes]:
@@ -60,18 +90,21 @@ class Star:
         staging: DataFrame,
         initial: Mapping[Dimension, DataFrame],
         wanted: Sequence[Dimension] = DIMENSIONS,
+        joined_later: Collection[str] = (),
     ) -> "Star":
         """Merge the members of `staging` into the dimensions, then write a fact for each row.
 
-        `initial` has the members with which dimensions that were never published start.
+        `initial` has the members with which dimensions that were never published start. Dimension
+        columns that will be `joined_later` are measured in the same scan as the keys.
         """
+        codes = count_codes(staging) if set(CODED_DIMENSIONS) <= set(wanted) else staging
 
-        def merged(dimension: Dimension) -> MeasuredTable:
-            rows = write_dimension(release, dimension, staging, initial.get(dimension))
-            return MeasuredTable(rows, [*dimension.identity, dimension.key])
+        def merged(dimension: Dimension) -> DataFrame:
+            source = codes if dimension in CODED_DIMENSIONS else staging
+            return write_dimension(release, dimension, source, initial.get(dimension))
 
         tables = map_concurrently(release.spark, merged, wanted)
-        dimensions = dict(zip(wanted, tables, strict=True))
+        dimensions = MeasuredTable.for_facts(dict(zip(wanted, tables, strict=True)), joined_later)
         return cls(release.write(FACT, facts_of(staging, dimensions), FACT_PARTITIONS), dimensions)
 
     def records(self, columns: Collection[str] = ()) -> DataFrame:

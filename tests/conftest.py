@@ -64,3 +64,11 @@ def default_writers(spark):
     spark.conf.unset(OPEN_FILES_SETTING)
     yield
     spark.conf.unset(OPEN_FILES_SETTING)
+
+
+@pytest.fixture
+def whole_paths(spark):
+    """Have plans name the files that they scan in full."""
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    yield
+    spark.conf.unset("spark.sql.maxMetadataStringLength")

@@ -121,6 +121,11 @@ def write_plan(plans: list[str], table: str) -> str:
     return plan
 
 
+def reading(plans: list[str], table: str) -> list[str]:
+    """Those of the `recorded_plans` that scanned a table. They need the fixture `whole_paths`."""
+    return [plan for plan in plans if re.search(rf"Location: .*/{re.escape(table)}[],]", plan)]
+
+
 def run_sql(statement: str, tables: str) -> pa.Table:
     """The result of a statement in DuckDB over a folder of input tables."""
     with duckdb.connect() as connection:

@@ -2,16 +2,42 @@
 
 from contextlib import ExitStack
 
+import pytest
+
+from lienhouse.functions.records import profile_hash
+from lienhouse.operators.joins import column_bytes, column_bytes_of_each
+from lienhouse.plans.warehouse.dimensions import CODED_DIMENSIONS, PROFILE, count_codes, new_members
 from lienhouse.plans.warehouse.load import load_warehouse
 from lienhouse.plans.warehouse.quarantine import QUARANTINE
+from lienhouse.plans.warehouse.staging import STAGING
 from lienhouse.plans.warehouse.star import FACT
 from lienhouse.session import preferring
 from lienhouse.sources.releases import Release
 from lienhouse.sources.tables import read_records
-from tests.support import record, recorded_plans, tuples, write_plan, write_tables
+from tests.support import (
+    assert_same_table,
+    frame,
+    reading,
+    record,
+    recorded_plans,
+    tuples,
+    write_plan,
+    write_tables,
+)
 
 SETTING = "spark.sql.files.minPartitionNum"
 
+# Made up for the tests: a repeated id, null and empty codes, and profiles that share a hash.
+ODD_ROWS = [
+    record(1),
+    record(1),
+    record(2, lei=None, loan_purpose="31", action_taken=3),
+    record(3, lei="", loan_type=None, action_taken=None),
+    record(4, reverse_mortgage=None, applicant_race_1="5|", applicant_race_2="3"),
+    record(5, reverse_mortgage="", applicant_race_1="5", applicant_race_2="|3"),
+    record(6, reverse_mortgage=None, applicant_sex=" 2 ", applicant_age=None),
+]
+
 
 def test_the_quarantine_builds_rows_only_of_its_own_records(spark, tmp_path, default_writers):
     rows = [record(1), record(2, loan_type=None)]
@@ -26,6 +52,37 @@ def test_the_quarantine_builds_rows_only_of_its_own_records(spark, tmp_path, def
     assert spark.conf.get(SETTING, None) is None
 
 
+def test_a_load_scans_staging_once_for_lenders_products_and_actions(spark, tmp_path, whole_paths):
+    records = read_records(spark, write_tables(tmp_path / "in", loan_applications=[record(1)]))
+    with recorded_plans(spark) as plans:
+        load_warehouse(records, tmp_path / "out")
+
+    # For codes, places, profiles, their first records, facts and the checks.
+    assert len(reading(plans, STAGING)) == 6
+    # For its size, facts and the checks.
+    assert len(reading(plans, PROFILE.table)) == 3
+
+
+@pytest.mark.parametrize("rows", [ODD_ROWS, []])
+def test_counted_codes_give_the_same_members_as_their_records(spark, rows):
+    records = frame(spark, "loan_applications", rows)
+    codes = count_codes(records)
+    for dimension in CODED_DIMENSIONS:
+        assert_same_table(*(new_members(dimension, None, s).toArrow() for s in (codes, records)))
+
+
+def test_new_profiles_have_the_hash_of_their_fields(spark):
+    members = new_members(PROFILE, None, frame(spark, "loan_applications", ODD_ROWS[1:]))
+    assert tuples(members.selectExpr(f"profile_hash = {profile_hash()} AS same")) == [(True,)] * 4
+
+
+def test_tables_measured_together_have_the_sizes_that_they_have_alone(spark):
+    records = frame(spark, "loan_applications", ODD_ROWS)
+    tables = [records.select("lei", "income"), records.select("lei").limit(0), spark.range(3)]
+    assert column_bytes_of_each(tables) == [column_bytes(table) for table in tables]
+    assert column_bytes_of_each([]) == []
+
+
 def test_a_preference_lasts_until_its_last_block_ends_and_yields_to_the_session(spark):
     with ExitStack() as later:
         with preferring(spark, SETTING, 7):
