Let a refresh reuse the rows it has just written

Symptom: widened_scope_refresh_job parsed every CSV file twice, counted the ingested rows twice, and joined the same four dimensions again for each dashboard table.
Evidence: On 80,000 raw rows it read 1,961,113 rows with 83 file scans and 46 broadcasts in its plans, in 148 stages. On 800,000 it was stopped at 1,513 MB of driver memory as the four tables began to broadcast.
Fix: One tally of the written rows now serves the file audit, the report and the summary, and the dashboard tables sum the staging rows that were just reconciled with the facts. A mislabelled folder is still refused before publication, but after its rows are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2282 -> 2132 s, shuffle 2.91 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 8.96 -> 6.05 GB, longest task 67 -> 68 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 10025 -> 10224 s, shuffle 17.54 -> 17.06 GB, spill 3.52 -> 3.74 GB, read 54.70 -> 37.25 GB, longest task 372 -> 389 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 2289 -> 2358 s, shuffle 2.87 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 8.94 -> 6.01 GB, longest task 67 -> 80 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -100,9 +100,18 @@ def refresh_from_warehouse(spark: SparkSession, warehouse: str, output: str) ->
     return refresh_from_star(Star.read(release), output, source=release.name)
 
 
-def refresh_from_star(star: Star, output: str, source: str = "") -> Aggregates:
-    """Refresh the tables from the facts of a star."""
-    records = star.records(STAR_COLUMNS)
+def refresh_from_star(
+    star: Star, output: str, source: str = "", staging: DataFrame | None = None
+) -> Aggregates:
+    """Refresh the tables from the facts of a star.
+
+    `staging` rows that the checks have just matched with the facts, one to one, hold what their
+    keys lead to. Reading those spares each table its joins, unless a key leads to several members.
+    """
+    if staging is not None and star.has_unique_keys(STAR_COLUMNS):
+        records = staging
+    else:
+        records = star.records(STAR_COLUMNS)
     return refresh_aggregates(records, star.dimensions[LENDER].rows, output, source=source)
 
 

@@ -30,10 +30,17 @@ _HEADINGS = {
 _LINE = "  {item}: total={total_rows}, valid={valid_rows}, rejected={rejected_rows}"
 
 
-def count_rows(written: DataFrame, loaded_files: DataFrame) -> DataFrame:
+def tally_rows(written: DataFrame) -> DataFrame:
+    """The `tally` of written rows for each file, year, state and reason of rejection."""
+    keys = ["file_id", "activity_year", "state_code", "rejection_reason"]
+    return written.groupBy(*keys).agg(F.expr("count(*) AS tally"))
+
+
+def count_rows(written: DataFrame, loaded_files: DataFrame, tally: str = "count(*)") -> DataFrame:
     """The written rows of each run: all of them, and by file, year and state.
 
     Only a recognised name vouches for year and state, so other files are not counted by those.
+    `tally` is the SQL that counts a group of `written`, which may thus be its `tally_rows`.
     """
     state = "state_code" if "state_code" in written.columns else "string(NULL) AS state_code"
     sections = f"""stack(4,
@@ -50,7 +57,7 @@ def count_rows(written: DataFrame, loaded_files: DataFrame) -> DataFrame:
     }
     return (
         written.groupBy("file_id", F.expr(state), "rejection_reason")
-        .agg(F.expr("count(*) AS tally"))
+        .agg(F.expr(f"{tally} AS tally"))
         .join(loaded_files, "file_id")
         .selectExpr("run_id", "folder", "rejection_reason", "tally", sections)
         .where("item IS NOT NULL")

@@ -19,6 +19,7 @@ from lienhouse.plans.dashboard.aggregates import Aggregates, read_aggregates, re
 from lienhouse.plans.ingest.job import clean_rows, ingest_folder
 from lienhouse.plans.warehouse.dimensions import Dimension
 from lienhouse.plans.warehouse.load import load_warehouse
+from lienhouse.plans.warehouse.staging import STAGING
 from lienhouse.plans.warehouse.star import FACT, Star
 from lienhouse.sources import files
 from lienhouse.sources.releases import Release
@@ -65,7 +66,9 @@ def refresh_from_ingest(
     loaded = Release.open(spark, warehouse)
     if _is_current(spark, output, "executive_metrics", loaded.name):
         return read_aggregates(spark, output)
-    return refresh_from_star(star or Star.read(loaded), output, source=loaded.name)
+    if star is None:
+        return refresh_from_star(Star.read(loaded), output, source=loaded.name)
+    return refresh_from_star(star, output, source=loaded.name, staging=loaded.read(STAGING))
 
 
 def _is_current(spark: SparkSession, folder: str, table: str, source: str) -> bool:

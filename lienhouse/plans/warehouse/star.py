@@ -13,6 +13,7 @@ from lienhouse.operators.joins import (
     frequent_keys,
     join_on,
     lookup_join,
+    union_all,
 )
 from lienhouse.operators.parallel import map_concurrently
 from lienhouse.plans.warehouse.dimensions import (
@@ -120,6 +121,16 @@ class Star:
                 rows = self.join(rows, dimension, members, table.size_of([dimension.key, *wanted]))
         return rows
 
+    def has_unique_keys(self, columns: Collection[str]) -> bool:
+        """Whether no two members share a key in any dimension that supplies one of `columns`."""
+        joined = (
+            table.rows.select(dimension.key)
+            for dimension, table in self.dimensions.items()
+            if any(column in columns for column in table.rows.columns)
+        )
+        keys = union_all(*joined)
+        return keys.groupBy(*keys.columns).count().where("count > 1").isEmpty()
+
     def join(
         self, facts: DataFrame, dimension: Dimension, members: DataFrame, member_bytes: int
     ) -> DataFrame:

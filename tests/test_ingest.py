@@ -17,6 +17,7 @@ from tests.support import (
     LEI,
     assert_same_table,
     raw_row,
+    reading,
     recorded_plans,
     table_rows,
     tuples,
@@ -95,6 +96,10 @@ def test_a_folder_is_split_typed_and_reported(spark, tmp_path):
             r"CA.csv.*state \[TX\]$",
         ),
         ({"hmda_2024_multi_state.csv": all_states("2024")[2:]}, r"no rows of CA\|FL"),
+        ({"hmda_2024_multi_state.csv": []}, r"no rows of CA\|FL\|IL"),
+        ({"hmda_2024_TX.csv": [raw_row(state_code="NA")] * 2}, r"2 rows of state \[NA\]"),
+        ({"hmda_2024_TX.csv": [raw_row(activity_year="2024.5")]}, r"1 rows of year \[2024.5\]"),
+        ({"hmda_2024_TX.csv": [raw_row(), raw_row(activity_year="")]}, r"1 rows of year \[\]"),
     ],
 )
 def test_a_bad_delivery_is_refused_and_nothing_published(spark, tmp_path, delivery, message):
@@ -120,6 +125,33 @@ def test_other_columns_are_refused(spark, tmp_path, fields, message):
         ingest_folder(spark, tmp_path / "raw", tmp_path / "out")
 
 
+def test_a_folder_is_parsed_once_and_its_rows_are_counted_once(spark, tmp_path, whole_paths):
+    write_csv(tmp_path / "raw" / "hmda_2024_TX.csv", [raw_row(), raw_row(), raw_row(lei="")])
+    write_csv(tmp_path / "raw" / "hmda_2025_TX.csv", [])
+    with recorded_plans(spark) as plans:
+        release = ingest_folder(spark, tmp_path / "raw", tmp_path / "out")
+
+    assert "Scan csv" not in write_plan(plans, "files")
+    assert reading(plans, "rows") == [write_plan(plans, job.TALLIES)]
+    tallies = release.read(job.TALLIES)
+    assert tuples(tallies, "tally", "rejection_reason") == [(1, "missing_lei"), (2, None)]
+    assert tuples(release.read("files"), "status") == [("loaded",)] * 2
+
+
+def test_a_covered_state_may_be_spelled_like_a_missing_mark(spark, tmp_path):
+    write_csv(tmp_path / "raw" / "hmda_2024_NA.csv", [raw_row(state_code="NA")])
+    release = ingest_folder(spark, tmp_path / "raw", tmp_path / "out", states=["NA"])
+    assert tuples(clean_rows(release), "state_code") == [(None,)]
+
+
+def test_a_folder_with_an_overlong_line_is_refused(spark, tmp_path):
+    path = Path(write_csv(tmp_path / "raw" / "hmda_2024_TX.csv", [raw_row()]))
+    path.write_text(f"{path.read_text().rstrip()},9\n")
+    with pytest.raises(InputRefused, match="hmda_2024_TX.csv has a line .*,9$"):
+        ingest_folder(spark, path.parent, tmp_path / "out")
+    assert Release.latest(spark, tmp_path / "out") is None
+
+
 def test_a_rerun_replaces_the_outputs_also_after_a_stop(spark, tmp_path, monkeypatch):
     extract, output = tmp_path / "raw" / "hmda_2024_TX.csv", tmp_path / "out"
     write_csv(extract, [raw_row()])
