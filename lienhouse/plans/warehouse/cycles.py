@@ -19,12 +19,14 @@ from lienhouse.operators.joins import union_all
 from lienhouse.operators.parallel import finer_splits, map_concurrently, run_together, spread
 from lienhouse.plans.warehouse.checks import NOT_EMPTY, require_pass, run_checks
 from lienhouse.plans.warehouse.dimensions import (
+    CODED_DIMENSIONS,
     DIMENSIONS,
     GEOGRAPHY,
     LENDER,
     LOAN,
     PROFILE,
     Dimension,
+    count_codes,
     extend_dimension,
     with_profile_digest,
 )
@@ -86,22 +88,25 @@ def load_cycle(
             lambda: release.append(QUARANTINE, unkeyed_records(batch)).count(),
             records.where(is_due | received.isNull()).count,
         )
+    codes = count_codes(staging)
 
-    def extended(dimension: Dimension) -> MeasuredTable:
+    def extended(dimension: Dimension) -> DataFrame:
         first = (initial or {}).get(dimension)
-        rows = extend_dimension(release, dimension, staging, first, batch_id)
-        return MeasuredTable(rows, [*dimension.identity, dimension.key])
+        source = codes if dimension in CODED_DIMENSIONS else staging
+        return extend_dimension(release, dimension, source, first, batch_id)
 
-    dimensions = dict(zip(DIMENSIONS, map_concurrently(spark, extended, DIMENSIONS), strict=True))
+    tables = map_concurrently(spark, extended, DIMENSIONS)
+    dimensions = MeasuredTable.for_facts(dict(zip(DIMENSIONS, tables, strict=True)))
     facts = release.append(FACT, facts_of(staging, dimensions, _LINEAGE), FACT_PARTITIONS)
     cycle = small_table(spark, [(batch_id, until)], "batch_id int, loaded_until timestamp")
-    checks, added, _ = run_together(
+    checks, _ = run_together(
         spark,
         lambda: run_checks(staging, Star(facts, dimensions)),
-        facts.count,
         lambda: release.append(CYCLES, cycle),
     )
     require_pass([check for check in checks if check.check_name != NOT_EMPTY])
+    # That check has counted the staging rows, and the others have found as many facts.
+    (added,) = (check.actual_count for check in checks if check.check_name == NOT_EMPTY)
     if added + quarantined != due:
         raise CheckFailed(
             f"{due} records are due or undated, but {added} became facts and {quarantined} were "

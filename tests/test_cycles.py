@@ -9,12 +9,12 @@ import pytest
 from lienhouse.errors import CheckFailed, InputRefused
 from lienhouse.plans.warehouse.checks import require_pass, validate_warehouse
 from lienhouse.plans.warehouse.cycles import describe_cycles, load_cycle
-from lienhouse.plans.warehouse.dimensions import DIMENSIONS, LENDER
+from lienhouse.plans.warehouse.dimensions import DIMENSIONS, LENDER, LOAN
 from lienhouse.plans.warehouse.load import build_star
 from lienhouse.plans.warehouse.staging import STAGING
 from lienhouse.plans.warehouse.star import FACT, FACT_PARTITIONS, Star
 from lienhouse.sources.releases import Release, compact
-from tests.support import arrow_table, frame, record, tuples
+from tests.support import arrow_table, frame, reading, record, recorded_plans, tuples
 
 JANUARY, FEBRUARY, MARCH = (datetime(2025, month, 1, tzinfo=UTC) for month in (1, 2, 3))
 ROWS = [
@@ -55,6 +55,32 @@ def test_cycles_add_each_fact_and_member_once(spark, tmp_path, monkeypatch):
         load_cycle(records, tmp_path / "full", MARCH)
 
 
+def test_a_cycle_finds_its_codes_in_one_scan_and_counts_its_facts_in_the_checks(
+    spark, tmp_path, whole_paths
+):
+    rows = [
+        record(1, received_at=JANUARY, lei="", reverse_mortgage=None),
+        record(2, received_at=JANUARY, lei="", reverse_mortgage=None),
+        record(3, received_at=JANUARY, lei="Q", loan_type=None),
+        record(4, received_at=JANUARY, lei=None, loan_purpose="31"),
+    ]
+    with recorded_plans(spark) as plans:
+        load_cycle(frame(spark, "loan_applications", rows), tmp_path, FEBRUARY)
+
+    assert (len(reading(plans, STAGING)), len(reading(plans, FACT))) == (6, 2)
+    release = Release.open(spark, tmp_path)
+    assert tuples(release.read(LENDER.table), "lei") == [("",)]
+    assert tuples(release.read(LOAN.table), "reverse_mortgage", "first_load_records") == [(None, 2)]
+
+
+def test_an_empty_cycle_is_published_and_one_with_a_repeated_id_is_not(spark, tmp_path):
+    records = frame(spark, "loan_applications", [record(1, received_at=FEBRUARY)] * 2)
+    assert load_cycle(records, tmp_path, JANUARY) == 1
+    with pytest.raises(CheckFailed, match="Staging row ids are unique"):
+        load_cycle(records, tmp_path, MARCH)
+    assert tuples(describe_cycles(spark, tmp_path)) == [(1, *[0] * 8, None)]
+
+
 def test_a_record_without_a_time_of_receipt_fails_the_cycle(spark, tmp_path):
     records = frame(spark, "loan_applications", [record(1, received_at=None)])
     with pytest.raises(CheckFailed, match="1 records are due or undated"):
